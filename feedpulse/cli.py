@@ -17,7 +17,7 @@ from feedpulse.jobs.mart import open_mart
 from feedpulse.jobs.runs import JOBS, run_jobs
 from feedpulse.session import build_session
 from feedpulse.sources.database import Database
-from feedpulse.storage import Folder
+from feedpulse.storage import Folder, drop_scratch_tables
 from feedpulse.streaming.alerts import AnomalyAlerts, IntradayMetrics, SeriesAlerts
 from feedpulse.streaming.audience import DailyAudience, NewUsers
 from feedpulse.streaming.feed import FeedSessions, FeedSlices, TrendingPosts
@@ -93,11 +93,15 @@ def _query(arguments: argparse.Namespace) -> None:
     now = {"clock": arguments.clock, "run_date": arguments.clock.date()}
     options = {name: now[name] for name in inspect.signature(query).parameters if name in now}
     options |= read_options(query, arguments.settings)
-    result = query(build_session(), arguments.tables, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        _show(result)
+    spark = build_session()
+    try:
+        result = query(spark, arguments.tables, **options)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            _show(result)
+    finally:
+        drop_scratch_tables(spark)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -109,6 +113,7 @@ def _run(arguments: argparse.Namespace) -> None:
         jobs=arguments.jobs,
         channel=arguments.channel,
         dashboard=arguments.dashboard,
+        incremental=arguments.incremental,
     )
     print(f"ran: {', '.join(ran) or 'nothing was due'}")
 
@@ -190,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--jobs", nargs="+", choices=JOBS, help="default: those that are due")
     run.add_argument("--channel", help="chat that the messages are for")
     run.add_argument("--dashboard", help="link that ends every alert")
+    run.add_argument("--incremental", action="store_true", help="do not rescan all history daily")
 
     stream = command("stream", _stream, "run a live job on arriving files", "--output", "--set")
     stream.add_argument("name", choices=STREAMS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.clock import BUCKET, DAY, REPORT_DELAY
 
 _EPOCH = datetime(1970, 1, 1)
+_SECOND = timedelta(seconds=1)
 
 
 def _column(value: Column | str) -> Column:
@@ -29,20 +30,39 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return _exact_seconds(start, end).cast("double")
 
 
+def epoch_seconds(time: Column | str) -> Column:
+    """The whole seconds from 1970 until ``time``, counted down to the second that holds it."""
+    time = _column(time)
+    # The fast function cuts a fraction off towards 1970, which is the wrong way before that year.
+    earlier = (time - moment(datetime.min)).cast("long") - (_EPOCH - datetime.min) // _SECOND
+    return F.when(time >= moment(_EPOCH), F.unix_timestamp(time)).otherwise(earlier)
+
+
 def slot_number(time: Column | str, width: timedelta) -> Column:
     """The number of the slot that holds ``time``, where slots of ``width`` tile the calendar."""
-    elapsed = (_column(time) - moment(datetime.min)).cast("long")
-    return F.floor(elapsed / width.total_seconds())
+    return F.floor(epoch_seconds(time) / (width // _SECOND))
+
+
+def duration(length: timedelta) -> str:
+    """``length`` as Spark's time windows and watermarks take it."""
+    return f"{length // timedelta(milliseconds=1)} milliseconds"
+
+
+def bucket_of(time: Column | str = "time") -> Column:
+    """The start of the quarter hour that holds ``time``, named ``ts``. Null times drop out."""
+    return F.window(time, duration(BUCKET)).start.alias("ts")
 
 
-def bucket_of(time: Column | str = "time", width: timedelta = BUCKET) -> Column:
-    """The start of the bucket that holds ``time``, named ``ts``."""
-    return (moment(datetime.min) + F.lit(width) * slot_number(time, width)).alias("ts")
+def local_date(time: Column | str, time_zone: str) -> Column:
+    """The date in ``time_zone`` when a UTC clock shows ``time``."""
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds(time)), time_zone)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(shifted) / (DAY // _SECOND)).cast("int"))
 
 
 def loaded_in_time_for_report() -> Column:
     """Whether a log row arrived before the report on its day went out."""
-    return F.col("loaded_at") < date_of().cast("timestamp_ntz") + F.lit(DAY + REPORT_DELAY)
+    day_ends = (slot_number("time", DAY) + 1) * (DAY // _SECOND)
+    return epoch_seconds("loaded_at") < day_ends + REPORT_DELAY // _SECOND
 
 
 def to_instant(time: Column | str) -> Column:

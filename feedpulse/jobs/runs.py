@@ -4,12 +4,13 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.clock import DEFAULT_CLOCK, REPORT_DELAY, midnight, open_bucket
+from feedpulse.jobs.directory import UserDirectory
 from feedpulse.jobs.mart import daily_dimension_mart, open_mart
 from feedpulse.jobs.reports import ReportArchive, anomaly_alerts, app_report, feed_report
 from feedpulse.sinks.outbox import Outbox
@@ -41,34 +42,45 @@ def run_jobs(
     jobs: Sequence[str] | None = None,
     channel: str | None = None,
     dashboard: str | None = None,
+    incremental: bool = False,
     retry_delay: timedelta = RETRY_DELAY,
 ) -> list[str]:
     """Run the ``jobs``, by default those that are due, unless they have finished for ``clock``.
 
     A job leaves a marker once all its output is stored, so a restart does only what is missing.
     A job that keeps failing does not hold up the others; the failures are raised at the end.
+    With ``incremental``, the daily jobs keep a user directory instead of scanning all history.
     Returns the names of the jobs that ran.
     """
     # A log with the wrong columns fails here, before anything is written or retried.
     read_logs(spark, tables)
-    run_date = clock.date()
+    output, run_date = output_folder(spark, output_dir), clock.date()
+    daily = {"run_date": run_date, "output_dir": output_dir}
+    directory = cache(partial(UserDirectory(output).refresh, tables))
     work = {
-        "daily_dimension_mart": (run_date, partial(daily_dimension_mart, run_date=run_date)),
-        "feed_report": (run_date, partial(feed_report, run_date=run_date, channel=channel)),
-        "app_report": (run_date, partial(app_report, run_date=run_date, channel=channel)),
-        "anomaly_alerts": (
-            f"{open_bucket(clock):%Y-%m-%dT%H%M}",
-            partial(anomaly_alerts, clock=clock, channel=channel, dashboard=dashboard),
+        "daily_dimension_mart": lambda: daily_dimension_mart(
+            spark, tables, **daily, profiles=directory().profiles() if incremental else None
+        ),
+        "feed_report": lambda: feed_report(spark, tables, **daily, channel=channel),
+        "app_report": lambda: app_report(
+            spark,
+            tables,
+            **daily,
+            channel=channel,
+            starts=directory().starts() if incremental else None,
+        ),
+        "anomaly_alerts": lambda: anomaly_alerts(
+            spark, tables, clock=clock, channel=channel, dashboard=dashboard, output_dir=output_dir
         ),
     }
     ran, failures = [], []
     for name in due_jobs(clock) if jobs is None else jobs:
-        turn, job = work[name]
-        marker = output_folder(spark, output_dir) / "progress" / name / str(turn)
+        turn = f"{open_bucket(clock):%Y-%m-%dT%H%M}" if name == "anomaly_alerts" else str(run_date)
+        job, marker = work[name], output / "progress" / name / turn
         if marker.exists():
             continue
         try:
-            _retry(name, partial(job, spark, tables, output_dir=output_dir), retry_delay)
+            _retry(name, job, retry_delay)
         except Exception as failure:
             failures.append(failure)
         else:

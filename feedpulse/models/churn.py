@@ -11,7 +11,7 @@ from feedpulse.models.logistic import LogisticModel
 from feedpulse.operators.activity import app_events, attributable
 from feedpulse.operators.kpis import usage_of_user
 from feedpulse.sources.tables import Tables, read_logs
-from feedpulse.storage import checkpoint
+from feedpulse.storage import scratch_table
 
 RECENT_DAYS = 14
 HORIZON_DAYS = 7
@@ -40,7 +40,7 @@ def churn_scores(
     cut-off. ``churned`` is what then happened, for evaluation; it never enters the prediction.
     """
     first_day, last_day = cutoff - (HORIZON_DAYS + HISTORY_DAYS) * DAY, cutoff + (HORIZON_DAYS - 1) * DAY
-    user_days = checkpoint(
+    user_days = scratch_table(
         attributable(app_events(*read_logs(spark, tables, whole_days(first_day, last_day))))
         .groupBy("user_id", date_of())
         .agg(F.max("time").alias("last_time"), *usage_of_user())

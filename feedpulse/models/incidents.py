@@ -2,22 +2,24 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import sorted_quantile
 from feedpulse.functions.times import moment
 from feedpulse.models.logistic import LogisticModel
+from feedpulse.operators.ordered import WindowStep, over_neighbours
 from feedpulse.operators.series import (
     READING,
+    SERIES_BLOCK,
     WATCHED_SERIES,
-    along_series,
     valid_readings,
     with_seasonal_peers,
 )
+from feedpulse.operators.skew import per_key
 from feedpulse.operators.tickets import join_tickets, ticket_days
 from feedpulse.sources.tables import Tables, read_table
-from feedpulse.storage import checkpoint
+from feedpulse.storage import scratch_table
 
 PEER_DAYS = 7
 
@@ -46,7 +48,7 @@ def incident_scores(
     features look only backwards. ``in_incident`` is what the tickets say, for evaluation.
     """
     points = read_table(spark, tables, "metric_points")
-    described = checkpoint(_with_features(valid_readings(points)))
+    described = scratch_table(per_key(points, WATCHED_SERIES, _with_features))
     key = [*WATCHED_SERIES, "ts"]
     covered = (
         join_tickets(described.select(*key), ticket_days(read_table(spark, tables, "incidents"), points))
@@ -60,7 +62,7 @@ def incident_scores(
     return labelled.where(~is_past).select(*READING, "in_incident", model.probability().alias("score"))
 
 
-def _with_features(readings: DataFrame) -> DataFrame:
+def _with_features(points: DataFrame, split: bool) -> DataFrame:
     def with_context(rows: DataFrame, window: WindowSpec) -> DataFrame:
         recent = window.rowsBetween(-CONTEXT, -1)
         return rows.withColumn("jump", F.col("scaled") - F.lag("scaled").over(window)).withColumns(
@@ -73,13 +75,14 @@ def _with_features(readings: DataFrame) -> DataFrame:
 
     # Like the logarithm, from about 0.01 upwards, but defined at zero and below.
     scaled = F.asinh(F.col("value") * 100)
-    compared = with_seasonal_peers(readings, PEER_DAYS).select(
+    compared = with_seasonal_peers(valid_readings(points), PEER_DAYS).select(
         *READING,
         scaled.alias("scaled"),
         (scaled - F.asinh(sorted_quantile("peers", 0.5) * 100)).alias("excess"),
     )
+    step = WindowStep(with_context, before=CONTEXT + 1)
     return (
-        along_series(compared, WATCHED_SERIES, with_context, before=CONTEXT + 1)
+        over_neighbours(compared, WATCHED_SERIES, "ts", step, split=split, block=SERIES_BLOCK)
         .withColumn("level", sorted_quantile("recent_excess", 0.5))
         .selectExpr("*", "excess - level AS surprise", "coalesce(recent_jump, 0.3D) + 0.01 AS noise")
         .selectExpr(*READING, *(f"{feature} AS {name}" for name, feature in _FEATURES.items()))

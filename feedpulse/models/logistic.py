@@ -14,6 +14,10 @@ from feedpulse.storage import checkpoint
 # A ridge penalty worth a few examples keeps the fit finite on small or separable data.
 _RIDGE = 4.0
 
+# Features are of the order of 1. Examples that agree to this many steps per unit are fitted as one
+# weighted row, so that the passes of the fit stop growing with the data.
+_GRID = 8
+
 # Weights are rounded so that the order in which tasks were summed cannot show in a prediction.
 _WEIGHT_PLACES = 6
 
@@ -28,19 +32,20 @@ class LogisticModel:
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str) -> "LogisticModel":
         """Learn the boolean ``outcome``. Without both outcomes the model is a smoothed constant."""
-        examples = checkpoint(
-            examples.select(
-                array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-                F.col(outcome).cast("double").alias("label"),
-            )
+        grid = (f"rint(`{name}` * {_GRID}) / {_GRID} AS `{name}`" for name in features)
+        cells = checkpoint(
+            examples.selectExpr(*grid, f"double(`{outcome}`) AS label")
+            .groupBy(*features, "label")
+            .count()
+            .select(array_to_vector(F.array(*features)).alias("features"), "label", "count")
         )
-        count, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+        count, positives = cells.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
         if positives in (0, count):
             return cls(math.log((positives + 1) / (count - positives + 1)), {})
         # Newton steps need a handful of passes over the examples, where L-BFGS needs dozens.
         fitted = GeneralizedLinearRegression(
-            family="binomial", regParam=_RIDGE / count, maxIter=15, tol=1e-3
-        ).fit(examples)
+            family="binomial", weightCol="count", regParam=_RIDGE / count, maxIter=15, tol=0.01
+        ).fit(cells)
         weights = (round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients)
         return cls(round(fitted.intercept, _WEIGHT_PLACES), dict(zip(features, weights, strict=True)))
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from feedpulse.functions.times import moment
 from feedpulse.models.logistic import LogisticModel
 from feedpulse.operators.activity import attributable
-from feedpulse.operators.skew import Salting
+from feedpulse.operators.skew import HotKeys
 from feedpulse.sources.tables import Tables, read_feed
-from feedpulse.storage import checkpoint
+from feedpulse.storage import scratch_table
 
 # A user's or a post's own like rate counts as much as the overall one after this many views.
 PRIOR_VIEWS = 18
@@ -34,7 +34,7 @@ def like_propensity(
     attributes. ``liked`` is what then happened, for evaluation.
     """
     view = "struct(time, age, gender, os <=> 'iOS' AS is_on_ios, source <=> 'ads' AS is_from_ads)"
-    pairs = checkpoint(
+    pairs = scratch_table(
         attributable(read_feed(spark, tables))
         .where("post_id IS NOT NULL AND action IN ('view', 'like')")
         .groupBy("user_id", "post_id")
@@ -53,19 +53,19 @@ def like_propensity(
     past = pairs.where("is_past")
     overall = past.selectExpr("(count_if(was_liked) + 1) / (count(*) + 2)").first()[0]
     records = {
-        key: checkpoint(
+        key: scratch_table(
             past.groupBy(key).agg(F.count("*").alias("views"), F.count_if("was_liked").alias("likes"))
         )
         for key in ("user_id", "post_id")
     }
-    saltings = {key: Salting.measure(pairs, [key]) for key in records}
+    hot_keys = {key: HotKeys.measure(pairs, [key]) for key in records}
 
     def with_features(rows: DataFrame) -> DataFrame:
         # An example is taken out of its own rates, or they would give its outcome away.
         likes = f"coalesce(likes, 0) - int(is_past AND was_liked) + {PRIOR_VIEWS * overall}D"
         views = f"coalesce(views, 0) - int(is_past) + {PRIOR_VIEWS}"
         for key, record in records.items():
-            rows = saltings[key].join(rows, record, "left")
+            rows = hot_keys[key].join(rows, record, "left")
             rows = rows.selectExpr(
                 "* EXCEPT (views, likes)", f"ln(({likes}) / ({views} - ({likes}))) AS {key}_odds"
             )

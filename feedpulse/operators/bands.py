@@ -7,18 +7,24 @@ what lets the sigma band fire at all: a reading cannot lie three deviations from
 which it is one.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import sorted_quantile
-from feedpulse.operators.series import along_series, with_previous
+from feedpulse.operators.ordered import WindowStep
+from feedpulse.operators.series import with_previous
 
 # A value has to be this far outside a band, so that floating-point noise cannot alert.
 TOLERANCE = 1e-9
 
+# Beyond a few millions, the last bit of a double is worth more than that.
+_LAST_BIT = 2.0**-52
+
+STATISTICS = ("q25", "q75", "iqr", "mean", "std")
 BOUNDS = ("iqr_low", "iqr_up", "sigma_low", "sigma_up")
 
 
@@ -49,31 +55,29 @@ class BandRule:
         """The number of later readings on which a reading's centred bands can depend."""
         return (self.longest - 1) // 2
 
-    def length_of_row(self) -> Column:
-        """The length that applies to a row's ``metric``."""
-        length = F.lit(self.length)
-        for metric, own_length in self.length_by_metric.items():
-            length = F.when(F.col("metric") == metric, own_length).otherwise(length)
-        return length
+    def by_length(self, build: Callable[[int], Column]) -> Column:
+        """On each row, the expression that ``build`` gives for the length of the row's metric."""
+        expression = build(self.length)
+        for metric, length in self.length_by_metric.items():
+            expression = F.when(F.col("metric") == metric, build(length)).otherwise(expression)
+        return expression
 
 
 DEFAULT_RULE = BandRule()
 
 
 def with_statistics(series: DataFrame, window: WindowSpec, rule: BandRule) -> DataFrame:
-    """Add the length ``n`` and ``q25``, ``q75``, ``iqr``, ``mean``, ``std`` of the last n values.
+    """Add ``q25``, ``q75``, ``iqr``, ``mean`` and ``std`` of the last n values.
 
     The statistics are null unless there are n values and none is null. They are plain arithmetic
     on lagged columns, which Spark compiles, whereas it would interpret a windowed percentile.
     Distances from the current value keep them exact on a constant series of any magnitude.
     """
-    lags = range(1, rule.longest)
-    distances = [f"IF(n > {i}, _lag{i} - value, 0D)" for i in lags]
-    recent = f"slice(array(value, {', '.join(f'_lag{i}' for i in lags)}), 1, n)"
+    lags = {f"_lag{i}": F.expr(f"lag(value, {i})").over(window) for i in range(1, rule.longest)}
+    distances = [f"IF(n > {i}, {lag} - value, 0D)" for i, lag in enumerate(lags, start=1)]
+    recent = f"slice(array(value, {', '.join(lags)}), 1, n)"
     return (
-        series.withColumns(
-            {"n": rule.length_of_row()} | {f"_lag{i}": _shifted("value", i, window) for i in lags}
-        )
+        series.withColumns({"n": rule.by_length(F.lit), **lags})
         .selectExpr(
             "*",
             f"{' + '.join(distances)} AS _sum",
@@ -88,10 +92,7 @@ def with_statistics(series: DataFrame, window: WindowSpec, rule: BandRule) -> Da
                 "std": F.expr("sqrt((_squares - _sum * _sum / n) / (n - 1))"),
             }
         )
-        .selectExpr(
-            f"* EXCEPT (_sum, _squares, _sorted, {', '.join(f'_lag{i}' for i in lags)})",
-            "q75 - q25 AS iqr",
-        )
+        .selectExpr(f"* EXCEPT (n, _sum, _squares, _sorted, {', '.join(lags)})", "q75 - q25 AS iqr")
     )
 
 
@@ -102,82 +103,58 @@ def with_smoothed(
 
     The mean reaches n // 2 readings back, and if ``centred`` also (n - 1) // 2 readings ahead.
     """
-    shifts = [i for i in range(-rule.lookahead if centred else 0, rule.longest // 2 + 1) if i]
-    neighbours, means = {"n": rule.length_of_row()}, {}
-    for name in names:
-        terms = [name]
-        for number, shift in enumerate(shifts):
-            neighbours[f"_{name}{number}"] = _shifted(name, shift, window)
-            shortest = 2 * shift if shift > 0 else 1 - 2 * shift
-            terms.append(f"IF(n >= {shortest}, _{name}{number}, NULL)")
-        means[name] = F.expr(_mean_of_present(terms))
-    helpers = [name for name in neighbours if name != "n"]
-    return series.withColumns(neighbours).withColumns(means).drop(*helpers)
-
-
-def with_bounds(
-    statistics: DataFrame, window: WindowSpec, rule: BandRule, *, centred: bool
-) -> DataFrame:
-    """Add the four smoothed ``BOUNDS`` to the output of :func:`with_statistics`."""
-    width = f"{float(rule.multiplier)}D"
-    raw = statistics.withColumns(
-        {
-            "iqr_low": F.expr(f"q25 - {width} * iqr"),
-            "iqr_up": F.expr(f"q75 + {width} * iqr"),
-            "sigma_low": F.expr(f"mean - {width} * std"),
-            "sigma_up": F.expr(f"mean + {width} * std"),
-        }
-    )
-    return with_smoothed(raw, window, BOUNDS, rule, centred=centred)
 
+    def mean(name: str, length: int) -> Column:
+        frame = window.rowsBetween(-(length // 2), (length - 1) // 2 if centred else 0)
+        return F.expr(f"avg({name})").over(frame)
 
-def outside(low: str, up: str) -> Column:
-    """Whether ``value`` lies clearly outside the band; false where either is null."""
-    return F.expr(f"coalesce({low} - value > {TOLERANCE} OR value - {up} > {TOLERANCE}, false)")
+    return series.withColumns({name: rule.by_length(partial(mean, name)) for name in names})
 
 
-def outside_both() -> Column:
-    """Whether ``value`` breaks the interquartile band and the sigma band."""
-    return outside("iqr_low", "iqr_up") & outside("sigma_low", "sigma_up")
+def bounds(multiplier: float) -> dict[str, str]:
+    """SQL for the four ``BOUNDS`` in terms of the statistics."""
+    width = f"{float(multiplier)}D"
+    return {
+        "iqr_low": f"(q25 - {width} * iqr)",
+        "iqr_up": f"(q75 + {width} * iqr)",
+        "sigma_low": f"(mean - {width} * std)",
+        "sigma_up": f"(mean + {width} * std)",
+    }
 
 
-def centred_bands(
-    series: DataFrame, keys: Sequence[str], rule: BandRule = DEFAULT_RULE
-) -> DataFrame:
-    """Every reading with its statistics and ``BOUNDS`` as charts draw them: smoothed both ways."""
+def with_bands(series: DataFrame, window: WindowSpec, rule: BandRule, *, centred: bool) -> DataFrame:
+    """Add the statistics and the four smoothed ``BOUNDS``."""
+    raw = (f"{bound} AS {name}" for name, bound in bounds(rule.multiplier).items())
+    unsmoothed = with_statistics(series, window, rule).selectExpr("*", *raw)
+    return with_smoothed(unsmoothed, window, BOUNDS, rule, centred=centred)
 
-    def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return with_bounds(with_statistics(rows, window, rule), window, rule, centred=True)
 
-    return along_series(series, keys, step, before=rule.history, after=rule.lookahead)
+def outside(low: str, up: str) -> Column:
+    """Whether ``value`` lies clearly outside the band; false where either is null."""
+    noise = f"greatest({TOLERANCE}, abs(value) * {_LAST_BIT})"
+    return F.expr(f"coalesce(greatest({low} - value, value - {up}) > {noise}, false)")
 
 
-def verdicts(series: DataFrame, keys: Sequence[str], rule: BandRule = DEFAULT_RULE) -> DataFrame:
-    """Judge every reading as it stood when it was the latest; later readings change nothing.
+def outside_both(limits: Sequence[str] = BOUNDS) -> Column:
+    """Whether ``value`` breaks the interquartile band and the sigma band."""
+    return outside(*limits[:2]) & outside(*limits[2:])
 
-    Adds the ``BOUNDS``, ``iqr_flag``, ``sigma_flag``, ``is_alert`` and the ``deviation_pct`` from
-    the previous reading.
-    """
 
-    def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        statistics = with_statistics(with_previous(rows, window), window, rule)
-        return with_bounds(statistics, window, rule, centred=False)
+def centred_bands(rule: BandRule = DEFAULT_RULE) -> WindowStep:
+    """The step that adds statistics and ``BOUNDS`` as charts draw them: smoothed both ways."""
+    return WindowStep(partial(with_bands, rule=rule, centred=True), rule.history, rule.lookahead)
 
-    flags = {f"{band}_flag": outside(f"{band}_low", f"{band}_up") for band in ("iqr", "sigma")}
-    return (
-        along_series(series, keys, step, before=rule.history)
-        .withColumns(flags)
-        .withColumn("is_alert", F.expr("iqr_flag AND sigma_flag"))
-    )
 
+def verdicts(rule: BandRule = DEFAULT_RULE) -> WindowStep:
+    """The step that judges every reading as it stood when it was the latest.
 
-def _shifted(name: str, rows_back: int, window: WindowSpec) -> Column:
-    return F.expr(f"lag({name}, {rows_back})").over(window)
+    Adds the ``BOUNDS``, ``iqr_flag``, ``sigma_flag``, ``is_alert`` and the ``deviation_pct`` from
+    the previous reading. Later readings change none of them.
+    """
 
+    def judge(series: DataFrame, window: WindowSpec) -> DataFrame:
+        flags = {f"{band}_flag": outside(f"{band}_low", f"{band}_up") for band in ("iqr", "sigma")}
+        banded = with_bands(with_previous(series, window), window, rule, centred=False)
+        return banded.withColumns(flags | {"is_alert": outside_both()})
 
-def _mean_of_present(terms: Sequence[str]) -> str:
-    """SQL for the mean of the non-null terms that is exact where they are all equal."""
-    anchor = f"coalesce({', '.join(terms)})"
-    distances = " + ".join(f"coalesce({term} - {anchor}, 0D)" for term in terms)
-    present = " + ".join(f"int({term} IS NOT NULL)" for term in terms)
-    return f"{anchor} + try_divide({distances}, {present})"
+    return WindowStep(judge, rule.history)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.operators.graph.links import both_ways, sending_along
-from feedpulse.operators.skew import Salting
+from feedpulse.operators.skew import HotKeys
 from feedpulse.storage import checkpoint
 
 
@@ -22,19 +22,19 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     """
     links = checkpoint(links.select("src", "dst"))
     vertices = checkpoint(degrees(links))
-    salting = Salting.measure(both_ways(links), ["src"])
+    hot = HotKeys.measure(both_ways(links), ["src"])
     degree_at_src = vertices.withColumnRenamed("id", "src")
-    turned = salting.join(links, degree_at_src).selectExpr(
+    turned = hot.join(links, degree_at_src).selectExpr(
         "dst AS src", "src AS dst", "degree AS dst_degree"
     )
     pointing = checkpoint(
-        salting.join(turned, degree_at_src)
+        hot.join(turned, degree_at_src)
         .selectExpr("*", "degree < dst_degree OR degree = dst_degree AND src < dst AS outward")
         .groupBy(F.expr("IF(outward, src, dst) AS id"))
         .agg(F.expr("sort_array(collect_list(IF(outward, dst, src))) AS targets"))
     )
     corners = (
-        salting.join(
+        hot.join(
             pointing.where("size(targets) > 1").selectExpr("*", "explode(targets) AS src"),
             pointing.selectExpr("id AS src", "targets AS onward"),
         )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.operators.graph.links import both_ways, sending_along
-from feedpulse.operators.skew import Salting, salted_join
-from feedpulse.storage import checkpoint
+from feedpulse.operators.skew import HotKeys, salted_join
+from feedpulse.storage import checkpoint, scratch_table
 
 _VOTES_PER_CHECKPOINT = 2
 
@@ -19,25 +19,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour with the lowest hash, which shrinks each component by a constant factor. The number
     of passes grows with the logarithm of its size, however long its chains are.
     """
-    edges = checkpoint(links.select("src", "dst"))
+    edges = scratch_table(links.select("src", "dst"))
     merges = []
     while not merges or not edges.isEmpty():
         neighbours = both_ways(edges)
-        salting = Salting.measure(neighbours, ["src"])
+        hot = HotKeys.measure(neighbours, ["src"])
         leaders = checkpoint(_leaders(neighbours, seed=len(merges)))
-        merges.append((leaders, salting))
-        half_merged = salting.join(edges, leaders).selectExpr("dst AS src", "leader AS dst", "src AS via")
-        edges = checkpoint(
-            salting.join(half_merged, leaders)
+        merges.append((leaders, hot))
+        half_merged = hot.join(edges, leaders).selectExpr("dst AS src", "leader AS dst", "src AS via")
+        edges = scratch_table(
+            hot.join(half_merged, leaders)
             .where("leader != dst")
             .selectExpr("least(leader, dst) AS src", "greatest(leader, dst) AS dst")
             .distinct()
         )
 
     labels = merges.pop()[0].withColumnRenamed("leader", "label")
-    for leaders, salting in reversed(merges):
+    for leaders, hot in reversed(merges):
         followers = leaders.selectExpr("src AS follower", "leader AS src")
-        labels = salting.join(followers, labels, "left").selectExpr(
+        labels = hot.join(followers, labels, "left").selectExpr(
             "follower AS src", "coalesce(label, src) AS label"
         )
     return _with_group_facts(checkpoint(labels.withColumnRenamed("src", "id"))).drop("label")

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from feedpulse.operators.skew import Salting
+from feedpulse.operators.skew import HotKeys
 
 Send = Callable[[DataFrame], DataFrame]
 
@@ -23,12 +23,12 @@ def sending_along(edges: DataFrame) -> Iterator[Send]:
     states and messages, and a hub's edges are worked by many tasks. ``edges`` should rest on a
     checkpoint, from which a lost cache block is rebuilt. Checkpoint all results before leaving.
     """
-    salting = Salting.measure(edges, ["src"])
-    keys = salting.join_keys
-    placed = salting.scatter(edges).repartition(*keys).sortWithinPartitions(*keys).persist()
+    hot = HotKeys.measure(edges, ["src"])
+    keys = hot.join_keys
+    placed = hot.scatter(edges).repartition(*keys).sortWithinPartitions(*keys).persist()
 
     def send(state: DataFrame) -> DataFrame:
-        return placed.join(salting.replicate(state.withColumnRenamed("id", "src")), keys)
+        return placed.join(hot.replicate(state.withColumnRenamed("id", "src")), keys)
 
     try:
         # Filling the cache now gives the planner the edges' true size.

@@ -10,67 +10,48 @@ from feedpulse.functions.times import slot_number
 from feedpulse.operators.bands import TOLERANCE
 from feedpulse.operators.ordered import with_running_totals
 from feedpulse.operators.series import SERIES_BLOCK
-from feedpulse.operators.skew import Salting
-from feedpulse.storage import checkpoint
+from feedpulse.operators.skew import HotKeys
+from feedpulse.storage import checkpoint, scratch_table
 
 # The search for a stretch's best cut is shared out in runs of this many readings.
 _SEARCH_RUN = 1024
 
+_BASELINE = ("readings", "kept", "mean", "std")
 
-def sigma_clipped(values: DataFrame, keys: Sequence[str], multiplier: float) -> DataFrame:
+
+def sigma_clipped(
+    values: DataFrame, keys: Sequence[str], multiplier: float, *, split: bool
+) -> DataFrame:
     """Discard each group's values beyond ``multiplier`` deviations until none is left to discard.
 
     Returns per group the ``readings`` at the start, and ``kept``, ``mean`` and ``std`` at the end.
-    A group's extremes tell whether it is settled, and each pass works on the unsettled ones only.
+    Without ``split`` a group is clipped as one array, so it must be known to be small.
     """
-    values = checkpoint(values.select(*keys, "value", F.lit(None).cast("long").alias("readings")))
-    salting = Salting.measure(values, keys)
-    reach = f"{float(multiplier)}D * std + {TOLERANCE}"
-    settled = []
-    while True:
-        groups = checkpoint(
-            values.groupBy(*keys)
-            .agg(
-                F.expr("coalesce(max(readings), count(*)) AS readings"),
-                F.expr("count(*) AS kept"),
-                F.expr("avg(value) AS mean"),
-                F.expr("stddev_samp(value) AS std"),
-                F.expr("min(value) AS least"),
-                F.expr("max(value) AS most"),
-            )
-            .selectExpr(
-                "*", f"most > least AND greatest(most - mean, mean - least) > {reach} AS unsettled"
-            )
-        )
-        settled.append(groups.where("NOT unsettled").select(*keys, "readings", "kept", "mean", "std"))
-        unsettled = groups.where("unsettled")
-        if unsettled.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        values = checkpoint(
-            salting.join(values.drop("readings"), unsettled)
-            .where(f"abs(value - mean) <= {reach}")
-            .select(*keys, "value", "readings")
-        )
+    clip = _clip_in_passes if split else _clip_in_one_row
+    return clip(values, keys, f"{float(multiplier)}D").select(*keys, *_BASELINE)
+
+
+def possible_cuts(series: DataFrame, keys: Sequence[str], *, split: bool) -> DataFrame:
+    """Each reading as the ``cut`` before it: the number of earlier readings, and their ``cut_sum``."""
+    amounts = {"position": F.lit(1), "sum": F.col("value")}
+    return with_running_totals(
+        series, keys, ["ts"], amounts, split=split, block=slot_number("ts", SERIES_BLOCK)
+    ).selectExpr(*keys, "ts", "value", "position - 1 AS cut", "sum - value AS cut_sum")
 
 
 def level_shifts(
-    series: DataFrame, keys: Sequence[str], min_length: int, min_gain: float
+    cuts: DataFrame, keys: Sequence[str], min_length: int, min_gain: float
 ) -> DataFrame:
     """Binary segmentation of every series into stretches of constant mean.
 
     A stretch is cut where that lowers its squared error most, provided that ``min_length`` readings
     stay on each side and the error falls by more than the share ``min_gain`` of the whole series'
-    error. There are thus fewer than 1 / ``min_gain`` cuts per series. Running sums are computed
-    once; each pass then scores all cuts of all open stretches in one join. Returns per cut the
-    first ``ts`` after it, ``mean_before`` and ``mean_after``.
+    error. There are thus fewer than 1 / ``min_gain`` cuts per series. Each pass scores all
+    :func:`possible_cuts` of all open stretches in one join. Returns per cut that is made the first
+    ``ts`` after it, ``mean_before`` and ``mean_after``.
     """
-    amounts = {"position": F.lit(1), "sum": F.col("value")}
-    cuts = checkpoint(
-        with_running_totals(
-            series, keys, ["ts"], amounts, block=slot_number("ts", SERIES_BLOCK)
-        ).selectExpr(*keys, "ts", "value", "position - 1 AS cut", "sum - value AS cut_sum")
-    )
-    open_stretches = (
+    cuts = scratch_table(cuts)
+    open_stretches = scratch_table(
         cuts.groupBy(*keys)
         .agg(
             F.expr(f"var_pop(value) * count(*) * {float(min_gain)}D AS threshold"),
@@ -81,7 +62,7 @@ def level_shifts(
     )
     final = []
     while True:
-        stretches = checkpoint(_split(open_stretches, cuts, keys, min_length))
+        stretches = scratch_table(_split(open_stretches, cuts, keys, min_length))
         final.append(stretches.where("NOT is_open"))
         open_stretches = stretches.where("is_open").drop("is_open")
         if open_stretches.isEmpty():
@@ -115,8 +96,10 @@ def _split(stretches: DataFrame, cuts: DataFrame, keys: Sequence[str], min_lengt
             "cut - head.cut AS before",
             "cut_sum - head.cut_sum AS sum_before",
         )
+        .selectExpr("*", f"{gain} AS gain")
+        .where("gain > threshold OR before = 0")
         .groupBy(*keys, "threshold", "head", "tail")
-        .agg(F.expr(f"max(struct({gain} AS gain, -cut, struct(cut, cut_sum, ts) AS at)) AS best"))
+        .agg(F.expr("max(struct(gain, -cut, struct(cut, cut_sum, ts) AS at)) AS best"))
         .selectExpr("*", "coalesce(best.gain > threshold, false) AS is_cut")
         .selectExpr(
             *keys,
@@ -130,3 +113,64 @@ def _split(stretches: DataFrame, cuts: DataFrame, keys: Sequence[str], min_lengt
             "* EXCEPT (is_cut)", f"is_cut AND tail.cut - head.cut >= {2 * min_length} AS is_open"
         )
     )
+
+
+def _clip_in_one_row(values: DataFrame, keys: Sequence[str], multiplier: str) -> DataFrame:
+    """Fold over each group's array; once a step has discarded nothing, the later ones are idle."""
+
+    def described(sample: str, size_before: str) -> str:
+        # Transforming a one-element array gives an interim result a name.
+        return f"""transform(array({sample}), xs -> aggregate(
+            xs, 0D, (sum, x) -> sum + (x - xs[0]), sum -> named_struct(
+                'sample', xs,
+                'kept', bigint(size(xs)),
+                'mean', xs[0] + sum / size(xs),
+                'std', sqrt(try_divide(
+                    aggregate(xs, 0D, (squares, x) -> squares + pow(x - xs[0] - sum / size(xs), 2)),
+                    size(xs) - 1)),
+                'settled', size(xs) IN (1, {size_before}))))[0]"""
+
+    inside = f"filter(s.sample, x -> abs(x - s.mean) <= {multiplier} * s.std + {TOLERANCE})"
+    step = f"(s, unused) -> IF(s.settled, s, {described(inside, 's.kept')})"
+    return (
+        values.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("value")).alias("sample"))
+        .selectExpr(
+            *keys,
+            "bigint(size(sample)) AS readings",
+            f"aggregate(sample, {described('sample', '0')}, {step}) AS clipped",
+        )
+        .select("*", "clipped.*")
+    )
+
+
+def _clip_in_passes(values: DataFrame, keys: Sequence[str], multiplier: str) -> DataFrame:
+    """Aggregate and filter in turn. A group's extremes tell whether it needs another pass."""
+    values = scratch_table(values.select(*keys, "value", F.lit(None).cast("long").alias("readings")))
+    hot = HotKeys.measure(values, keys)
+    reach = f"{multiplier} * std + {TOLERANCE}"
+    settled = []
+    while True:
+        groups = checkpoint(
+            values.groupBy(*keys)
+            .agg(
+                F.expr("coalesce(max(readings), count(*)) AS readings"),
+                F.expr("count(*) AS kept"),
+                F.expr("avg(value) AS mean"),
+                F.expr("stddev_samp(value) AS std"),
+                F.expr("min(value) AS least"),
+                F.expr("max(value) AS most"),
+            )
+            .selectExpr(
+                "*", f"most > least AND greatest(most - mean, mean - least) > {reach} AS unsettled"
+            )
+        )
+        settled.append(groups.where("NOT unsettled"))
+        unsettled = groups.where("unsettled")
+        if unsettled.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        values = scratch_table(
+            hot.join(values.drop("readings"), unsettled)
+            .where(f"abs(value - mean) <= {reach}")
+            .select(*keys, "value", "readings")
+        )

@@ -1,11 +1,13 @@
-"""Order-dependent work that never sorts all rows of one key in one task.
+"""Order-dependent work that need not sort all rows of one key in one task.
 
-A plain window partitioned by user puts a kiosk account's whole history on one executor. The
-operators here cut each key's rows into blocks, do the bulk of the work per block, and let only a
-few rows per block meet per key.
+A plain window partitioned by user puts a kiosk account's whole history on one executor. With
+``split``, the operators here cut each key's rows into blocks, do the bulk of the work per block,
+and let only a few rows per block meet per key. Without it they are that plain window, which is
+cheaper; :func:`feedpulse.operators.skew.per_key` gives every key the form that suits it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,7 +16,14 @@ from pyspark.sql import functions as F
 from feedpulse.clock import BUCKET
 from feedpulse.functions.times import slot_number
 
-WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
+
+@dataclass(frozen=True)
+class WindowStep:
+    """A function that adds columns over a window, and how many rows back and ahead it looks."""
+
+    apply: Callable[[DataFrame, WindowSpec], DataFrame]
+    before: int = 0
+    after: int = 0
 
 
 def over_neighbours(
@@ -23,34 +32,31 @@ def over_neighbours(
     time: str,
     step: WindowStep,
     *,
-    before: int = 0,
-    after: int = 0,
-    block: timedelta,
+    split: bool,
+    block: timedelta = BUCKET,
 ) -> DataFrame:
-    """The result of ``step(rows, Window.partitionBy(keys).orderBy(time))``, computed in blocks.
+    """Apply ``step`` to each key's rows in order of ``time``, which is non-null and unique per key.
 
-    ``step`` adds columns and may look at most ``before`` rows back and ``after`` rows ahead.
-    ``time`` must be non-null and unique per key. A row far enough from both ends of its block
-    finds all its neighbours there. The other rows, at the seams, are computed from just the ends
-    of all the key's blocks, so that the result is exact across gaps of any length.
+    When split, a row far enough from both ends of its block finds all its neighbours there. The
+    other rows, at the seams, are computed from just the ends of all the key's blocks, so that the
+    result is exact across gaps of any length.
     """
+    whole_key = Window.partitionBy(*keys).orderBy(time)
+    if not split:
+        return step.apply(rows, whole_key)
     in_block = Window.partitionBy(*keys, "_block").orderBy(time)
 
     def near_an_end(first: int, last: int) -> Column:
         earlier, later = F.lag(time, first).over(in_block), F.lead(time, last).over(in_block)
         return earlier.isNull() | later.isNull()
 
+    reach = step.before + step.after
     marked = rows.withColumn("_block", slot_number(time, block)).withColumns(
-        {
-            "_at_seam": near_an_end(before, after),
-            "_seen_from_seam": near_an_end(before + after, before + after),
-        }
-    )
-    interior = step(marked, in_block).where("NOT _at_seam")
-    seams = step(marked.where("_seen_from_seam"), Window.partitionBy(*keys).orderBy(time))
-    return interior.unionByName(seams.where("_at_seam")).drop(
-        "_block", "_at_seam", "_seen_from_seam"
+        {"_at_seam": near_an_end(step.before, step.after), "_by_seam": near_an_end(reach, reach)}
     )
+    interior = step.apply(marked, in_block).where("NOT _at_seam")
+    seams = step.apply(marked.where("_by_seam"), whole_key).where("_at_seam")
+    return interior.unionByName(seams).drop("_block", "_at_seam", "_by_seam")
 
 
 def with_running_totals(
@@ -59,101 +65,79 @@ def with_running_totals(
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
     *,
+    split: bool,
     block: Column,
 ) -> DataFrame:
     """Add, per named amount, its sum through each row and, as ``<name>_total``, over the key.
 
     ``block`` must never decrease along ``order``. It and the keys must be non-null.
     """
-    blocked = rows.withColumn("_block", block).withColumns(dict(amounts))
-    whole_key = Window.partitionBy(*keys)
-    earlier_blocks = whole_key.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    offsets = (
-        blocked.groupBy(*keys, "_block")
+    rows, whole_key = rows.withColumns(dict(amounts)), Window.partitionBy(*keys)
+    key_totals = {f"{name}_total": F.sum(name).over(whole_key) for name in amounts}
+    if not split:
+        so_far = _through(whole_key.orderBy(*order), Window.currentRow)
+        return rows.withColumns({name: F.sum(name).over(so_far) for name in amounts} | key_totals)
+
+    rows = rows.withColumn("_block", block)
+    earlier_blocks = _through(whole_key.orderBy("_block"), -1)
+    offsets = {f"_{name}_offset": F.sum(name).over(earlier_blocks) for name in amounts}
+    blocks = (
+        rows.groupBy(*keys, "_block")
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            *keys,
-            "_block",
-            *(F.sum(name).over(earlier_blocks).alias(f"_{name}_offset") for name in amounts),
-            *(F.sum(name).over(whole_key).alias(f"{name}_total") for name in amounts),
-        )
+        .withColumns(offsets | key_totals)
+        .drop(*amounts)
     )
+    so_far = _through(Window.partitionBy(*keys, "_block").orderBy(*order), Window.currentRow)
     running = {name: F.sum(name).over(so_far) + F.zeroifnull(f"_{name}_offset") for name in amounts}
-    return (
-        blocked.join(offsets, [*keys, "_block"])
-        .withColumns(running)
-        .drop("_block", *(f"_{name}_offset" for name in amounts))
-    )
+    return rows.join(blocks, [*keys, "_block"]).withColumns(running).drop("_block", *offsets)
 
 
 def match_as_of(
     events: DataFrame,
     keys: Sequence[str],
     *,
-    probe: Column,
-    target: Column,
+    is_probe: Column,
     tolerance: timedelta,
+    split: bool,
     forward: bool = False,
     strict: bool = False,
     block: timedelta = BUCKET,
 ) -> DataFrame:
-    """Find, for each probe event, the nearest target event of the same key within ``tolerance``.
+    """Find, for each probe, the nearest of its key's other events, the targets, within ``tolerance``.
 
     The search runs back in ``time``, or ``forward``; ``strict`` rules out the probe's own time.
     Returns one row per key and probe ``time``, with the number of ``probes`` at that time and the
     ``matched_time``, which is null without a match. Probes and targets are never paired up: both
-    lie on one timeline, and each block is handed the one target that it inherits from the others.
+    lie on one timeline. When split, each block is handed the one target that it inherits.
     """
-    nearest = F.min if forward else F.max
-    towards_probe = F.desc if forward else F.asc
-    timeline = (
-        events.where(probe | target)
-        .groupBy(*keys, "time")
-        .agg(F.count_if(probe).alias("probes"), F.max(F.when(target, F.col("time"))).alias("_target"))
-        .withColumn("_block", slot_number("time", block))
-    )
-    passed_blocks = (
-        Window.partitionBy(*keys)
-        .orderBy(towards_probe("_block"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    nearest, towards_probe = (F.min, F.desc) if forward else (F.max, F.asc)
+    time, match = F.col("time"), F.col("_match")
+    timeline = events.groupBy(*keys, "time").agg(
+        F.count_if(is_probe).alias("probes"), F.max(F.when(~is_probe, time)).alias("_target")
     )
-    inherited = (
-        timeline.groupBy(*keys, "_block")
-        .agg(nearest("_target").alias("_target"), F.sum("probes").alias("probes"))
-        .withColumn("_target", nearest("_target").over(passed_blocks))
-        .where("probes > 0 AND _target IS NOT NULL")
-        .withColumns({"time": F.col("_target"), "probes": F.lit(0).cast("long")})
-    )
-    passed_rows = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(towards_probe("time"))
-        .rowsBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
-    )
-    match = F.col("_match")
+    stretch = Window.partitionBy(*keys)
+    if split:
+        timeline = timeline.withColumn("_block", slot_number(time, block))
+        passed_blocks = _through(stretch.orderBy(towards_probe("_block")), -1)
+        inherited = (
+            timeline.groupBy(*keys, "_block")
+            .agg(nearest("_target").alias("_target"), F.sum("probes").alias("probes"))
+            .withColumn("_target", nearest("_target").over(passed_blocks))
+            .where("probes > 0 AND _target IS NOT NULL")
+            .selectExpr("* EXCEPT (probes)", "_target AS time", "0L AS probes")
+        )
+        timeline, stretch = timeline.unionByName(inherited), Window.partitionBy(*keys, "_block")
+    passed = _through(stretch.orderBy(towards_probe("time")), -1 if strict else Window.currentRow)
+    matched_time = F.when(F.abs(match - time) <= F.lit(tolerance), match).alias("matched_time")
     return (
-        timeline.unionByName(inherited)
-        .withColumn("_match", nearest("_target").over(passed_rows))
+        timeline.withColumn("_match", nearest("_target").over(passed))
         .where("probes > 0")
-        .select(
-            *keys,
-            "time",
-            "probes",
-            F.when(F.abs(match - F.col("time")) <= F.lit(tolerance), match).alias("matched_time"),
-        )
+        .select(*keys, "time", "probes", matched_time)
     )
 
 
 def number_sessions(
-    events: DataFrame,
-    key: str,
-    time: str,
-    gap: timedelta,
-    partial_measures: Sequence[Column],
+    events: DataFrame, key: str, time: str, gap: timedelta, partial_measures: Sequence[Column]
 ) -> DataFrame:
     """Cut each key's events into sessions at every pause longer than ``gap``.
 
@@ -171,3 +155,7 @@ def number_sessions(
         .withColumn("session_number", (F.count_if("_resumes").over(in_order) + 1).cast("int"))
         .drop("_slot", "_resumes")
     )
+
+
+def _through(window: WindowSpec, last_row: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last_row)

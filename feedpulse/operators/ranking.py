@@ -19,13 +19,16 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
+def cumulative_counts(
+    rows: DataFrame, keys: Sequence[str], value: str, *, split: bool, block: Column
+) -> DataFrame:
     """Per key and non-null ``value``: the rows at or below it, ``rank``, of ``rank_total``.
 
-    ``block`` cuts the values into ranges, which are sorted by separate tasks.
+    With ``split``, ``block`` cuts the values into ranges, which are sorted by separate tasks.
     """
     histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
-    return with_running_totals(histogram, keys, [value], {"rank": F.col("count")}, block=block)
+    amounts = {"rank": F.col("count")}
+    return with_running_totals(histogram, keys, [value], amounts, split=split, block=block)
 
 
 def exact_quantiles(
@@ -50,7 +53,7 @@ def exact_quantiles(
         return below + (above - below) * F.max(position - F.floor(position))
 
     return (
-        cumulative_counts(rows, keys, value, block)
+        cumulative_counts(rows, keys, value, split=True, block=block)
         .groupBy(*keys)
         .agg(*(quantile(probability).alias(name) for name, probability in probabilities.items()))
     )

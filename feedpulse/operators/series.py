@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.clock import WEEK
 from feedpulse.functions.measures import finite, percent_change, percent_shortfall
 from feedpulse.operators.ordered import WindowStep, over_neighbours
+from feedpulse.operators.skew import per_key
 
 WATCHED_SERIES = ("app_id", "metric")
 READING = (*WATCHED_SERIES, "ts", "value")
@@ -23,9 +24,9 @@ def to_long(wide: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> Dat
     return doubles.unpivot(list(keys), None, "metric", "value")
 
 
-def readings(points: DataFrame) -> DataFrame:
-    """Each reading of the watched series once, with NaN and infinite values as null."""
-    return points.groupBy(*WATCHED_SERIES, "ts").agg(F.max(finite(F.col("value"))).alias("value"))
+def readings(points: DataFrame, keys: Sequence[str] = WATCHED_SERIES) -> DataFrame:
+    """Each reading once, with NaN and infinite values as null."""
+    return points.groupBy(*keys, "ts").agg(F.max(finite(F.col("value"))).alias("value"))
 
 
 def valid_readings(points: DataFrame) -> DataFrame:
@@ -33,11 +34,20 @@ def valid_readings(points: DataFrame) -> DataFrame:
     return readings(points.where(finite(F.col("value")).isNotNull()))
 
 
-def along_series(
-    series: DataFrame, keys: Sequence[str], step: WindowStep, *, before: int, after: int = 0
+def along_readings(
+    points: DataFrame, step: WindowStep, keys: Sequence[str] = WATCHED_SERIES
 ) -> DataFrame:
-    """Apply a window step along every series in ``ts`` order; a long series spans many tasks."""
-    return over_neighbours(series, keys, "ts", step, before=before, after=after, block=SERIES_BLOCK)
+    """Apply ``step`` to the :func:`readings` of series of any length, in ``ts`` order."""
+
+    def compute(rows: DataFrame, split: bool) -> DataFrame:
+        return over_neighbours(readings(rows, keys), keys, "ts", step, split=split, block=SERIES_BLOCK)
+
+    return per_key(points, keys, compute)
+
+
+def along_buckets(series: DataFrame, step: WindowStep, keys: Sequence[str] = ("metric",)) -> DataFrame:
+    """Apply ``step`` to series of quarter-hour totals, which no amount of traffic lengthens."""
+    return over_neighbours(series, keys, "ts", step, split=False)
 
 
 def with_previous(series: DataFrame, window: WindowSpec) -> DataFrame:
@@ -49,14 +59,14 @@ def with_previous(series: DataFrame, window: WindowSpec) -> DataFrame:
 
 def time_of_day(time: str = "ts") -> Column:
     """The interval from midnight to ``time``."""
-    return F.col(time) - F.col(time).cast("date").cast("timestamp_ntz")
+    return F.expr(f"{time} - CAST(date({time}) AS TIMESTAMP_NTZ)")
 
 
 def with_seasonal_peers(series: DataFrame, days: int) -> DataFrame:
     """Add ``peers``: the sorted values at the same time of day on the ``days`` before."""
     earlier_days = (
         Window.partitionBy(*WATCHED_SERIES, time_of_day())
-        .orderBy(F.unix_date(F.col("ts").cast("date")))
+        .orderBy(F.expr("unix_date(date(ts))"))
         .rangeBetween(-days, -1)
     )
     return series.withColumn("peers", F.sort_array(F.collect_list("value").over(earlier_days)))
@@ -65,19 +75,21 @@ def with_seasonal_peers(series: DataFrame, days: int) -> DataFrame:
 def with_changes(
     series: DataFrame, keys: Sequence[str], time: str, days: Sequence[int] = COMPARED_DAYS
 ) -> DataFrame:
-    """Add ``pct_<n>d``: the change from the row with the same keys exactly n days earlier."""
+    """Add ``pct_<n>d``: the change from the row with the same keys exactly n days earlier.
+
+    The frames count calendar days and not rows, so a missing day never shifts a comparison.
+    """
     by_day = Window.partitionBy(*keys).orderBy("_day")
     value = F.col("value")
     changes = {
         f"pct_{n}d": percent_change(value, F.max(value).over(by_day.rangeBetween(-n, -n)))
         for n in days
     }
-    numbered = series.withColumn("_day", F.unix_date(F.col(time).cast("date")))
+    numbered = series.selectExpr("*", f"unix_date(date({time})) AS _day")
     return numbered.withColumns(changes).drop("_day")
 
 
-def calendar_of(rows: DataFrame, column: str = "date", step_days: int = 1) -> DataFrame:
-    """Every date, ``step_days`` apart, from the least to the greatest in ``column``."""
-    step = F.expr(f"INTERVAL {int(step_days)} DAYS")
-    span = rows.agg(F.sequence(F.min(column), F.max(column), step).alias("dates"))
-    return span.select(F.explode("dates").alias(column))
+def calendar_of(rows: DataFrame, column: str = "date", step: str = "1 DAY") -> DataFrame:
+    """Every date or time, one ``step`` apart, from the least to the greatest in ``column``."""
+    span = rows.selectExpr(f"sequence(min({column}), max({column}), INTERVAL {step}) AS steps")
+    return span.select(F.explode("steps").alias(column))

@@ -1,38 +1,39 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Finding the keys that hold a large share of the rows, and sharing their work out."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.feedpulse.skew.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 500_000
+DEFAULT_ROWS_PER_TASK = 200_000
 
-# Any key beyond the hottest thousand holds at most a thousandth of the rows; it joins unsalted.
+# Any key beyond the hottest thousand holds at most a thousandth of the rows; it counts as ordinary.
 MOST_HOT_KEYS = 1000
 MOST_SHARDS = 4096
 
 
 @dataclass(frozen=True)
-class Salting:
-    """A plan to spread the rows of hot keys over ``shards`` tasks. It never changes a result.
+class HotKeys:
+    """The keys with more rows than one task should get. They change plans, never results.
 
-    Keys are known by their hash, so a collision merely salts a key that did not need it.
+    Keys are known by their hash, so a collision merely treats an ordinary key as hot. In a join,
+    a hot key's rows are salted into ``shards`` parts.
     """
 
     keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
+    hashes: tuple[int, ...]
     shards: int
 
     @classmethod
-    def measure(cls, facts: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the keys that have more rows in ``facts`` than one task should get."""
-        limit = int(facts.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Count the rows per key, which reads only the key columns."""
+        limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
         hottest = (
-            facts.groupBy(F.xxhash64(*keys).alias("hash"))
-            .agg(F.count("*").alias("size"))
+            rows.groupBy(F.xxhash64(*keys).alias("hash"))
+            .agg(F.expr("count(*) AS size"))
             .where(f"size > {limit}")
             .orderBy(F.desc("size"))
             .take(MOST_HOT_KEYS)
@@ -40,10 +41,19 @@ class Salting:
         shards = min(math.ceil(hottest[0].size / limit), MOST_SHARDS) if hottest else 1
         return cls(tuple(keys), tuple(row.hash for row in hottest), shards)
 
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})" if self else "false")
+
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered facts meet a replicated lookup."""
-        return [*self.keys, "_salt"] if self.hot_hashes else list(self.keys)
+        return [*self.keys, "_salt"] if self else list(self.keys)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Assign each row to one shard of its key.
@@ -51,27 +61,39 @@ class Salting:
         The shard follows from the row's content, so a retried task repeats the choice. Identical
         rows thus stay together and should be aggregated beforehand.
         """
-        if not self.hot_hashes:
+        if not self:
             return facts
-        return facts.selectExpr("*", f"int(pmod(xxhash64(*), {self._shards_of_key()})) AS _salt")
+        shard = F.expr(f"int(pmod(xxhash64(*), {self.shards}))")
+        return facts.withColumn("_salt", F.when(self.is_hot, shard).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each row to every shard of its key."""
-        if not self.hot_hashes:
+        if not self:
             return lookup
-        return lookup.selectExpr("*", f"explode(sequence(0, {self._shards_of_key()} - 1)) AS _salt")
+        last_shard = F.when(self.is_hot, self.shards - 1).otherwise(0)
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_shard)))
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of skewed ``facts`` to a ``lookup`` with few rows per key."""
         return self.scatter(facts).join(self.replicate(lookup), self.join_keys, how).drop("_salt")
 
-    def _shards_of_key(self) -> str:
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return f"IF(xxhash64({', '.join(self.keys)}) IN ({hashes}), {self.shards}, 1)"
-
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Measure the skew of ``facts`` and join them to ``lookup`` accordingly."""
-    return Salting.measure(facts, keys).join(facts, lookup, how)
+    return HotKeys.measure(facts, keys).join(facts, lookup, how)
+
+
+def per_key(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Apply ``compute(rows, split)`` to the ordinary keys and to the hot ones, and stack the results.
+
+    Ordinary keys are shuffled by key once, after which ``compute`` can group and sort each key's
+    rows without another shuffle. For the hot keys ``split`` is true, and ``compute`` must then
+    aggregate first and never bring all rows of a key together.
+    """
+    hot = HotKeys.measure(rows, keys)
+    ordinary = compute(rows.where(~hot.is_hot).repartition(*keys), False)
+    return ordinary.unionByName(compute(rows.where(hot.is_hot), True)) if hot else ordinary

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import totals
@@ -26,6 +26,27 @@ def slice_totals(
     return into_slices(rows, dimensions).groupBy(*keys, *SLICE).agg(*totals(*measures))
 
 
+def audience_cells(
+    users: DataFrame, keys: Sequence[str], dimensions: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Shrink one row per keys, ``user_id`` and attributes to cells that roll up to any slice.
+
+    Nearly all users keep their attributes within a day. They fall into one cell of every roll-up
+    and can simply be summed, so only the others keep their id. :func:`cell_users` counts both.
+    """
+    is_steady = F.count("*").over(Window.partitionBy(*keys, "user_id")) == 1
+    return (
+        users.withColumn("is_steady", is_steady)
+        .groupBy(*keys, *dimensions, F.expr("IF(is_steady, NULL, user_id) AS changing_user"))
+        .agg(F.expr("count(IF(is_steady, user_id, NULL)) AS steady_users"), *totals(*measures))
+    )
+
+
+def cell_users() -> Column:
+    """The exact number of distinct users in a group of :func:`audience_cells`."""
+    return F.expr("sum(steady_users) + count(DISTINCT changing_user)")
+
+
 def mart_rows(users: DataFrame, dimensions: Sequence[str] = MART_DIMENSIONS) -> DataFrame:
     """Roll per-user measures with profiles up into mart rows.
 

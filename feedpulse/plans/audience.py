@@ -97,7 +97,7 @@ def weekly_user_flows(spark: SparkSession, tables: Tables) -> DataFrame:
     )
     week_before = weeks.selectExpr("week_start + 7 AS week_start", "active_users AS active_before")
     return (
-        calendar_of(weeks, "week_start", step_days=7)
+        calendar_of(weeks, "week_start", "7 DAYS")
         .join(weeks, "week_start", "left")
         .join(week_before, "week_start", "left")
         .fillna(0)

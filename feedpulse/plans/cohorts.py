@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.clock import WEEK
 from feedpulse.operators.activity import active_days, app_events, attributable, first_seen
-from feedpulse.operators.skew import Salting
+from feedpulse.operators.skew import HotKeys
 from feedpulse.sources.tables import Tables, read_feed, read_logs
 from feedpulse.storage import checkpoint
 
@@ -65,7 +65,7 @@ def activation_funnel(
         "liked": feed.where("action = 'like'"),
         "messaged": messages,
     }
-    salting = Salting.measure(app_events(feed, messages), ["user_id"])
+    hot = HotKeys.measure(app_events(feed, messages), ["user_id"])
     member = ["user_id", *COHORT, "deadline"]
     reached = checkpoint(
         first_seen(feed)
@@ -74,8 +74,9 @@ def activation_funnel(
     )
     arrivals = reached.select(*COHORT, F.lit("new_users").alias("stage"))
     for stage, events in stages.items():
+        times = events.select("user_id", "time")
         reached = checkpoint(
-            salting.join(events.select("user_id", "time").distinct(), reached)
+            hot.join(times.where(~hot.is_hot).union(times.where(hot.is_hot).distinct()), reached)
             .where("time >= reached_at AND time < deadline")
             .groupBy(*member)
             .agg(F.min("time").alias("reached_at"))

@@ -11,6 +11,7 @@ from feedpulse.functions.times import date_of, seconds_between, slot_number
 from feedpulse.operators.activity import attributable, timed
 from feedpulse.operators.ordered import match_as_of
 from feedpulse.operators.ranking import cumulative_counts, top_per_group
+from feedpulse.operators.skew import per_key
 from feedpulse.sources.schemas import FEED_MEASURES
 from feedpulse.sources.tables import Tables, read_feed
 
@@ -20,13 +21,14 @@ def like_attribution(spark: SparkSession, tables: Tables, *, within: timedelta =
 
     Likes without such a view keep their row, with a null ``view_time``: they inflate CTR.
     """
-    likes = match_as_of(
-        attributable(_post_actions(spark, tables)),
-        ["user_id", "post_id"],
-        probe=F.col("action") == "like",
-        target=F.col("action") == "view",
-        tolerance=within,
-    )
+
+    def match(actions: DataFrame, split: bool) -> DataFrame:
+        is_like = F.col("action") == "like"
+        return match_as_of(
+            actions, ["user_id", "post_id"], is_probe=is_like, tolerance=within, split=split
+        )
+
+    likes = per_key(attributable(_post_actions(spark, tables)), ["user_id"], match)
     return likes.select(
         "user_id",
         "post_id",
@@ -63,7 +65,10 @@ def top_posts_daily(spark: SparkSession, tables: Tables, *, count: int = 10) ->
 
 def post_performance(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each post's lifetime volume, reach and CTR, and when half of its views had happened."""
-    actions = _post_actions(spark, tables)
+    return per_key(_post_actions(spark, tables), ["post_id"], _performance)
+
+
+def _performance(actions: DataFrame, split: bool) -> DataFrame:
     lifetime = (
         actions.groupBy("post_id", "user_id")
         .agg(*views_and_likes())
@@ -77,7 +82,7 @@ def post_performance(spark: SparkSession, tables: Tables) -> DataFrame:
     )
     views = actions.where("action = 'view'")
     pace = (
-        cumulative_counts(views, ["post_id"], "time", slot_number("time", BUCKET))
+        cumulative_counts(views, ["post_id"], "time", split=split, block=slot_number("time", BUCKET))
         .groupBy("post_id")
         .agg(
             F.min("time").alias("first_view"),

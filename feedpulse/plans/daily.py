@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.clock import Period
-from feedpulse.functions.times import date_of
+from feedpulse.functions.measures import ctr, totals
+from feedpulse.functions.times import date_of, local_date
 from feedpulse.operators import kpis
 from feedpulse.operators.activity import app_events, first_seen, timed
 from feedpulse.operators.series import to_long, with_changes
@@ -58,12 +59,22 @@ def local_day_kpis(
     spark: SparkSession, tables: Tables, *, time_zones: Sequence[str] = TIME_ZONES
 ) -> DataFrame:
     """The app's daily figures by the calendar of each time zone, daylight saving included."""
-    local_time = F.convert_timezone(F.lit("UTC"), F.col("time_zone"), "time")
-    events = (
+    dates = {f"date_{n}": local_date("time", zone) for n, zone in enumerate(time_zones)}
+    zones = (
+        F.struct(F.lit(zone).alias("time_zone"), F.col(name).alias("date"))
+        for zone, name in zip(time_zones, dates, strict=True)
+    )
+    # A user's events between two midnights of any zone are summed before they are multiplied.
+    users = (
         timed(app_events(*read_logs(spark, tables)))
-        .withColumn("time_zone", F.explode(F.lit(list(time_zones))))
-        .withColumn("date", date_of(local_time))
+        .withColumns(dates)
+        .groupBy("user_id", *dates)
+        .agg(*kpis.usage_of_user())
+        .select("*", F.inline(F.array(*zones)))
+        .groupBy("time_zone", "date", "user_id")
+        .agg(*totals(*kpis.USAGE))
     )
-    return kpis.usage_by(events, "time_zone", "date").selectExpr(
-        "time_zone", "date", "active_users AS dau", "views", "likes", "ctr", "messages"
+    days = users.groupBy("time_zone", "date").agg(*kpis.usage_of_audience())
+    return days.select(
+        "time_zone", "date", F.col("active_users").alias("dau"), "views", "likes", ctr(), "messages"
     )

@@ -3,22 +3,22 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import sorted_quantile, totals
 from feedpulse.operators import bands
 from feedpulse.operators.bands import DEFAULT_RULE, BandRule
-from feedpulse.operators.levels import level_shifts, sigma_clipped
-from feedpulse.operators.ordered import number_sessions
+from feedpulse.operators.levels import level_shifts, possible_cuts, sigma_clipped
+from feedpulse.operators.ordered import WindowStep, number_sessions
 from feedpulse.operators.series import (
     READING,
     WATCHED_SERIES,
-    along_series,
-    readings,
+    along_readings,
     valid_readings,
     with_seasonal_peers,
 )
+from feedpulse.operators.skew import per_key
 from feedpulse.operators.tickets import join_tickets, ticket_days
 from feedpulse.sources.tables import Tables, read_table
 
@@ -36,8 +36,12 @@ def seasonal_anomalies(
     The rolling bands accept a fault once it has lasted an hour; this comparison does not.
     """
     q25, median, q75 = (sorted_quantile("peers", p) for p in (0.25, 0.5, 0.75))
+
+    def with_peers(points: DataFrame, split: bool) -> DataFrame:
+        return with_seasonal_peers(valid_readings(points), days)
+
     return (
-        with_seasonal_peers(valid_readings(read_table(spark, tables, "metric_points")), days)
+        per_key(read_table(spark, tables, "metric_points"), WATCHED_SERIES, with_peers)
         .select(
             *READING,
             median.alias("expected"),
@@ -51,9 +55,12 @@ def seasonal_anomalies(
 
 def robust_baselines(spark: SparkSession, tables: Tables, *, multiplier: float = 3.0) -> DataFrame:
     """Each series' normal mean and deviation per hour of day, with outliers discarded."""
-    values = valid_readings(read_table(spark, tables, "metric_points"))
-    by_hour = values.withColumn("hour_of_day", F.hour("ts"))
-    return sigma_clipped(by_hour, [*WATCHED_SERIES, "hour_of_day"], multiplier)
+
+    def clip(points: DataFrame, split: bool) -> DataFrame:
+        by_hour = valid_readings(points).withColumn("hour_of_day", F.hour("ts"))
+        return sigma_clipped(by_hour, [*WATCHED_SERIES, "hour_of_day"], multiplier, split=split)
+
+    return per_key(read_table(spark, tables, "metric_points"), WATCHED_SERIES, clip)
 
 
 def metric_level_shifts(
@@ -63,8 +70,12 @@ def metric_level_shifts(
 
     A shift must explain more than the share ``min_gain`` of the series' variance.
     """
-    values = valid_readings(read_table(spark, tables, "metric_points"))
-    return level_shifts(values, WATCHED_SERIES, min_length, min_gain)
+
+    def list_cuts(points: DataFrame, split: bool) -> DataFrame:
+        return possible_cuts(valid_readings(points), WATCHED_SERIES, split=split)
+
+    cuts = per_key(read_table(spark, tables, "metric_points"), WATCHED_SERIES, list_cuts)
+    return level_shifts(cuts, WATCHED_SERIES, min_length, min_gain)
 
 
 def alert_episodes(
@@ -75,8 +86,8 @@ def alert_episodes(
     rule: BandRule = DEFAULT_RULE,
 ) -> DataFrame:
     """An app's alerts, of any metric, merged until a pause of more than ``gap``: one page each."""
-    series = readings(read_table(spark, tables, "metric_points"))
-    alerts = bands.verdicts(series, WATCHED_SERIES, rule).where("is_alert")
+    points = read_table(spark, tables, "metric_points")
+    alerts = along_readings(points, bands.verdicts(rule)).where("is_alert")
     partial = [F.count("*").alias("alerts"), F.collect_set("metric").alias("metrics")]
     return (
         number_sessions(alerts, "app_id", "ts", gap, partial)
@@ -109,18 +120,22 @@ def detector_backtest(
     grid = [(int(multiplier), int(n)) for n in lengths for multiplier in multipliers]
 
     def with_flags(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        # Smoothing is linear, so one length's smoothed statistics serve all multipliers.
         for n in lengths:
-            rows = bands.with_statistics(rows, window, BandRule(0, n, {}))
-            for multiplier in multipliers:
-                rows = bands.with_bounds(rows, window, BandRule(multiplier, n, {}), centred=False)
-                rows = rows.withColumn(f"fires_{multiplier}_{n}", bands.outside_both())
-            rows = rows.drop("iqr")
+            rule = BandRule(length=n, length_by_metric={})
+            rows = bands.with_statistics(rows, window, rule)
+            rows = bands.with_smoothed(rows, window, bands.STATISTICS, rule, centred=False)
+            fires = {
+                f"fires_{multiplier}_{n}": bands.outside_both([*bands.bounds(multiplier).values()])
+                for multiplier in multipliers
+            }
+            rows = rows.withColumns(fires).drop(*bands.STATISTICS)
         return rows
 
     history = BandRule(length=max(lengths), length_by_metric={}).history
     flags = ", ".join(f"{multiplier}, {n}, fires_{multiplier}_{n}" for multiplier, n in grid)
     alerts = (
-        along_series(readings(points), WATCHED_SERIES, with_flags, before=history)
+        along_readings(points, WindowStep(with_flags, before=history))
         .selectExpr(*WATCHED_SERIES, "ts", f"stack({len(grid)}, {flags}) AS (multiplier, n, fires)")
         .where("fires")
     )

@@ -15,7 +15,8 @@ from feedpulse.operators.slices import (
     FEED_DIMENSIONS,
     MART_DIMENSIONS,
     SLICE,
-    into_slices,
+    audience_cells,
+    cell_users,
     mart_rows,
     slice_totals,
 )
@@ -106,19 +107,13 @@ def engagement_cube(
     """Daily feed users, views, likes and CTR for every subset of the dimensions.
 
     ``sliced_by`` names the subset, which tells a null value from a dimension that is rolled up.
-
-    Nearly all users keep their attributes for the whole day. They fall into one cell of every
-    subset and can simply be summed, so only the others pass through the cube by their id.
     """
-    is_steady = F.count("*").over(Window.partitionBy("date", "user_id")) == 1
-    cells = (
+    users = (
         timed(read_feed(spark, tables))
         .groupBy(date_of(), "user_id", *dimensions)
         .agg(*views_and_likes())
-        .withColumn("is_steady", is_steady)
-        .groupBy("date", *dimensions, F.expr("IF(is_steady, NULL, user_id) AS changing_user"))
-        .agg(F.expr("count(IF(is_steady, user_id, NULL)) AS steady_users"), *totals(*FEED_MEASURES))
     )
+    cells = audience_cells(users, ["date"], dimensions, FEED_MEASURES)
     subsets = [["date"]]
     for name in dimensions:
         subsets += [[*subset, name] for subset in subsets]
@@ -127,7 +122,7 @@ def engagement_cube(
         cells.groupingSets(subsets, "date", *dimensions)
         .agg(
             F.when(members == "", "all").otherwise(members).alias("sliced_by"),
-            F.expr("sum(steady_users) + count(DISTINCT changing_user) AS users"),
+            cell_users().alias("users"),
             *totals(*FEED_MEASURES),
         )
         .select("date", "sliced_by", *dimensions, "users", *FEED_MEASURES, ctr())
@@ -140,48 +135,74 @@ def metric_change_drivers(spark: SparkSession, tables: Tables, *, count: int = 3
     ``pct_points`` is the slice's part in the whole metric's percent change. A slice that vanished
     or appeared counts as 0 on the other day.
     """
-    # Each day's cells serve twice: as that day's value and as the next day's previous value.
-    cells = (
-        timed(read_feed(spark, tables))
+    slices = _slices_with_day_before(read_feed(spark, tables)).selectExpr(
+        "date",
+        *SLICE,
+        "stack(2, 'views', views, views_before, all_views_before,"
+        " 'likes', likes, likes_before, all_likes_before)"
+        " AS (metric, value, previous_value, previous_total)",
+    )
+    group = ["date", "metric", "dimension"]
+    moved = slices.withColumn("change", F.expr("value - previous_value")).where("change != 0")
+    order = [F.abs("change").desc(), "dimension_value"]
+    return top_per_group(moved, group, order, count).selectExpr(
+        *group,
+        "position",
+        "dimension_value",
+        "value",
+        "previous_value",
+        "change",
+        "try_divide(change * 100, previous_total) AS pct_points",
+    )
+
+
+def ctr_change_decomposition(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Whether each day's CTR moved because people liked more, or because other people came.
+
+    Per dimension, ``ctr_change`` splits exactly into a ``rate_effect``, from the slices' own CTRs
+    at their average share of views, and a ``mix_effect``, from the shift of views between slices.
+    An ad campaign can lower the app's CTR through the mix alone. A slice with views on only one of
+    the two days is all mix.
+    """
+    share = "(try_divide(views, all_views) + try_divide(views_before, all_views_before)) / 2"
+    own_change = "try_divide(likes, views) - try_divide(likes_before, views_before)"
+    return (
+        _slices_with_day_before(read_feed(spark, tables))
+        .where("all_views > 0 AND all_views_before > 0")
+        .groupBy("date", "dimension")
+        .agg(
+            F.expr("sum(likes) / sum(views) AS ctr"),
+            F.expr("sum(likes) / sum(views) - sum(likes_before) / sum(views_before) AS ctr_change"),
+            F.expr(f"coalesce(sum({share} * ({own_change})), 0) AS rate_effect"),
+        )
+        .selectExpr("*", "ctr_change - rate_effect AS mix_effect")
+    )
+
+
+def _slices_with_day_before(feed: DataFrame) -> DataFrame:
+    """Views and likes of each slice and of ``all_`` slices, on a day and ``_before`` it.
+
+    Covers the days on which, and just before which, the feed has rows.
+    """
+    measures = ["views", "likes", "views_before", "likes_before"]
+    # Each day's cells serve twice: for that day, and as the day before the next.
+    cells = checkpoint(
+        timed(feed)
         .groupBy(date_of(), *FEED_DIMENSIONS)
         .agg(*views_and_likes())
-        .unpivot(["date", *FEED_DIMENSIONS], list(FEED_MEASURES), "metric", "events")
         .selectExpr(
-            "metric",
             *FEED_DIMENSIONS,
-            "stack(2, date, true, events, 0L, date + 1, false, 0L, events)"
-            " AS (date, is_own_day, value, previous_value)",
-        )
-    )
-    slices = checkpoint(
-        into_slices(cells, FEED_DIMENSIONS)
-        .groupBy("date", "metric", *SLICE)
-        .agg(
-            *totals("value", "previous_value"),
-            F.expr("bool_or(is_own_day) AS seen"),
-            F.expr("bool_or(NOT is_own_day) AS seen_before"),
+            "stack(2, date, true, views, likes, 0L, 0L, date + 1, false, 0L, 0L, views, likes)"
+            f" AS (date, is_own_day, {', '.join(measures)})",
         )
     )
-    group = ["date", "metric", "dimension"]
-    comparable = (
-        slices.groupBy(*group)
+    days = (
+        cells.groupBy("date")
         .agg(
-            F.sum("previous_value").alias("previous_total"),
-            F.expr("bool_or(seen) AND bool_or(seen_before) AS has_both_days"),
+            F.expr("bool_or(is_own_day) AND bool_or(NOT is_own_day) AS has_both_days"),
+            *(F.expr(f"sum({name}) AS all_{name}") for name in measures),
         )
         .where("has_both_days")
     )
-    moved = slices.withColumn("change", F.expr("value - previous_value")).where("change != 0")
-    return (
-        top_per_group(moved, group, [F.abs("change").desc(), "dimension_value"], count)
-        .join(comparable, group)
-        .selectExpr(
-            *group,
-            "position",
-            "dimension_value",
-            "value",
-            "previous_value",
-            "change",
-            "try_divide(change * 100, previous_total) AS pct_points",
-        )
-    )
+    # The days are one row per calendar day.
+    return slice_totals(cells, ["date"], FEED_DIMENSIONS, measures).join(F.broadcast(days), "date")

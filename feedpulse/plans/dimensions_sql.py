@@ -75,3 +75,19 @@ METRIC_CHANGE_DRIVERS = f"""
            change * 100 / nullif(sum(previous_value) OVER w, 0) AS pct_points
     FROM slices WINDOW w AS (PARTITION BY date, metric, dimension)
     QUALIFY position <= 3 AND change != 0"""
+
+CTR_CHANGE_DECOMPOSITION = f"""
+    WITH days AS (
+        SELECT time::DATE AS date, {CTR} AS ctr, {VIEWS} AS all_views
+        FROM feed_actions GROUP BY ALL HAVING all_views > 0),
+    slices AS (
+        SELECT date, dimension, dimension_value, {CTR} AS rate, {VIEWS} / all_views AS share
+        FROM {sliced("feed_actions", "os", "gender", "age", "source")}
+        JOIN days ON date = time::DATE GROUP BY 1, 2, 3, all_views)
+    SELECT d.date, s.dimension, d.ctr, d.ctr - e.ctr AS ctr_change,
+           coalesce(sum((s.share + b.share) / 2 * (s.rate - b.rate)), 0) AS rate_effect,
+           ctr_change - rate_effect AS mix_effect
+    FROM days d JOIN days e ON e.date = d.date - 1 JOIN slices s ON s.date = d.date
+    LEFT JOIN slices b ON b.date = e.date AND b.dimension = s.dimension
+     AND b.dimension_value IS NOT DISTINCT FROM s.dimension_value
+    GROUP BY 1, 2, 3, 4"""

@@ -2,17 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.clock import Period
+from feedpulse.clock import BUCKET, Period
 from feedpulse.functions.measures import ctr, totals, views_and_likes
-from feedpulse.functions.times import bucket_of, date_of
-from feedpulse.operators.activity import attributable
+from feedpulse.functions.times import bucket_of, date_of, epoch_seconds, slot_number
+from feedpulse.operators.activity import app_events, attributable
 from feedpulse.operators.bands import DEFAULT_RULE, BandRule, verdicts
-from feedpulse.operators.kpis import ALERT_METRICS, bucket_metrics
-from feedpulse.operators.series import to_long
-from feedpulse.operators.slices import FEED_DIMENSIONS, SLICE, into_slices
+from feedpulse.operators.kpis import (
+    ALERT_METRICS,
+    BOTH_LOGS_HEARD,
+    USAGE,
+    bucket_metrics,
+    usage_by,
+    usage_of_audience,
+    usage_of_user,
+)
+from feedpulse.operators.series import along_buckets, to_long
+from feedpulse.operators.slices import (
+    FEED_DIMENSIONS,
+    SLICE,
+    audience_cells,
+    cell_users,
+    into_slices,
+)
 from feedpulse.sources.schemas import FEED_MEASURES
 from feedpulse.sources.tables import Tables, read_feed, read_logs, read_messages
 
@@ -73,10 +87,83 @@ def segment_anomaly_alerts(
         .agg(*views_and_likes())
     )
     segments = (
-        into_slices(users, dimensions)
+        into_slices(audience_cells(users, ["ts"], dimensions, FEED_MEASURES), dimensions)
         .groupBy(*SLICE, "ts")
-        .agg(F.count_distinct("user_id").alias("active_users_feed"), *totals(*FEED_MEASURES))
+        .agg(cell_users().alias("active_users_feed"), *totals(*FEED_MEASURES))
         .select("*", ctr())
     )
-    judged = verdicts(to_long(segments, [*SLICE, "ts"], FEED_METRICS), [*SLICE, "metric"], rule)
+    series = to_long(segments, [*SLICE, "ts"], FEED_METRICS)
+    judged = along_buckets(series, verdicts(rule), [*SLICE, "metric"])
     return judged.where("is_alert").select(*SLICE, "metric", "ts", "value")
+
+
+def gap_filled_alerts(
+    spark: SparkSession, tables: Tables, *, rule: BandRule = DEFAULT_RULE
+) -> DataFrame:
+    """The alerts over all history when a silent quarter hour counts as zero, so that outages alert.
+
+    Once the bands have seen nothing but zeros, more zeros change nothing. Only the start of a long
+    silence is therefore filled in, and a stray time years off costs a few rows.
+    """
+    events = attributable(app_events(*read_logs(spark, tables))).withColumn("ts", bucket_of())
+    ts, width = F.col("ts"), F.lit(BUCKET)
+    until_next = F.lead(ts).over(Window.partitionBy("metric").orderBy(ts)) - ts
+    silent = F.zeroifnull(until_next.cast("long") / BUCKET.seconds - 1).cast("long")
+    series = (
+        to_long(usage_by(events, "ts"), ["ts"], ALERT_METRICS)
+        .withColumn("filled", F.least(silent, F.lit(rule.history)))
+        .selectExpr("*", "explode(sequence(0, filled)) AS step")
+        .select(
+            (ts + width * F.col("step")).alias("ts"),
+            "metric",
+            F.expr("CASE WHEN step = 0 THEN value WHEN metric != 'ctr' THEN 0 END AS value"),
+        )
+    )
+    judged = along_buckets(series, verdicts(rule))
+    return judged.where("is_alert").select("ts", "metric", "value", "deviation_pct")
+
+
+def alert_wait_backtest(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    waits: Sequence[int] = (0, 5, 30, 120),
+    rule: BandRule = DEFAULT_RULE,
+) -> DataFrame:
+    """What late rows do to the alerts, if buckets are frozen so many minutes after they end.
+
+    Per wait and metric, the alerts are ``confirmed`` where the complete logs raise them too and
+    ``spurious`` where they do not; ``missed`` ones show in the complete logs only.
+    """
+    minutes = f"array({', '.join(str(int(wait)) for wait in waits)})"
+    bucket_ends = (slot_number("time", BUCKET) + 1) * BUCKET.seconds
+    lateness = epoch_seconds("loaded_at") - bucket_ends
+    needed = F.coalesce(*(F.when(lateness < 60 * wait, wait) for wait in sorted(waits)))
+    # A null wait stands for the complete logs. Rows are summed before they go to each wait.
+    usage = (
+        attributable(app_events(*read_logs(spark, tables)))
+        .groupBy(bucket_of(), "user_id", needed.alias("needed"))
+        .agg(*usage_of_user())
+        .selectExpr("*", f"explode(array_append({minutes}, NULL)) AS wait")
+        .where("wait IS NULL OR wait >= needed")
+        .groupBy("wait", "ts", "user_id")
+        .agg(*totals(*USAGE))
+        .groupBy("wait", "ts")
+        .agg(*usage_of_audience())
+        .where(BOTH_LOGS_HEARD)
+    )
+    series = to_long(usage.select("*", ctr()), ["wait", "ts"], ALERT_METRICS)
+    return (
+        along_buckets(series, verdicts(rule), ["wait", "metric"])
+        .where("is_alert")
+        .groupBy("ts", "metric")
+        .agg(F.expr("collect_set(wait) AS raised_at"), F.expr("bool_or(wait IS NULL) AS is_real"))
+        .selectExpr("*", f"explode({minutes}) AS wait_minutes")
+        .selectExpr("*", "array_contains(raised_at, wait_minutes) AS is_raised")
+        .groupBy("wait_minutes", "metric")
+        .agg(
+            F.expr("count_if(is_raised AND is_real) AS confirmed"),
+            F.expr("count_if(is_raised AND NOT is_real) AS spurious"),
+            F.expr("count_if(is_real AND NOT is_raised) AS missed"),
+        )
+    )

@@ -26,3 +26,35 @@ SEGMENT_ANOMALY_ALERTS = f"""
     WITH {long_form(_SEGMENTS, "dimension, dimension_value, ts")},
          {judged("dimension, dimension_value, metric")}
     SELECT dimension, dimension_value, metric, ts, value FROM judged WHERE is_alert"""
+
+_EVERY_BUCKET = f"""WITH {ACTIVITY}
+    SELECT ts, coalesce(COLUMNS('active|views|likes|messages'), 0), ctr
+    FROM (SELECT unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts
+          FROM (SELECT {_TS} FROM activity))
+    LEFT JOIN ({FEED_INTRADAY}) USING (ts) LEFT JOIN ({MESSAGES_INTRADAY}) USING (ts)"""
+
+GAP_FILLED_ALERTS = f"""WITH {long_form(_EVERY_BUCKET)}, {judged("metric")}
+    SELECT ts, metric, value, deviation_pct FROM judged WHERE is_alert"""
+
+
+def _alerts(condition: str) -> str:
+    return f"""(WITH {long_form(bucket_metrics(condition))}, {judged("metric")}
+                SELECT ts, metric FROM judged WHERE is_alert)"""
+
+
+_RAISED = " UNION ALL ".join(
+    f"SELECT *, {wait} AS wait_minutes FROM "
+    + _alerts(f"loaded_at < time_bucket(INTERVAL 15 MINUTE, time) + INTERVAL {15 + wait} MINUTE")
+    for wait in (0, 5, 30, 120)
+)
+
+ALERT_WAIT_BACKTEST = f"""
+    WITH raised AS MATERIALIZED ({_RAISED}), complete AS MATERIALIZED {_alerts("true")},
+    cases AS (
+        SELECT *, unnest([0, 5, 30, 120]) AS wait_minutes
+        FROM (SELECT ts, metric FROM raised UNION SELECT ts, metric FROM complete))
+    SELECT wait_minutes, metric, count(*) FILTER (r.ts = c.ts) AS confirmed,
+           count(r.ts) - confirmed AS spurious, count(c.ts) - confirmed AS missed
+    FROM cases LEFT JOIN raised r USING (ts, metric, wait_minutes)
+               LEFT JOIN complete c USING (ts, metric)
+    GROUP BY wait_minutes, metric"""

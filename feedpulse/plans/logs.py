@@ -15,7 +15,7 @@ from feedpulse.clock import (
     days_before,
 )
 from feedpulse.functions.measures import totals
-from feedpulse.functions.times import bucket_of, date_of
+from feedpulse.functions.times import bucket_of, date_of, moment
 from feedpulse.operators.activity import app_events, attributable, timed
 from feedpulse.sources.schemas import FEED_EVENT, LOGS, MESSAGE_EVENT
 from feedpulse.sources.tables import Tables, read_logs, read_table
@@ -90,7 +90,11 @@ def sql_source(
     for name in LOGS:
         read_table(spark, tables, name).createOrReplaceTempView(name)
     report_days = {"first_day": run_date - 8 * DAY, "last_day": run_date - DAY}
-    return spark.sql(statement, {**report_days, **(parameters or {})})
+    values = {
+        name: moment(value) if isinstance(value, datetime) and value.tzinfo is None else value
+        for name, value in {**report_days, **(parameters or {})}.items()
+    }
+    return spark.sql(statement, values)
 
 
 def log_quality_audit(

@@ -11,8 +11,9 @@ from feedpulse.functions.times import date_of, seconds_between
 from feedpulse.operators.activity import attributable, timed
 from feedpulse.operators.ordered import match_as_of
 from feedpulse.operators.ranking import exact_quantiles
+from feedpulse.operators.skew import per_key
 from feedpulse.sources.tables import Tables, read_messages
-from feedpulse.storage import checkpoint
+from feedpulse.storage import scratch_table
 
 PAIR = ("user_a", "user_b")
 
@@ -75,20 +76,24 @@ def message_reply_times(
     A reply is the next message in the other direction, strictly later and at most ``within`` later.
     Resent messages count once.
     """
-    # A message waits on the timeline of its own direction and answers on that of the other.
-    timelines = timed(between_pairs(read_messages(spark, tables))).selectExpr(
-        *PAIR, "time", "stack(2, from_a, true, NOT from_a, false) AS (from_a, is_waiting)"
-    )
-    replies = match_as_of(
-        timelines,
-        [*PAIR, "from_a"],
-        probe=F.col("is_waiting"),
-        target=~F.col("is_waiting"),
-        tolerance=within,
-        forward=True,
-        strict=True,
-    )
-    waits = checkpoint(
+
+    def match(messages: DataFrame, split: bool) -> DataFrame:
+        # A message waits on the timeline of its own direction and answers on that of the other.
+        timelines = messages.selectExpr(
+            *PAIR, "time", "stack(2, from_a, true, NOT from_a, false) AS (from_a, is_waiting)"
+        )
+        return match_as_of(
+            timelines,
+            [*PAIR, "from_a"],
+            is_probe=F.col("is_waiting"),
+            tolerance=within,
+            split=split,
+            forward=True,
+            strict=True,
+        )
+
+    replies = per_key(timed(between_pairs(read_messages(spark, tables))), PAIR, match)
+    waits = scratch_table(
         replies.select(date_of(), seconds_between("time", "matched_time").alias("wait"))
     )
     rates = waits.groupBy("date").agg(

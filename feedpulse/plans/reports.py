@@ -169,7 +169,7 @@ def alerting_series(
     )
     alerts = F.bool_or(F.col("is_latest") & bands.outside_both()).over(Window.partitionBy("metric"))
     return (
-        bands.with_bounds(bands.with_statistics(series, in_order, rule), in_order, rule, centred=True)
+        bands.with_bands(series, in_order, rule, centred=True)
         .withColumn("alerts", alerts)
         .where("alerts")
         .select("metric", "ts", "value", *BOUNDS, "deviation_pct", "is_latest")

@@ -12,20 +12,16 @@ from feedpulse.operators.activity import app_events, attributable
 from feedpulse.operators.bands import DEFAULT_RULE, BandRule, verdicts
 from feedpulse.operators.kpis import ALERT_METRICS, bucket_metrics
 from feedpulse.operators.ranking import top_per_group
-from feedpulse.operators.series import to_long
-from feedpulse.operators.slices import FEED_DIMENSIONS
+from feedpulse.operators.series import along_buckets, to_long
+from feedpulse.operators.slices import FEED_DIMENSIONS, audience_cells, cell_users
 from feedpulse.sources.tables import Tables, read_logs
-from feedpulse.storage import checkpoint
+from feedpulse.storage import checkpoint, scratch_table
 
 BASELINE_BUCKETS = 4
 SUSPECT_COLUMNS = (*FEED_DIMENSIONS, "post_id", "user_id")
 
-# What can be blamed: all traffic, one or two user attributes, a post, or an account.
-SUSPECT_SETS = (
-    *(subset for size in range(3) for subset in combinations(FEED_DIMENSIONS, size)),
-    ("post_id",),
-    ("user_id",),
-)
+# Besides a post or an account, an explanation can name none, one or two user attributes.
+ATTRIBUTE_SETS = [subset for size in range(3) for subset in combinations(FEED_DIMENSIONS, size)]
 
 # The score that each condition of an explanation has to earn, so that simple ones come first.
 CONDITION_COST = 0.1
@@ -51,13 +47,14 @@ def alert_root_causes(
     Messages count under the attributes of their sender's latest feed row.
     """
     feed, messages = read_logs(spark, tables, period)
-    comparisons = checkpoint(_comparisons(checkpoint(bucket_metrics(feed, messages)), rule))
-    measure = " ".join(f"WHEN '{name}' THEN {name}" for name in ALERT_METRICS if name != "ctr")
+    comparisons = checkpoint(_comparisons(bucket_metrics(feed, messages), rule))
+    volume = """CASE WHEN metric IN ('views', 'ctr') THEN views WHEN metric = 'likes' THEN likes
+                     WHEN metric = 'messages' THEN messages ELSE users END"""
     # The comparisons are at most thirty rows per quarter hour of the calendar.
     suspects = (
         _slices(attributable(feed), attributable(messages), comparisons.select("ts").distinct())
-        .join(F.broadcast(comparisons), "ts")
-        .selectExpr("*", f"CASE metric {measure} ELSE views END AS volume")
+        .join(F.broadcast(comparisons), ["ts", "in_feed"])
+        .selectExpr("*", f"{volume} AS volume")
         .groupBy("alert_ts", "metric", "value", "change", "sliced_by", *SUSPECT_COLUMNS)
         .agg(
             F.expr("sum(weight * IF(metric = 'ctr', likes - usual * views, volume)) AS own_change"),
@@ -114,12 +111,13 @@ def _comparisons(buckets: DataFrame, rule: BandRule) -> DataFrame:
         }
     )
     return (
-        verdicts(series, ["metric"], rule)
+        along_buckets(series, verdicts(rule))
         .where("is_alert")
         .withColumnRenamed("ts", "alert_ts")
         .selectExpr("*", "explode(array_append(earlier, alert_ts)) AS ts")
         .selectExpr(
             "ts",
+            "metric NOT IN ('active_users_mess', 'messages') AS in_feed",
             "alert_ts",
             "metric",
             "value",
@@ -141,26 +139,30 @@ def _slices(feed: DataFrame, messages: DataFrame, buckets: DataFrame) -> DataFra
     latest = F.max(F.struct("time", *FEED_DIMENSIONS)).alias("latest")
     profiles = feed.groupBy("user_id").agg(latest).select("user_id", "latest.*").drop("time")
     senders = in_buckets(messages).groupBy("ts", "user_id").agg(F.count("*").alias("messages"))
-    readers = in_buckets(feed).groupBy("ts", *SUSPECT_COLUMNS).agg(*views_and_likes())
-    cells = app_events(readers, senders.join(profiles, "user_id", "left")).selectExpr(
-        "*", "user_id AS member"
+    readers = in_buckets(feed).groupBy("ts", "user_id", *FEED_DIMENSIONS).agg(*views_and_likes())
+    users = scratch_table(app_events(readers, senders.join(profiles, "user_id", "left")))
+    bucket, volumes = ["ts", "in_feed"], ["views", "likes", "messages"]
+    named = F.array_compact(F.array(*(F.when(F.grouping(c) == 0, c) for c in FEED_DIMENSIONS)))
+    by_attributes = (
+        audience_cells(users, bucket, FEED_DIMENSIONS, volumes)
+        .groupingSets([[*bucket, *subset] for subset in ATTRIBUTE_SETS], *bucket, *FEED_DIMENSIONS)
+        .agg(named.alias("named"), cell_users().alias("users"), *totals(*volumes))
+    )
+    by_account = users.groupBy(*bucket, "user_id").agg(
+        F.expr("array('user_id') AS named"), F.expr("1L AS users"), *totals(*volumes)
+    )
+    by_post = (
+        in_buckets(feed.where("post_id IS NOT NULL"))
+        .groupBy("ts", "post_id")
+        .agg(F.count_distinct("user_id").alias("users"), *views_and_likes())
+        .selectExpr("*", "array('post_id') AS named", "true AS in_feed")
     )
-    members = F.array_compact(F.array(*(F.when(F.grouping(c) == 0, c) for c in SUSPECT_COLUMNS)))
     return (
-        cells.groupingSets(
-            [["ts", "in_feed", *subset] for subset in SUSPECT_SETS], "ts", "in_feed", *SUSPECT_COLUMNS
-        )
-        .agg(
-            members.alias("members"),
-            F.count_distinct("member").alias("users"),
-            *totals("views", "likes", "messages"),
-        )
-        .where("NOT array_contains(members, 'post_id') OR post_id IS NOT NULL")
+        by_attributes.unionByName(by_account, allowMissingColumns=True)
+        .unionByName(by_post, allowMissingColumns=True)
         .selectExpr(
-            "* EXCEPT (members, users, in_feed)",
-            "size(members) AS conditions",
-            "IF(conditions = 0, 'all', array_join(members, ',')) AS sliced_by",
-            "IF(in_feed, users, 0) AS active_users_feed",
-            "IF(in_feed, 0, users) AS active_users_mess",
+            "* EXCEPT (named)",
+            "size(named) AS conditions",
+            "IF(conditions = 0, 'all', array_join(named, ',')) AS sliced_by",
         )
     )

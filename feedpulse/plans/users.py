@@ -11,10 +11,16 @@ from feedpulse.functions.times import date_of, slot_number
 from feedpulse.operators import activity
 from feedpulse.operators.activity import PROFILE, TWO_WAY, app_events, attributable
 from feedpulse.operators.kpis import usage_of_user
-from feedpulse.operators.ordered import number_sessions, over_neighbours, with_running_totals
+from feedpulse.operators.ordered import (
+    WindowStep,
+    number_sessions,
+    over_neighbours,
+    with_running_totals,
+)
+from feedpulse.operators.skew import per_key
 from feedpulse.sources.schemas import FEED_MEASURES, MEASURES
 from feedpulse.sources.tables import Tables, read_feed, read_logs, read_messages
-from feedpulse.storage import checkpoint
+from feedpulse.storage import scratch_table
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -106,33 +112,9 @@ def profile_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """A versioned user dimension: each profile from its first time until the next one starts.
 
     Of several profiles at one time, the greatest by age, gender and os counts. Going back to an
-    earlier profile starts a new version. A shared account may change profile on every row, so
-    even the versions of one user are numbered in blocks.
+    earlier profile starts a new version.
     """
-
-    def with_earlier_profile(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-        return rows.withColumn("earlier", F.lag("profile").over(in_order))
-
-    def with_end(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-        return rows.withColumn("valid_to", F.lead("time").over(in_order))
-
-    sightings = (
-        attributable(read_feed(spark, tables))
-        .groupBy("user_id", "time")
-        .agg(F.max(F.struct(*PROFILE)).alias("profile"))
-    )
-    changes = checkpoint(
-        over_neighbours(sightings, ["user_id"], "time", with_earlier_profile, before=1, block=BUCKET)
-        .where("profile IS DISTINCT FROM earlier")
-        .drop("earlier")
-    )
-    versions = with_running_totals(
-        changes, ["user_id"], ["time"], {"version": F.lit(1)}, block=slot_number("time", BUCKET)
-    )
-    periods = over_neighbours(versions, ["user_id"], "time", with_end, after=1, block=BUCKET)
-    return periods.selectExpr(
-        "user_id", "int(version) AS version", "profile.*", "time AS valid_from", "valid_to"
-    )
+    return per_key(attributable(read_feed(spark, tables)), ["user_id"], _profile_versions)
 
 
 def app_sessions(spark: SparkSession, tables: Tables, *, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -184,3 +166,33 @@ def heavy_user_outliers(
 def _messaging_users(spark: SparkSession, tables: Tables, period: Period | None) -> DataFrame:
     messages = read_messages(spark, tables, period=period)
     return activity.message_activity(messages).where("user_id IS NOT NULL")
+
+
+def _profile_versions(feed: DataFrame, split: bool) -> DataFrame:
+    def with_earlier_profile(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return rows.withColumn("earlier", F.lag("profile").over(in_order))
+
+    def with_end(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return rows.withColumn("valid_to", F.lead("time").over(in_order))
+
+    def along(rows: DataFrame, step: WindowStep) -> DataFrame:
+        return over_neighbours(rows, ["user_id"], "time", step, split=split)
+
+    sightings = feed.groupBy("user_id", "time").agg(F.max(F.struct(*PROFILE)).alias("profile"))
+    changes = (
+        along(sightings, WindowStep(with_earlier_profile, before=1))
+        .where("profile IS DISTINCT FROM earlier")
+        .drop("earlier")
+    )
+    # A shared account may change profile on every row, so even its versions need the blocks.
+    versions = with_running_totals(
+        scratch_table(changes) if split else changes,
+        ["user_id"],
+        ["time"],
+        {"version": F.lit(1)},
+        split=split,
+        block=slot_number("time", BUCKET),
+    )
+    return along(versions, WindowStep(with_end, after=1)).selectExpr(
+        "user_id", "int(version) AS version", "profile.*", "time AS valid_from", "valid_to"
+    )

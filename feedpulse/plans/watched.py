@@ -5,6 +5,7 @@ are null, and rolling windows count readings, so they reach across gaps.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,16 +14,18 @@ from feedpulse.clock import BUCKET, DEFAULT_CLOCK, open_bucket
 from feedpulse.functions.times import moment
 from feedpulse.operators import bands
 from feedpulse.operators.bands import DEFAULT_RULE, BandRule
+from feedpulse.operators.ordered import WindowStep
 from feedpulse.operators.ranking import top_per_group
 from feedpulse.operators.series import (
     READING,
     WATCHED_SERIES,
-    along_series,
+    along_readings,
     readings,
     time_of_day,
     with_changes,
     with_previous,
 )
+from feedpulse.operators.skew import per_key
 from feedpulse.sources.tables import Tables, read_table
 
 _CHANGE = ("previous_ts", "previous_value", "deviation_pct")
@@ -47,13 +50,12 @@ def centered_smoothing(
 ) -> DataFrame:
     """Every reading with the mean of the non-null values around it, as the bands are smoothed."""
 
-    def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return bands.with_smoothed(rows, window, ["smoothed"], rule, centred=True)
+    def smooth(series: DataFrame, window: WindowSpec) -> DataFrame:
+        copied = series.selectExpr("*", "value AS smoothed")
+        return bands.with_smoothed(copied, window, ["smoothed"], rule, centred=True)
 
-    series = _readings(spark, tables).withColumn("smoothed", F.col("value"))
-    return along_series(
-        series, WATCHED_SERIES, step, before=rule.longest // 2, after=rule.lookahead
-    ).select(*READING, "smoothed")
+    step = WindowStep(smooth, before=rule.longest // 2, after=rule.lookahead)
+    return along_readings(_points(spark, tables), step).select(*READING, "smoothed")
 
 
 def iqr_bands(spark: SparkSession, tables: Tables, *, rule: BandRule = DEFAULT_RULE) -> DataFrame:
@@ -70,13 +72,13 @@ def anomaly_consensus(
     spark: SparkSession, tables: Tables, *, rule: BandRule = DEFAULT_RULE
 ) -> DataFrame:
     """The alert rule replayed over history: each reading's verdict when it was the latest."""
-    judged = bands.verdicts(_readings(spark, tables), WATCHED_SERIES, rule)
+    judged = along_readings(_points(spark, tables), bands.verdicts(rule))
     return judged.select(*READING, "iqr_flag", "sigma_flag", "is_alert", "deviation_pct")
 
 
 def previous_bucket_deviation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every reading against the one before it. As in alerts, a rise is negative."""
-    compared = along_series(_readings(spark, tables), WATCHED_SERIES, with_previous, before=1)
+    compared = along_readings(_points(spark, tables), WindowStep(with_previous, before=1))
     return compared.select(*READING, *_CHANGE)
 
 
@@ -88,10 +90,14 @@ def latest_bucket(
     A series ``is_stale`` if it has not reported the bucket that closed last before ``clock``.
     """
     ts, closed_until = F.col("ts"), open_bucket(clock)
-    closed = _readings(spark, tables).where(ts < moment(closed_until))
-    last_two = top_per_group(closed, WATCHED_SERIES, [ts.desc()], 2)
+
+    def last_two(points: DataFrame, split: bool) -> DataFrame:
+        return top_per_group(readings(points), WATCHED_SERIES, [ts.desc()], 2)
+
+    closed = _points(spark, tables).where(ts < moment(closed_until))
+    in_order = Window.partitionBy(*WATCHED_SERIES).orderBy(ts)
     return (
-        with_previous(last_two, Window.partitionBy(*WATCHED_SERIES).orderBy(ts))
+        with_previous(per_key(closed, WATCHED_SERIES, last_two), in_order)
         .where("position = 1")
         .select(*READING, *_CHANGE, (ts < moment(closed_until - BUCKET)).alias("is_stale"))
     )
@@ -99,26 +105,28 @@ def latest_bucket(
 
 def period_over_period(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every reading's percent change from the same time of day, one day and one week earlier."""
-    series = _readings(spark, tables).withColumn("time_of_day", time_of_day())
-    return with_changes(series, [*WATCHED_SERIES, "time_of_day"], "ts").drop("time_of_day")
 
+    def compare(points: DataFrame, split: bool) -> DataFrame:
+        series = readings(points).withColumn("time_of_day", time_of_day())
+        return with_changes(series, [*WATCHED_SERIES, "time_of_day"], "ts").drop("time_of_day")
 
-def _readings(spark: SparkSession, tables: Tables) -> DataFrame:
-    return readings(read_table(spark, tables, "metric_points"))
+    return per_key(_points(spark, tables), WATCHED_SERIES, compare)
 
 
-def _statistics(spark: SparkSession, tables: Tables, rule: BandRule) -> DataFrame:
-    def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return bands.with_statistics(rows, window, rule)
+def _points(spark: SparkSession, tables: Tables) -> DataFrame:
+    return read_table(spark, tables, "metric_points")
 
-    return along_series(_readings(spark, tables), WATCHED_SERIES, step, before=rule.longest - 1)
+
+def _statistics(spark: SparkSession, tables: Tables, rule: BandRule) -> DataFrame:
+    step = WindowStep(partial(bands.with_statistics, rule=rule), before=rule.longest - 1)
+    return along_readings(_points(spark, tables), step)
 
 
 def _band(
     spark: SparkSession, tables: Tables, rule: BandRule, band: str, *statistics: str
 ) -> DataFrame:
     return (
-        bands.centred_bands(_readings(spark, tables), WATCHED_SERIES, rule)
+        along_readings(_points(spark, tables), bands.centred_bands(rule))
         .selectExpr(*READING, *statistics, f"{band}_low AS low", f"{band}_up AS up")
         .withColumn("is_alert", bands.outside("low", "up"))
     )

@@ -1,14 +1,16 @@
 """The dimension mart as a catalog table."""
 
 import hashlib
+import json
 from collections.abc import Iterable
 from datetime import date
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.sinks.partitioned import PartitionedTable
-from feedpulse.sources.schemas import MART, conform, ddl, no_rows
+from feedpulse.sources.schemas import MART, check_columns, conform, ddl, no_rows
 from feedpulse.storage import Folder, checkpoint
 
 
@@ -24,12 +26,17 @@ class Mart:
         self.name = name or f"dimension_mart_{hashlib.sha256(folder.path.encode()).hexdigest()[:16]}"
         self._spark = folder.spark
         self._files = PartitionedTable(folder, MART, ["event_date"])
+        location = folder.create()
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(MART)})"
             " USING parquet PARTITIONED BY (event_date) LOCATION :location",
-            {"name": self.name, "location": folder.create()},
+            {"name": self.name, "location": location},
         )
-        conform(self._spark.table(self.name), MART, self.name, exact=True)
+        details = self._spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
+        found = json.loads(details.first()[0])["location"]
+        if urlsplit(unquote(found)) != urlsplit(unquote(location)):
+            raise ValueError(f"the table {self.name} lies in {found}, not in {location}")
+        check_columns(self._spark.table(self.name), MART, self.name, exact=True)
         self._spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:

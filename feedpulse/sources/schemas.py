@@ -74,11 +74,8 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-def conform(rows: DataFrame, columns: Columns, label: str, *, exact: bool = False) -> DataFrame:
-    """Select ``columns`` in their order, or fail with the name of every column that is off.
-
-    Other columns are dropped, unless ``exact`` makes them an error as well.
-    """
+def check_columns(rows: DataFrame, columns: Columns, label: str, *, exact: bool = False) -> None:
+    """Fail with the name of every column that is missing or mistyped or, if ``exact``, extra."""
     found = dict(rows.dtypes)
     faults = [
         f"column {name} is {found.get(name, 'missing')}, expected {kind}"
@@ -89,4 +86,9 @@ def conform(rows: DataFrame, columns: Columns, label: str, *, exact: bool = Fals
         faults += [f"column {name} is unexpected" for name in found if name not in columns]
     if faults:
         raise SchemaError(f"{label}: {'; '.join(faults)}")
-    return rows if rows.columns == list(columns) else rows.select(*columns)
+
+
+def conform(rows: DataFrame, columns: Columns, label: str, *, exact: bool = False) -> DataFrame:
+    """Check for ``columns`` and select them in their order."""
+    check_columns(rows, columns, label, exact=exact)
+    return rows.selectExpr(*(f"`{name}`" for name in columns))

@@ -2,6 +2,11 @@
 
 ``tables`` is either a folder that holds ``<table name>.parquet`` for each table, or a mapping from
 table names to DataFrames, which lets in catalog tables and every other Spark source.
+
+Spark's Parquet reader cannot skip row groups by a ``timestamp_ntz`` range. Large logs should thus
+be partitioned by ``date`` (of ``time``), as the compacted and extracted logs are, and for
+incremental loads also by ``load_date`` (of ``loaded_at``). Where these columns exist, every range
+is put on them too, and the other days' folders are not even opened.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,26 +14,35 @@ from datetime import datetime
 from itertools import pairwise
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.clock import Period
 from feedpulse.functions.times import moment
-from feedpulse.sources.schemas import TABLES, conform
+from feedpulse.sources.schemas import TABLES, check_columns
 
 Tables = str | PathLike | Mapping[str, DataFrame]
 
 
 def read_table(
-    spark: SparkSession, tables: Tables, name: str, period: Period | None = None
+    spark: SparkSession,
+    tables: Tables,
+    name: str,
+    period: Period | None = None,
+    *,
+    loaded_since: datetime | None = None,
 ) -> DataFrame:
-    """The table's declared columns; for a log, optionally only the rows with time in ``period``."""
+    """The table's declared columns. A log can be limited by its rows' ``time`` or ``loaded_at``."""
     if isinstance(tables, Mapping):
         rows = tables[name]
     else:
         rows = spark.read.parquet(f"{tables}/{name}.parquet")
-    declared = conform(rows, TABLES[name], name)
-    return declared if period is None else during(rows, period).select(*TABLES[name])
+    check_columns(rows, TABLES[name], name)
+    if period is not None:
+        rows = _between(rows, "time", "date", period.start, period.end - period.end.resolution)
+    if loaded_since is not None:
+        rows = _between(rows, "loaded_at", "load_date", loaded_since, datetime.max)
+    return rows.selectExpr(*TABLES[name])
 
 
 def read_feed(spark: SparkSession, tables: Tables, *, period: Period | None = None) -> DataFrame:
@@ -50,26 +64,20 @@ def read_logs(
     return read_feed(spark, tables, period=period), read_messages(spark, tables, period=period)
 
 
-def during(log: DataFrame, period: Period) -> DataFrame:
-    """The rows with ``time`` in ``period``, as a range that the scan can use to skip data.
-
-    A log that is split by a ``date`` column, as the compacted log is, gets the matching filter on
-    that column too, so that the other days' folders are not even opened.
-    """
-    time = F.col("time")
-    rows = log.where((time >= moment(period.start)) & (time < moment(period.end)))
-    if ("date", "date") in log.dtypes:
-        last = period.end - period.end.resolution
-        rows = rows.where(F.col("date").between(period.start.date(), last.date()))
-    return rows
+def arrived_from(arrival: str, cut: datetime | int) -> Column:
+    """Whether the ``arrival`` column, a time or a serial number, has reached ``cut``."""
+    return F.col(arrival) >= (moment(cut) if isinstance(cut, datetime) else cut)
 
 
-def cut_into_loads(
-    rows: DataFrame, arrival: str, cuts: Sequence[datetime | int]
-) -> list[DataFrame]:
+def cut_into_loads(rows: DataFrame, arrival: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """Split ``rows`` by their non-null ``arrival`` column; each cut starts a new load."""
-    reached = [
-        F.col(arrival) >= (moment(cut) if isinstance(cut, datetime) else cut) for cut in sorted(cuts)
-    ]
+    reached = [arrived_from(arrival, cut) for cut in sorted(cuts)]
     edges = pairwise([F.lit(True), *reached, F.lit(False)])
     return [rows.where(this_load & ~next_load) for this_load, next_load in edges]
+
+
+def _between(log: DataFrame, time: str, day: str, first: datetime, last: datetime) -> DataFrame:
+    rows = log.where(F.col(time).between(moment(first), moment(last)))
+    if (day, "date") in log.dtypes:
+        rows = rows.where(f"{day} BETWEEN DATE '{first.date()}' AND DATE '{last.date()}'")
+    return rows

@@ -1,4 +1,4 @@
-"""Folders on the cluster's shared file system, and checkpoints that outlive an executor."""
+"""Folders on the cluster's shared file system, and interim results that outlive an executor."""
 
 import tempfile
 import uuid
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_NAME = f"feedpulse-scratch-{uuid.uuid4().hex}"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -53,20 +55,23 @@ class Folder:
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, with no executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may go without one; it gets a temporary folder.
+    Only a session in local mode may go without one; it gets a temporary folder.
     """
     context = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if path is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="feedpulse-")
+    path = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
-    return Folder(spark, path)
+        if path is None and not runs_in_one_process(spark):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(path or tempfile.mkdtemp(prefix="feedpulse-"))
+    return Folder(spark, path or context.getCheckpointDir())
 
 
 def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
@@ -80,3 +85,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and forget how they were made."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: for large results, and for loops that self-join.
+
+    The planner knows a table's true size. A checkpoint keeps the estimate of its plan, which every
+    self-join squares, so that after some twenty passes merely multiplying estimates takes minutes.
+    """
+    path = (_scratch_folder(rows.sparkSession) / uuid.uuid4().hex).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def drop_scratch_tables(spark: SparkSession) -> None:
+    """Remove this process's scratch tables, once the results that rest on them are stored."""
+    _scratch_folder(spark).discard()
+
+
+def _scratch_folder(spark: SparkSession) -> Folder:
+    return shared_folder(spark) / _SCRATCH_NAME

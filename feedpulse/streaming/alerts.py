@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.clock import BUCKET
-from feedpulse.functions.measures import ctr, finite
-from feedpulse.functions.times import from_instant
+from feedpulse.functions.measures import ctr
+from feedpulse.functions.times import duration, from_instant
 from feedpulse.operators import kpis
 from feedpulse.operators.activity import app_events, attributable
 from feedpulse.operators.bands import BOUNDS, DEFAULT_RULE, BandRule, verdicts
 from feedpulse.operators.ranking import top_per_group
-from feedpulse.operators.series import to_long
+from feedpulse.operators.series import along_readings, readings, to_long
 from feedpulse.plans.reports import alert_message
 from feedpulse.sinks.outbox import Outbox
 from feedpulse.sinks.partitioned import PartitionedTable
 from feedpulse.sources.schemas import LOGS, TABLES, Columns
 from feedpulse.sources.tables import Tables
 from feedpulse.storage import Folder, checkpoint
-from feedpulse.streaming.job import ALLOWED_DELAY, AppendingJob, duration, punctual, with_watermark
+from feedpulse.streaming.job import ALLOWED_DELAY, AppendingJob, punctual, with_watermark
 
 
 @dataclass(frozen=True)
@@ -35,22 +35,18 @@ class RecentHistory:
     keys: Columns
     rule: BandRule
 
-    def new_alerts(self, readings: DataFrame, batch_id: int) -> DataFrame:
+    def new_alerts(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch, and return the alerts among its readings that were not judged before."""
         columns = {**self.keys, "ts": "timestamp_ntz", "value": "double", "slot": "int"}
         slots = PartitionedTable(self.folder / "history", columns, ["slot"])
         keys = list(self.keys)
         history = slots.read().where(F.col("slot") == (batch_id + 1) % 2).drop("slot")
-        series = checkpoint(
-            history.unionByName(readings)
-            .groupBy(*keys, "ts")
-            .agg(F.max(finite(F.col("value"))).alias("value"))
-        )
+        series = checkpoint(readings(history.unionByName(batch), keys))
         recent = top_per_group(series, keys, [F.desc("ts")], self.rule.history)
         slots.replace_partition(recent, slot=batch_id % 2)
         judged = history.groupBy(*keys).agg(F.max("ts").alias("judged_until"))
         return (
-            verdicts(series, keys, self.rule)
+            along_readings(series, verdicts(self.rule), keys)
             .where("is_alert")
             .join(judged, keys, "left")
             .where("judged_until IS NULL OR ts > judged_until")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.clock import DAY, REPORT_DELAY
-from feedpulse.functions.times import date_of, from_instant, loaded_in_time_for_report
+from feedpulse.functions.times import date_of, duration, from_instant, loaded_in_time_for_report
 from feedpulse.operators.activity import app_events, attributable
 from feedpulse.operators.kpis import AUDIENCE_SPLIT
 from feedpulse.sources.schemas import LOGS
 from feedpulse.sources.tables import Tables
-from feedpulse.streaming.job import AppendingJob, UpdatingJob, duration, with_watermark
+from feedpulse.streaming.job import AppendingJob, UpdatingJob, with_watermark
 
 
 class DailyAudience(UpdatingJob):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.clock import BUCKET
 from feedpulse.functions.measures import views_and_likes
-from feedpulse.functions.times import date_of, from_instant
+from feedpulse.functions.times import date_of, duration, from_instant
 from feedpulse.operators.activity import attributable
 from feedpulse.operators.ranking import top_per_group
 from feedpulse.operators.slices import MART_DIMENSIONS, SLICE, into_slices
@@ -17,7 +17,6 @@ from feedpulse.streaming.job import (
     ALLOWED_DELAY,
     AppendingJob,
     UpdatingJob,
-    duration,
     punctual,
     with_watermark,
 )

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedpulse.functions.times import to_instant
+from feedpulse.functions.times import duration, to_instant
 from feedpulse.sinks.partitioned import PartitionedTable
 from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.schemas import TABLES, Columns, conform, ddl
-from feedpulse.sources.tables import Tables, cut_into_loads, read_table
+from feedpulse.sources.tables import Tables, arrived_from, read_table
 from feedpulse.storage import Folder, output_folder
 
 # How long the live jobs wait for a row. The batch jobs pick up those that take longer.
@@ -67,36 +67,43 @@ class StreamJob(ABC):
     def watch(self, landing_dir: str, **trigger: str | bool) -> StreamingQuery:
         """Start on the Parquet files that arrive in ``<landing_dir>/<input name>``."""
         landing = Folder(self.spark, str(landing_dir))
-        streams = {
-            name: self.spark.readStream.schema(ddl(TABLES[name])).parquet((landing / name).create())
-            for name in self.inputs
-        }
+        streams = {name: self._files(name, (landing / name).create()) for name in self.inputs}
         return self.start(streams, **trigger)
 
     def replay(self, tables: Tables, deliveries: int = 3) -> DataFrame:
         """Play stored tables through the job in order of arrival, and return its result.
 
-        The rows land in ``deliveries`` of about equal size. After each the job stops, so that the
-        next one is taken up from the checkpoint, exactly as after an outage.
+        The rows are cut into ``deliveries`` of about equal size, and the job gets to see one more
+        of them each time it starts. It thus takes every delivery up from its checkpoint, exactly
+        as after an outage.
         """
-        landing = self.folder / "landing"
         if self.folder.exists():
             raise FileExistsError(f"a replay needs a fresh output folder: {self.folder.path}")
-        history = {name: read_table(self.spark, tables, name) for name in self.inputs}
-        arrivals = reduce(DataFrame.union, (rows.select(self.arrival) for rows in history.values()))
-        shares = [(n + 1) / deliveries for n in range(deliveries)]
-        cuts = (arrivals.agg(F.percentile_approx(self.arrival, shares, 100)).first()[0] or [])[:-1]
-        loads = {name: cut_into_loads(rows, self.arrival, cuts) for name, rows in history.items()}
-        for delivery in range(len(cuts) + 1):
-            for name in self.inputs:
-                loads[name][delivery].write.mode("append").parquet((landing / name).path)
+        landing = self.folder / "landing"
+        self._stage(tables, landing, deliveries)
+        for arrived in range(1, deliveries + 1):
+            visible = f"delivery={{{','.join(map(str, range(arrived)))}}}"
+            streams = {name: self._files(name, (landing / name / visible).path) for name in self.inputs}
             # What one delivery closes comes out with the next; only the last needs an extra batch.
-            flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(delivery == len(cuts))}
+            flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(arrived == deliveries)}
             with _session_settings(self.spark, flush):
-                query = self.watch(landing.path, availableNow=True)
+                query = self.start(streams, availableNow=True)
             query.awaitTermination()
         return self.result()
 
+    def _files(self, name: str, path: str) -> DataFrame:
+        return self.spark.readStream.schema(ddl(TABLES[name])).parquet(path)
+
+    def _stage(self, tables: Tables, landing: Folder, deliveries: int) -> None:
+        history = {name: read_table(self.spark, tables, name) for name in self.inputs}
+        arrivals = reduce(DataFrame.union, (rows.select(self.arrival) for rows in history.values()))
+        shares = [(n + 1) / deliveries for n in range(deliveries)]
+        ends = arrivals.agg(F.percentile_approx(self.arrival, shares, 100)).first()[0] or []
+        delivery = sum((arrived_from(self.arrival, cut).cast("int") for cut in ends[:-1]), F.lit(0))
+        for name, rows in history.items():
+            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.parquet((landing / name).path)
+
 
 class AppendingJob(StreamJob):
     """A job whose rows are final. Each batch owns a partition, which a repeat of it replaces."""
@@ -144,14 +151,7 @@ def punctual(log: DataFrame) -> DataFrame:
 
 def with_watermark(log: DataFrame, delay: timedelta) -> DataFrame:
     """Add ``time`` as the ``instant`` that Spark tracks event time on."""
-    milliseconds = delay // timedelta(milliseconds=1)
-    marked = log.withColumn("instant", to_instant("time"))
-    return marked.withWatermark("instant", f"{milliseconds} milliseconds")
-
-
-def duration(length: timedelta) -> str:
-    """``length`` as Spark's time windows take it."""
-    return f"{length // timedelta(seconds=1)} seconds"
+    return log.withColumn("instant", to_instant("time")).withWatermark("instant", duration(delay))
 
 
 @contextmanager

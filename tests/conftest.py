@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from feedpulse.operators.skew import ROWS_PER_TASK_SETTING
 from feedpulse.session import build_session
+from feedpulse.storage import drop_scratch_tables
 from tests.awkward import write_awkward_tables
 from tests.support import write_tables
 
@@ -42,6 +43,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
+    drop_scratch_tables(session)
     session.stop()
 
 
