@@ -16,5 +16,6 @@ INGEST_FEED_LOG = line_outcomes(
 )
 
 FEED_LOG_COMPACTION = """
-    SELECT * EXCLUDE (loaded_at), min(loaded_at) AS loaded_at, count(*) AS copies, time::DATE AS date
+    SELECT * EXCLUDE (loaded_at), min(loaded_at) AS loaded_at, count(*) AS copies,
+           time::DATE AS date
     FROM feed_actions GROUP BY ALL"""

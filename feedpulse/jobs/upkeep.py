@@ -141,7 +141,9 @@ def merge_reported_figures(table: SnapshotTable, events: DataFrame) -> None:
     """Store each day's figures from the rows that had arrived when its report went out."""
     in_time = loaded_in_time_for_report()
     # Blanking a late row, instead of dropping it, keeps a day that has nothing but late rows.
-    known = events.withColumns({name: F.when(in_time, F.col(name)) for name in ("user_id", "action")})
+    known = events.withColumns(
+        {name: F.when(in_time, F.col(name)) for name in ("user_id", "action")}
+    )
     reported = _figures(known).selectExpr("*", "final_value AS reported_value", "false AS restated")
     table.upsert(reported, ["date", "metric"])
 
@@ -154,7 +156,8 @@ def merge_late_rows(table: SnapshotTable, events: DataFrame) -> None:
     recounted = _figures(events.join(F.broadcast(late_days), "date", "left_semi"))
     corrected = recounted.join(table.read().drop("final_value"), ["date", "metric"])
     table.upsert(
-        corrected.withColumn("restated", F.expr("final_value != reported_value")), ["date", "metric"]
+        corrected.selectExpr("* EXCEPT (restated)", "final_value != reported_value AS restated"),
+        ["date", "metric"],
     )
 
 

@@ -1,4 +1,4 @@
-"""The tables of :mod:`feedpulse.jobs.upkeep` as a rebuild from scratch gives them, in DuckDB SQL."""
+"""The tables of :mod:`feedpulse.jobs.upkeep` as a full rebuild gives them, in DuckDB SQL."""
 
 from feedpulse.operators.activity_sql import EVENTS, LIKES, VIEWS
 

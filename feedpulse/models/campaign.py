@@ -29,7 +29,7 @@ def campaign_impact(
     days were among users who never came by an ad, which cancels weekends, growth and outages.
 
     ``expected`` is the app's ``actual`` figure with the cohort's part replaced by that expectation,
-    and ``extra`` the difference. ``extra_low`` and ``extra_up`` bound it with about 95% confidence,
+    and ``extra`` the difference. ``extra_low`` and ``extra_up`` lie 1.96 standard errors from it,
     going by the spread among the control cohorts. ``total_extra`` sums it up from the first day.
     """
     user_days = (
@@ -56,21 +56,26 @@ def campaign_impact(
         # Counting users, not their rows, keeps one heavy account from setting a day's pace.
         F.expr("sum(IF(won_on IS NULL, users, 0)) AS pace"),
     )
+    control_dates = [campaign_date - (n + 1) * DAY for n in range(control_days)]
+    paces = days.selectExpr("metric", "date AS then", "pace AS pace_then")
+    # On the day ``then``, a control cohort was as old as the campaign's is on ``date``.
     same_age = (
         days.where(F.col("date") >= campaign_date)
-        .withColumn("won_on", F.explode(F.lit([campaign_date - (n + 1) * DAY for n in range(control_days)])))
+        .withColumn("won_on", F.explode(F.lit(control_dates)))
         .withColumn("then", F.date_sub("date", F.datediff(F.lit(campaign_date), "won_on")))
-        .join(days.selectExpr("metric", "date AS then", "pace AS pace_then"), ["metric", "then"], "left")
+        .join(paces, ["metric", "then"], "left")
         .join(cohorts.withColumnRenamed("date", "then"), ["metric", "then", "won_on"], "left")
     )
     usual = "coalesce(value, 0) * try_divide(pace, pace_then)"
+    spread = F.expr(f"stddev({usual}) * sqrt(1 + try_divide(1, count({usual})))")
+    so_far = Window.partitionBy("metric").orderBy("date")
     return (
         same_age.groupBy("metric", "date", "actual", "brought")
         .agg(
             F.expr(f"brought - avg({usual}) AS extra"),
-            F.expr(f"{Z_95}D * stddev({usual}) * sqrt(1 + try_divide(1, count({usual}))) AS margin"),
+            (Z_95 * spread).alias("margin"),
         )
-        .withColumn("total_extra", F.sum("extra").over(Window.partitionBy("metric").orderBy("date")))
+        .withColumn("total_extra", F.sum("extra").over(so_far))
         .selectExpr(
             "metric",
             "date",

@@ -39,7 +39,8 @@ def churn_scores(
     The model learns from the same question asked a week earlier, whose answer was known by the
     cut-off. ``churned`` is what then happened, for evaluation; it never enters the prediction.
     """
-    first_day, last_day = cutoff - (HORIZON_DAYS + HISTORY_DAYS) * DAY, cutoff + (HORIZON_DAYS - 1) * DAY
+    first_day = cutoff - (HORIZON_DAYS + HISTORY_DAYS) * DAY
+    last_day = cutoff + (HORIZON_DAYS - 1) * DAY
     user_days = scratch_table(
         attributable(app_events(*read_logs(spark, tables, whole_days(first_day, last_day))))
         .groupBy("user_id", date_of())

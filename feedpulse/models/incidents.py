@@ -26,7 +26,10 @@ PEER_DAYS = 7
 # The readings over which a series' current level and noise are taken: six hours.
 CONTEXT = 24
 
-# ``excess`` is the log ratio of a reading to its peers, and ``surprise`` that minus its recent level.
+# Noise is the usual relative jump between readings. Larger jumps are faults, and count as no more.
+_SMALLEST_NOISE, _LARGEST_NOISE = 0.01, 0.3
+
+# ``excess`` is the log ratio of a reading to its peers; ``surprise`` is that less its recent level.
 _FEATURES = {
     "off_season": "least(abs(coalesce(excess, 0)), 1)",
     "off_level": "least(abs(coalesce(surprise, 0)), 1)",
@@ -48,10 +51,11 @@ def incident_scores(
     features look only backwards. ``in_incident`` is what the tickets say, for evaluation.
     """
     points = read_table(spark, tables, "metric_points")
+    tickets = ticket_days(read_table(spark, tables, "incidents"), points)
     described = scratch_table(per_key(points, WATCHED_SERIES, _with_features))
     key = [*WATCHED_SERIES, "ts"]
     covered = (
-        join_tickets(described.select(*key), ticket_days(read_table(spark, tables, "incidents"), points))
+        join_tickets(described.select(*key), tickets)
         .where("incident_id IS NOT NULL")
         .groupBy(*key)
         .agg(F.lit(True).alias("in_incident"))
@@ -59,7 +63,8 @@ def incident_scores(
     labelled = described.join(covered, key, "left").fillna(False, ["in_incident"])
     is_past = F.col("ts") < moment(cutoff)
     model = LogisticModel.fit(labelled.where(is_past), list(_FEATURES), "in_incident")
-    return labelled.where(~is_past).select(*READING, "in_incident", model.probability().alias("score"))
+    score = model.probability().alias("score")
+    return labelled.where(~is_past).select(*READING, "in_incident", score)
 
 
 def _with_features(points: DataFrame, split: bool) -> DataFrame:
@@ -69,7 +74,7 @@ def _with_features(points: DataFrame, split: bool) -> DataFrame:
             {
                 "last_excess": F.lag("excess").over(window),
                 "recent_excess": F.sort_array(F.collect_list("excess").over(recent)),
-                "recent_jump": F.expr("avg(least(abs(jump), 0.3D))").over(recent),
+                "recent_jump": F.avg(F.least(F.abs("jump"), F.lit(_LARGEST_NOISE))).over(recent),
             }
         )
 
@@ -84,6 +89,7 @@ def _with_features(points: DataFrame, split: bool) -> DataFrame:
     return (
         over_neighbours(compared, WATCHED_SERIES, "ts", step, split=split, block=SERIES_BLOCK)
         .withColumn("level", sorted_quantile("recent_excess", 0.5))
-        .selectExpr("*", "excess - level AS surprise", "coalesce(recent_jump, 0.3D) + 0.01 AS noise")
+        .withColumn("surprise", F.expr("excess - level"))
+        .withColumn("noise", F.coalesce("recent_jump", F.lit(_LARGEST_NOISE)) + _SMALLEST_NOISE)
         .selectExpr(*READING, *(f"{feature} AS {name}" for name, feature in _FEATURES.items()))
     )

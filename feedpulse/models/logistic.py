@@ -47,7 +47,8 @@ class LogisticModel:
             family="binomial", weightCol="count", regParam=_RIDGE / count, maxIter=15, tol=0.01
         ).fit(cells)
         weights = (round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients)
-        return cls(round(fitted.intercept, _WEIGHT_PLACES), dict(zip(features, weights, strict=True)))
+        intercept = round(fitted.intercept, _WEIGHT_PLACES)
+        return cls(intercept, dict(zip(features, weights, strict=True)))
 
     def probability(self) -> Column:
         """The predicted probability for a row that has the feature columns."""

@@ -54,7 +54,9 @@ def like_propensity(
     overall = past.selectExpr("(count_if(was_liked) + 1) / (count(*) + 2)").first()[0]
     records = {
         key: scratch_table(
-            past.groupBy(key).agg(F.count("*").alias("views"), F.count_if("was_liked").alias("likes"))
+            past.groupBy(key).agg(
+                F.count("*").alias("views"), F.count_if("was_liked").alias("likes")
+            )
         )
         for key in ("user_id", "post_id")
     }

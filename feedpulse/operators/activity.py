@@ -34,7 +34,7 @@ def active_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def feed_activity(feed: DataFrame) -> DataFrame:
-    """``feed_events``, ``views`` and ``likes`` per date and user; rows without a user under null."""
+    """``feed_events``, ``views`` and ``likes`` per date and user; ownerless rows under null."""
     return (
         timed(feed)
         .groupBy(date_of(), "user_id")

@@ -34,7 +34,8 @@ two_way AS (SELECT * FROM sent JOIN received USING (date, user_id)),
 profiles AS (SELECT DISTINCT user_id, age, gender, os FROM feed_actions)"""
 
 _FILLED = """date, user_id, coalesce(views, 0) AS views, coalesce(likes, 0) AS likes,
-    coalesce(messages_received, 0) AS messages_received, coalesce(messages_sent, 0) AS messages_sent,
+    coalesce(messages_received, 0) AS messages_received,
+    coalesce(messages_sent, 0) AS messages_sent,
     coalesce(users_received, 0) AS users_received, coalesce(users_sent, 0) AS users_sent"""
 
 USER_MEASURES = f"""{USER_DAYS},
@@ -45,7 +46,8 @@ mart_measures AS (SELECT {_FILLED} FROM read FULL JOIN two_way USING (date, user
 enriched AS (SELECT * FROM mart_measures JOIN profiles USING (user_id))"""
 
 MEASURE_SUMS = """sum(views)::BIGINT AS views, sum(likes)::BIGINT AS likes,
-    sum(messages_received)::BIGINT AS messages_received, sum(messages_sent)::BIGINT AS messages_sent,
+    sum(messages_received)::BIGINT AS messages_received,
+    sum(messages_sent)::BIGINT AS messages_sent,
     sum(users_received)::BIGINT AS users_received, sum(users_sent)::BIGINT AS users_sent"""
 
 

@@ -122,7 +122,9 @@ def bounds(multiplier: float) -> dict[str, str]:
     }
 
 
-def with_bands(series: DataFrame, window: WindowSpec, rule: BandRule, *, centred: bool) -> DataFrame:
+def with_bands(
+    series: DataFrame, window: WindowSpec, rule: BandRule, *, centred: bool
+) -> DataFrame:
     """Add the statistics and the four smoothed ``BOUNDS``."""
     raw = (f"{bound} AS {name}" for name, bound in bounds(rule.multiplier).items())
     unsmoothed = with_statistics(series, window, rule).selectExpr("*", *raw)

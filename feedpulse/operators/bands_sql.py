@@ -1,4 +1,4 @@
-"""DuckDB table expressions for metric series and the alert rule, on which the queries' SQL builds."""
+"""DuckDB table expressions for metric series and the alert rule, for the queries' own SQL."""
 
 from feedpulse.operators.activity_sql import CTR, LIKES, VIEWS
 
@@ -13,7 +13,8 @@ def bucket_metrics(condition: str = "true") -> str:
     return f"""
         SELECT ts, active_users_feed, active_users_mess, views, likes, ctr, messages
         FROM (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, {CTR} AS ctr,
-                     count(DISTINCT user_id) AS active_users_feed, {VIEWS} AS views, {LIKES} AS likes
+                     count(DISTINCT user_id) AS active_users_feed,
+                     {VIEWS} AS views, {LIKES} AS likes
               FROM feed_actions {rows})
         JOIN (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts,
                      count(DISTINCT user_id) AS active_users_mess, count(*) AS messages
@@ -39,9 +40,11 @@ def judged(
     ahead = "(size - 1) // 2" if centred else "0"
     return f"""statistics AS (
         SELECT *, count(value) OVER recent = size AS complete,
-               CASE WHEN complete THEN list_aggregate(list(value) OVER recent, 'quantile_cont', 0.25)
+               CASE WHEN complete
+                   THEN list_aggregate(list(value) OVER recent, 'quantile_cont', 0.25)
                END AS q25,
-               CASE WHEN complete THEN list_aggregate(list(value) OVER recent, 'quantile_cont', 0.75)
+               CASE WHEN complete
+                   THEN list_aggregate(list(value) OVER recent, 'quantile_cont', 0.75)
                END AS q75,
                CASE WHEN complete THEN avg(value) OVER recent END AS mean,
                CASE WHEN complete THEN stddev_samp(value) OVER recent END AS std,
@@ -57,7 +60,8 @@ def judged(
                avg(mean + {multiplier} * std) OVER around AS sigma_up
         FROM statistics
         WINDOW around AS (
-            PARTITION BY {keys} ORDER BY ts ROWS BETWEEN size // 2 PRECEDING AND {ahead} FOLLOWING)),
+            PARTITION BY {keys} ORDER BY ts
+            ROWS BETWEEN size // 2 PRECEDING AND {ahead} FOLLOWING)),
     judged AS (
         SELECT *, coalesce(value < iqr_low - 1e-9 OR value > iqr_up + 1e-9, false) AS iqr_flag,
                coalesce(value < sigma_low - 1e-9 OR value > sigma_up + 1e-9, false) AS sigma_flag,

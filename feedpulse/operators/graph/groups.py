@@ -26,7 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         hot = HotKeys.measure(neighbours, ["src"])
         leaders = checkpoint(_leaders(neighbours, seed=len(merges)))
         merges.append((leaders, hot))
-        half_merged = hot.join(edges, leaders).selectExpr("dst AS src", "leader AS dst", "src AS via")
+        # The old end stays on the row as ``via``, so that merged edges are still salted apart.
+        half_merged = hot.join(edges, leaders).selectExpr(
+            "dst AS src", "leader AS dst", "src AS via"
+        )
         edges = scratch_table(
             hot.join(half_merged, leaders)
             .where("leader != dst")

@@ -28,10 +28,11 @@ def sending_along(edges: DataFrame) -> Iterator[Send]:
     placed = hot.scatter(edges).repartition(*keys).sortWithinPartitions(*keys).persist()
 
     def send(state: DataFrame) -> DataFrame:
-        return placed.join(hot.replicate(state.withColumnRenamed("id", "src")), keys)
+        # The hint keeps Spark from broadcasting the edges anew for every pass.
+        return placed.join(hot.replicate(state.withColumnRenamed("id", "src")).hint("merge"), keys)
 
     try:
-        # Filling the cache now gives the planner the edges' true size.
+        # Only a filled cache tells the planner how the edges are partitioned.
         placed.count()
         yield send
     finally:

@@ -25,7 +25,9 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
         .groupBy("src")
         .agg(F.sum("weight").alias("sent"))
     )
-    shares = salted_join(edges, vertices, ["src"]).selectExpr("src", "dst", "weight / sent AS share")
+    shares = salted_join(edges, vertices, ["src"]).selectExpr(
+        "src", "dst", "weight / sent AS share"
+    )
     # A weightless loop gives every vertex a message, and hands it the score last checked.
     loops = vertices.selectExpr("src", "src AS dst", "0D AS share")
     receiver = F.col("dst").alias("id")
@@ -40,7 +42,8 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
             scores = checkpoint(scores)
             if scores.where(f"abs(score - checked) > {float(tolerance)}D * score").isEmpty():
                 break
-    return scores.select("id", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+    total = scores.agg(F.sum("score")).scalar()
+    return scores.select("id", (F.col("score") / total).alias("score"))
 
 
 def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     Seeds have an ``id`` and their own ``reached_at``. An edge passes the news on at its ``time``
     if its source had it strictly before. Only vertices whose time has just improved send again.
     """
-    reached = checkpoint(seeds.selectExpr("id", "reached_at", "true AS is_seed", "true AS improved"))
+    reached = checkpoint(seeds.selectExpr("*", "true AS is_seed", "true AS improved"))
     with sending_along(checkpoint(edges)) as send:
         while not (frontier := reached.where("improved")).isEmpty():
             offers = send(frontier).where("time > reached_at").selectExpr("dst AS id", "time")

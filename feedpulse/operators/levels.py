@@ -10,12 +10,13 @@ from feedpulse.functions.times import slot_number
 from feedpulse.operators.bands import TOLERANCE
 from feedpulse.operators.ordered import with_running_totals
 from feedpulse.operators.series import SERIES_BLOCK
-from feedpulse.operators.skew import HotKeys
 from feedpulse.storage import checkpoint, scratch_table
 
 # The search for a stretch's best cut is shared out in runs of this many readings.
 _SEARCH_RUN = 1024
 
+_MOST_BROADCAST_GROUPS = 100_000
+
 _BASELINE = ("readings", "kept", "mean", "std")
 
 
@@ -32,7 +33,7 @@ def sigma_clipped(
 
 
 def possible_cuts(series: DataFrame, keys: Sequence[str], *, split: bool) -> DataFrame:
-    """Each reading as the ``cut`` before it: the number of earlier readings, and their ``cut_sum``."""
+    """Each reading with the ``cut`` before it, as a count of readings, and their ``cut_sum``."""
     amounts = {"position": F.lit(1), "sum": F.col("value")}
     return with_running_totals(
         series, keys, ["ts"], amounts, split=split, block=slot_number("ts", SERIES_BLOCK)
@@ -67,18 +68,21 @@ def level_shifts(
         open_stretches = stretches.where("is_open").drop("is_open")
         if open_stretches.isEmpty():
             break
+    in_order = Window.partitionBy(*keys).orderBy("ts")
     return (
         reduce(DataFrame.unionByName, final)
         .selectExpr(
             *keys, "head.ts", "(tail.cut_sum - head.cut_sum) / (tail.cut - head.cut) AS mean_after"
         )
-        .withColumn("mean_before", F.lag("mean_after").over(Window.partitionBy(*keys).orderBy("ts")))
+        .withColumn("mean_before", F.lag("mean_after").over(in_order))
         .where("mean_before IS NOT NULL")
         .select(*keys, "ts", "mean_before", "mean_after")
     )
 
 
-def _split(stretches: DataFrame, cuts: DataFrame, keys: Sequence[str], min_length: int) -> DataFrame:
+def _split(
+    stretches: DataFrame, cuts: DataFrame, keys: Sequence[str], min_length: int
+) -> DataFrame:
     """Replace each stretch with its two sides if its best cut is worth making, else close it."""
     gain = f"""IF(
         least(before, length - before) >= {int(min_length)},
@@ -145,14 +149,18 @@ def _clip_in_one_row(values: DataFrame, keys: Sequence[str], multiplier: str) ->
 
 
 def _clip_in_passes(values: DataFrame, keys: Sequence[str], multiplier: str) -> DataFrame:
-    """Aggregate and filter in turn. A group's extremes tell whether it needs another pass."""
-    values = scratch_table(values.select(*keys, "value", F.lit(None).cast("long").alias("readings")))
-    hot = HotKeys.measure(values, keys)
+    """Aggregate and filter in turn, without ever shuffling the values.
+
+    What a group keeps is always one range of values, so its extremes say both which values are
+    left and whether it needs another pass.
+    """
+    values = scratch_table(values.select(*keys, "value"))
+    kept = values.withColumn("readings", F.lit(None).cast("long"))
     reach = f"{multiplier} * std + {TOLERANCE}"
     settled = []
     while True:
         groups = checkpoint(
-            values.groupBy(*keys)
+            kept.groupBy(*keys)
             .agg(
                 F.expr("coalesce(max(readings), count(*)) AS readings"),
                 F.expr("count(*) AS kept"),
@@ -167,10 +175,9 @@ def _clip_in_passes(values: DataFrame, keys: Sequence[str], multiplier: str) ->
         )
         settled.append(groups.where("NOT unsettled"))
         unsettled = groups.where("unsettled")
-        if unsettled.isEmpty():
+        if (left := unsettled.count()) == 0:
             return reduce(DataFrame.unionByName, settled)
-        values = scratch_table(
-            hot.join(values.drop("readings"), unsettled)
-            .where(f"abs(value - mean) <= {reach}")
-            .select(*keys, "value", "readings")
+        limits = F.broadcast(unsettled) if left <= _MOST_BROADCAST_GROUPS else unsettled
+        kept = values.join(limits, list(keys)).where(
+            f"value BETWEEN least AND most AND abs(value - mean) <= {reach}"
         )

@@ -103,7 +103,7 @@ def match_as_of(
     strict: bool = False,
     block: timedelta = BUCKET,
 ) -> DataFrame:
-    """Find, for each probe, the nearest of its key's other events, the targets, within ``tolerance``.
+    """Match each probe to the nearest of its key's other events, the targets, within ``tolerance``.
 
     The search runs back in ``time``, or ``forward``; ``strict`` rules out the probe's own time.
     Returns one row per key and probe ``time``, with the number of ``probes`` at that time and the

@@ -40,12 +40,15 @@ def along_readings(
     """Apply ``step`` to the :func:`readings` of series of any length, in ``ts`` order."""
 
     def compute(rows: DataFrame, split: bool) -> DataFrame:
-        return over_neighbours(readings(rows, keys), keys, "ts", step, split=split, block=SERIES_BLOCK)
+        series = readings(rows, keys)
+        return over_neighbours(series, keys, "ts", step, split=split, block=SERIES_BLOCK)
 
     return per_key(points, keys, compute)
 
 
-def along_buckets(series: DataFrame, step: WindowStep, keys: Sequence[str] = ("metric",)) -> DataFrame:
+def along_buckets(
+    series: DataFrame, step: WindowStep, keys: Sequence[str] = ("metric",)
+) -> DataFrame:
     """Apply ``step`` to series of quarter-hour totals, which no amount of traffic lengthens."""
     return over_neighbours(series, keys, "ts", step, split=False)
 

@@ -88,7 +88,7 @@ def salted_join(
 def per_key(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
-    """Apply ``compute(rows, split)`` to the ordinary keys and to the hot ones, and stack the results.
+    """Apply ``compute(rows, split)`` to the ordinary keys and the hot ones, and stack the results.
 
     Ordinary keys are shuffled by key once, after which ``compute`` can group and sort each key's
     rows without another shuffle. For the hot keys ``split`` is true, and ``compute`` must then

@@ -36,7 +36,7 @@ def new_users_total(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def retention_cohorts(spark: SparkSession, tables: Tables) -> DataFrame:
-    """How many of each cohort are active, in either service, ``day_number`` days after its start."""
+    """How many of each cohort are active, in either service, ``day_number`` days later."""
     feed, messages = read_logs(spark, tables)
     # Every member is active on day 0, so no day has more of them.
     cohort_size = F.max("retained").over(Window.partitionBy(*COHORT))

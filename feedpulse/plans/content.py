@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.clock import BUCKET, DAY
@@ -46,20 +46,21 @@ def top_posts_daily(spark: SparkSession, tables: Tables, *, count: int = 10) ->
     """
     actions = _post_actions(spark, tables).withColumn("date", date_of())
     posts = actions.groupBy("date", "post_id").agg(*views_and_likes()).where("views > 0")
-    views = actions.where("action = 'view'")
-    order = [F.desc("views"), F.desc("likes"), "post_id"]
-    leaders = top_per_group(posts, ["date"], order, count).join(
-        views.groupBy("date").agg(F.count("*").alias("day_views")), "date"
-    )
-    # The leaders are ``count`` rows per calendar day.
+    leaders = top_per_group(posts, ["date"], [F.desc("views"), F.desc("likes"), "post_id"], count)
+    day_views = F.sum("rows").over(Window.partitionBy("date"))
+    # The leaders are ``count`` rows per calendar day. All other posts fall into one more row.
     return (
-        views.join(F.broadcast(leaders), ["date", "post_id"])
-        .groupBy("date", "position", "post_id", *FEED_MEASURES)
+        actions.where("action = 'view'")
+        .join(F.broadcast(leaders), ["date", "post_id"], "left")
+        .groupBy("date", "position", F.expr("IF(position > 0, post_id, NULL) AS post_id"))
         .agg(
-            F.count_distinct("user_id").alias("viewers"),
-            ctr(),
-            F.expr("views / max(day_views) AS view_share"),
+            *(F.max(name).alias(name) for name in FEED_MEASURES),
+            F.expr("count(DISTINCT IF(position > 0, user_id, NULL)) AS viewers"),
+            F.count("*").alias("rows"),
         )
+        .withColumns({"ctr": ctr(), "view_share": F.col("views") / day_views})
+        .where("position > 0")
+        .drop("rows")
     )
 
 
@@ -80,9 +81,9 @@ def _performance(actions: DataFrame, split: bool) -> DataFrame:
         )
         .select("*", ctr())
     )
-    views = actions.where("action = 'view'")
+    views, quarter_hour = actions.where("action = 'view'"), slot_number("time", BUCKET)
     pace = (
-        cumulative_counts(views, ["post_id"], "time", split=split, block=slot_number("time", BUCKET))
+        cumulative_counts(views, ["post_id"], "time", split=split, block=quarter_hour)
         .groupBy("post_id")
         .agg(
             F.min("time").alias("first_view"),

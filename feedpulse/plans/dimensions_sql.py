@@ -60,7 +60,8 @@ ENGAGEMENT_CUBE = f"""
 
 METRIC_CHANGE_DRIVERS = f"""
     WITH days AS (
-        SELECT time::DATE AS date FROM feed_actions INTERSECT SELECT time::DATE + 1 FROM feed_actions),
+        SELECT time::DATE AS date FROM feed_actions
+        INTERSECT SELECT time::DATE + 1 FROM feed_actions),
     slices AS (
         SELECT date, action || 's' AS metric, dimension, dimension_value,
                count(*) FILTER (time::DATE = date) AS value,

@@ -48,7 +48,9 @@ def approx_heavy_hitters(spark: SparkSession, tables: Tables, *, share: float =
     """
     feed, messages = read_logs(spark, tables)
     ids = feed.selectExpr("time", "stack(2, 'feed_user', user_id, 'post', post_id) AS (role, id)")
-    ids = ids.union(messages.selectExpr("time", "stack(2, 'sender', user_id, 'receiver', receiver_id)"))
+    ids = ids.union(
+        messages.selectExpr("time", "stack(2, 'sender', user_id, 'receiver', receiver_id)")
+    )
     reported, tracked = math.ceil(2 / share), math.ceil(15 / share)
     return (
         timed(ids)
@@ -81,6 +83,8 @@ def ctr_confidence_intervals(
         .selectExpr("*", f"IF(count <= {_SEPARATE_USERS}, count, 1) AS parts")
         .selectExpr("*", "count DIV parts AS users", "explode(sequence(1, parts)) AS part")
         .withColumn("seed", F.xxhash64(*group, *FEED_MEASURES, "part"))
+        # The batches are few but the draws many, so do not let Spark merge them into one task.
+        .repartition(spark.sparkContext.defaultParallelism, *group)
     )
     # Draw 0 is the sample itself.
     noise = F.when(F.col("draw") > 0, _poisson(stable_uniform("seed", "draw")) - 1).otherwise(0)

@@ -66,7 +66,7 @@ def intraday_metrics(
 
 
 def metrics_long(spark: SparkSession, tables: Tables, *, period: Period | None = None) -> DataFrame:
-    """:func:`intraday_metrics` as six series of ``ts`` and ``value``, as the detectors take them."""
+    """:func:`intraday_metrics` as six series of ``ts`` and ``value``, for the detectors."""
     return to_long(intraday_metrics(spark, tables, period=period), ["ts"], ALERT_METRICS)
 
 

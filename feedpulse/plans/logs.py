@@ -117,7 +117,10 @@ def log_quality_audit(
             .groupBy(F.lit(name).alias("log_name"), date_of())
             .agg(
                 *totals("events"),
-                *(F.expr(f"sum(IF({test}, events, 0)) AS {fault}") for fault, test in faults.items()),
+                *(
+                    F.expr(f"sum(IF({test}, events, 0)) AS {fault}")
+                    for fault, test in faults.items()
+                ),
                 F.expr("sum(events - 1) AS repeats"),
                 *totals("late", "early"),
             )

@@ -37,9 +37,11 @@ SERVICE_OUTAGES = f"""WITH {EVENTS},
         FROM events WHERE time IS NOT NULL GROUP BY ALL),
     calendar AS (
         SELECT unnest([true, false]) AS in_feed, ts
-        FROM (SELECT unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts FROM heard)),
+        FROM (SELECT unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts
+              FROM heard)),
     silent AS (
-        SELECT *, ts - row_number() OVER (PARTITION BY in_feed ORDER BY ts) * INTERVAL 15 MINUTE AS run
+        SELECT *, ts - row_number() OVER (PARTITION BY in_feed ORDER BY ts) * INTERVAL 15 MINUTE
+               AS run
         FROM calendar ANTI JOIN heard USING (in_feed, ts))
     SELECT if(silent.in_feed, 'feed', 'messenger') AS service, min(ts) AS start_ts,
            max(ts) + INTERVAL 15 MINUTE AS end_ts, count(*) AS buckets,

@@ -11,8 +11,10 @@ MESSENGER_DAILY_KPIS = """
 CONVERSATION_PAIRS = """
     SELECT least(user_id, receiver_id) AS user_a, greatest(user_id, receiver_id) AS user_b,
            count(*) FILTER (user_id < receiver_id) AS a_to_b,
-           count(*) FILTER (user_id > receiver_id) AS b_to_a, a_to_b > 0 AND b_to_a > 0 AS is_mutual,
-           min(time) AS first_time, max(time) AS last_time, count(DISTINCT time::DATE) AS active_days
+           count(*) FILTER (user_id > receiver_id) AS b_to_a,
+           a_to_b > 0 AND b_to_a > 0 AS is_mutual,
+           min(time) AS first_time, max(time) AS last_time,
+           count(DISTINCT time::DATE) AS active_days
     FROM message_actions WHERE user_id != receiver_id GROUP BY 1, 2"""
 
 MESSAGE_REPLY_TIMES = """

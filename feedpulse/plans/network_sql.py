@@ -1,4 +1,4 @@
-"""Those results of :mod:`feedpulse.plans.network` that take a known number of steps, in DuckDB SQL."""
+"""Those results of :mod:`feedpulse.plans.network` that need no open-ended loop, in DuckDB SQL."""
 
 _LINKS = """links AS MATERIALIZED (
     SELECT a, b, count(*) AS weight

@@ -97,7 +97,8 @@ def app_figures(overview: DataFrame, run_date: date) -> DataFrame:
         name: F.when(is_compared, round_half_even(F.col(name), 2)) for name in ("pct_1d", "pct_7d")
     }
     metrics = to_long(days, ["date"], list(APP_REPORT_LABELS))
-    return with_changes(metrics, ["metric"], "date").where(_is_reported(run_date)).withColumns(rounded)
+    compared = with_changes(metrics, ["metric"], "date")
+    return compared.where(_is_reported(run_date)).withColumns(rounded)
 
 
 def app_message(figures: DataFrame) -> DataFrame:

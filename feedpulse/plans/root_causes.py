@@ -95,14 +95,15 @@ def _comparisons(buckets: DataFrame, rule: BandRule) -> DataFrame:
     share. Both are linear, so a slice that is absent from a bucket needs no row of zeros.
     """
     before = Window.partitionBy("metric").orderBy("ts").rowsBetween(-BASELINE_BUCKETS, -1)
-    series = to_long(buckets.selectExpr("*", "views AS v", "likes AS l"), ["ts", "v", "l"], ALERT_METRICS)
+    wide = buckets.selectExpr("*", "views AS all_views", "likes AS all_likes")
+    series = to_long(wide, ["ts", "all_views", "all_likes"], ALERT_METRICS)
     # CTR is likes per view, and every other metric its own value per bucket.
     series = series.selectExpr(
         "ts",
         "metric",
         "value",
-        "IF(metric = 'ctr', l, value) AS amount",
-        "IF(metric = 'ctr', v, 1) AS units",
+        "IF(metric = 'ctr', all_likes, value) AS amount",
+        "IF(metric = 'ctr', all_views, 1) AS units",
     ).withColumns(
         {
             "earlier": F.collect_list("ts").over(before),

@@ -72,7 +72,7 @@ def user_activity_enriched(
 ) -> DataFrame:
     """:func:`user_activity`, once for every profile that the user has ever had in the feed.
 
-    Users never seen in the feed drop out. Pass stored ``profiles`` to spare the scan of all history.
+    Users never seen in the feed drop out. Stored ``profiles`` spare the scan of all history.
     """
     if profiles is None:
         profiles = activity.profiles(read_feed(spark, tables))

@@ -10,7 +10,8 @@ USER_MESSAGES_SENT = f"WITH {USER_MEASURES} SELECT * FROM sent"
 USER_MESSAGES_RECEIVED = f"WITH {USER_MEASURES} SELECT * FROM received"
 
 USER_MESSAGE_ACTIVITY = f"""WITH {USER_MEASURES}
-    SELECT date, user_id, messages_received, messages_sent, users_received, users_sent FROM two_way"""
+    SELECT date, user_id, messages_received, messages_sent, users_received, users_sent
+    FROM two_way"""
 
 USER_ACTIVITY = f"WITH {USER_MEASURES} SELECT * FROM mart_measures"
 

@@ -29,6 +29,8 @@ PERIOD_OVER_PERIOD = f"""WITH {READINGS}
     SELECT s.*, s.value * 100 / nullif(d.value, 0) - 100 AS pct_1d,
            s.value * 100 / nullif(w.value, 0) - 100 AS pct_7d
     FROM series s
-    LEFT JOIN series d ON d.app_id = s.app_id AND d.metric = s.metric AND d.ts = s.ts - INTERVAL 1 DAY
-    LEFT JOIN series w ON w.app_id = s.app_id AND w.metric = s.metric AND w.ts = s.ts - INTERVAL 7 DAY
+    LEFT JOIN series d
+      ON d.app_id = s.app_id AND d.metric = s.metric AND d.ts = s.ts - INTERVAL 1 DAY
+    LEFT JOIN series w
+      ON w.app_id = s.app_id AND w.metric = s.metric AND w.ts = s.ts - INTERVAL 7 DAY
 """

@@ -23,7 +23,8 @@ class Mart:
     """
 
     def __init__(self, folder: Folder, name: str | None = None):
-        self.name = name or f"dimension_mart_{hashlib.sha256(folder.path.encode()).hexdigest()[:16]}"
+        digest = hashlib.sha256(folder.path.encode()).hexdigest()
+        self.name = name or f"dimension_mart_{digest[:16]}"
         self._spark = folder.spark
         self._files = PartitionedTable(folder, MART, ["event_date"])
         location = folder.create()
@@ -32,7 +33,7 @@ class Mart:
             " USING parquet PARTITIONED BY (event_date) LOCATION :location",
             {"name": self.name, "location": location},
         )
-        details = self._spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
+        details = self._spark.sql("DESC EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
         found = json.loads(details.first()[0])["location"]
         if urlsplit(unquote(found)) != urlsplit(unquote(location)):
             raise ValueError(f"the table {self.name} lies in {found}, not in {location}")

@@ -34,7 +34,7 @@ class SnapshotTable:
         return no_rows(self.folder.spark, self.columns)
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
-        """Make ``rows`` the table's content, unless ``check`` raises on them as they were stored."""
+        """Make ``rows`` the table's content, unless ``check`` raises on them as stored."""
         version = self._version(max(self._numbers(), default=0) + 1)
         rows = conform(rows, self.columns, self.folder.path)
         if self.partition_by:

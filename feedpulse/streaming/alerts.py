@@ -74,7 +74,10 @@ class IntradayMetrics(AppendingJob):
 
     name = "intraday_metrics"
     inputs = LOGS
-    columns = {"ts": "timestamp_ntz", **dict.fromkeys(kpis.ALERT_METRICS, "bigint"), "ctr": "double"}
+    columns = {
+        "ts": "timestamp_ntz",
+        **{name: "double" if name == "ctr" else "bigint" for name in kpis.ALERT_METRICS},
+    }
 
     def transform(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
         return closed_buckets(feed, messages)

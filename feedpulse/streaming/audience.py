@@ -4,50 +4,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.clock import DAY, REPORT_DELAY
+from feedpulse.functions.measures import totals
 from feedpulse.functions.times import date_of, duration, from_instant, loaded_in_time_for_report
 from feedpulse.operators.activity import app_events, attributable
-from feedpulse.operators.kpis import AUDIENCE_SPLIT
+from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.schemas import LOGS
 from feedpulse.sources.tables import Tables
-from feedpulse.streaming.job import AppendingJob, UpdatingJob, with_watermark
+from feedpulse.streaming.job import AppendingJob, StreamJob, with_watermark
 
+_AUDIENCES = ("dau", "feed", "messenger")
 
-class DailyAudience(UpdatingJob):
+
+def with_batch_time(events: DataFrame) -> DataFrame:
+    """Add ``batch_at``, by which an aggregate can tell what the current batch has changed.
+
+    Within a stream the current timestamp is that of the batch. It rises from batch to batch, and
+    Spark records it, so a repeated batch gets the same one.
+    """
+    return events.withColumn("batch_at", F.current_timestamp())
+
+
+class DailyAudience(StreamJob):
     """Keeps each day's exact DAU and audience split current until its report freezes it.
 
-    A user passes once per day into the count of the app and once into that of each service they
-    use. The split follows from these three counts, so nobody has to be moved between its parts.
-    The watermark drops a day's users from the state when its report is due.
+    The state notes in which batch a user first showed up in each service that day. Each batch adds
+    its newcomers to three stored counts, from which the split follows, so nobody has to be moved
+    between its parts. The watermark drops a day's users from the state when its report is due.
     """
 
     name = "daily_audience"
     inputs = LOGS
-    keys = ("date",)
-    columns = {"date": "date", **dict.fromkeys(("dau", *AUDIENCE_SPLIT), "bigint")}
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        columns = {"date": "date", **dict.fromkeys((*_AUDIENCES, "batch"), "bigint")}
+        self._table = SnapshotTable(self.folder / "rows", columns)
 
     def transform(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
         counted = attributable(app_events(feed, messages)).where(
             F.expr("loaded_at >= time") & loaded_in_time_for_report()
         )
+        # Unlike dropping duplicates, aggregating shrinks a busy account's rows before the shuffle.
         return (
-            with_watermark(counted, REPORT_DELAY)
-            .withColumn("scope", F.expr("explode(array('app', IF(in_feed, 'feed', 'messenger')))"))
-            .select(F.window("instant", duration(DAY)), "user_id", "scope")
-            .dropDuplicates()
-            .groupBy("window")
+            with_batch_time(with_watermark(counted, REPORT_DELAY))
+            .groupBy(F.window("instant", duration(DAY)), "user_id")
             .agg(
-                F.expr("count_if(scope = 'app') AS dau"),
-                F.expr("count_if(scope = 'feed') AS feed"),
-                F.expr("count_if(scope = 'messenger') AS messenger"),
-            )
-            .withColumn("date", date_of(from_instant("window.start")))
-            .selectExpr(
-                "date",
-                "dau",
-                "dau - messenger AS feed_only",
-                "dau - feed AS messenger_only",
-                "feed + messenger - dau AS both_services",
+                F.expr("min(batch_at) = max(batch_at) AS dau"),
+                F.expr("min(IF(in_feed, batch_at, NULL)) = max(batch_at) AS feed"),
+                F.expr("min(IF(in_feed, NULL, batch_at)) = max(batch_at) AS messenger"),
             )
+            .select(date_of(from_instant("window.start")), *_AUDIENCES)
+        )
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self._table.read()
+        newcomers = (
+            batch.groupBy("date")
+            .agg(*(F.count_if(name).alias(name) for name in _AUDIENCES))
+            .withColumn("batch", F.lit(batch_id).cast("long"))
+            .join(stored, ["date", "batch"], "left_anti")
+        )
+        self._table.replace(
+            stored.unionByName(newcomers)
+            .groupBy("date")
+            .agg(*totals(*_AUDIENCES), F.max("batch").alias("batch"))
+        )
+
+    def result(self) -> DataFrame:
+        return self._table.read().selectExpr(
+            "date",
+            "dau",
+            "dau - messenger AS feed_only",
+            "dau - feed AS messenger_only",
+            "feed + messenger - dau AS both_services",
         )
 
 
@@ -68,10 +98,8 @@ class NewUsers(AppendingJob):
     }
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        # Within a stream, the current timestamp is that of the batch, and the same on a repeat.
         return (
-            attributable(feed)
-            .withColumn("batch_at", F.current_timestamp())
+            with_batch_time(attributable(feed))
             .groupBy("user_id", "source")
             .agg(
                 F.min(F.struct("loaded_at", "time", "batch_at")).alias("noticed"),

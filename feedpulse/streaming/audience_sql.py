@@ -7,7 +7,8 @@ STREAM_DAILY_AUDIENCE = f"""WITH {ACTIVITY}
            count(*) FILTER (NOT browsed) AS messenger_only,
            count(*) FILTER (browsed AND wrote) AS both_services
     FROM (SELECT date, user_id, bool_or(in_feed) AS browsed, bool_or(NOT in_feed) AS wrote
-          FROM activity WHERE loaded_at >= time AND loaded_at < date + INTERVAL 35 HOUR GROUP BY ALL)
+          FROM activity WHERE loaded_at >= time AND loaded_at < date + INTERVAL 35 HOUR
+          GROUP BY ALL)
     GROUP BY ALL"""
 
 STREAM_NEW_USERS = f"""WITH {ACTIVITY}

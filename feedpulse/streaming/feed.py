@@ -12,14 +12,9 @@ from feedpulse.operators.activity import attributable
 from feedpulse.operators.ranking import top_per_group
 from feedpulse.operators.slices import MART_DIMENSIONS, SLICE, into_slices
 from feedpulse.plans.users import SESSION_GAP
+from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.tables import Tables
-from feedpulse.streaming.job import (
-    ALLOWED_DELAY,
-    AppendingJob,
-    UpdatingJob,
-    punctual,
-    with_watermark,
-)
+from feedpulse.streaming.job import ALLOWED_DELAY, AppendingJob, StreamJob, punctual, with_watermark
 
 TRENDING_SPAN = timedelta(hours=1)
 TRENDING_POSTS = 3
@@ -27,7 +22,7 @@ TRENDING_POSTS = 3
 _VOLUMES = dict.fromkeys(("events", "views", "likes"), "bigint")
 
 
-class FeedSlices(UpdatingJob):
+class FeedSlices(StreamJob):
     """Keeps the feed's volumes per day and os, gender and age, however late their rows come.
 
     There is no watermark: the state is one row per day and slice, as small as the result.
@@ -35,6 +30,7 @@ class FeedSlices(UpdatingJob):
 
     name = "feed_slices"
     inputs = ("feed_actions",)
+    output_mode = "update"
     keys = ("event_date", *SLICE)
     columns = {
         "event_date": "date",
@@ -43,6 +39,10 @@ class FeedSlices(UpdatingJob):
         "last_loaded_at": "timestamp_ntz",
     }
 
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        self._table = SnapshotTable(self.folder / "rows", self.columns)
+
     def transform(self, feed: DataFrame) -> DataFrame:
         dated = attributable(feed).withColumn("event_date", date_of())
         return (
@@ -55,6 +55,13 @@ class FeedSlices(UpdatingJob):
             )
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch holds totals and not increments, so storing it again adds nothing.
+        self._table.upsert(batch, self.keys)
+
+    def result(self) -> DataFrame:
+        return self._table.read()
+
 
 class FeedSessions(AppendingJob):
     """Appends each visit to the feed once no row can extend it any more."""

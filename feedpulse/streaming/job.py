@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.times import duration, to_instant
 from feedpulse.sinks.partitioned import PartitionedTable
-from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.schemas import TABLES, Columns, conform, ddl
 from feedpulse.sources.tables import Tables, arrived_from, read_table
 from feedpulse.storage import Folder, output_folder
@@ -83,7 +82,9 @@ class StreamJob(ABC):
         self._stage(tables, landing, deliveries)
         for arrived in range(1, deliveries + 1):
             visible = f"delivery={{{','.join(map(str, range(arrived)))}}}"
-            streams = {name: self._files(name, (landing / name / visible).path) for name in self.inputs}
+            streams = {
+                name: self._files(name, (landing / name / visible).path) for name in self.inputs
+            }
             # What one delivery closes comes out with the next; only the last needs an extra batch.
             flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(arrived == deliveries)}
             with _session_settings(self.spark, flush):
@@ -117,25 +118,8 @@ class AppendingJob(StreamJob):
         return self._table().read().drop("batch")
 
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.folder / "rows", {**self.columns, "batch": "bigint"}, ["batch"])
-
-
-class UpdatingJob(StreamJob):
-    """A job whose rows change. A batch upserts totals, not increments, so a repeat adds nothing."""
-
-    keys: ClassVar[tuple[str, ...]]
-    columns: ClassVar[Columns]
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
-        super().__init__(spark, output_dir)
-        self._table = SnapshotTable(self.folder / "rows", self.columns)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, self.keys)
-
-    def result(self) -> DataFrame:
-        return self._table.read()
+        columns = {**self.columns, "batch": "bigint"}
+        return PartitionedTable(self.folder / "rows", columns, ["batch"])
 
 
 def punctual(log: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ TEXTS = ["", " iOS ", "ios", 'a\t"b"\\n', "line\r\nbreak", "\\N", "é", "é", "
 USERS = [*range(2, 40), 0, -7, 2**63 - 1, -(2**63)]
 HOT_USER = 1
 
-# Clocks in Los Angeles skip the first of these hours, and clocks in Berlin change during the second.
+# Clocks in Los Angeles skip the first of these hours; those in Berlin change after the second.
 CLOCK_CHANGES = [datetime(2023, 3, 12, 2, 30), datetime(2023, 10, 29, 0, 30)]
 
 
@@ -76,7 +76,8 @@ def _feed(rng: random.Random) -> list[tuple]:
         source = rng.choice(["ads", "organic"] if (user or 0) % 4 else ["Ads", "", None, "organic"])
         action = _or_null(rng, rng.choice(["view"] * 5 + ["like"] * 3 + ["View", "like "]))
         time, post = _or_null(rng, _time(rng)), _or_null(rng, rng.choice([1, 1, 1, *range(16)]))
-        rows.append(feed_row(user, time, action, post, delay=_delay(rng), source=source, **attributes))
+        attributes["source"] = source
+        rows.append(feed_row(user, time, action, post, delay=_delay(rng), **attributes))
     for n, pause in enumerate([DAY - TICK, DAY, DAY + TICK, 7 * DAY - TICK, 7 * DAY]):
         rows += [feed_row(50 + n, at("12 09:00")), feed_row(50 + n, at("12 09:00") + pause, "like")]
     rows += [feed_row(100 + n, at("21 13:50"), post_id=n % 2) for n in range(90)]
@@ -88,13 +89,13 @@ def _feed(rng: random.Random) -> list[tuple]:
 
 
 def _messages(rng: random.Random) -> list[tuple]:
-    rows = [
-        message_row(sender := _user(rng), _or_null(rng, rng.choice([HOT_USER, (sender or 0) // 2, 9])))
+    pairs = [
+        (sender := _user(rng), _or_null(rng, rng.choice([HOT_USER, (sender or 0) // 2, 9])))
         for _ in range(500)
     ]
     rows = [
-        message_row(*rng.sample(row[:2], 2), _or_null(rng, _time(rng)), delay=_delay(rng))
-        for row in rows
+        message_row(*rng.sample(pair, 2), _or_null(rng, _time(rng)), delay=_delay(rng))
+        for pair in pairs
     ]
     chain = [9, *rng.sample(range(200, 212), 12)]
     rows += [message_row(*chain[n : n + 2], at("09 00:00") + min(n, 7) * TICK) for n in range(12)]
@@ -115,8 +116,9 @@ def _export_lines(rng: random.Random) -> list[tuple]:
     times += ["2024-01-01 00:00:60", "2024-1-01 00:00:00", "2024-01-01T00:00:00", "2024-01-01"]
     times += ["2024-01-01 00:00:00 ", "2023-03-12 02:30:00", "1582-10-10 00:00:00"]
     times += ["0000-01-01 00:00:00", "9999-12-31 23:59:59", "2024-01-01 00:00:00\n"]
+    actions = ["like", "View", "", "\\N"]
     layouts = {
-        "feed": [numbers, numbers, ["like", "View", "", "\\N"], times, numbers, numbers, TEXTS, TEXTS],
+        "feed": [numbers, numbers, actions, times, numbers, numbers, TEXTS, TEXTS],
         "message": [numbers, numbers, times],
     }
     good = {
@@ -147,7 +149,8 @@ def _metric_points(rng: random.Random) -> list[tuple]:
             value = rng.choice([value] * 100 + [None, math.nan, math.inf, -math.inf])
             rows.append((app, metric, at("08 00:00") + n * QUARTER, value))
     rows += [(3, "ctr", at("14 00:00") + n * QUARTER, 0.1) for n in range(200)]
-    rows += [(3, "views", at("21 13:45") - n * n * DAY, float(9 + n % 2 + 90 * (n < 1))) for n in range(14)]
+    sparse = [99.0] + [10.0, 9.0] * 7
+    rows += [(3, "views", at("21 13:45") - n * n * DAY, value) for n, value in enumerate(sparse)]
     rows += [(4, "views", CLOCK_CHANGES[0] + n * QUARTER, float(n**3)) for n in range(-4, 5)]
     rows += [(5, "views", at("21 13:45"), None), (6, "views", at("21 14:00"), 1.0)]
     rows += [(7, "views", at("10 05:00") + n * DAY, 3.0 ** max(n - 30, 0)) for n in range(36)]
@@ -157,7 +160,7 @@ def _metric_points(rng: random.Random) -> list[tuple]:
 
 
 def _incidents(rng: random.Random) -> list[tuple]:
-    rows = [(-1, 3, "views", at("21 13:45"), datetime(9999, 12, 31)), (-2, 9, "x", at("01 00:00"), None)]
+    rows = [(-1, 3, "views", at("21 13:45"), datetime.max), (-2, 9, "x", at("01 00:00"), None)]
     for n in range(150):
         start = at("08 00:00") + rng.randrange(1300) * QUARTER
         end = _or_null(rng, start + rng.choice([-4, 0, 2, 9, 120]) * QUARTER)

@@ -53,7 +53,8 @@ def write_tables(folder: Path, **rows_by_table: Iterable[Sequence]) -> str:
     """Write all input tables to ``folder``; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in TABLES.items():
-        pq.write_table(arrow_table(columns, rows_by_table.get(name, ())), folder / f"{name}.parquet")
+        table = arrow_table(columns, rows_by_table.get(name, ()))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -86,7 +87,8 @@ def assert_same_rows(found: Sequence[tuple], expected: Sequence[tuple]) -> None:
         return a == b
 
     for row, expected_row in zip(found, expected, strict=False):
-        is_same = row == expected_row or all(same(*pair) for pair in zip(row, expected_row, strict=True))
+        pairs = zip(row, expected_row, strict=True)
+        is_same = row == expected_row or all(same(*pair) for pair in pairs)
         assert is_same, f"{row} is not {expected_row}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 

@@ -46,7 +46,8 @@ def test_audience_overlap_is_within_five_percent_in_every_range(spark, tables):
             set().union(*(users[day, in_feed] for day in days if first <= day <= last))
             for in_feed in (True, False)
         )
-        exact = [len(s) for s in (feed | messenger, feed - messenger, messenger - feed, feed & messenger)]
+        audiences = (feed | messenger, feed - messenger, messenger - feed, feed & messenger)
+        exact = [len(audience) for audience in audiences]
         assert [total, *parts] == pytest.approx(exact, abs=max(2, 0.05 * exact[0]))
         assert min(parts) >= 0 and sum(parts) == total
 

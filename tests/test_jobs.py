@@ -38,7 +38,8 @@ def five_users(tmp_path_factory) -> str:
     ]
     pairs = [(1, 4), (1, 4), (4, 1), (2, 1), (5, 1), (1, 5), (1, 3)]
     messages = [message_row(1, 2, at("19 08:00")), *(message_row(*pair) for pair in pairs)]
-    return write_tables(tmp_path_factory.mktemp("five"), feed_actions=feed, message_actions=messages)
+    folder = tmp_path_factory.mktemp("five")
+    return write_tables(folder, feed_actions=feed, message_actions=messages)
 
 
 def files_in(folder: Path) -> dict[Path, int]:
@@ -61,7 +62,7 @@ def test_the_mart_of_five_users(spark, five_users, tmp_path):
     assert [row[0] for row in rows_of(exported)] == [1, 2, 2, 3, 4]
 
 
-def test_the_daily_reports_send_one_message_each_however_often_they_run(spark, five_users, tmp_path):
+def test_repeated_daily_reports_send_one_message_each(spark, five_users, tmp_path):
     for _ in range(2):
         reports.feed_report(spark, five_users, output_dir=tmp_path)
         reports.app_report(spark, five_users, output_dir=tmp_path, channel="product")
@@ -135,7 +136,8 @@ def test_the_reports_are_due_from_eleven():
 
 
 def test_incremental_runs_equal_those_that_scan_all_history(spark, awkward, tmp_path):
-    run = partial(runs.run_jobs, spark, output_dir=str(tmp_path), incremental=True, retry_delay=NO_DELAY)
+    options = {"output_dir": str(tmp_path), "incremental": True, "retry_delay": NO_DELAY}
+    run = partial(runs.run_jobs, spark, **options)
     earlier = {
         "feed_actions": read_feed(spark, awkward).where("loaded_at < TIMESTAMP_NTZ '2024-01-14'"),
         "message_actions": read_messages(spark, awkward),
@@ -185,7 +187,8 @@ def test_a_repeated_ingest_replaces_its_load_and_a_new_one_adds(spark, tmp_path)
         ingest.ingest_feed_log(spark, tables, load=load, output_dir=tmp_path)
     intake = ingest.LogIntake(Folder(spark, str(tmp_path)), FEED_EXPORT)
     loads = ("first", "second/2")
-    assert rows_of(intake.quarantine.read()) == [(2, "1\t2\tvi", "bad_shape", name) for name in loads]
+    rejected = intake.quarantine.read()
+    assert rows_of(rejected) == [(2, "1\t2\tvi", "bad_shape", name) for name in loads]
     typed = intake.log.read().select("os", "source", "date", "load")
     assert rows_of(typed) == [("", None, date(2024, 1, 20), name) for name in loads]
 
@@ -213,4 +216,5 @@ def test_sql_parameters_are_values_and_never_text(spark, five_users):
     statement = "SELECT count(*) FROM feed_actions WHERE os = :os AND time >= :since"
     for os, count in [("Android", 2), ("x' OR 'a' = 'a", 0)]:
         parameters = {"os": os, "since": datetime(2024, 1, 20)}
-        assert sql_source(spark, five_users, statement=statement, parameters=parameters).first()[0] == count
+        result = sql_source(spark, five_users, statement=statement, parameters=parameters)
+        assert rows_of(result) == [(count,)]

@@ -97,7 +97,8 @@ def test_churn_scores_beat_recency_and_any_constant(spark, sample):
     logs = ("feed_actions", "message_actions")
     past = {log: before(spark, sample, log, "time", datetime(2024, 1, 17)) for log in logs}
     blind = churn_scores(spark, past).select("user_id", "churn_probability")
-    assert_same_rows(rows_of(blind), sorted(zip(users.user_id, users.churn_probability, strict=True)))
+    informed = sorted(zip(users.user_id, users.churn_probability, strict=True))
+    assert_same_rows(rows_of(blind), informed)
 
 
 def test_like_propensity_ranks_and_is_calibrated(spark, sample):
@@ -146,12 +147,14 @@ def test_incident_scores_find_the_ticketed_readings(spark, sample):
         "incidents": before(spark, sample, "incidents", "start_ts", datetime(2024, 1, 18)),
     }
     blind = incident_scores(spark, known).drop("in_incident")
-    assert_same_rows(rows_of(blind), rows_of(scored.where(scored.ts < moment(end)).drop("in_incident")))
+    informed = scored.where(scored.ts < moment(end)).drop("in_incident")
+    assert_same_rows(rows_of(blind), rows_of(informed))
 
 
 def checked_recommendations(spark, tables: str) -> tuple[dict, dict, list]:
     """The recommended and the known posts per user, and all posts by their distinct likers."""
-    history = f"SELECT user_id, post_id, {LIKES} > 0 FROM {PAIRS} AND time < '2024-01-20' GROUP BY ALL"
+    history = f"""SELECT user_id, post_id, {LIKES} > 0
+                  FROM {PAIRS} AND time < '2024-01-20' GROUP BY ALL"""
     known, likers, users = defaultdict(set), defaultdict(int), set()
     for user, post, liked in rows_of(run_sql(history, tables)):
         known[user].add(post)

@@ -13,7 +13,7 @@ from tests.support import message_row, rows_of, run_sql, write_tables
 
 def contacts_in(tables: str) -> dict[int, set[int]]:
     contacts = defaultdict(set)
-    for pair in rows_of(run_sql("SELECT DISTINCT user_id, receiver_id FROM message_actions", tables)):
+    for pair in rows_of(run_sql("SELECT user_id, receiver_id FROM message_actions", tables)):
         for user in set(pair) - {None}:
             contacts[user] |= set(pair) - {None, user}
     return contacts
@@ -34,8 +34,9 @@ def test_components_match_a_flood_fill(spark, tables):
 
 def test_a_long_chain_is_one_component(spark, tmp_path):
     chain = random.Random(1).sample(range(1, 401), 400)
-    folder = write_tables(tmp_path, message_actions=[message_row(*pair) for pair in pairwise(chain)])
-    assert rows_of(network.messenger_components(spark, folder)) == [(n, 1, 400) for n in sorted(chain)]
+    messages = [message_row(*pair) for pair in pairwise(chain)]
+    found = network.messenger_components(spark, write_tables(tmp_path, message_actions=messages))
+    assert rows_of(found) == [(n, 1, 400) for n in sorted(chain)]
 
 
 def test_cores_match_peeling(spark, tables):
@@ -76,7 +77,8 @@ def test_influence_reaches_the_end_of_a_chain_behind_a_hub(spark, tmp_path):
 
 def test_word_of_mouth_matches_one_sweep_through_time(spark, tables):
     won = """SELECT user_id, min(time) AS start FROM feed_actions
-             WHERE source = 'ads' AND user_id IS NOT NULL GROUP BY 1 HAVING start::DATE = '2024-01-05'"""
+             WHERE source = 'ads' AND user_id IS NOT NULL
+             GROUP BY 1 HAVING start::DATE = '2024-01-05'"""
     seeds = dict(rows_of(run_sql(won, tables)))
     reached = dict(seeds)
     sent = "SELECT time, user_id, receiver_id FROM message_actions WHERE COLUMNS(*) IS NOT NULL"

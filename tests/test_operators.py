@@ -85,7 +85,8 @@ def test_centred_bands_equal_rolling_windows_in_pandas(spark, n, split):
     )
     recent = values.rolling(n)
     low, high, spread = recent.quantile(0.25), recent.quantile(0.75), 2.5 * recent.std()
-    raw = [3.5 * low - 2.5 * high, 3.5 * high - 2.5 * low, recent.mean() - spread, recent.mean() + spread]
+    raw = [3.5 * low - 2.5 * high, 3.5 * high - 2.5 * low]
+    raw += [recent.mean() - spread, recent.mean() + spread]
     expected = pd.concat(raw, axis=1).rolling(n, center=True, min_periods=1).mean()
     np.testing.assert_allclose(pandas_of(banded.orderBy("ts").select(*BOUNDS)), expected)
 
@@ -134,7 +135,8 @@ def test_running_totals(spark, split):
 
 def test_exact_quantiles_equal_numpy(spark):
     values = np.random.default_rng(1).exponential(10, 501).round(1)
-    rows = frame(spark, {"key": "int", "x": "double"}, [(1, x) for x in values] + [(1, None), (2, 7.0)])
+    keyed = [*((1, x) for x in values), (1, None), (2, 7.0)]
+    rows = frame(spark, {"key": "int", "x": "double"}, keyed)
     shares = {"least": 0, "third": 1 / 3, "median": 0.5, "most": 1}
     found = rows_of(exact_quantiles(rows, ["key"], "x", shares, block=F.floor("x")))
     assert_same_rows(found, [(1, *np.quantile(values, list(shares.values()))), (2, *[7.0] * 4)])
@@ -173,7 +175,8 @@ def test_times_are_exact_in_any_year_and_in_a_skipped_hour(spark):
 
 def test_periods():
     assert days_before(at("21 00:00").date(), 7).start == at("14 00:00")
-    assert alert_lookback(at("21 14:14:59")).end == alert_lookback(at("21 14:00")).end == at("21 14:00")
+    for clock in ("21 14:00", "21 14:14:59"):
+        assert alert_lookback(at(clock)).end == at("21 14:00")
     assert alert_lookback(at("21 00:00")).start == at("20 00:00")
 
 

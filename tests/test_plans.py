@@ -48,7 +48,7 @@ def count(operator: str, plan: str) -> int:
 
 
 @pytest.mark.parametrize("name", SHUFFLES_WITHOUT_SKEW)
-def test_ordinary_keys_take_few_shuffles_to_the_same_result(spark, unskewed, awkward, plan_of, name):
+def test_ordinary_keys_need_few_shuffles(spark, unskewed, awkward, plan_of, name):
     query = catalog.queries()[name]
     plain = query(unskewed, awkward)
     assert count("Exchange", plan_of(plain)) == SHUFFLES_WITHOUT_SKEW[name]
@@ -78,14 +78,15 @@ def test_scans_are_shared_and_nothing_runs_in_one_task(unskewed, awkward, plan_o
 
 def test_only_the_needed_columns_are_read(unskewed, awkward, plan_of):
     plan = plan_of(catalog.queries()["app_dau"](unskewed, awkward))
-    assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<user_id:bigint,time:timestamp_ntz>"}
+    schemas = set(re.findall("ReadSchema: (.*)", plan))
+    assert schemas == {"struct<user_id:bigint,time:timestamp_ntz>"}
 
 
 def test_leaders_are_cut_down_before_the_shuffle(unskewed, awkward, plan_of):
     assert "10, Partial" in plan_of(catalog.queries()["top_posts_daily"](unskewed, awkward))
 
 
-def test_a_log_that_is_split_by_date_is_read_only_on_the_days_asked(spark, awkward, tmp_path, plan_of):
+def test_a_log_split_by_date_is_read_only_on_the_days_asked(spark, awkward, tmp_path, plan_of):
     recent = read_feed(spark, awkward).where("day(time) = 20")
     dated = recent.select("*", date_of(), date_of("loaded_at").alias("load_date"))
     dated.write.partitionBy("date", "load_date").parquet(str(tmp_path / "feed_actions.parquet"))

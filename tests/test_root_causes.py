@@ -14,14 +14,17 @@ def test_planted_faults_are_named_first(spark, tmp_path):
     feed, messages = [], []
     for time in (at("20 00:00") + n * BUCKET for n in range(62)):
         for user in range(24):
-            profile = {"os": ["iOS", "Android"][user % 2], "gender": user // 2 % 2, "age": 20 + user % 3}
-            likes = not (time == BROKEN_BUTTON and profile["os"] == "iOS" and profile["gender"] == 1)
-            feed += [feed_row(user, time, "view", user % 7, **profile)] * (2 + 2 * (time == EVERYONE))
+            os, gender, age = ["iOS", "Android"][user % 2], user // 2 % 2, 20 + user % 3
+            profile = {"os": os, "gender": gender, "age": age}
+            views = 4 if time == EVERYONE else 2
+            likes = 0 if (time, os, gender) == (BROKEN_BUTTON, "iOS", 1) else 1
+            feed += [feed_row(user, time, "view", user % 7, **profile)] * views
             feed += [feed_row(user, time, "like", user % 7, **profile)] * likes
             feed += [feed_row(user, time, "view", 99, **profile)] * (time == VIRAL)
             feed += [feed_row(5, time, "view", user, os="Android", age=22)] * (time == BOT)
-            messages += [message_row(user, 0, time)] * (1 + 3 * (time == SPAM and profile["age"] == 21))
-    causes = alert_root_causes(spark, write_tables(tmp_path, feed_actions=feed, message_actions=messages))
+            messages += [message_row(user, 0, time)] * (4 if (time, age) == (SPAM, 21) else 1)
+    tables = write_tables(tmp_path, feed_actions=feed, message_actions=messages)
+    causes = alert_root_causes(spark, tables)
     first = {(row.ts, row.metric): row for row in causes.where("position = 1").collect()}
     for alert, expected in {
         (BOT, "views"): {"user_id": 5},
@@ -33,7 +36,8 @@ def test_planted_faults_are_named_first(spark, tmp_path):
         (SPAM, "messages"): {"age": 21},
     }.items():
         cause = first[alert]
-        assert {name: cause[name] for name in SUSPECT_COLUMNS if cause[name] is not None} == expected
+        named = {name: cause[name] for name in SUSPECT_COLUMNS if cause[name] is not None}
+        assert named == expected
         assert cause.sliced_by == (",".join(expected) or "all")
         assert cause.explained == pytest.approx(1)
 
@@ -41,5 +45,6 @@ def test_planted_faults_are_named_first(spark, tmp_path):
 def test_every_alert_gets_an_explanation(spark, tables):
     alerts = f"""WITH {long_form(bucket_metrics())}, {judged("metric")}
                  SELECT ts, metric, value FROM judged WHERE is_alert"""
-    explained = alert_root_causes(spark, tables).where("position = 1").select("ts", "metric", "value")
+    best = alert_root_causes(spark, tables).where("position = 1")
+    explained = best.select("ts", "metric", "value")
     assert rows_of(explained) == rows_of(run_sql(alerts, tables))

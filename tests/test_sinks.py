@@ -14,7 +14,13 @@ from feedpulse.sinks.tsv import TsvExport
 from feedpulse.sources.database import Database
 from feedpulse.sources.schemas import LOGS, MART, SchemaError
 from feedpulse.sources.tables import read_table
-from feedpulse.storage import CHECKPOINT_SETTING, Folder, output_folder, scratch_table, shared_folder
+from feedpulse.storage import (
+    CHECKPOINT_SETTING,
+    Folder,
+    output_folder,
+    scratch_table,
+    shared_folder,
+)
 from tests.support import frame, rows_of
 
 MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
@@ -90,7 +96,9 @@ def test_an_upsert_matches_null_keys(spark, folder):
 
 def test_any_text_survives_the_tab_separated_export(spark, tmp_path):
     rng, columns = random.Random(1), {"id": "int", "text": "string", "age": "int"}
-    texts = [None, "", *("".join(rng.choices('\\\t\r\n"\0 Nnt0#,é😀﻿', k=n % 6)) for n in range(3000))]
+    # The texts are made up from the characters that such files find hardest.
+    alphabet = '\\\t\r\n"\0 Nnt0#,é😀\N{BYTE ORDER MARK}'
+    texts = [None, *("".join(rng.choices(alphabet, k=n % 6)) for n in range(3000))]
     rows = [(n, text, rng.choice([None, -1])) for n, text in enumerate(texts)]
     export = TsvExport(Folder(spark, str(tmp_path)), columns)
     export.write(frame(spark, columns, [(-1, "an earlier attempt", 1)]), MONDAY)
@@ -151,7 +159,8 @@ def test_a_stopped_extract_resumes_and_equals_the_source(spark, awkward, folder,
     assert extract().count() == 6
     assert asked.count(("feed_actions", datetime(2024, 1, 19))) == 1
     for log in LOGS:
-        source = read_table(spark, awkward, log).where("date(time) BETWEEN '2024-01-19' AND '2024-01-21'")
+        pulled = "date(time) BETWEEN '2024-01-19' AND '2024-01-21'"
+        source = read_table(spark, awkward, log).where(pulled)
         assert rows_of(read_table(spark, folder.path, log)) == rows_of(source)
 
 

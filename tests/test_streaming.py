@@ -83,7 +83,8 @@ def test_a_bucket_is_stored_once_when_it_closes_and_leaves_the_state(spark, tmp_
 def test_an_alert_is_sent_once_from_history_that_outlived_a_restart(spark, tmp_path):
     live = Live(spark, AnomalyAlerts, tmp_path)
     live.deliver(**both_logs([at("20 08:00") + n * BUCKET for n in range(11)]))
-    live.deliver(feed_actions=[feed_row(1, at("20 10:31")), feed_row(1, at("20 12:00"))], crash=True)
+    later = [feed_row(1, at("20 10:31")), feed_row(1, at("20 12:00"))]
+    live.deliver(feed_actions=later, crash=True)
     assert live.rows("ts", "metric", "deviation_pct") == [(at("20 10:30"), "views", -100.0)]
     (message,) = Outbox(live.new_job().output).read().collect()
     assert "views" in message.message and "-100.00%" in message.message
@@ -102,13 +103,13 @@ def test_series_keep_a_short_history_and_ignore_repeats_of_any_age(spark, tmp_pa
 def test_a_days_users_leave_the_state_when_its_report_is_due(spark, tmp_path):
     live = Live(spark, DailyAudience, tmp_path)
     state = live.deliver(feed_actions=[feed_row(user, at("20 23:00")) for user in range(20)])
-    assert live.rows("dau", "feed_only", "both_services") == [(20, 20, 0)] and max(state) == 40
+    assert live.rows("dau", "feed_only", "both_services") == [(20, 20, 0)] and state == [20]
     just_in_time = message_row(1, 2, at("20 23:00"), delay=719 * MINUTE)
     too_late = message_row(2, 1, at("20 23:00"), delay=720 * MINUTE)
     next_day = message_row(3, 1, at("21 11:00"))
     state = live.deliver(message_actions=[just_in_time, too_late, next_day], crash=True)
     assert live.rows("dau", "feed_only", "both_services") == [(1, 0, 0), (20, 19, 1)]
-    assert sorted(state) == [1, 2]
+    assert state == [1]
 
 
 def test_a_known_user_is_stored_again_only_to_be_backdated(spark, tmp_path):
@@ -129,7 +130,8 @@ def test_a_repeated_batch_is_not_added_to_its_slices_twice(spark, tmp_path):
 
 def test_a_late_row_joins_two_open_sessions_across_a_restart(spark, tmp_path):
     live = Live(spark, FeedSessions, tmp_path)
-    assert live.deliver(feed_actions=[feed_row(1, at("20 10:00")), feed_row(1, at("20 11:00"))]) == [2]
+    apart = [feed_row(1, at("20 10:00")), feed_row(1, at("20 11:00"))]
+    assert live.deliver(feed_actions=apart) == [2]
     bridge = feed_row(1, at("20 10:30"), delay=30 * MINUTE)
     assert live.deliver(feed_actions=[bridge, feed_row(2, at("20 12:00:01"))], crash=True) == [1]
     assert live.rows("start_time", "end_time", "events") == [(at("20 10:00"), at("20 11:00"), 3)]
@@ -149,4 +151,4 @@ def test_every_line_ends_up_in_one_output_once(spark, tmp_path):
     live.deliver(export_lines=[(1, "message", "1\t2\t2024-01-20 10:00:00"), (2, "message", None)])
     later = [(3, "message", "1\t\\N\t2024-01-20 11:00:00"), (4, "message", "")]
     live.deliver(export_lines=later, crash=True)
-    assert live.rows("line_id", "status") == [(1, "ok"), (2, "bad_shape"), (3, "ok"), (4, "bad_shape")]
+    assert live.rows("line_id", "status") == list(enumerate(["ok", "bad_shape"] * 2, start=1))
