@@ -4,8 +4,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,8 @@ _RIDGE = 4.0
 # weighted row, so that the passes of the fit stop growing with the data.
 _GRID = 8
 
-# Weights are rounded so that the order in which tasks were summed cannot show in a prediction.
-_WEIGHT_PLACES = 6
+# Weights are rounded so that the order in which tasks were summed does not show in a prediction.
+_WEIGHT_PLACES = 3
 
 
 @dataclass(frozen=True)
@@ -42,10 +42,8 @@ class LogisticModel:
         count, positives = cells.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
         if positives in (0, count):
             return cls(math.log((positives + 1) / (count - positives + 1)), {})
-        # Newton steps need a handful of passes over the examples, where L-BFGS needs dozens.
-        fitted = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=_RIDGE / count, maxIter=15, tol=0.01
-        ).fit(cells)
+        # L-BFGS searches along each step. Plain Newton steps overshoot when an outcome is rare.
+        fitted = LogisticRegression(weightCol="count", regParam=_RIDGE / count, tol=1e-7).fit(cells)
         weights = (round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients)
         intercept = round(fitted.intercept, _WEIGHT_PLACES)
         return cls(intercept, dict(zip(features, weights, strict=True)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.feedpulse.skew.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 200_000
+DEFAULT_ROWS_PER_TASK = 100_000
 
 # Any key beyond the hottest thousand holds at most a thousandth of the rows; it counts as ordinary.
 MOST_HOT_KEYS = 1000

@@ -212,4 +212,9 @@ def _is_reported(run_date: date) -> Column:
 def _with_reported_day(overview: DataFrame, run_date: date) -> DataFrame:
     """Give the reported day a row, with an empty audience, even if neither log has any."""
     day = overview.sparkSession.sql("SELECT :day AS date", {"day": run_date - DAY})
-    return overview.join(day, "date", "full").fillna(0, list(AUDIENCE_SPLIT))
+    return (
+        overview.unionByName(day, allowMissingColumns=True)
+        .groupBy("date")
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in APP_REPORT_LABELS))
+        .fillna(0, list(AUDIENCE_SPLIT))
+    )

@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.clock import DAY, DEFAULT_CAMPAIGN_DATE, midnight
+from feedpulse.functions.measures import stable_uniform
 from feedpulse.functions.times import moment
 from feedpulse.models.campaign import campaign_impact
 from feedpulse.models.churn import churn_scores
 from feedpulse.models.forecast import metric_forecast
 from feedpulse.models.incidents import incident_scores
+from feedpulse.models.logistic import LogisticModel
 from feedpulse.models.propensity import like_propensity
 from feedpulse.models.recommendations import post_recommendations
 from feedpulse.models.segments import HABITS, user_segments
@@ -88,6 +90,14 @@ def test_every_row_gets_a_finite_prediction(spark, tables, model):
     assert np.isfinite(result[prediction].to_numpy()).all()
 
 
+def test_the_fit_converges_on_many_equal_examples_of_a_rare_outcome(spark):
+    examples = spark.range(400_000).selectExpr("IF(id % 50 = 0, id % 11, 0) AS x", "id")
+    truth = LogisticModel(-8.0, {"x": 1.5})
+    examples = examples.withColumn("outcome", stable_uniform("id") < truth.probability())
+    model = LogisticModel.fit(examples, ["x"], "outcome")
+    assert (model.intercept, model.weights["x"]) == pytest.approx((-8, 1.5), rel=0.05)
+
+
 def test_churn_scores_beat_recency_and_any_constant(spark, sample):
     users = pandas_of(churn_scores(spark, sample))
     by_recency = area_under_curve(-users.last_active.rank(), users.churned)

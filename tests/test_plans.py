@@ -62,6 +62,7 @@ def test_ordinary_keys_need_few_shuffles(spark, unskewed, awkward, plan_of, name
         ("slice_by_os", 3),
         ("audience_overlap", 2),
         ("app_scorecard", 4),
+        ("app_chart_series", 4),
         ("app_sessions", 2),
         ("alert_chart_series", 2),
         ("engagement_cube", 1),
