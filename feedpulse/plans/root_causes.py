@@ -39,9 +39,9 @@ def alert_root_causes(
 
     An alert's ``change`` is its bucket's value less that of the four buckets before. ``explained``
     is the part of that change which happened in the slice, and ``usual_share`` the slice's part of
-    the traffic before. A good explanation covers the change, without overshooting it, although it
-    is usually small; ``score`` measures that. ``sliced_by`` names the columns that define the
-    slice. It is ``all`` if no slice stands out, as when the change hits everyone alike.
+    the traffic before. A good explanation covers the change, without overshooting it, from a slice
+    that is usually small; ``score`` measures that. ``sliced_by`` names the columns that define
+    the slice. It is ``all`` if no slice stands out, as when the change hits everyone alike.
 
     For CTR, a slice's change is its likes beyond those that the earlier CTR predicts for its views.
     Messages count under the attributes of their sender's latest feed row.
@@ -135,6 +135,7 @@ def _slices(feed: DataFrame, messages: DataFrame, buckets: DataFrame) -> DataFra
     """The additive alert metrics of every suspect in each of the ``buckets``."""
 
     def in_buckets(log: DataFrame) -> DataFrame:
+        # The buckets are at most one row per quarter hour of the calendar.
         return log.withColumn("ts", bucket_of()).join(F.broadcast(buckets), "ts", "left_semi")
 
     latest = F.max(F.struct("time", *FEED_DIMENSIONS)).alias("latest")

@@ -141,14 +141,14 @@ def heavy_user_outliers(
     The limit ``up`` is the third quartile plus ``multiplier`` interquartile ranges, and ``share``
     is the account's part of the day's volume.
     """
-    volumes = (
+    user_days = scratch_table(
         attributable(app_events(*read_logs(spark, tables)))
         .groupBy(date_of(), "user_id")
         .agg(*usage_of_user())
         .withColumnRenamed("message_events", "messages")
-        .unpivot(["date", "user_id"], ["views", "likes", "messages"], "metric", "value")
-        .where("value > 0")
+        .drop("feed_events")
     )
+    volumes = user_days.unpivot(["date", "user_id"], None, "metric", "value").where("value > 0")
     # The percentile keeps a counter per distinct volume, and n rows make at most sqrt(2n) of those.
     quartiles = F.percentile("value", [0.25, 0.75])
     limits = volumes.groupBy("date", "metric").agg(
