@@ -17,7 +17,7 @@ from feedpulse.clock import (
 from feedpulse.functions.measures import totals
 from feedpulse.functions.times import bucket_of, date_of, moment
 from feedpulse.operators.activity import app_events, attributable, timed
-from feedpulse.sources.schemas import FEED_EVENT, LOGS, MESSAGE_EVENT
+from feedpulse.sources.schemas import FEED_EVENT, LOGS, MESSAGE_EVENT, Columns
 from feedpulse.sources.tables import Tables, read_logs, read_table
 
 HOURLY_TRAFFIC = """
@@ -106,7 +106,7 @@ def log_quality_audit(
     """
     delay = F.col("loaded_at") - F.col("time")
 
-    def audit(name: str, log: DataFrame, event: Mapping[str, str], faults: Mapping[str, str]):
+    def audit(name: str, log: DataFrame, event: Columns, faults: Mapping[str, str]) -> DataFrame:
         return (
             log.groupBy(*event)
             .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.sources.schemas import Columns, conform, ddl, no_rows
-from feedpulse.storage import Folder
+from feedpulse.storage import Folder, OwnFolder
 
 _COMMITTED = "_COMMITTED"
 _VERSIONS_KEPT = 2
@@ -24,7 +24,7 @@ class SnapshotTable:
         self.folder = folder
         self.columns = columns
         self.partition_by = tuple(partition_by)
-        self._written: list[Folder] = []
+        self._written: list[OwnFolder] = []
 
     def read(self) -> DataFrame:
         """The current version; no rows if there is none yet."""
@@ -35,7 +35,7 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the table's content, unless ``check`` raises on them as stored."""
-        version = self._version(max(self._numbers(), default=0) + 1)
+        version = self._version(max(self._numbers(), default=0) + 1).claim()
         rows = conform(rows, self.columns, self.folder.path)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)

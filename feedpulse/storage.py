@@ -4,10 +4,12 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Unique to this process, so that no two runs ever share scratch tables.
 _SCRATCH_NAME = f"feedpulse-scratch-{uuid.uuid4().hex}"
 
 
@@ -44,17 +46,27 @@ class Folder:
         file_system, path = self._resolve()
         file_system.createNewFile(path)
 
-    def discard(self) -> None:
-        """Remove a folder that the running job has made itself."""
-        file_system, path = self._resolve()
-        file_system.delete(path, True)
+    def claim(self) -> "OwnFolder":
+        """Take this path, where nothing may exist yet, for a folder of the running job's own."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        return OwnFolder(self.spark, self.path)
 
-    def _resolve(self):
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+class OwnFolder(Folder):
+    """A folder that the running job makes itself. No other kind can be removed."""
+
+    def discard(self) -> None:
+        """Remove the folder with all that is in it."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, with no executors of its own."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -103,5 +115,5 @@ def drop_scratch_tables(spark: SparkSession) -> None:
     _scratch_folder(spark).discard()
 
 
-def _scratch_folder(spark: SparkSession) -> Folder:
-    return shared_folder(spark) / _SCRATCH_NAME
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, (shared_folder(spark) / _SCRATCH_NAME).path)

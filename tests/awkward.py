@@ -39,6 +39,35 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     )
 
 
+def write_stray_tables(folder: Path) -> str:
+    """Hardly any rows, and those all null, decades off, constant or between the quarter hours."""
+    now, long_ago, far_off = at("20 10:00"), datetime(1970, 1, 1) - TICK, datetime(2031, 1, 1)
+    return write_tables(
+        folder,
+        feed_actions=[
+            (*[None] * 8, now),
+            feed_row(1, now, "like"),
+            feed_row(1, at("09 10:00")),
+            feed_row(2, at("09 10:00")),
+            feed_row(2, at("11 10:00"), "like"),
+            feed_row(3, long_ago, delay=now - long_ago),
+            feed_row(4, far_off, post_id=2, delay=now - far_off),
+        ],
+        message_actions=[(None, None, None, now), message_row(1, 1, now), (7, 8, long_ago, now)],
+        export_lines=[(1, "feed", None), (2, "other", "x")],
+        metric_points=[
+            (1, "ctr", now, None),
+            (2, "", long_ago, -1e12),
+            (2, "", far_off, 0.0),
+            *((3, "views", at("13 00:00") + n * QUARTER, 0.0) for n in range(800)),
+            *((4, "views", at("13 00:07") + n * 11 * MINUTE, n % 11 - 5.0) for n in range(900)),
+        ],
+        incidents=[(1, 3, "views", at("14 00:00"), far_off)],
+        send_requests=[(1, "", "", "", None, None, now)],
+        mart_history=[(date(1500, 1, 1), "", "", -1, 0, 0, 0, 0, 0)],
+    )
+
+
 def _or_null(rng: random.Random, value: object) -> object:
     return None if rng.random() < 0.05 else value
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from feedpulse.operators.skew import ROWS_PER_TASK_SETTING
 from feedpulse.session import build_session
 from feedpulse.storage import drop_scratch_tables
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_stray_tables
 from tests.support import write_tables
 
 
@@ -19,7 +19,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--tables",
         default="awkward",
-        help="which tables to compare every query on, of: awkward,sample,empty",
+        help="which tables to compare every query on, of: awkward,sample,stray,empty",
     )
 
 
@@ -58,6 +58,11 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def stray(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_stray_tables(tmp_path_factory.mktemp("stray"))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
