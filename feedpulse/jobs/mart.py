@@ -15,7 +15,7 @@ from feedpulse.sinks.progress import DayLedger
 from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sinks.tsv import TsvExport
 from feedpulse.sources.schemas import FEED_EVENT, MART, MEASURES
-from feedpulse.sources.tables import Tables, read_logs, read_table
+from feedpulse.sources.tables import Tables, read_feed, read_logs, read_table
 from feedpulse.storage import Folder, checkpoint, output_folder
 
 USER_EXPORT = {
@@ -112,29 +112,21 @@ def mart_backfill(
     Days are loaded in steps, and each finished step is recorded under ``run_name``. Started again
     under the same name, the job does only what is missing; a new name rebuilds everything.
     """
-    feed, messages = read_logs(spark, tables)
-    in_range = F.col("event_date").between(
-        F.lit(str(first_run_date or date.min)).cast("date"),
-        F.lit(str(last_run_date or date.max)).cast("date"),
-    )
-    run_dates = (
-        activity.app_events(feed, messages)
-        .select(F.date_add(date_of(), 1).alias("event_date"))
-        .where(in_range)
-        .distinct()
-        .collect()
-    )
+    first, last = first_run_date or date.min + DAY, last_run_date or date.max
+    events = activity.app_events(*read_logs(spark, tables, whole_days(first - DAY, last - DAY)))
+    # The run dates are one row per calendar day.
+    run_dates = events.select(F.date_add(date_of(), 1).alias("event_date")).distinct().collect()
     output = output_folder(spark, output_dir)
     mart, ledger = open_mart(output, table), DayLedger(output / "progress" / "mart" / run_name)
     profiles = None
     for days in ledger.pending((row.event_date for row in run_dates), days_per_step):
         if profiles is None:
-            profiles = checkpoint(activity.profiles(feed))
+            profiles = checkpoint(activity.profiles(read_feed(spark, tables)))
         period = whole_days(days[0] - DAY, days[-1] - DAY)
         users = user_activity_enriched(spark, tables, period=period, profiles=profiles)
         mart.load(mart_rows(users).where(F.col("event_date").isin(*days)), days)
         ledger.record(days)
-    return mart.read().where(in_range)
+    return mart.read().where(f"event_date BETWEEN DATE '{first}' AND DATE '{last}'")
 
 
 def mart_deduplicate(
