@@ -129,7 +129,7 @@ def _plan_queues(encoded: DataFrame, packing: Packing) -> tuple[list[str], Round
     """The sources of the queues from 1 on, and the schedule; queue 0 is the shared one."""
     by_source = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     is_targeted = F.col("source").isin(list(packing.targets))
-    largest = by_source.where("source IS NOT NULL").orderBy(~is_targeted, F.desc("tokens"), "source")
+    largest = by_source.dropna().orderBy(~is_targeted, F.desc("tokens"), "source")
     tokens = dict(sorted(largest.take(packing.own_queues + len(packing.targets))))
     in_all = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
 

@@ -47,7 +47,7 @@ def session_key(spark: SparkSession) -> bytes:
 
 
 def pseudonymise(docs: DataFrame, key: bytes, *, undo: bool = False) -> DataFrame:
-    """Each row as the struct ``document``, its new ``text``, the ``edits`` made and their ``kinds``.
+    """Each row as the struct ``document``, its new ``text``, the ``edits`` and their ``kinds``.
 
     A number that fails its check, like a date that does not exist, stays as it is. Texts keep
     their length; a null text stays null and has no edits. Rows are treated one by one, so repeated
