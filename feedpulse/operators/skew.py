@@ -1,18 +1,18 @@
 """Finding the keys that hold a large share of the rows, and sharing their work out."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.storage import scratch_table
+
 ROWS_PER_TASK_SETTING = "spark.feedpulse.skew.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
-# Any key beyond the hottest thousand holds at most a thousandth of the rows; it counts as ordinary.
-MOST_HOT_KEYS = 1000
-MOST_SHARDS = 4096
+# The hottest keys are written into the plan. Any further ones are joined from a table.
+_KEYS_IN_PLAN = 1000
 
 
 @dataclass(frozen=True)
@@ -20,41 +20,39 @@ class HotKeys:
     """The keys with more rows than one task should get. They change plans, never results.
 
     Keys are known by their hash, so a collision merely treats an ordinary key as hot. In a join,
-    a hot key's rows are salted into ``shards`` parts.
+    each hot key's rows are salted into as many shards as they need, rounded up to a power of two.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    shards: int
+    hottest: Mapping[int, int]
+    further: DataFrame | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count the rows per key, which reads only the key columns."""
         limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-        hottest = (
-            rows.groupBy(F.xxhash64(*keys).alias("hash"))
-            .agg(F.expr("count(*) AS size"))
-            .where(f"size > {limit}")
-            .orderBy(F.desc("size"))
-            .take(MOST_HOT_KEYS)
+        hot = (
+            rows.groupBy(F.xxhash64(*keys).alias("_hash"))
+            .agg(F.expr(f"int(pow(2, ceil(log2(count(*) / {limit})))) AS _shards"))
+            .where("_shards > 1")
         )
-        shards = min(math.ceil(hottest[0].size / limit), MOST_SHARDS) if hottest else 1
-        return cls(tuple(keys), tuple(row.hash for row in hottest), shards)
+        hottest = dict(hot.orderBy(F.desc("_shards")).take(_KEYS_IN_PLAN))
+        further = scratch_table(hot) if len(hottest) == _KEYS_IN_PLAN else None
+        return cls(tuple(keys), hottest, further)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row has one of the hot keys."""
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})" if self else "false")
+        return bool(self.hottest)
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered facts meet a replicated lookup."""
         return [*self.keys, "_salt"] if self else list(self.keys)
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with ordinary keys, and those with hot ones."""
+        sized, is_hot = self._with_shards(rows), F.col("_shards") > 1
+        return sized.where(~is_hot).drop("_shards"), sized.where(is_hot).drop("_shards")
+
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Assign each row to one shard of its key.
 
@@ -63,20 +61,35 @@ class HotKeys:
         """
         if not self:
             return facts
-        shard = F.expr(f"int(pmod(xxhash64(*), {self.shards}))")
-        return facts.withColumn("_salt", F.when(self.is_hot, shard).otherwise(0))
+        salt = "int(pmod(xxhash64(*), _shards)) AS _salt"
+        return self._with_shards(facts).selectExpr("* EXCEPT (_shards)", salt)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each row to every shard of its key."""
         if not self:
             return lookup
-        last_shard = F.when(self.is_hot, self.shards - 1).otherwise(0)
-        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_shard)))
+        salts = "explode(sequence(0, _shards - 1)) AS _salt"
+        return self._with_shards(lookup).selectExpr("* EXCEPT (_shards)", salts)
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of skewed ``facts`` to a ``lookup`` with few rows per key."""
         return self.scatter(facts).join(self.replicate(lookup), self.join_keys, how).drop("_salt")
 
+    def _with_shards(self, rows: DataFrame) -> DataFrame:
+        key, shards = f"xxhash64({', '.join(self.keys)})", "1"
+        for count in sorted(set(self.hottest.values())):
+            hashes = ", ".join(f"{found}L" for found, n in self.hottest.items() if n == count)
+            shards = f"IF({key} IN ({hashes}), {count}, {shards})"
+        if self.further is None:
+            return rows.selectExpr("*", f"{shards} AS _shards")
+        # The hottest keys are known already, and pass this join scattered by their rows' content.
+        return (
+            rows.selectExpr("*", f"{shards} AS _known")
+            .selectExpr("*", f"IF(_known > 1, xxhash64(*), {key}) AS _hash")
+            .join(self.further, "_hash", "left")
+            .selectExpr("* EXCEPT (_hash, _known, _shards)", "greatest(_known, _shards) AS _shards")
+        )
+
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -95,5 +108,6 @@ def per_key(
     aggregate first and never bring all rows of a key together.
     """
     hot = HotKeys.measure(rows, keys)
-    ordinary = compute(rows.where(~hot.is_hot).repartition(*keys), False)
-    return ordinary.unionByName(compute(rows.where(hot.is_hot), True)) if hot else ordinary
+    ordinary_rows, hot_rows = hot.separate(rows) if hot else (rows, None)
+    ordinary = compute(ordinary_rows.repartition(*keys), False)
+    return ordinary.unionByName(compute(hot_rows, True)) if hot else ordinary

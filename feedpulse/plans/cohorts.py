@@ -74,9 +74,9 @@ def activation_funnel(
     )
     arrivals = reached.select(*COHORT, F.lit("new_users").alias("stage"))
     for stage, events in stages.items():
-        times = events.select("user_id", "time")
+        times, hot_times = hot.separate(events.select("user_id", "time"))
         reached = checkpoint(
-            hot.join(times.where(~hot.is_hot).union(times.where(hot.is_hot).distinct()), reached)
+            hot.join(times.union(hot_times.distinct()), reached)
             .where("time >= reached_at AND time < deadline")
             .groupBy(*member)
             .agg(F.min("time").alias("reached_at"))

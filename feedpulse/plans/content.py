@@ -48,10 +48,10 @@ def top_posts_daily(spark: SparkSession, tables: Tables, *, count: int = 10) ->
     posts = actions.groupBy("date", "post_id").agg(*views_and_likes()).where("views > 0")
     leaders = top_per_group(posts, ["date"], [F.desc("views"), F.desc("likes"), "post_id"], count)
     day_views = F.sum("rows").over(Window.partitionBy("date"))
-    # The leaders are ``count`` rows per calendar day. All other posts fall into one more row.
+    # All posts but the leaders fall into one more row per day.
     return (
         actions.where("action = 'view'")
-        .join(F.broadcast(leaders), ["date", "post_id"], "left")
+        .join(leaders, ["date", "post_id"], "left")
         .groupBy("date", "position", F.expr("IF(position > 0, post_id, NULL) AS post_id"))
         .agg(
             *(F.max(name).alias(name) for name in FEED_MEASURES),

@@ -15,7 +15,6 @@ from feedpulse.functions.times import moment
 from feedpulse.operators import bands
 from feedpulse.operators.bands import DEFAULT_RULE, BandRule
 from feedpulse.operators.ordered import WindowStep
-from feedpulse.operators.ranking import top_per_group
 from feedpulse.operators.series import (
     READING,
     WATCHED_SERIES,
@@ -90,14 +89,16 @@ def latest_bucket(
     A series ``is_stale`` if it has not reported the bucket that closed last before ``clock``.
     """
     ts, closed_until = F.col("ts"), open_bucket(clock)
-
-    def last_two(points: DataFrame, split: bool) -> DataFrame:
-        return top_per_group(readings(points), WATCHED_SERIES, [ts.desc()], 2)
-
-    closed = _points(spark, tables).where(ts < moment(closed_until))
-    in_order = Window.partitionBy(*WATCHED_SERIES).orderBy(ts)
+    series = Window.partitionBy(*WATCHED_SERIES)
+    # Repeats share a dense rank, so Spark can cut each series down before it shuffles anything.
+    last_two = (
+        _points(spark, tables)
+        .where(ts < moment(closed_until))
+        .withColumn("position", F.dense_rank().over(series.orderBy(ts.desc())))
+        .where("position <= 2")
+    )
     return (
-        with_previous(per_key(closed, WATCHED_SERIES, last_two), in_order)
+        with_previous(readings(last_two, [*WATCHED_SERIES, "position"]), series.orderBy(ts))
         .where("position = 1")
         .select(*READING, *_CHANGE, (ts < moment(closed_until - BUCKET)).alias("is_stale"))
     )
