@@ -15,7 +15,6 @@ from feedpulse.storage import scratch_table
 
 RECENT_DAYS = 14
 HORIZON_DAYS = 7
-HISTORY_DAYS = 28
 
 # Aggregates over a user's active days, of which ``days_ago`` is null from the cut-off on.
 _FEATURES = {
@@ -32,17 +31,17 @@ _FEATURES = {
 
 
 def churn_scores(
-    spark: SparkSession, tables: Tables, *, cutoff: date = date(2024, 1, 17)
+    spark: SparkSession, tables: Tables, *, cutoff: date = date(2024, 1, 17), since: date = date.min
 ) -> DataFrame:
     """For users active in the two weeks before ``cutoff``, the chance of a silent week after it.
 
     The model learns from the same question asked a week earlier, whose answer was known by the
     cut-off. ``churned`` is what then happened, for evaluation; it never enters the prediction.
+    All history counts, unless the caller names the day ``since`` which it should.
     """
-    first_day = cutoff - (HORIZON_DAYS + HISTORY_DAYS) * DAY
     last_day = cutoff + (HORIZON_DAYS - 1) * DAY
     user_days = scratch_table(
-        attributable(app_events(*read_logs(spark, tables, whole_days(first_day, last_day))))
+        attributable(app_events(*read_logs(spark, tables, whole_days(since, last_day))))
         .groupBy("user_id", date_of())
         .agg(F.max("time").alias("last_time"), *usage_of_user())
     )
@@ -56,7 +55,7 @@ def churn_scores(
 def _users_as_of(user_days: DataFrame, cutoff: date) -> DataFrame:
     offset = F.datediff(F.lit(cutoff), "date")
     return (
-        user_days.where(offset.between(1 - HORIZON_DAYS, HISTORY_DAYS))
+        user_days.where(offset > -HORIZON_DAYS)
         .withColumn("days_ago", F.when(offset > 0, offset))
         .groupBy("user_id")
         .agg(

@@ -12,25 +12,24 @@ from feedpulse.sources.tables import Tables, read_table
 from feedpulse.storage import checkpoint
 
 SLOTS = DAY // BUCKET
-TRAINING_DAYS = 28
 
 # A series is forecast if it has at least half of the last week's readings.
 MIN_READINGS = 7 * SLOTS // 2
 
 
 def metric_forecast(
-    spark: SparkSession, tables: Tables, *, day: date = date(2024, 1, 20)
+    spark: SparkSession, tables: Tables, *, day: date = date(2024, 1, 20), since: date = date.min
 ) -> DataFrame:
-    """Forecast each quarter hour of ``day`` from the four weeks before, beside the ``actual``.
+    """Forecast each quarter hour of ``day`` from all earlier readings, beside the ``actual``.
 
     A forecast is the series' daily shape, times its latest daily level, times the step that its
     metric took on this weekday across all apps. All three rest on medians, so past faults do not
-    come back as they do when yesterday is simply repeated.
+    come back as they do when yesterday is simply repeated. ``since`` leaves out older days.
     """
     points = valid_readings(read_table(spark, tables, "metric_points"))
     days_ago = F.datediff(F.lit(day), date_of("ts"))
     ts = F.col("ts")
-    training = points.where((ts >= moment(day - TRAINING_DAYS * DAY)) & (ts < moment(day)))
+    training = points.where((ts >= moment(since)) & (ts < moment(day)))
     cells = checkpoint(
         _with_levels(
             training.groupBy(
@@ -77,7 +76,7 @@ def _with_levels(cells: DataFrame) -> DataFrame:
     """Add each day's ``level``: how its readings compare with the usual ones at their times."""
     usual = F.median("value").over(Window.partitionBy(*WATCHED_SERIES, "slot"))
     level = F.median("ratio").over(Window.partitionBy(*WATCHED_SERIES, "days_ago"))
-    # A series has at most 28 x 96 cells, so one shuffle by series serves both windows.
+    # A series has at most 96 cells per calendar day, so one shuffle by series serves both windows.
     return (
         cells.repartition(*WATCHED_SERIES)
         .withColumn("ratio", F.try_divide("value", usual))

@@ -14,10 +14,6 @@ from feedpulse.storage import checkpoint
 # A ridge penalty worth a few examples keeps the fit finite on small or separable data.
 _RIDGE = 4.0
 
-# Features are of the order of 1. Examples that agree to this many steps per unit are fitted as one
-# weighted row, so that the passes of the fit stop growing with the data.
-_GRID = 8
-
 # Weights are rounded so that the order in which tasks were summed does not show in a prediction.
 _WEIGHT_PLACES = 3
 
@@ -32,18 +28,13 @@ class LogisticModel:
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str) -> "LogisticModel":
         """Learn the boolean ``outcome``. Without both outcomes the model is a smoothed constant."""
-        grid = (f"rint(`{name}` * {_GRID}) / {_GRID} AS `{name}`" for name in features)
-        cells = checkpoint(
-            examples.selectExpr(*grid, f"double(`{outcome}`) AS label")
-            .groupBy(*features, "label")
-            .count()
-            .select(array_to_vector(F.array(*features)).alias("features"), "label", "count")
-        )
-        count, positives = cells.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
+        vector = array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+        exact = checkpoint(examples.select(vector, F.col(outcome).cast("double").alias("label")))
+        count, positives = exact.selectExpr("count(*)", "count_if(label = 1)").first()
         if positives in (0, count):
             return cls(math.log((positives + 1) / (count - positives + 1)), {})
         # L-BFGS searches along each step. Plain Newton steps overshoot when an outcome is rare.
-        fitted = LogisticRegression(weightCol="count", regParam=_RIDGE / count, tol=1e-7).fit(cells)
+        fitted = LogisticRegression(regParam=_RIDGE / count, tol=1e-7).fit(exact)
         weights = (round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients)
         intercept = round(fitted.intercept, _WEIGHT_PLACES)
         return cls(intercept, dict(zip(features, weights, strict=True)))

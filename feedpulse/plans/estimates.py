@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import stable_uniform, views_and_likes
@@ -10,13 +10,11 @@ from feedpulse.functions.times import date_of, seconds_between
 from feedpulse.operators.activity import app_events, attributable, timed
 from feedpulse.sources.schemas import FEED_MEASURES
 from feedpulse.sources.tables import Tables, read_feed, read_logs
+from feedpulse.storage import scratch_table
 
 # The two-sided 95% point of the normal distribution.
 Z_95 = 1.96
 
-# Up to this many users with equal figures are resampled one by one, more as a batch.
-_SEPARATE_USERS = 4
-
 
 def approx_load_delays(
     spark: SparkSession, tables: Tables, *, rank_error: float = 0.0005
@@ -63,34 +61,32 @@ def approx_heavy_hitters(spark: SparkSession, tables: Tables, *, share: float =
 
 
 def ctr_confidence_intervals(
-    spark: SparkSession, tables: Tables, *, draws: int = 400, min_users: int = 100
+    spark: SparkSession, tables: Tables, *, draws: int = 1000, min_users: int = 100
 ) -> DataFrame:
     """Daily CTR per source with a 95% interval from resampling users, each with all their rows.
 
     One user's actions are not independent, and one kiosk account can sway a whole day, which the
     binomial formula would miss. This is a Poisson bootstrap with hashed weights, so it repeats
-    exactly. Users with equal views and likes are drawn as one batch whose weight has the mean and
-    variance of theirs together: the work follows the distinct figures, not the users.
+    exactly. The weights of k users with equal views and likes add up to a Poisson variate of mean
+    k, which is drawn at once: the work follows the distinct figures, not the users.
     """
     group = ["date", "source"]
-    batches = (
+    batches = scratch_table(
         attributable(read_feed(spark, tables))
         .where("action IN ('view', 'like')")
         .groupBy(date_of(), "source", "user_id")
         .agg(*views_and_likes())
         .groupBy(*group, *FEED_MEASURES)
-        .count()
-        .selectExpr("*", f"IF(count <= {_SEPARATE_USERS}, count, 1) AS parts")
-        .selectExpr("*", "count DIV parts AS users", "explode(sequence(1, parts)) AS part")
-        .withColumn("seed", F.xxhash64(*group, *FEED_MEASURES, "part"))
-        # The batches are few but the draws many, so do not let Spark merge them into one task.
-        .repartition(spark.sparkContext.defaultParallelism, *group)
+        .agg(F.count("*").alias("users"), F.xxhash64(*group, *FEED_MEASURES).alias("seed"))
     )
-    # Draw 0 is the sample itself.
-    noise = F.when(F.col("draw") > 0, _poisson(stable_uniform("seed", "draw")) - 1).otherwise(0)
+    drawn = _drawn(stable_uniform("seed", "draw"))
     return (
-        batches.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
-        .withColumn("weight", F.col("users") + F.sqrt("users") * noise)
+        batches.join(_poisson_laws(batches.select("users").distinct()), "users")
+        # The batches are few but the draws many, so do not let Spark merge them into one task.
+        .repartition(spark.sparkContext.defaultParallelism, *group)
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
+        # Draw 0 is the sample itself.
+        .withColumn("weight", F.when(F.col("draw") > 0, drawn).otherwise(F.col("users")))
         .groupBy(*group, "draw")
         .agg(
             F.sum("users").alias("users"),
@@ -108,10 +104,31 @@ def ctr_confidence_intervals(
     )
 
 
-def _poisson(uniform: Column) -> Column:
-    """A Poisson variate of mean 1, by inverting its distribution; 8 stands for the tail."""
-    variate, below = F.when(uniform < math.exp(-1), 0), math.exp(-1)
-    for k in range(1, 8):
-        below += math.exp(-1) / math.factorial(k)
-        variate = variate.when(uniform < below, k)
-    return variate.otherwise(8)
+def _poisson_laws(means: DataFrame) -> DataFrame:
+    """For each mean ``users``, the Poisson law's ``cumulative`` masses from the value ``least`` on.
+
+    They cover all values whose chance a double can tell from none, and are not scaled to 1.
+    """
+    reach = "9 * sqrt(users) + 12"
+    values = f"explode(sequence(greatest(0, floor(users - ({reach}))), ceil(users + {reach})))"
+    up_to = Window.partitionBy("users").orderBy("value")
+    return (
+        means.selectExpr("users", f"{values} AS value")
+        .withColumn("mass", F.exp(F.expr("sum(ln(users / greatest(value, 1)))").over(up_to)))
+        .withColumn("mass", F.sum("mass").over(up_to))
+        .groupBy("users")
+        .agg(F.expr("min(value) AS least"), F.expr("sort_array(collect_list(mass)) AS cumulative"))
+    )
+
+
+def _drawn(uniform: Column) -> Column:
+    """The variate of a row's law at the quantile ``uniform``, by binary search."""
+    masses = F.col("cumulative")
+    steps = F.sequence(F.floor(F.log2(F.size(masses))).cast("int"), F.lit(0))
+    goal = uniform * F.element_at(masses, -1)
+
+    def advance(passed: Column, power: Column) -> Column:
+        ahead = passed + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(masses, ahead - 1) <= goal, ahead).otherwise(passed)
+
+    return F.col("least") + F.aggregate(steps, F.lit(0), advance)

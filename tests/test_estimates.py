@@ -105,6 +105,7 @@ def assert_errors_match_resampling(spark, tables: str) -> None:
             assert (error, low, up) == (None, None, None)
             continue
         draws = rng.integers(len(views), size=(3000, len(views)))
+        draws = draws[np.take(views, draws).any(axis=1)]
         drawn = np.take(likes, draws).sum(axis=1) / np.take(views, draws).sum(axis=1)
         assert error == pytest.approx(drawn.std(), rel=0.2, abs=1e-12)
         assert (low, up) == pytest.approx((ctr - 1.96 * error, ctr + 1.96 * error))
@@ -145,3 +146,17 @@ def test_panel_membership_depends_on_the_id_alone(spark, tmp_path):
         for folder in (readers, writers)
     )
     assert small and small == {user for user in large if user < 300}
+
+
+@pytest.mark.parametrize(
+    "figures",
+    [[(3 + n % 5, n % 3) for n in range(100)] + [(1000, 0)] * 5, [(0, 1)] * 95 + [(1, 0)] * 5],
+    ids=["five equal bots", "five equal viewers"],
+)
+def test_ctr_error_allows_for_equal_users_all_being_left_out(spark, tmp_path, figures):
+    feed = [
+        feed_row(user, at("20 12:00"), action)
+        for user, (views, likes) in enumerate(figures)
+        for action in ["view"] * views + ["like"] * likes
+    ]
+    assert_errors_match_resampling(spark, write_tables(tmp_path, feed_actions=feed))

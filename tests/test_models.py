@@ -234,3 +234,31 @@ def test_campaign_impact_starts_from_the_true_figures(spark, tables):
         FROM activity WHERE date >= '2024-01-05' GROUP BY date"""
     actual = campaign_impact(spark, tables).select("metric", "date", "actual")
     assert rows_of(actual) == rows_of(run_sql(statement, tables))
+
+
+def test_the_fit_sees_small_differences_in_a_feature(spark):
+    examples = spark.range(4000).select((F.col("id") % 50 / 1000).alias("x"), "id")
+    examples = examples.withColumn("outcome", stable_uniform("id") < 20 * F.col("x"))
+    assert LogisticModel.fit(examples, ["x"], "outcome").weights["x"] > 80
+
+
+def test_churn_scores_draw_on_all_history(spark, tmp_path):
+    # Only the users who were here months ago come back; within the last weeks all look the same.
+    feed = [feed_row(user, datetime(2024, 1, 9)) for user in range(200)]
+    feed += [feed_row(user, datetime(2023, 6, 1)) for user in (*range(100), 1000)]
+    feed += [feed_row(user, datetime(2024, 1, 16)) for user in (*range(100), 1000, 1001)]
+    scores = churn_scores(spark, write_tables(tmp_path, feed_actions=feed))
+    veteran, newcomer = (row[-1] for row in rows_of(scores.where("user_id >= 1000")))
+    assert veteran < 0.2 and newcomer > 0.8
+
+
+def test_the_forecast_draws_on_all_history(spark, tmp_path):
+    # Afternoons were last reported two months ago.
+    slots = [(days_ago, slot) for days_ago in range(1, 8) for slot in range(48)]
+    slots += [(60, slot) for slot in range(96)]
+    points = [
+        (1, "views", datetime(2024, 1, 20) + (slot / 96 - days_ago) * DAY, 10.0 + slot // 48 * 40)
+        for days_ago, slot in slots
+    ]
+    forecast = metric_forecast(spark, write_tables(tmp_path, metric_points=points))
+    assert rows_of(forecast.where("hour(ts) = 18").select("forecast")) == [(50.0,)] * 4
