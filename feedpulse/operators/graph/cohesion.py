@@ -1,11 +1,17 @@
 """How tightly each vertex of a simple undirected graph is embedded: triangles and cores."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.operators.graph.links import both_ways, sending_along
-from feedpulse.operators.skew import HotKeys
-from feedpulse.storage import checkpoint
+from feedpulse.operators.graph.groups import connected_components
+from feedpulse.operators.graph.journal import Journal
+from feedpulse.operators.graph.links import Send, both_ways, sending_along
+from feedpulse.operators.skew import HotKeys, salted_join
+from feedpulse.storage import checkpoint, scratch_table
+
+_PASSES_PER_COLLAPSE = 8
 
 
 def degrees(links: DataFrame) -> DataFrame:
@@ -51,26 +57,62 @@ def core_numbers(links: DataFrame) -> DataFrame:
     Starting from the degrees, every vertex takes the greatest k such that k of its neighbours
     stand at k or more. The estimates only fall, and stop at the core numbers (Montresor, De
     Pellegrini and Miorandi, 2013). A vertex sees a histogram of its neighbours, never their list.
+
+    A pass sends only along the links of the vertices that have just fallen, and judges and stores
+    only their neighbours. Now and then whole chains fall at once, instead of a link per pass.
     """
-    links = checkpoint(links.select("src", "dst"))
-    vertices = checkpoint(degrees(links))
-    from_the_top = Window.partitionBy("id").orderBy(F.desc("core"))
-    supported = F.least("core", F.sum("count").over(from_the_top))
-    cores = vertices.withColumnRenamed("degree", "core")
-    total, previous_total = _sum_of(cores), -1
-    with sending_along(both_ways(links)) as send:
-        while total != previous_total:
-            cores = checkpoint(
-                send(cores)
-                .groupBy(F.expr("dst AS id"), "core")
-                .count()
-                .withColumn("core", supported)
-                .groupBy("id")
-                .agg(F.expr("max(core) AS core"))
-            )
-            total, previous_total = _sum_of(cores), total
-    return vertices.join(cores, "id")
-
-
-def _sum_of(cores: DataFrame) -> int | None:
-    return cores.selectExpr("sum(core)").first()[0]
+    edges = both_ways(checkpoint(links.select("src", "dst")))
+    vertices = scratch_table(edges.groupBy(F.expr("src AS id")).agg(F.expr("count(*) AS degree")))
+    cores = Journal(vertices.toDF("id", "core"), _least_core)
+    with sending_along(edges) as send:
+        heard = send(vertices).selectExpr("dst AS id", "degree AS level", "1L AS neighbours")
+        histograms, touched = Journal(_summed(heard), _summed), None
+        for number in count(1):
+            if number % _PASSES_PER_COLLAPSE:
+                lowered = _judged(cores.state(touched), histograms.state(touched))
+            else:
+                lowered = _with_chains(_judged(cores.state(), histograms.state()), send)
+            fallen = cores.add(lowered.where("core < was").select("id", "core", "was"))
+            if fallen.isEmpty():
+                return vertices.join(cores.state(), "id")
+            moves = "stack(2, was, -1L, core, 1L) AS (level, neighbours)"
+            touched = histograms.add(_summed(send(fallen).selectExpr("dst AS id", moves)))
+
+
+def _least_core(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("id").agg(F.expr("min(core) AS core"))
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    levels = entries.groupBy("id", "level").agg(F.expr("sum(neighbours) AS neighbours"))
+    return levels.where("neighbours != 0")
+
+
+def _judged(cores: DataFrame, histograms: DataFrame) -> DataFrame:
+    """Each vertex's new ``core``, what it ``was``, and how many neighbours ``support`` that."""
+    from_the_top = Window.partitionBy("id").orderBy(F.desc("level"))
+    return (
+        histograms.join(cores.toDF("id", "was"), "id")
+        .withColumn("above", F.sum("neighbours").over(from_the_top))
+        .groupBy("id", "was")
+        .agg(
+            F.expr("max(least(was, level, above)) AS core"),
+            F.expr("sum(IF(level >= was, neighbours, 0)) AS support"),
+        )
+    )
+
+
+def _with_chains(judged: DataFrame, send: Send) -> DataFrame:
+    """Also lower the vertices that a fall would reach only after many passes.
+
+    A vertex with no support to spare falls as soon as a neighbour of its own level does. So does
+    every vertex that a chain of such vertices joins to one that is falling.
+    """
+    tight = scratch_table(judged.where("support <= was"))
+    offers = send(tight.select("id", "was")).where("src < dst").select("src", "dst", "was")
+    links = salted_join(offers, tight.selectExpr("id AS dst", "was"), ["dst", "was"])
+    members = scratch_table(tight.join(connected_components(links), "id", "left"))
+    doomed = members.where("core < was").selectExpr("least_id", "true AS is_doomed").distinct()
+    return salted_join(members, doomed, ["least_id"], "left").selectExpr(
+        "id", "was", "IF(is_doomed, least(core, was - 1), core) AS core"
+    )

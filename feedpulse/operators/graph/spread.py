@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.operators.graph.journal import Journal
 from feedpulse.operators.graph.links import sending_along
 from feedpulse.operators.skew import salted_join
-from feedpulse.storage import checkpoint
+from feedpulse.storage import checkpoint, scratch_table
 
 # Even, so that scores that swing between two partners are compared in the same phase.
 _STEPS_PER_CHECK = 6
 
+_HOPS_PER_PRUNING = 4
+
 
 def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each vertex ``id`` with its PageRank ``score`` over loop-free edges with a ``weight``.
@@ -50,19 +53,26 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each vertex ``id`` that news from the ``seeds`` can reach, ``reached_at`` its earliest time.
 
     Seeds have an ``id`` and their own ``reached_at``. An edge passes the news on at its ``time``
-    if its source had it strictly before. Only vertices whose time has just improved send again.
+    if its source had it strictly before. Only vertices whose time has just improved send, and only
+    improvements are stored. Every few hops, the edges that can improve nothing more are dropped.
     """
-    reached = checkpoint(seeds.selectExpr("*", "true AS is_seed", "true AS improved"))
-    with sending_along(checkpoint(edges)) as send:
-        while not (frontier := reached.where("improved")).isEmpty():
-            offers = send(frontier).where("time > reached_at").selectExpr("dst AS id", "time")
-            reached = checkpoint(
-                reached.unionByName(offers, allowMissingColumns=True)
-                .groupBy("id")
-                .agg(
-                    F.expr("least(min(reached_at), min(time)) AS reached_at"),
-                    F.expr("count_if(is_seed) > 0 AS is_seed"),
-                    F.expr("min(reached_at) IS NULL OR min(time) < min(reached_at) AS improved"),
-                )
-            )
-    return reached.drop("improved")
+    seeds = frontier = scratch_table(seeds.select("id", "reached_at"))
+    reached = Journal(seeds, _earliest)
+    while True:
+        with sending_along(edges := scratch_table(edges)) as send:
+            for _ in range(_HOPS_PER_PRUNING):
+                offers = send(frontier).where("time > reached_at").select("dst", "time")
+                offers = scratch_table(_earliest(offers.toDF("id", "reached_at")))
+                known = reached.state(offers).toDF("id", "known_at")
+                offers = offers.join(known, "id", "left")
+                news = offers.where("known_at IS NULL OR reached_at < known_at")
+                if (frontier := reached.add(news.drop("known_at"))).isEmpty():
+                    marks = seeds.selectExpr("id", "true AS is_seed")
+                    return reached.state().join(marks, "id", "left").fillna(False, ["is_seed"])
+        still_ahead = edges.where(F.col("time") > frontier.agg(F.min("reached_at")).scalar())
+        edges = salted_join(still_ahead, reached.state().toDF("dst", "known_at"), ["dst"], "left")
+        edges = edges.where("known_at IS NULL OR time < known_at").drop("known_at")
+
+
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("id").agg(F.expr("min(reached_at) AS reached_at"))

@@ -2,13 +2,14 @@
 
 import random
 from collections import defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from feedpulse.plans import network
-from tests.support import message_row, rows_of, run_sql, write_tables
+from tests.support import at, feed_row, message_row, rows_of, run_sql, write_tables
 
 
 def contacts_in(tables: str) -> dict[int, set[int]]:
@@ -87,3 +88,25 @@ def test_word_of_mouth_matches_one_sweep_through_time(spark, tables):
             reached[receiver] = min(time, reached.get(receiver, time))
     expected = sorted((user, time, user in seeds) for user, time in reached.items())
     assert rows_of(network.campaign_word_of_mouth(spark, tables)) == expected
+
+
+def test_long_chains_get_their_cores_without_a_pass_per_link(spark, tmp_path):
+    tail, ring = [*pairwise(range(1001))], [*pairwise([0, *range(2000, 2200), 0])]
+    # Inside this strip everyone has three contacts, but it unravels from its ends.
+    strip = [(n, n + 2) for n in range(3000, 3198)] + [(n, n + 1) for n in range(3000, 3200, 2)]
+    messages = [message_row(*pair) for pair in tail + ring + strip]
+    found = network.messenger_cores(spark, write_tables(tmp_path, message_actions=messages))
+    cores = {user: core for user, _, core in rows_of(found)}
+    assert cores == {user: 1 if 1 <= user <= 1000 else 2 for pair in messages for user in pair[:2]}
+
+
+def test_news_that_took_a_long_way_can_still_be_first(spark, tmp_path):
+    start, minute = at("05 10:00"), timedelta(minutes=1)
+    sent = [*((n, n + 1, n + 1) for n in range(10)), (0, 10, 50), (10, 11, 20), (11, 12, 20)]
+    tables = write_tables(
+        tmp_path,
+        feed_actions=[feed_row(0, start)],
+        message_actions=[message_row(a, b, start + n * minute) for a, b, n in sent],
+    )
+    expected = [(n, start + n * minute, n == 0) for n in range(11)] + [(11, at("05 10:20"), False)]
+    assert rows_of(network.campaign_word_of_mouth(spark, tables)) == expected
