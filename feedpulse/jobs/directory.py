@@ -5,48 +5,56 @@ Everything else they read is at most eight days old. With the directory, a daily
 arrived since the last one, however long the log has grown.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.clock import DAY
-from feedpulse.functions.times import moment
 from feedpulse.operators import activity
 from feedpulse.sinks.snapshots import SnapshotTable
-from feedpulse.sources.schemas import TABLES
-from feedpulse.sources.tables import Tables, read_feed, read_table
+from feedpulse.sources.arrivals import FILE, list_files, may_lie_in
+from feedpulse.sources.schemas import TABLES, no_rows
+from feedpulse.sources.tables import Tables, cut_into_loads, read_feed, read_table
 from feedpulse.storage import Folder, output_folder
 
 _KEY = ("user_id", *activity.PROFILE, "source")
-
-# A refresh reads this far behind the last row it saw, for files that became visible out of order.
-OVERLAP = DAY
+_COLUMNS = {name: TABLES["feed_actions"][name] for name in (*_KEY, "time", "loaded_at")}
 
 
 class UserDirectory:
     """A row per user, profile and source, with its first ``time`` and its last ``loaded_at``."""
 
     def __init__(self, output: Folder):
-        columns = {name: TABLES["feed_actions"][name] for name in (*_KEY, "time", "loaded_at")}
-        self._table = SnapshotTable(output / "user_directory", columns)
+        self.table = SnapshotTable(output / "user_directory", _COLUMNS)
+        self._consumed = SnapshotTable(output / "user_directory_files", FILE)
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self._table.read()
+        return self.table.read()
+
+    def merge(self, load: DataFrame) -> None:
+        """Take in feed rows. Loads may come in any order, overlap and be repeated."""
+        self.table.replace(_entries(self.read().unionByName(load.select(*_COLUMNS))))
 
     def refresh(self, tables: Tables) -> "UserDirectory":
-        """Merge in the feed rows that were loaded since the last refresh; at first, all of them."""
-        stored = self.read()
-        seen_until = stored.agg(F.max("loaded_at")).first()[0]
-        since = seen_until and seen_until - OVERLAP
-        fresh = read_table(stored.sparkSession, tables, "feed_actions", loaded_since=since)
-        self._table.replace(
-            stored.unionByName(fresh.where("user_id IS NOT NULL").select(stored.columns))
-            .groupBy(*_KEY)
-            .agg(F.min("time").alias("time"), F.max("loaded_at").alias("loaded_at"))
-        )
+        """Make the directory what a rebuild from the whole feed log would give.
+
+        The directory notes which files it has read, so it reads only new ones, whatever times
+        their rows carry. If a noted file has changed or gone, rows may have been withdrawn, and it
+        starts over. So it does for a log that is given as a DataFrame, whose files it cannot know.
+        """
+        spark = self.table.folder.spark
+        files, consumed = no_rows(spark, FILE), self._consumed.read()
+        if not isinstance(tables, Mapping):
+            files = list_files(Folder(spark, f"{tables}/feed_actions.parquet"))
+        if consumed.isEmpty() or not consumed.join(files, list(FILE), "left_anti").isEmpty():
+            self.table.replace(_entries(read_feed(spark, tables)))
+        elif not (new := files.join(consumed, list(FILE), "left_anti")).isEmpty():
+            self.merge(read_table(spark, tables, "feed_actions", stored_where=may_lie_in(new)))
+        else:
+            return self
+        self._consumed.replace(files)
         return self
 
     def profiles(self) -> DataFrame:
@@ -62,13 +70,20 @@ def user_directory(
     spark: SparkSession,
     tables: Tables,
     *,
-    earlier_refreshes: Sequence[datetime] = (datetime(2024, 1, 20),),
+    cuts: Sequence[datetime] = (datetime(2024, 1, 20),),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh the user directory on the log as it stood at earlier moments, and then as it is."""
+    """Build the user directory load by load, from a log that is cut at moments of arrival."""
     directory = UserDirectory(output_folder(spark, output_dir))
-    feed = read_feed(spark, tables)
-    for then in sorted(earlier_refreshes):
-        directory.refresh({"feed_actions": feed.where(F.col("loaded_at") < moment(then))})
+    for load in cut_into_loads(read_feed(spark, tables), "loaded_at", cuts):
+        directory.merge(load)
     renamed = {"time": "first_time", "loaded_at": "last_loaded_at"}
-    return directory.refresh(tables).read().withColumnsRenamed(renamed)
+    return directory.read().withColumnsRenamed(renamed)
+
+
+def _entries(rows: DataFrame) -> DataFrame:
+    return (
+        rows.where("user_id IS NOT NULL")
+        .groupBy(*_KEY)
+        .agg(F.min("time").alias("time"), F.max("loaded_at").alias("loaded_at"))
+    )

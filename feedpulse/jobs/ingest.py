@@ -1,10 +1,13 @@
 """Getting rows into typed logs that are split by date."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.clock import DEFAULT_CLOCK
 from feedpulse.functions.measures import totals
-from feedpulse.functions.times import date_of
+from feedpulse.functions.times import date_of, moment
 from feedpulse.sinks.partitioned import PartitionedTable
 from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.exports import ACCEPTED, FEED_EXPORT, ExportFormat, parse_lines
@@ -24,7 +27,7 @@ class LogIntake:
         self._export = export
         self.log = PartitionedTable(
             output / f"{export.log_name}_log",
-            {"line_id": "bigint", **export.columns, "date": "date", "load": "string"},
+            {"line_id": "bigint", **TABLES[export.table], "date": "date", "load": "string"},
             ["date", "load"],
         )
         self.quarantine = PartitionedTable(
@@ -33,15 +36,18 @@ class LogIntake:
             ["load"],
         )
 
-    def load(self, lines: DataFrame, name: str) -> None:
+    def load(self, lines: DataFrame, name: str, loaded_at: datetime | None = None) -> None:
         """Validate this log's ``lines`` and store each in exactly one of the two tables."""
         parsed = checkpoint(parse_lines(lines, self._export))
         is_accepted = F.col("status") == ACCEPTED
-        self.log.replace_partitions(
-            parsed.where(is_accepted).withColumns({"date": date_of(), "load": F.lit(name)})
-        )
+        stamp = moment(loaded_at) if loaded_at else F.lit(None).cast("timestamp_ntz")
+        self._store(parsed.where(is_accepted).withColumn("loaded_at", stamp), name)
         self.quarantine.replace_partition(parsed.where(~is_accepted), load=name)
 
+    def load_rows(self, rows: DataFrame, name: str) -> None:
+        """Store log rows that come typed, from no line."""
+        self._store(rows.withColumn("line_id", F.lit(None).cast("bigint")), name)
+
     def outcomes(self) -> DataFrame:
         """Every stored line's ``status``, with the typed fields of those accepted."""
         accepted = self.log.read().select(
@@ -50,16 +56,25 @@ class LogIntake:
         rejected = self.quarantine.read().select("line_id", "status")
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
+    def _store(self, rows: DataFrame, name: str) -> None:
+        placed = rows.withColumns({"date": date_of(), "load": F.lit(name)})
+        self.log.replace_where(F.col("load") == name, placed)
+
 
 def ingest_feed_log(
-    spark: SparkSession, tables: Tables, *, load: str = "export", output_dir: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    load: str = "export",
+    clock: datetime = DEFAULT_CLOCK,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Read raw feed exports into the typed feed log; bad lines go to the quarantine.
 
     Returns each line's status. Give every new export its own ``load`` name.
     """
     intake = LogIntake(output_folder(spark, output_dir), FEED_EXPORT)
-    intake.load(read_table(spark, tables, "export_lines"), load)
+    intake.load(read_table(spark, tables, "export_lines"), load, clock)
     return intake.outcomes()
 
 

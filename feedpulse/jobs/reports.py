@@ -91,7 +91,8 @@ def feed_report(
     output = output_folder(spark, output_dir)
     archive = ReportArchive(output, "feed_report")
     stored = archive.store(day_period(run_date), trend, reports.feed_charts(trend))
-    Outbox(output).post("feed_report", _as_daily_text(stored.dropna(subset="message")), channel)
+    text = _as_daily_text(stored.dropna(subset="message"))
+    Outbox(output).post("feed_report", day_period(run_date), text, channel)
     return stored
 
 
@@ -115,7 +116,8 @@ def app_report(
         reports.app_figures(overview, run_date),
         reports.app_charts(overview, run_date),
     )
-    Outbox(output).post("app_report", _as_daily_text(reports.app_message(stored)), channel)
+    text = _as_daily_text(reports.app_message(stored))
+    Outbox(output).post("app_report", day_period(run_date), text, channel)
     return stored
 
 
@@ -146,7 +148,7 @@ def anomaly_alerts(
     archive = ReportArchive(output, "anomaly_alerts")
     stored = archive.store(bucket_period(clock), alerts, reports.alert_charts(series))
     messages = stored.selectExpr("left(string(ts), 16) AS period", "metric AS item", "message")
-    Outbox(output).post("anomaly_alerts", messages, channel)
+    Outbox(output).post("anomaly_alerts", bucket_period(clock), messages, channel)
     return stored
 
 

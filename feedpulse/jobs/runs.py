@@ -1,10 +1,11 @@
 """One entry point for the four recurring jobs. Any scheduler can call it, as often as it likes."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from functools import cache, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,17 @@ from feedpulse.jobs.directory import UserDirectory
 from feedpulse.jobs.mart import daily_dimension_mart, open_mart
 from feedpulse.jobs.reports import ReportArchive, anomaly_alerts, app_report, feed_report
 from feedpulse.sinks.outbox import Outbox
+from feedpulse.sinks.progress import RunRecord
 from feedpulse.sources.tables import Tables, read_logs
-from feedpulse.storage import output_folder
+from feedpulse.storage import Folder, output_folder
 
 logger = logging.getLogger(__name__)
 
-JOBS = ("daily_dimension_mart", "feed_report", "app_report", "anomaly_alerts")
+Job = Callable[[datetime], object]
+
 DAILY_REPORTS = ("feed_report", "app_report")
+DAILY_JOBS = ("daily_dimension_mart", *DAILY_REPORTS)
+JOBS = (*DAILY_JOBS, "anomaly_alerts")
 
 # How often a failed job is tried again, and after how long.
 RETRIES = 2
@@ -48,47 +53,71 @@ def run_jobs(
     """Run the ``jobs``, by default those that are due, unless they have finished for ``clock``.
 
     A job leaves a marker once all its output is stored, so a restart does only what is missing.
-    A job that keeps failing does not hold up the others; the failures are raised at the end.
-    With ``incremental``, the daily jobs keep a user directory instead of scanning all history.
-    Returns the names of the jobs that ran.
+    The alerts go first, and every job has had its first attempt before any waits for its second.
+    Failures that outlast the retries are raised at the end. Returns the jobs that ran.
     """
     # A log with the wrong columns fails here, before anything is written or retried.
     read_logs(spark, tables)
-    output, run_date = output_folder(spark, output_dir), clock.date()
-    daily = {"run_date": run_date, "output_dir": output_dir}
-    directory = cache(partial(UserDirectory(output).refresh, tables))
-    work = {
-        "daily_dimension_mart": lambda: daily_dimension_mart(
-            spark, tables, **daily, profiles=directory().profiles() if incremental else None
-        ),
-        "feed_report": lambda: feed_report(spark, tables, **daily, channel=channel),
-        "app_report": lambda: app_report(
-            spark,
-            tables,
-            **daily,
-            channel=channel,
-            starts=directory().starts() if incremental else None,
-        ),
-        "anomaly_alerts": lambda: anomaly_alerts(
-            spark, tables, clock=clock, channel=channel, dashboard=dashboard, output_dir=output_dir
-        ),
+    output = output_folder(spark, output_dir)
+    work = daily_jobs(spark, tables, output_dir, channel=channel, incremental=incremental)
+    work["anomaly_alerts"] = lambda now: anomaly_alerts(
+        spark, tables, clock=now, channel=channel, dashboard=dashboard, output_dir=output_dir
+    )
+    names = sorted(due_jobs(clock) if jobs is None else jobs, key=lambda name: name in DAILY_JOBS)
+    records = {name: record_of(output, name, clock) for name in names}
+    waiting = ran = [name for name in names if not records[name].is_finished()]
+    for retry in range(RETRIES + 1):
+        if retry:
+            time.sleep(retry_delay.total_seconds())
+        due = clock + retry * retry_delay
+        outcomes = {job: attempt(records[job], partial(work[job], clock), due) for job in waiting}
+        if not (waiting := [name for name, failure in outcomes.items() if failure]):
+            return ran
+    raise ExceptionGroup(f"jobs failed at {clock}", [outcomes[name] for name in waiting])
+
+
+def daily_jobs(
+    spark: SparkSession,
+    tables: Tables,
+    output_dir: str,
+    *,
+    channel: str | None = None,
+    incremental: bool = False,
+) -> dict[str, Job]:
+    """The daily jobs by name. If ``incremental``, they share a user directory, which one of them
+    refreshes at a time, instead of each scanning all history."""
+    directory, lock = UserDirectory(output_folder(spark, output_dir)), threading.Lock()
+
+    def run(job: Callable, clock: datetime, **views: Callable[[], DataFrame]) -> None:
+        known = {}
+        if incremental and views:
+            with lock:
+                directory.refresh(tables)
+                known = {name: view() for name, view in views.items()}
+        job(spark, tables, run_date=clock.date(), output_dir=output_dir, **known)
+
+    return {
+        "daily_dimension_mart": partial(run, daily_dimension_mart, profiles=directory.profiles),
+        "feed_report": partial(run, partial(feed_report, channel=channel)),
+        "app_report": partial(run, partial(app_report, channel=channel), starts=directory.starts),
     }
-    ran, failures = [], []
-    for name in due_jobs(clock) if jobs is None else jobs:
-        turn = f"{open_bucket(clock):%Y-%m-%dT%H%M}" if name == "anomaly_alerts" else str(run_date)
-        job, marker = work[name], output / "progress" / name / turn
-        if marker.exists():
-            continue
-        try:
-            _retry(name, job, retry_delay)
-        except Exception as failure:
-            failures.append(failure)
-        else:
-            marker.touch()
-            ran.append(name)
-    if failures:
-        raise ExceptionGroup(f"jobs failed at {clock}", failures)
-    return ran
+
+
+def record_of(output: Folder, job: str, clock: datetime) -> RunRecord:
+    """The record of the job's turn at ``clock``: its day's, or else its quarter hour's."""
+    turn = str(clock.date()) if job in DAILY_JOBS else f"{open_bucket(clock):%Y-%m-%dT%H%M}"
+    return RunRecord(output, job, turn)
+
+
+def attempt(record: RunRecord, job: Callable[[], object], due: datetime) -> Exception | None:
+    """Run ``job`` once, note the outcome in its ``record``, and return its failure, if any."""
+    failure = None
+    try:
+        job()
+    except Exception as error:
+        logger.warning("%s for %s failed: %r", record.job, record.turn, failure := error)
+    record.note(due, failure)
+    return failure
 
 
 def stored_output(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -122,14 +151,3 @@ def scheduled_runs(
     run(jobs=JOBS[:1])
     run(jobs=JOBS)
     return stored_output(spark, output_dir)
-
-
-def _retry(name: str, job: Callable[[], object], delay: timedelta) -> None:
-    for _ in range(RETRIES):
-        try:
-            job()
-            return
-        except Exception:
-            logger.exception("%s failed and will be tried again in %s", name, delay)
-            time.sleep(delay.total_seconds())
-    job()

@@ -15,8 +15,8 @@ from feedpulse.operators.activity import app_events, attributable, first_seen, t
 from feedpulse.operators.kpis import daily_usage
 from feedpulse.sinks.outbox import RequestOutbox
 from feedpulse.sinks.snapshots import SnapshotTable
-from feedpulse.sources.schemas import FEED_EVENT
-from feedpulse.sources.tables import Tables, cut_into_loads, read_feed, read_logs, read_table
+from feedpulse.sources.schemas import FEED_EVENT, LOGS
+from feedpulse.sources.tables import Tables, cut_into_loads, read_feed, read_table
 from feedpulse.storage import Folder, output_folder
 
 # Ties between a user's rows go to the greatest of these columns in turn.
@@ -149,12 +149,8 @@ def merge_reported_figures(table: SnapshotTable, events: DataFrame) -> None:
 
 
 def merge_late_rows(table: SnapshotTable, events: DataFrame) -> None:
-    """Recount the days that got rows after their report, and leave all other days alone."""
-    events = timed(events).withColumn("date", date_of())
-    late_days = events.where(~loaded_in_time_for_report()).select("date").distinct()
-    # The late days are at most one row per calendar day.
-    recounted = _figures(events.join(F.broadcast(late_days), "date", "left_semi"))
-    corrected = recounted.join(table.read().drop("final_value"), ["date", "metric"])
+    """Recount the days of ``events``, which must be whole, and leave all other days alone."""
+    corrected = _figures(events).join(table.read().drop("final_value"), ["date", "metric"])
     table.upsert(
         corrected.selectExpr("* EXCEPT (restated)", "final_value != reported_value AS restated"),
         ["date", "metric"],
@@ -162,13 +158,29 @@ def merge_late_rows(table: SnapshotTable, events: DataFrame) -> None:
 
 
 def late_row_restatement(
-    spark: SparkSession, tables: Tables, *, output_dir: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    loaded_since: datetime | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Correct daily DAU, views, likes and messages for rows that missed the 11:00 report."""
-    events = app_events(*read_logs(spark, tables))
+    """Correct daily DAU, views, likes and messages for rows that missed the 11:00 report.
+
+    The rows ``loaded_since`` the last run, at first all, name the days to work on, and only those
+    days are read: all of them for the figures as reported, and those with late rows to recount.
+    """
+
+    def events(**limits: object) -> DataFrame:
+        return timed(app_events(*(read_table(spark, tables, log, **limits) for log in LOGS)))
+
+    # This is one row per calendar day.
+    arrivals = events(loaded_since=loaded_since).groupBy(date_of())
+    is_punctual = dict(arrivals.agg(F.bool_and(loaded_in_time_for_report())).collect())
     table = figures_table(output_folder(spark, output_dir))
-    merge_reported_figures(table, events)
-    merge_late_rows(table, events)
+    restated = {row.date for row in table.read().where("restated").select("date").collect()}
+    late_days = [day for day, punctual in is_punctual.items() if not punctual or day in restated]
+    merge_reported_figures(table, events(days=list(is_punctual)))
+    merge_late_rows(table, events(days=late_days))
     return table.read()
 
 

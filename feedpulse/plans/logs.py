@@ -23,12 +23,11 @@ from feedpulse.sources.tables import Tables, read_logs, read_table
 HOURLY_TRAFFIC = """
     SELECT log_name, hour(time) AS hour_of_day, count(*) AS events, count(DISTINCT user_id) AS users
     FROM (
-        SELECT 'feed' AS log_name, user_id, time FROM feed_actions
+        SELECT 'feed' AS log_name, user_id, time, date FROM feed_actions
         UNION ALL
-        SELECT 'message', user_id, time FROM message_actions
+        SELECT 'message', user_id, time, date FROM message_actions
     )
-    WHERE time >= CAST(:first_day AS TIMESTAMP_NTZ)
-      AND time < CAST(date_add(:last_day, 1) AS TIMESTAMP_NTZ)
+    WHERE date BETWEEN :first_day AND :last_day
     GROUP BY ALL
 """
 
@@ -83,12 +82,13 @@ def sql_source(
 ) -> DataFrame:
     """Run a statement over the views ``feed_actions`` and ``message_actions``.
 
+    Both have the ``date`` of their time, a filter on which skips the other days' folders.
     ``parameters`` are bound to its ``:name`` markers as values and never become statement text.
     ``first_day`` and ``last_day`` default to the eight days before ``run_date``. The default
     statement gives each log's traffic by hour of day.
     """
     for name in LOGS:
-        read_table(spark, tables, name).createOrReplaceTempView(name)
+        read_table(spark, tables, name, with_date=True).createOrReplaceTempView(name)
     report_days = {"first_day": run_date - 8 * DAY, "last_day": run_date - DAY}
     values = {
         name: moment(value) if isinstance(value, datetime) and value.tzinfo is None else value

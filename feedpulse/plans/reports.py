@@ -122,25 +122,22 @@ def app_message(figures: DataFrame) -> DataFrame:
 
 def app_charts(overview: DataFrame, run_date: date) -> DataFrame:
     """The points of the app report's eight panels, from :func:`app_overview`."""
-    metric = F.col("metric")
-    is_split = metric.isin(*AUDIENCE_SPLIT)
-    is_drawn = (
-        F.when(is_split, _is_reported(run_date))
-        .when(metric.isin(*NEW_USER_METRICS), F.expr("value > 0 AND metric != 'new_users'"))
-        .when(metric == "dau", F.isnotnull("value"))
-        .otherwise(F.col("has_content"))
-    )
-    days = _with_reported_day(overview, run_date).withColumn("has_content", F.isnotnull("views"))
-    series = F.when(is_split, "overlap").otherwise(metric)
+    # Each line is a panel, a series, x, y, and the condition under which a day has that point.
+    day, has_content = "string(date)", "views IS NOT NULL"
+    lines = [
+        ("dau", "dau", day, "dau", "dau IS NOT NULL"),
+        *(("overlap", "overlap", f"'{name}'", name, "is_reported") for name in AUDIENCE_SPLIT),
+        *((name, name, day, name, f"{name} > 0") for name in NEW_USER_METRICS[1:]),
+        *(("likes_views", name, day, name, has_content) for name in ("likes", "views")),
+        *((name, name, day, name, has_content) for name in ("ctr", "uniq_posts", "messages")),
+    ]
+    points = ", ".join("'{}', '{}', {}, double({}), {}".format(*line) for line in lines)
     return (
-        to_long(days, ["date", "has_content"], list(APP_REPORT_LABELS))
-        .where(is_drawn)
-        .select(
-            F.when(metric.isin("likes", "views"), "likes_views").otherwise(series).alias("panel"),
-            series.alias("series"),
-            F.when(is_split, metric).otherwise(F.col("date").cast("string")).alias("x"),
-            F.col("value").alias("y"),
-        )
+        _with_reported_day(overview, run_date)
+        .withColumn("is_reported", _is_reported(run_date))
+        .selectExpr(f"stack({len(lines)}, {points}) AS (panel, series, x, y, is_drawn)")
+        .where("is_drawn")
+        .drop("is_drawn")
     )
 
 

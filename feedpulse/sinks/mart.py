@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.sinks.partitioned import PartitionedTable
-from feedpulse.sources.schemas import MART, check_columns, conform, ddl, no_rows
+from feedpulse.sources.schemas import MART, check_columns, conform, ddl
 from feedpulse.storage import Folder, checkpoint
 
 
@@ -51,8 +51,10 @@ class Mart:
         """
         rows = checkpoint(conform(rows, MART, "mart load", exact=True))
         self._files.replace_partitions(rows)
-        self._spark.catalog.recoverPartitions(self.name)
         carried = rows.agg(F.collect_set("event_date")).first()[0]
-        for day in set(event_dates).difference(carried):
-            self._files.replace_partition(no_rows(self._spark, MART), event_date=day)
+        if carried:
+            days = " ".join(f"PARTITION (event_date = DATE '{day}')" for day in carried)
+            register = f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {days}"
+            self._spark.sql(register, {"name": self.name})
+        self._files.empty([day] for day in set(event_dates).difference(carried))
         self._spark.catalog.refreshTable(self.name)

@@ -3,13 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.sinks.partitioned import PartitionedTable
-from feedpulse.sinks.snapshots import SnapshotTable
+from feedpulse.sinks.partitioned import PartitionedTable, RewritableTable
 from feedpulse.storage import Folder
 
 DEFAULT_CHANNEL = "default"
 NOTIFICATION = {"report": "string", "period": "string", "item": "string"}
 
+_REQUEST = {
+    "request_id": "bigint",
+    "channel": "string",
+    "message": "string",
+    "queued_at": "timestamp_ntz",
+}
+
 
 def channel_or_default(channel: Column) -> Column:
     """``channel``, or the default one where it is null or empty."""
@@ -31,45 +37,50 @@ class Outbox:
         """All messages."""
         return self._table.read()
 
-    def post(self, report: str, messages: DataFrame, channel: str | None = None) -> None:
-        """Store rows of ``period``, ``item`` and ``message`` for one report."""
-        address = {"report": F.lit(report), "channel": F.lit(channel or DEFAULT_CHANNEL)}
-        self._table.replace_partitions(messages.withColumns(address))
+    def post(
+        self, report: str, period: str, messages: DataFrame, channel: str | None = None
+    ) -> None:
+        """Store what the run for one ``period`` has to say, as rows of ``period``, ``item`` and
+        ``message``. If it says nothing on its own period, an earlier run's messages are withdrawn.
+        """
+        periods = {row.period for row in messages.select("period").distinct().collect()}
+        if periods:
+            address = {"report": F.lit(report), "channel": F.lit(channel or DEFAULT_CHANNEL)}
+            self._table.replace_partitions(messages.withColumns(address))
+        if period not in periods:
+            self._table.empty([(report, period)])
 
 
 class RequestOutbox:
     """One current message per notification, kept from requests that other jobs hand in and retry.
 
-    A ledger of request ids lies beside the messages. It keeps ``attempts`` exact when loads are
-    repeated, overlap or arrive out of order.
+    Every request also leaves a row with nothing but its id, so ``attempts`` stays exact when
+    loads are repeated, overlap or arrive out of order. The table is split by the day with which a
+    period begins, and a load reads and rewrites only the days that it has requests for.
     """
 
     def __init__(self, folder: Folder):
-        request = {**NOTIFICATION, "request_id": "bigint"}
-        content = {"channel": "string", "message": "string", "queued_at": "timestamp_ntz"}
-        self._ledger = SnapshotTable(folder / "notification_requests", request)
-        self._messages = SnapshotTable(
-            folder / "notification_outbox", {**request, **content, "attempts": "bigint"}
-        )
+        columns = {**NOTIFICATION, **_REQUEST, "attempts": "bigint", "day": "string"}
+        self._table = RewritableTable(folder / "notification_outbox", columns, ["day"])
 
     def read(self) -> DataFrame:
         """The current message of every notification."""
-        return self._messages.read()
+        return self._table.read().where("attempts IS NOT NULL").drop("day")
 
     def upsert(self, requests: DataFrame) -> None:
-        """Take in a load of send requests; the last one queued wins, then the greatest id.
-
-        Both writes can be repeated, so the load that was stopped between them is simply run again.
-        """
-        identified = requests.select(*NOTIFICATION, "request_id")
-        self._ledger.replace(self._ledger.read().unionByName(identified).distinct())
-        attempts = self._ledger.read().groupBy(*NOTIFICATION).agg(F.count("*").alias("attempts"))
+        """Take in a load of send requests; the last one queued wins, then the greatest id."""
+        self._table.recover()
+        day = F.expr(r"coalesce(regexp_substr(period, r'\A\d{4}-\d\d-\d\d'), 'undated')")
+        load = requests.withColumns({"channel": channel_or_default(F.col("channel")), "day": day})
+        stored = self._table.read().where(self._table.lies_in(self._table.partitions_of(load)))
+        merged, key = stored.drop("attempts").unionByName(load), [*NOTIFICATION, "day"]
         winners = (
-            self.read()
-            .drop("attempts")
-            .unionByName(requests.withColumn("channel", channel_or_default(F.col("channel"))))
-            .groupBy(*NOTIFICATION)
-            .agg(F.max(F.struct("queued_at", "request_id", "channel", "message")).alias("winner"))
-            .select(*NOTIFICATION, "winner.*")
+            merged.groupBy(*key)
+            .agg(
+                F.max(F.struct("queued_at", "request_id", "channel", "message")).alias("winner"),
+                F.count_distinct("request_id").alias("attempts"),
+            )
+            .select(*key, "winner.*", "attempts")
         )
-        self._messages.replace(winners.join(attempts, list(NOTIFICATION)))
+        ledger = merged.select(*key, "request_id").distinct()
+        self._table.rewrite(winners.unionByName(ledger, allowMissingColumns=True))

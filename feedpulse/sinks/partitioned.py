@@ -1,14 +1,18 @@
 """A Parquet table that is written partition by partition."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedpulse.sources.schemas import Columns, conform, ddl, no_rows
 from feedpulse.storage import Folder
 
+# What Spark escapes in a partition's folder name besides control characters, and its name for null.
+_ESCAPED = "\"#%'*/:=?[\\]^{\x7f"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -25,6 +29,19 @@ class PartitionedTable:
             return no_rows(spark, self.columns)
         return spark.read.schema(ddl(self.columns)).parquet(self.folder.path).select(*self.columns)
 
+    def partitions_of(self, rows: DataFrame) -> set[tuple]:
+        """The values of each partition that occurs in ``rows``."""
+        return set(map(tuple, rows.select(*self.partition_by).distinct().collect()))
+
+    def lies_in(self, partitions: Iterable[Sequence]) -> Column:
+        """Whether a row lies in one of the given partitions, so that Spark opens no others."""
+
+        def address(values: Iterable[Column]) -> Column:
+            return F.array(F.lit(""), *(value.cast("string") for value in values))
+
+        listed = [address(map(F.lit, values)) for values in partitions]
+        return address(map(F.col, self.partition_by)).isin(listed)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone.
 
@@ -41,8 +58,63 @@ class PartitionedTable:
 
     def replace_partition(self, rows: DataFrame, **values: object) -> None:
         """Make ``rows`` the whole content of one named partition, even if there are none."""
-        target = self.folder
-        for name in self.partition_by:
-            target /= f"{name}={quote(str(values[name]), safe=' ')}"
         stored = {name: kind for name, kind in self.columns.items() if name not in values}
+        target = self._folder_of([values[name] for name in self.partition_by])
         conform(rows, stored, self.folder.path).write.mode("overwrite").parquet(target.path)
+
+    def replace_where(self, scope: Column, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of all the partitions that ``scope`` selects."""
+        earlier = self.partitions_of(self.read().where(scope))
+        self.replace_partitions(rows)
+        if earlier:
+            self.empty(earlier - self.partitions_of(rows))
+
+    def empty(self, partitions: Iterable[Sequence]) -> None:
+        """Leave no rows in those of the given partitions that exist."""
+        for values in partitions:
+            if self._folder_of(values).exists():
+                named = dict(zip(self.partition_by, values, strict=True))
+                self.replace_partition(no_rows(self.folder.spark, self.columns), **named)
+
+    def _folder_of(self, values: Sequence) -> Folder:
+        folder = self.folder
+        for name, value in zip(self.partition_by, values, strict=True):
+            text = _NULL_PARTITION if value in (None, "") else str(value)
+            escaped = (f"%{ord(c):02X}" if c in _ESCAPED or c < " " else c for c in text)
+            folder /= f"{name}={''.join(escaped)}"
+        return folder
+
+
+class RewritableTable(PartitionedTable):
+    """A table whose partitions can be replaced by rows that were computed from them.
+
+    Such rows cannot be computed again once a stop has interrupted the replacing. They therefore go
+    to a journal beside the table's folder first. There must be one writer at a time, and it must
+    call :meth:`recover` before it reads.
+    """
+
+    def rewrite(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """Replace the partitions that occur in ``rows``, and empty the others in ``scope``."""
+        entries = conform(rows, self.columns, self.folder.path).withColumn("_is_row", F.lit(True))
+        if scope is not None:
+            marks = scope.select(*self.partition_by, F.lit(False).alias("_is_row")).distinct()
+            entries = entries.unionByName(marks, allowMissingColumns=True)
+        entries.write.mode("overwrite").parquet(self._journal("rows").path)
+        (self._journal("staged") / str(len(self._journal("staged").names()))).touch()
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish the rewrite that was staged but not applied, if there is one."""
+        pending = set(self._journal("staged").names()) - set(self._journal("applied").names())
+        columns = {**self.columns, "_is_row": "boolean"}
+        journal = PartitionedTable(self._journal("rows"), columns, partition_by=())
+        for number in pending:
+            entries = journal.read()
+            self.replace_partitions(entries.where("_is_row"))
+            filled = entries.groupBy(*self.partition_by).agg(F.bool_or("_is_row")).collect()
+            self.empty(values for *values, has_rows in filled if not has_rows)
+            (self._journal("applied") / number).touch()
+        journal.empty([()])
+
+    def _journal(self, part: str) -> Folder:
+        return Folder(self.folder.spark, f"{self.folder.path}.journal") / part

@@ -28,10 +28,8 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The current version; no rows if there is none yet."""
-        for number in reversed(self._numbers()):
-            if (self._version(number) / _COMMITTED).exists():
-                return self._read(self._version(number))
-        return no_rows(self.folder.spark, self.columns)
+        current = self._current()
+        return self._read(current) if current else no_rows(self.folder.spark, self.columns)
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the table's content, unless ``check`` raises on them as stored."""
@@ -58,6 +56,17 @@ class SnapshotTable:
             .select(*keys, "_values.*")
         )
 
+    def empty_earlier_versions(self) -> None:
+        """Leave no rows in any version but the current one, whether it was completed or not."""
+        current = self._current()
+        for version in map(self._version, self._numbers()):
+            if version != current:
+                no_rows(version.spark, self.columns).write.mode("overwrite").parquet(version.path)
+
+    def _current(self) -> Folder | None:
+        versions = map(self._version, reversed(self._numbers()))
+        return next((version for version in versions if (version / _COMMITTED).exists()), None)
+
     def _numbers(self) -> list[int]:
         return sorted(int(name) for name in self.folder.names() if name.isdecimal())
 

@@ -25,9 +25,15 @@ class ExportFormat:
     columns: Columns
     choices: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
+    @property
+    def table(self) -> str:
+        """The name of the log among the input tables."""
+        return f"{self.log_name}_actions"
+
 
 FEED_EXPORT = ExportFormat("feed", FEED_EVENT, {"action": ("view", "like")})
 MESSAGE_EXPORT = ExportFormat("message", MESSAGE_EVENT)
+EXPORTS = (FEED_EXPORT, MESSAGE_EXPORT)
 
 
 def parse_lines(lines: DataFrame, export: ExportFormat) -> DataFrame:

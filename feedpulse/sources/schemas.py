@@ -1,6 +1,7 @@
 """The columns that each input table must have."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,11 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, with null in the columns that their own table lacks."""
+    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)
+
+
 def check_columns(rows: DataFrame, columns: Columns, label: str, *, exact: bool = False) -> None:
     """Fail with the name of every column that is missing or mistyped or, if ``exact``, extra."""
     found = dict(rows.dtypes)

@@ -4,22 +4,22 @@
 table names to DataFrames, which lets in catalog tables and every other Spark source.
 
 Spark's Parquet reader cannot skip row groups by a ``timestamp_ntz`` range. Large logs should thus
-be partitioned by ``date`` (of ``time``), as the compacted and extracted logs are, and for
-incremental loads also by ``load_date`` (of ``loaded_at``). Where these columns exist, every range
-is put on them too, and the other days' folders are not even opened.
+be partitioned by ``date`` (of ``time``), as all logs are that the library stores. Where that column
+exists, every range of time is put on it too, and the other days' folders are not even opened.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date, datetime
 from itertools import pairwise
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.clock import Period
-from feedpulse.functions.times import moment
-from feedpulse.sources.schemas import TABLES, check_columns
+from feedpulse.functions.times import date_of, moment
+from feedpulse.sources.schemas import TABLES, check_columns, no_rows
 
 Tables = str | PathLike | Mapping[str, DataFrame]
 
@@ -30,19 +30,28 @@ def read_table(
     name: str,
     period: Period | None = None,
     *,
+    days: Collection[date] | None = None,
     loaded_since: datetime | None = None,
+    stored_where: Column | None = None,
+    with_date: bool = False,
 ) -> DataFrame:
-    """The table's declared columns. A log can be limited by its rows' ``time`` or ``loaded_at``."""
-    if isinstance(tables, Mapping):
-        rows = tables[name]
-    else:
-        rows = spark.read.parquet(f"{tables}/{name}.parquet")
+    """The table's declared columns, and for a log ``with_date`` also the ``date`` of its time.
+
+    A log can be limited to a ``period``, to some ``days``, or by its rows' ``loaded_at``, which
+    also prunes any ``load_date`` folders. ``stored_where`` may use columns that are not declared.
+    """
+    rows = tables[name] if isinstance(tables, Mapping) else _stored(spark, tables, name)
     check_columns(rows, TABLES[name], name)
+    day = F.col("date") if ("date", "date") in rows.dtypes else date_of()
     if period is not None:
         rows = _between(rows, "time", "date", period.start, period.end - period.end.resolution)
+    if days is not None:
+        rows = rows.where(is_among(day, days))
     if loaded_since is not None:
         rows = _between(rows, "loaded_at", "load_date", loaded_since, datetime.max)
-    return rows.selectExpr(*TABLES[name])
+    if stored_where is not None:
+        rows = rows.where(stored_where)
+    return rows.select(*TABLES[name], day) if with_date else rows.selectExpr(*TABLES[name])
 
 
 def read_feed(spark: SparkSession, tables: Tables, *, period: Period | None = None) -> DataFrame:
@@ -64,6 +73,12 @@ def read_logs(
     return read_feed(spark, tables, period=period), read_messages(spark, tables, period=period)
 
 
+def is_among(column: Column, values: Collection) -> Column:
+    """Like ``isin``, but a null is among ``values`` if None is."""
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
+
+
 def arrived_from(arrival: str, cut: datetime | int) -> Column:
     """Whether the ``arrival`` column, a time or a serial number, has reached ``cut``."""
     return F.col(arrival) >= (moment(cut) if isinstance(cut, datetime) else cut)
@@ -76,6 +91,16 @@ def cut_into_loads(rows: DataFrame, arrival: str, cuts: Sequence[datetime]) -> l
     return [rows.where(this_load & ~next_load) for this_load, next_load in edges]
 
 
+def _stored(spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame:
+    try:
+        return spark.read.parquet(f"{folder}/{name}.parquet")
+    except AnalysisException as error:
+        # A partitioned table without rows is a folder without files.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return no_rows(spark, TABLES[name])
+        raise
+
+
 def _between(log: DataFrame, time: str, day: str, first: datetime, last: datetime) -> DataFrame:
     rows = log.where(F.col(time).between(moment(first), moment(last)))
     if (day, "date") in log.dtypes:

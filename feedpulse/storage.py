@@ -110,6 +110,13 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes with the rows' content, and not with their order."""
+    fields = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
+    count, total = rows.selectExpr("count(*)", f"sum(xxhash64({fields})::DECIMAL(20))").first()
+    return f"{count:x}-{int(total or 0) % 2**64:x}"
+
+
 def drop_scratch_tables(spark: SparkSession) -> None:
     """Remove this process's scratch tables, once the results that rest on them are stored."""
     _scratch_folder(spark).discard()

@@ -114,12 +114,13 @@ class AnomalyAlerts(AppendingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         alerts = checkpoint(self.history.new_alerts(batch, batch_id).select(*self.columns))
         super().store(alerts, batch_id)
+        period = f"batch {batch_id}"
         messages = alerts.select(
-            F.lit(f"batch {batch_id}").alias("period"),
+            F.lit(period).alias("period"),
             F.expr("concat(string(ts), '/', metric) AS item"),
             alert_message(self.dashboard),
         )
-        Outbox(self.output).post(self.name, messages, self.channel)
+        Outbox(self.output).post(self.name, period, messages, self.channel)
 
 
 class SeriesAlerts(AppendingJob):

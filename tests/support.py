@@ -58,6 +58,11 @@ def write_tables(folder: Path, **rows_by_table: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def files_in(folder: Path, pattern: str = "*") -> dict[Path, int]:
+    """When each file below ``folder`` was written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob(pattern) if file.is_file()}
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:

@@ -2,21 +2,31 @@
 
 from datetime import date, datetime, timedelta
 from functools import partial
-from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.clock import BUCKET, DAY, DEFAULT_CLOCK, DEFAULT_RUN_DATE
 from feedpulse.jobs import ingest, mart, mart_sql, reports, reports_sql, runs, upkeep, upkeep_sql
+from feedpulse.plans import reports_sql as charts_sql
 from feedpulse.plans.logs import log_quality_audit, sql_source
+from feedpulse.plans.reports import app_chart_series
 from feedpulse.sinks.mart import Mart
 from feedpulse.sinks.outbox import Outbox
 from feedpulse.sources.exports import FEED_EXPORT
 from feedpulse.sources.schemas import SchemaError
 from feedpulse.sources.tables import read_feed, read_messages
 from feedpulse.storage import Folder
-from tests.support import assert_matches_sql, at, feed_row, message_row, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    at,
+    feed_row,
+    files_in,
+    message_row,
+    rows_of,
+    write_tables,
+)
 
 NO_DELAY = timedelta(0)
 
@@ -42,10 +52,6 @@ def five_users(tmp_path_factory) -> str:
     return write_tables(folder, feed_actions=feed, message_actions=messages)
 
 
-def files_in(folder: Path) -> dict[Path, int]:
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
-
-
 def test_the_mart_of_five_users(spark, five_users, tmp_path):
     rows = mart.daily_dimension_mart(spark, five_users, output_dir=tmp_path)
     assert rows_of(rows.drop("event_date")) == [
@@ -218,3 +224,60 @@ def test_sql_parameters_are_values_and_never_text(spark, five_users):
         parameters = {"os": os, "since": datetime(2024, 1, 20)}
         result = sql_source(spark, five_users, statement=statement, parameters=parameters)
         assert rows_of(result) == [(count,)]
+
+
+def test_a_corrected_load_leaves_nothing_under_its_old_date(spark, tmp_path):
+    for day in (19, 20):
+        lines = [(1, "feed", f"1\t2\tview\t2024-01-{day} 10:00:00\t0\t30\tiOS\tads")]
+        tables = write_tables(tmp_path / str(day), export_lines=lines)
+        stored = ingest.ingest_feed_log(spark, tables, load="é, 1:2", output_dir=tmp_path)
+    assert rows_of(stored.select("line_id", "time")) == [(1, at("20 10:00"))]
+
+
+def test_a_backfill_builds_a_day_that_arrived_between_finished_ones(spark, tmp_path):
+    for days in (["01", "03"], ["01", "02", "03"]):
+        feed = [feed_row(1, at(f"{day} 10:00")) for day in days]
+        tables = write_tables(tmp_path / str(len(days)), feed_actions=feed)
+        stored = mart.mart_backfill(spark, tables, output_dir=tmp_path)
+    assert {row[0].day for row in rows_of(stored)} == {2, 3, 4}
+
+
+def test_a_rerun_that_no_longer_alerts_withdraws_its_message(spark, tmp_path):
+    buckets, outbox = [at("21 13:45") - n * BUCKET for n in range(10)], []
+    for extra in (buckets[:1], []):
+        tables = write_tables(
+            tmp_path / str(len(extra)),
+            feed_actions=[feed_row(1, time) for time in buckets + extra],
+            message_actions=[message_row(1, 2, time) for time in buckets],
+        )
+        reports.anomaly_alerts(spark, tables, output_dir=tmp_path)
+        outbox.append(Outbox(Folder(spark, str(tmp_path))).read().count())
+    assert outbox == [1, 0]
+
+
+def test_the_alerts_are_done_before_a_daily_job_waits(spark, five_users, tmp_path, monkeypatch):
+    steps = []
+    monkeypatch.setattr(runs, "anomaly_alerts", lambda *_, **__: steps.append("alerts"))
+    monkeypatch.setattr(runs, "time", SimpleNamespace(sleep=steps.append))
+    for job in runs.DAILY_JOBS:
+        monkeypatch.setattr(runs, job, lambda *_, **__: 1 / 0)
+    with pytest.raises(ExceptionGroup) as raised:
+        runs.run_jobs(spark, five_users, str(tmp_path), DEFAULT_CLOCK)
+    assert steps == ["alerts", 180, 180] and len(raised.value.exceptions) == 3
+
+
+def test_the_app_report_compiles(spark, awkward):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.codegen.fallback", "false")
+    assert_matches_sql(reports.app_report(strict, awkward), reports_sql.APP_REPORT, awkward)
+    assert_matches_sql(app_chart_series(strict, awkward), charts_sql.APP_CHART_SERIES, awkward)
+
+
+def test_a_restatement_works_only_on_the_days_of_new_rows(spark, tmp_path):
+    late = [feed_row(n, at(f"{day} 10:00"), delay=n * DAY) for day in (10, 11) for n in (0, 2)]
+    restate = partial(upkeep.late_row_restatement, spark, output_dir=tmp_path)
+    restate(write_tables(tmp_path / "a", feed_actions=late))
+    # One row of the 10th is left out, so its figures would change if it were counted again.
+    later = [*late[1:], feed_row(3, at("11 10:00"), delay=9 * DAY)]
+    figures = restate(write_tables(tmp_path / "b", feed_actions=later), loaded_since=at("20 00:00"))
+    assert [row[2:4] for row in rows_of(figures.where("metric = 'dau'"))] == [(1, 2), (1, 3)]

@@ -6,7 +6,7 @@ import pytest
 
 from feedpulse import catalog
 from feedpulse.functions.times import date_of
-from feedpulse.operators.skew import ROWS_PER_TASK_SETTING
+from feedpulse.operators.skew import ROWS_PER_TASK_SETTING, HotKeys
 from feedpulse.plans.reports import feed_trend
 from feedpulse.sources.tables import read_feed, read_table
 from tests.support import assert_same_rows, at, rows_of
@@ -95,3 +95,26 @@ def test_a_log_split_by_date_is_read_only_on_the_days_asked(spark, awkward, tmp_
     assert re.search(r"PartitionFilters: .*>= 2024-01-14\).*<= 2024-01-20\)", week)
     fresh = plan_of(read_table(spark, tmp_path, "feed_actions", loaded_since=at("21 10:00")))
     assert re.search(r"PartitionFilters: .*load_date#\d+ >= 2024-01-21", fresh)
+
+
+def test_the_status_board_cuts_each_series_down_before_the_shuffle(spark, awkward, plan_of):
+    plan = plan_of(catalog.queries()["latest_bucket"](spark, awkward))
+    assert plan.index("2, Partial") < plan.index(") Exchange")
+
+
+def test_users_meet_their_tastes_top_ranks_in_shards(spark, sample, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(catalog.queries()["post_recommendations"](session, sample))
+    shuffles = re.findall(r"hashpartitioning\(taste#.*rank#.*", plan)
+    assert shuffles and all("_salt" in keys for keys in shuffles)
+
+
+def test_every_hot_key_gets_as_many_shards_as_it_needs(spark):
+    # There are 1,500 keys of 40 rows, one of 20,000, and one ordinary key.
+    facts = spark.range(80_001).selectExpr("id", "IF(id < 20000, -1, id DIV 40 - 500) AS key")
+    lookup, hot = spark.range(-1, 1501).toDF("key"), HotKeys.measure(facts, ["key"])
+    copies = dict(rows_of(hot.replicate(lookup).groupBy("key").count()))
+    assert copies == {-1: 1024, **dict.fromkeys(range(1500), 2), 1500: 1}
+    assert hot.join(facts, lookup).count() == 80_001
+    assert [part.count() for part in hot.separate(facts)] == [1, 80_000]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from feedpulse.jobs.database import extract_logs, publish_mart
 from feedpulse.sinks.mart import Mart
 from feedpulse.sinks.outbox import RequestOutbox
+from feedpulse.sinks.partitioned import RewritableTable
 from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sinks.tsv import TsvExport
 from feedpulse.sources.database import Database
-from feedpulse.sources.schemas import LOGS, MART, SchemaError
+from feedpulse.sources.schemas import LOGS, MART, TABLES, SchemaError
 from feedpulse.sources.tables import read_table
 from feedpulse.storage import (
     CHECKPOINT_SETTING,
@@ -21,7 +22,7 @@ from feedpulse.storage import (
     scratch_table,
     shared_folder,
 )
-from tests.support import frame, rows_of
+from tests.support import at, files_in, frame, rows_of
 
 MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
 
@@ -173,3 +174,23 @@ def test_interim_results_go_to_the_folder_that_the_session_names(spark, tmp_path
         assert all(str(tmp_path) in file for file in scratch_table(spark.range(3)).inputFiles())
     finally:
         spark.conf.set(CHECKPOINT_SETTING, earlier)
+
+
+def test_a_one_day_load_rewrites_only_that_day_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def requests(*rows: tuple[int, str]):
+        filled = [(n, "report", period, "text", None, "", at("15 11:00")) for n, period in rows]
+        return frame(spark, TABLES["send_requests"], filled)
+
+    def wipe_and_stop(table, rows):
+        table.empty(table.partitions_of(rows))
+        raise ConnectionError
+
+    outbox = RequestOutbox(Folder(spark, str(tmp_path)))
+    outbox.upsert(requests((1, "2024-01-14"), (2, "2024-01-15"), (3, "2024-01-15 11:00")))
+    other_day = files_in(tmp_path / "notification_outbox" / "day=2024-01-14")
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        broken.setattr(RewritableTable, "replace_partitions", wipe_and_stop)
+        outbox.upsert(requests((4, "2024-01-15")))
+    outbox.upsert(requests((4, "2024-01-15")))
+    assert rows_of(outbox.read().select("request_id", "attempts")) == [(1, 1), (3, 1), (4, 2)]
+    assert other_day and files_in(tmp_path / "notification_outbox" / "day=2024-01-14") == other_day
