@@ -1,13 +1,14 @@
 """The alerting metrics per quarter hour, over all history. Rows without a user do not count."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.clock import BUCKET, Period
-from feedpulse.functions.measures import ctr, totals, views_and_likes
-from feedpulse.functions.times import bucket_of, date_of, epoch_seconds, slot_number
+from feedpulse.clock import BUCKET, DAY, WEEK, Period, open_bucket
+from feedpulse.functions.measures import ctr, sorted_quantile, totals, views_and_likes
+from feedpulse.functions.times import bucket_of, date_of, epoch_seconds, moment, slot_number
 from feedpulse.operators.activity import app_events, attributable
 from feedpulse.operators.bands import DEFAULT_RULE, BandRule, verdicts
 from feedpulse.operators.kpis import (
@@ -19,7 +20,7 @@ from feedpulse.operators.kpis import (
     usage_of_audience,
     usage_of_user,
 )
-from feedpulse.operators.series import along_buckets, to_long
+from feedpulse.operators.series import along_buckets, time_of_day, to_long
 from feedpulse.operators.slices import (
     FEED_DIMENSIONS,
     SLICE,
@@ -98,20 +99,29 @@ def segment_anomaly_alerts(
 
 
 def gap_filled_alerts(
-    spark: SparkSession, tables: Tables, *, rule: BandRule = DEFAULT_RULE
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    clock: datetime | None = None,
+    rule: BandRule = DEFAULT_RULE,
+    missed_users: int = 12,
 ) -> DataFrame:
     """The alerts over all history when a silent quarter hour counts as zero, so that outages alert.
 
-    Once the bands have seen nothing but zeros, more zeros change nothing. Only the start of a long
-    silence is therefore filled in, and a stray time years off costs a few rows.
+    The ``reason`` is ``bands`` for the usual rule. At night zero lies inside the bands, so a log
+    also alerts once per ``silence``: when the users who came in the same quarter hours of the week
+    before add up to ``missed_users``. That takes the median day, which one burst cannot inflate.
+
+    With a ``clock``, the buckets closed by then are judged, also if both logs fell silent earlier.
+    A week of zeros leaves nothing to expect, so only that much of a longer silence is filled in.
     """
+    ts, width, in_order = F.col("ts"), F.lit(BUCKET), Window.partitionBy("metric").orderBy("ts")
     events = attributable(app_events(*read_logs(spark, tables))).withColumn("ts", bucket_of())
-    ts, width = F.col("ts"), F.lit(BUCKET)
-    until_next = F.lead(ts).over(Window.partitionBy("metric").orderBy(ts)) - ts
-    silent = F.zeroifnull(until_next.cast("long") / BUCKET.seconds - 1).cast("long")
+    end = ts + width if clock is None else moment(open_bucket(clock))
+    silent = (F.coalesce(F.lead(ts).over(in_order), end) - ts).cast("long") / BUCKET.seconds - 1
     series = (
-        to_long(usage_by(events, "ts"), ["ts"], ALERT_METRICS)
-        .withColumn("filled", F.least(silent, F.lit(rule.history)))
+        to_long(usage_by(events.where(ts < end), "ts"), ["ts"], ALERT_METRICS)
+        .withColumn("filled", F.least(silent.cast("long"), F.lit(WEEK // BUCKET + rule.history)))
         .selectExpr("*", "explode(sequence(0, filled)) AS step")
         .select(
             (ts + width * F.col("step")).alias("ts"),
@@ -119,8 +129,29 @@ def gap_filled_alerts(
             F.expr("CASE WHEN step = 0 THEN value WHEN metric != 'ctr' THEN 0 END AS value"),
         )
     )
-    judged = along_buckets(series, verdicts(rule))
-    return judged.where("is_alert").select("ts", "metric", "value", "deviation_pct")
+    week_before = (
+        Window.partitionBy("metric", time_of_day())
+        .orderBy(F.expr("unix_date(date(ts))"))
+        .rangeBetween(-WEEK.days, -1)
+    )
+    days_known = F.floor((ts - F.min(ts).over(in_order)).cast("long") / DAY.total_seconds())
+    unfilled = F.least(days_known, F.lit(WEEK.days)).cast("int") - F.size("peers")
+    is_silent = F.expr("value = 0 AND metric IN ('active_users_feed', 'active_users_mess')")
+    this_silence = Window.partitionBy("metric", "last_heard").orderBy(ts)
+    is_overdue = f"missed >= {missed_users} AND missed - usual < {missed_users}"
+    return (
+        along_buckets(series, verdicts(rule))
+        .withColumn("peers", F.collect_list("value").over(week_before))
+        .withColumn("peers", F.sort_array(F.concat("peers", F.array_repeat(F.lit(0.0), unfilled))))
+        .withColumn("usual", F.when(is_silent, sorted_quantile("peers", 0.5)))
+        .withColumn("last_heard", F.max(F.when(~is_silent, ts)).over(in_order))
+        .withColumn("missed", F.sum("usual").over(this_silence))
+        .selectExpr(
+            *("ts", "metric", "value", "deviation_pct"),
+            f"CASE WHEN is_alert THEN 'bands' WHEN {is_overdue} THEN 'silence' END AS reason",
+        )
+        .where("reason IS NOT NULL")
+    )
 
 
 def alert_wait_backtest(

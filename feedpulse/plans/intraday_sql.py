@@ -33,8 +33,20 @@ _EVERY_BUCKET = f"""WITH {ACTIVITY}
           FROM (SELECT {_TS} FROM activity))
     LEFT JOIN ({FEED_INTRADAY}) USING (ts) LEFT JOIN ({MESSAGES_INTRADAY}) USING (ts)"""
 
-GAP_FILLED_ALERTS = f"""WITH {long_form(_EVERY_BUCKET)}, {judged("metric")}
-    SELECT ts, metric, value, deviation_pct FROM judged WHERE is_alert"""
+GAP_FILLED_ALERTS = f"""WITH {long_form(_EVERY_BUCKET)}, {judged("metric")},
+    audiences AS (
+        SELECT ts, metric, value,
+               count(*) FILTER (value > 0) OVER (PARTITION BY metric ORDER BY ts) AS silence,
+               list_median(list(value) OVER (PARTITION BY metric, ts::TIME ORDER BY ts
+                                             ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)) AS usual
+        FROM series WHERE metric LIKE 'active_users%'),
+    overdue AS (
+        SELECT metric, min(ts) AS ts, silence
+        FROM (FROM audiences WHERE value = 0
+              QUALIFY sum(usual) OVER (PARTITION BY metric, silence ORDER BY ts) >= 12)
+        GROUP BY metric, silence)
+    SELECT ts, metric, value, deviation_pct, if(is_alert, 'bands', 'silence') AS reason
+    FROM judged LEFT JOIN overdue USING (ts, metric) WHERE is_alert OR silence IS NOT NULL"""
 
 
 def _alerts(condition: str) -> str:

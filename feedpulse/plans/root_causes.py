@@ -1,31 +1,43 @@
 """Where in the traffic an alert comes from."""
 
+from datetime import datetime
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.clock import Period
+from feedpulse.clock import BUCKET, Period
 from feedpulse.functions.measures import totals, views_and_likes
-from feedpulse.functions.times import bucket_of
+from feedpulse.functions.times import bucket_of, moment
 from feedpulse.operators.activity import app_events, attributable
 from feedpulse.operators.bands import DEFAULT_RULE, BandRule, verdicts
 from feedpulse.operators.kpis import ALERT_METRICS, bucket_metrics
 from feedpulse.operators.ranking import top_per_group
 from feedpulse.operators.series import along_buckets, to_long
+from feedpulse.operators.skew import salted_join
 from feedpulse.operators.slices import FEED_DIMENSIONS, audience_cells, cell_users
 from feedpulse.sources.tables import Tables, read_logs
-from feedpulse.storage import checkpoint, scratch_table
+from feedpulse.storage import scratch_table
 
 BASELINE_BUCKETS = 4
 SUSPECT_COLUMNS = (*FEED_DIMENSIONS, "post_id", "user_id")
 
-# Besides a post or an account, an explanation can name none, one or two user attributes.
-ATTRIBUTE_SETS = [subset for size in range(3) for subset in combinations(FEED_DIMENSIONS, size)]
+# Besides a post, an account or both, an explanation can name any of the user attributes.
+ATTRIBUTE_SETS = [
+    subset
+    for size in range(len(FEED_DIMENSIONS) + 1)
+    for subset in combinations(FEED_DIMENSIONS, size)
+]
 
 # The score that each condition of an explanation has to earn, so that simple ones come first.
 CONDITION_COST = 0.1
 
+_ALERT = ["alert_ts", "metric"]
+_BUCKET = ["ts", "in_feed"]
+_VOLUMES = ["views", "likes", "messages"]
+_VOLUME = """CASE WHEN metric IN ('views', 'ctr') THEN views WHEN metric = 'likes' THEN likes
+                  WHEN metric = 'messages' THEN messages ELSE users END AS volume"""
+
 
 def alert_root_causes(
     spark: SparkSession,
@@ -44,18 +56,25 @@ def alert_root_causes(
     the slice. It is ``all`` if no slice stands out, as when the change hits everyone alike.
 
     For CTR, a slice's change is its likes beyond those that the earlier CTR predicts for its views.
-    Messages count under the attributes of their sender's latest feed row.
+    Messages count under the attributes of their sender's latest feed row by the end of their
+    bucket. A slice whose figures are those of a simpler one is left out. ``period`` only chooses
+    among the alerts; each is judged and explained with all the history before it.
     """
-    feed, messages = read_logs(spark, tables, period)
-    comparisons = checkpoint(_comparisons(bucket_metrics(feed, messages), rule))
-    volume = """CASE WHEN metric IN ('views', 'ctr') THEN views WHEN metric = 'likes' THEN likes
-                     WHEN metric = 'messages' THEN messages ELSE users END"""
-    # The comparisons are at most thirty rows per quarter hour of the calendar.
+    history = period and Period(datetime.min, period.end + BUCKET)
+    feed, messages = map(attributable, read_logs(spark, tables, history))
+    comparisons = _comparisons(bucket_metrics(feed, messages), rule)
+    if period is not None:
+        ts = F.col("alert_ts")
+        comparisons = comparisons.where((ts >= moment(period.start)) & (ts < moment(period.end)))
+    comparisons = scratch_table(comparisons)
+    scoped = _scoped_cells(feed, messages, comparisons.select(*_BUCKET).distinct())
+    searched = scratch_table(comparisons.join(_promising_scopes(scoped, comparisons), _ALERT))
+    alike = Window.partitionBy(*_ALERT, F.round("explained", 9), F.round("usual_share", 9))
     suspects = (
-        _slices(attributable(feed), attributable(messages), comparisons.select("ts").distinct())
-        .join(F.broadcast(comparisons), ["ts", "in_feed"])
-        .selectExpr("*", f"{volume} AS volume")
-        .groupBy("alert_ts", "metric", "value", "change", "sliced_by", *SUSPECT_COLUMNS)
+        _slices(scoped, searched)
+        .join(searched, [*_BUCKET, "scope"])
+        .selectExpr("*", "scope.*", _VOLUME)
+        .groupBy(*_ALERT, "value", "change", "sliced_by", *SUSPECT_COLUMNS)
         .agg(
             F.expr("sum(weight * IF(metric = 'ctr', likes - usual * views, volume)) AS own_change"),
             F.expr("coalesce(sum(share_weight * volume), 0) AS usual_share"),
@@ -68,10 +87,12 @@ def alert_root_causes(
                                             - conditions * {CONDITION_COST}D, 9)) AS score""",
         )
         .where("score > 0 OR conditions = 0")
+        .withColumn("simplest", F.min("conditions").over(alike))
+        .where("conditions = simplest")
     )
     order = [F.desc("score"), "sliced_by", *SUSPECT_COLUMNS]
     return (
-        top_per_group(suspects, ["alert_ts", "metric"], order, count)
+        top_per_group(suspects, _ALERT, order, count)
         .where("conditions > 0 OR position = 1")
         .selectExpr(
             "alert_ts AS ts",
@@ -131,37 +152,75 @@ def _comparisons(buckets: DataFrame, rule: BandRule) -> DataFrame:
     )
 
 
-def _slices(feed: DataFrame, messages: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The additive alert metrics of every suspect in each of the ``buckets``."""
-
-    def in_buckets(log: DataFrame) -> DataFrame:
-        # The buckets are at most one row per quarter hour of the calendar.
-        return log.withColumn("ts", bucket_of()).join(F.broadcast(buckets), "ts", "left_semi")
-
-    latest = F.max(F.struct("time", *FEED_DIMENSIONS)).alias("latest")
-    profiles = feed.groupBy("user_id").agg(latest).select("user_id", "latest.*").drop("time")
-    senders = in_buckets(messages).groupBy("ts", "user_id").agg(F.count("*").alias("messages"))
-    readers = in_buckets(feed).groupBy("ts", "user_id", *FEED_DIMENSIONS).agg(*views_and_likes())
-    users = scratch_table(app_events(readers, senders.join(profiles, "user_id", "left")))
-    bucket, volumes = ["ts", "in_feed"], ["views", "likes", "messages"]
-    named = F.array_compact(F.array(*(F.when(F.grouping(c) == 0, c) for c in FEED_DIMENSIONS)))
-    by_attributes = (
-        audience_cells(users, bucket, FEED_DIMENSIONS, volumes)
-        .groupingSets([[*bucket, *subset] for subset in ATTRIBUTE_SETS], *bucket, *FEED_DIMENSIONS)
-        .agg(named.alias("named"), cell_users().alias("users"), *totals(*volumes))
+def _scoped_cells(feed: DataFrame, messages: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The volumes per bucket, user, post and attributes, once for each ``scope`` that they lie in:
+    everyone, their post, their account, and that account on that post."""
+    feed, messages = (log.withColumn("ts", bucket_of()) for log in (feed, messages))
+    by_then = Window.partitionBy("user_id").orderBy("ts")
+    # This leaves a user at most one row per quarter hour of the calendar.
+    senders = (
+        app_events(feed.withColumn("profile", F.struct("time", *FEED_DIMENSIONS)), messages)
+        .groupBy("user_id", "ts")
+        .agg(F.max("profile").alias("profile"), F.expr("count_if(NOT in_feed) AS messages"))
+        .withColumn("profile", F.max("profile").over(by_then))
+        .where("messages > 0")
+        .select("ts", "user_id", "messages", *(f"profile.{name}" for name in FEED_DIMENSIONS))
+    )
+    readers = (
+        feed.join(scratch_table(buckets.where("in_feed")), "ts", "left_semi")
+        .groupBy("ts", "user_id", "post_id", *FEED_DIMENSIONS)
+        .agg(*views_and_likes())
     )
-    by_account = users.groupBy(*bucket, "user_id").agg(
-        F.expr("array('user_id') AS named"), F.expr("1L AS users"), *totals(*volumes)
+    cells = app_events(readers, senders.join(buckets.where("NOT in_feed"), "ts", "left_semi"))
+    scopes = (
+        f"struct({post} AS post_id, {user} AS user_id)"
+        for post in ("post_id", "bigint(NULL)")
+        for user in ("user_id", "bigint(NULL)")
     )
-    by_post = (
-        in_buckets(feed.where("post_id IS NOT NULL"))
-        .groupBy("ts", "post_id")
-        .agg(F.count_distinct("user_id").alias("users"), *views_and_likes())
-        .selectExpr("*", "array('post_id') AS named", "true AS in_feed")
+    return scratch_table(cells).selectExpr(
+        "*", f"explode(array_distinct(array({', '.join(scopes)}))) AS scope"
+    )
+
+
+def _promising_scopes(scoped: DataFrame, comparisons: DataFrame) -> DataFrame:
+    """For each alert, the scopes within which some slice could score at all.
+
+    No slice explains more than the sum of those terms of its scope that go the alert's way, so
+    nearly all posts and accounts are ruled out before they are split by attributes.
+    """
+
+    def helps(term: str) -> str:
+        return f"greatest(0, try_divide(weight * {term}, change))"
+
+    reach = f"IF(metric = 'ctr', {helps('likes')} + {helps('-usual * views')}, {helps('volume')})"
+    conditions = "int(isnotnull(scope.post_id)) + int(isnotnull(scope.user_id))"
+    return (
+        scoped.groupBy(*_BUCKET, "scope")
+        .agg(F.expr("IF(scope.user_id IS NULL, count(*), 1) AS users"), *totals(*_VOLUMES))
+        .join(comparisons, _BUCKET)
+        .selectExpr("*", _VOLUME)
+        .groupBy(*_ALERT, "scope")
+        .agg(F.expr(f"sum({reach}) AS reach"))
+        .where(f"reach >= ({conditions}) * {CONDITION_COST}D")
+        .drop("reach")
+    )
+
+
+def _slices(scoped: DataFrame, searched: DataFrame) -> DataFrame:
+    """The additive alert metrics of every slice of the ``searched`` buckets and scopes."""
+    keys = [*_BUCKET, "scope"]
+    users = (
+        salted_join(scoped, scratch_table(searched.select(*keys).distinct()), keys)
+        .groupBy(*keys, "user_id", *FEED_DIMENSIONS)
+        .agg(*totals(*_VOLUMES))
     )
+    names = [F.when(F.grouping(name) == 0, name) for name in FEED_DIMENSIONS]
+    names += [F.when(F.isnotnull(f"scope.{name}"), name) for name in ("post_id", "user_id")]
+    named = F.array_compact(F.array(*names)).alias("named")
     return (
-        by_attributes.unionByName(by_account, allowMissingColumns=True)
-        .unionByName(by_post, allowMissingColumns=True)
+        audience_cells(users, keys, FEED_DIMENSIONS, _VOLUMES)
+        .groupingSets([[*keys, *subset] for subset in ATTRIBUTE_SETS], *keys, *FEED_DIMENSIONS)
+        .agg(named, cell_users().alias("users"), *totals(*_VOLUMES))
         .selectExpr(
             "* EXCEPT (named)",
             "size(named) AS conditions",

@@ -2,10 +2,19 @@
 
 import pytest
 
-from feedpulse.clock import BUCKET
+from feedpulse.clock import BUCKET, Period
 from feedpulse.operators.bands_sql import bucket_metrics, judged, long_form
 from feedpulse.plans.root_causes import SUSPECT_COLUMNS, alert_root_causes
-from tests.support import at, feed_row, message_row, rows_of, run_sql, write_tables
+from feedpulse.storage import checkpoint
+from tests.support import (
+    assert_same_rows,
+    at,
+    feed_row,
+    message_row,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 BOT, VIRAL, BROKEN_BUTTON, EVERYONE, SPAM = (at("20 00:00") + 12 * n * BUCKET for n in range(1, 6))
 
@@ -48,3 +57,30 @@ def test_every_alert_gets_an_explanation(spark, tables):
     best = alert_root_causes(spark, tables).where("position = 1")
     explained = best.select("ts", "metric", "value")
     assert rows_of(explained) == rows_of(run_sql(alerts, tables))
+
+
+def test_deep_faults_are_named_first_in_any_period(spark, tmp_path):
+    feed, messages = [], []
+    for time in (at("20 00:00") + n * BUCKET for n in range(62)):
+        for user in range(32):
+            os, source = ["iOS", "Android"][user % 2], ["ads", "organic"][user // 4 % 2]
+            # Half of the users turn 21 just after the spam, which must not be held against them.
+            age = 21 if user < 8 or (time > SPAM and user < 24) else 20
+            profile = {"os": os, "gender": user // 2 % 2, "source": source, "age": age}
+            feed += [feed_row(user, time, "view", user % 3, **profile)] * 2
+            likes = time != BROKEN_BUTTON or user % 8 != 2
+            feed += [feed_row(user, time, "like", user % 3, **profile)] * likes
+            loops = 5 * ((time, os, user % 3) == (VIRAL, "Android", 1))
+            feed += [feed_row(user, time, "view", 1, **profile)] * loops
+            messages += [message_row(user, 0, time)] * (4 if (time, age) == (SPAM, 21) else 1)
+    tables = write_tables(tmp_path, feed_actions=feed, message_actions=messages)
+    causes = checkpoint(alert_root_causes(spark, tables))
+    first = {row[:2]: row[5:12] for row in rows_of(causes.where("position = 1"))}
+    assert first[BROKEN_BUTTON, "likes"] == ("os,gender,source", "iOS", 1, None, "ads", None, None)
+    assert first[VIRAL, "views"] == ("os,post_id", "Android", None, None, None, 1, None)
+    spam = causes.where("metric = 'messages' AND position = 1")
+    assert rows_of(spam.select("sliced_by", "age", "usual_share")) == [("age", 21, 0.25)]
+
+    period = Period(VIRAL, BROKEN_BUTTON + BUCKET / 15)
+    expected = [row for row in rows_of(causes) if period.start <= row[0] < period.end]
+    assert_same_rows(rows_of(alert_root_causes(spark, tables, period=period)), expected)
