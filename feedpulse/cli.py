@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -13,10 +14,14 @@ from pyspark.sql import DataFrame
 
 from feedpulse import catalog
 from feedpulse.jobs.database import extract_logs, publish_mart
+from feedpulse.jobs.erasure import erase_users
 from feedpulse.jobs.mart import open_mart
 from feedpulse.jobs.runs import JOBS, run_jobs
+from feedpulse.jobs.schedule import keep_schedule
+from feedpulse.jobs.store import load_exports
 from feedpulse.session import build_session
 from feedpulse.sources.database import Database
+from feedpulse.sources.tables import read_table
 from feedpulse.storage import Folder, drop_scratch_tables
 from feedpulse.streaming.alerts import AnomalyAlerts, IntradayMetrics, SeriesAlerts
 from feedpulse.streaming.audience import DailyAudience, NewUsers
@@ -118,12 +123,41 @@ def _run(arguments: argparse.Namespace) -> None:
     print(f"ran: {', '.join(ran) or 'nothing was due'}")
 
 
+def _schedule(arguments: argparse.Namespace) -> None:
+    given_up = keep_schedule(
+        build_session(),
+        arguments.tables,
+        arguments.output,
+        arguments.clock,
+        arguments.until,
+        channel=arguments.channel,
+        dashboard=arguments.dashboard,
+        wait_until=lambda due: time.sleep(max((due - _now()).total_seconds(), 0)),
+    )
+    if given_up:
+        raise SystemExit(f"failed: {', '.join(f'{job} at {turn}' for job, turn in given_up)}")
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    store = Folder(build_session(), arguments.output)
+    lines = read_table(store.spark, arguments.tables, "export_lines")
+    load_exports(store, lines, arguments.name, arguments.clock)
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    try:
+        _show(erase_users(spark.read.parquet(arguments.ids), arguments.output))
+    finally:
+        drop_scratch_tables(spark)
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     job = STREAMS[arguments.name]
     options = read_options(job, arguments.settings)
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
-    query = job(build_session(), arguments.output, **options).watch(arguments.landing, **trigger)
-    query.awaitTermination()
+    live = job(build_session(), arguments.output, **options)
+    live.watch(arguments.landing, arguments.batch_bytes, **trigger).awaitTermination()
 
 
 def _extract(arguments: argparse.Namespace) -> None:
@@ -138,6 +172,10 @@ def _publish(arguments: argparse.Namespace) -> None:
     publish_mart(rows, arguments.database, arguments.table)
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _show(result: DataFrame) -> None:
     result.show(50, truncate=40)
 
@@ -159,9 +197,11 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"required": True, "help": "folder for everything that is stored"},
         "--clock": {
             "type": utc_moment,
-            "default": datetime.now(UTC).replace(tzinfo=None),
+            "default": _now(),
             "help": "the time of the run (default: now)",
         },
+        "--channel": {"help": "chat that the messages are for"},
+        "--dashboard": {"help": "link that ends every alert"},
         "--set": {
             "dest": "settings",
             "action": "append",
@@ -191,16 +231,25 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(catalog.queries()), metavar="NAME")
     query.add_argument("--save", help="new folder for the whole result (default: show its head)")
 
-    run = command("run", _run, "run the recurring jobs", "--tables", "--output", "--clock")
+    recurring = ("--tables", "--output", "--clock", "--channel", "--dashboard")
+    run = command("run", _run, "run the recurring jobs that are due", *recurring)
     run.add_argument("--jobs", nargs="+", choices=JOBS, help="default: those that are due")
-    run.add_argument("--channel", help="chat that the messages are for")
-    run.add_argument("--dashboard", help="link that ends every alert")
     run.add_argument("--incremental", action="store_true", help="do not rescan all history daily")
 
+    schedule = command("schedule", _schedule, "keep each recurring job on its schedule", *recurring)
+    schedule.add_argument("until", type=utc_moment, help="when to stop")
+
+    load = command("load", _load, "add raw exports to the logs", "--tables", "--output", "--clock")
+    load.add_argument("name", help="of this delivery; a repeated name replaces the earlier one")
+
+    erase = command("erase", _erase, "erase users from the stored logs", "--output")
+    erase.add_argument("ids", help="Parquet table with a column user_id")
+
     stream = command("stream", _stream, "run a live job on arriving files", "--output", "--set")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder with a sub-folder per input table")
     stream.add_argument("--every", help='such as "1 minute" (default: catch up and stop)')
+    stream.add_argument("--batch-bytes", type=int, help="input per batch (default: all there is)")
 
     extract = command(
         "extract", _extract, "pull the logs out of a database", "--database", "--output", "--set"

@@ -1,5 +1,6 @@
 """The live audience: today's active users and those who are new."""
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +16,18 @@ from feedpulse.streaming.job import AppendingJob, StreamJob, with_watermark
 _AUDIENCES = ("dau", "feed", "messenger")
 
 
-def with_batch_time(events: DataFrame) -> DataFrame:
-    """Add ``batch_at``, by which an aggregate can tell what the current batch has changed.
+def with_batch_id(events: DataFrame) -> DataFrame:
+    """Add ``batch_id``, by which an aggregate can tell what the current batch has changed.
 
-    Within a stream the current timestamp is that of the batch. It rises from batch to batch, and
-    Spark records it, so a repeated batch gets the same one.
+    SQL has no function for the id, but Spark hands it to every task. One task per batch reads it.
     """
-    return events.withColumn("batch_at", F.current_timestamp())
+
+    @F.udf("bigint", useArrow=False)
+    def current_batch(_: int) -> int:
+        return int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+
+    one_row = events.sparkSession.range(1, numPartitions=1)
+    return events.withColumn("batch_id", one_row.select(current_batch("id")).scalar())
 
 
 class DailyAudience(StreamJob):
@@ -47,12 +53,12 @@ class DailyAudience(StreamJob):
         )
         # Unlike dropping duplicates, aggregating shrinks a busy account's rows before the shuffle.
         return (
-            with_batch_time(with_watermark(counted, REPORT_DELAY))
+            with_batch_id(with_watermark(counted, REPORT_DELAY))
             .groupBy(F.window("instant", duration(DAY)), "user_id")
             .agg(
-                F.expr("min(batch_at) = max(batch_at) AS dau"),
-                F.expr("min(IF(in_feed, batch_at, NULL)) = max(batch_at) AS feed"),
-                F.expr("min(IF(in_feed, NULL, batch_at)) = max(batch_at) AS messenger"),
+                F.expr("min(batch_id) = max(batch_id) AS dau"),
+                F.expr("min(IF(in_feed, batch_id, NULL)) = max(batch_id) AS feed"),
+                F.expr("min(IF(in_feed, NULL, batch_id)) = max(batch_id) AS messenger"),
             )
             .select(date_of(from_instant("window.start")), *_AUDIENCES)
         )
@@ -99,14 +105,14 @@ class NewUsers(AppendingJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return (
-            with_batch_time(attributable(feed))
+            with_batch_id(attributable(feed))
             .groupBy("user_id", "source")
             .agg(
-                F.min(F.struct("loaded_at", "time", "batch_at")).alias("noticed"),
-                F.min(F.struct("time", "batch_at")).alias("earliest"),
-                F.max("batch_at").alias("this_batch"),
+                F.min(F.struct("loaded_at", "time", "batch_id")).alias("noticed"),
+                F.min(F.struct("time", "batch_id")).alias("earliest"),
+                F.max("batch_id").alias("this_batch"),
             )
-            .where("this_batch IN (noticed.batch_at, earliest.batch_at)")
+            .where("this_batch IN (noticed.batch_id, earliest.batch_id)")
             .selectExpr(
                 "user_id",
                 "source",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.clock import BUCKET
 from feedpulse.functions.measures import views_and_likes
-from feedpulse.functions.times import date_of, duration, from_instant
+from feedpulse.functions.times import date_of, duration, from_instant, to_instant
 from feedpulse.operators.activity import attributable
 from feedpulse.operators.ranking import top_per_group
 from feedpulse.operators.slices import MART_DIMENSIONS, SLICE, into_slices
@@ -19,6 +19,7 @@ from feedpulse.streaming.job import ALLOWED_DELAY, AppendingJob, StreamJob, punc
 TRENDING_SPAN = timedelta(hours=1)
 TRENDING_POSTS = 3
 
+_STRETCH = 1000
 _VOLUMES = dict.fromkeys(("events", "views", "likes"), "bigint")
 
 
@@ -77,11 +78,15 @@ class FeedSessions(AppendingJob):
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def transform(self, feed: DataFrame) -> DataFrame:
+        # Watermarks count milliseconds, so this job's event time has one for each microsecond.
+        micros = F.try_multiply(F.unix_micros(to_instant("time")), F.lit(_STRETCH))
         # A visit that ends right on the watermark could still be continued, so wait one more tick.
-        delay = ALLOWED_DELAY + timedelta(milliseconds=1)
+        delay = ALLOWED_DELAY + timedelta.resolution
         return (
-            with_watermark(punctual(attributable(feed)), delay)
-            .groupBy("user_id", F.session_window("instant", duration(SESSION_GAP)))
+            punctual(attributable(feed))
+            .withColumn("instant", F.timestamp_micros(micros))
+            .withWatermark("instant", duration(_STRETCH * delay))
+            .groupBy("user_id", F.session_window("instant", duration(_STRETCH * SESSION_GAP)))
             .agg(
                 F.min("time").alias("start_time"),
                 F.max("time").alias("end_time"),

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,14 @@ from feedpulse.storage import Folder, output_folder
 # How long the live jobs wait for a row. The batch jobs pick up those that take longer.
 ALLOWED_DELAY = timedelta(minutes=30)
 
+# State lives off the heap, where it may outgrow memory, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its stored result in one output folder.
@@ -60,13 +69,28 @@ class StreamJob(ABC):
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self.store)
         )
-        with _session_settings(self.spark, self.settings):
+        with _session_settings(self.spark, {**STATE_SETTINGS, **self.settings}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def watch(self, landing_dir: str, **trigger: str | bool) -> StreamingQuery:
-        """Start on the Parquet files that arrive in ``<landing_dir>/<input name>``."""
+    def watch(
+        self, landing_dir: str, batch_bytes: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Start on the Parquet files that arrive in ``<landing_dir>/<input name>``.
+
+        With ``batch_bytes``, a backlog is worked off in batches of about that size, oldest files
+        first. All inputs share one source, so none runs ahead and makes the other's rows late.
+        """
         landing = Folder(self.spark, str(landing_dir))
-        streams = {name: self._files(name, (landing / name).create()) for name in self.inputs}
+        for name in self.inputs:
+            (landing / name).create()
+        columns = reduce(or_, (TABLES[name] for name in self.inputs))
+        reader = self.spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
+        if batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        files = reader.parquet((landing / f"{{{','.join(self.inputs)}}}").path)
+        origin = F.regexp_extract("_metadata.file_path", f".*/({'|'.join(self.inputs)})/", 1)
+        files = files.withColumn("origin", origin)
+        streams = {name: files.where(F.col("origin") == name) for name in self.inputs}
         return self.start(streams, **trigger)
 
     def replay(self, tables: Tables, deliveries: int = 3) -> DataFrame:
@@ -141,11 +165,14 @@ def with_watermark(log: DataFrame, delay: timedelta) -> DataFrame:
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings just while a query starts, which is when it takes its own copy of them."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

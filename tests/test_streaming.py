@@ -1,5 +1,6 @@
 """The live jobs survive a crash in mid-batch and let go of their state."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,10 +14,12 @@ from feedpulse.sources.schemas import TABLES
 from feedpulse.storage import checkpoint
 from feedpulse.streaming.alerts import AnomalyAlerts, IntradayMetrics, SeriesAlerts
 from feedpulse.streaming.audience import DailyAudience, NewUsers
+from feedpulse.streaming.audience_sql import STREAM_DAILY_AUDIENCE, STREAM_NEW_USERS
 from feedpulse.streaming.feed import FeedSessions, FeedSlices, TrendingPosts
+from feedpulse.streaming.feed_sql import STREAM_FEED_SESSIONS
 from feedpulse.streaming.ingest import MessageIngest
 from feedpulse.streaming.job import StreamJob
-from tests.support import arrow_table, at, feed_row, message_row, rows_of
+from tests.support import arrow_table, assert_matches_sql, at, feed_row, message_row, rows_of
 
 MINUTE = timedelta(minutes=1)
 
@@ -152,3 +155,43 @@ def test_every_line_ends_up_in_one_output_once(spark, tmp_path):
     later = [(3, "message", "1\t\\N\t2024-01-20 11:00:00"), (4, "message", "")]
     live.deliver(export_lines=later, crash=True)
     assert live.rows("line_id", "status") == list(enumerate(["ok", "bad_shape"] * 2, start=1))
+
+
+def test_a_session_closes_to_the_microsecond(spark, tmp_path):
+    live, tick = Live(spark, FeedSessions, tmp_path), timedelta(microseconds=1)
+    latest = at("20 11:00") + 700 * tick
+    feed = [feed_row(n, latest - 60 * MINUTE - n * tick) for n in (0, 1, 500)]
+    live.deliver(feed_actions=[*feed, feed_row(9, latest)])
+    assert live.rows("user_id") == [(1,), (500,)]
+
+
+@pytest.mark.parametrize("deliveries", [1, 10])
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(DailyAudience, STREAM_DAILY_AUDIENCE, id="audience"),
+        pytest.param(NewUsers, STREAM_NEW_USERS, id="new users"),
+        pytest.param(FeedSessions, STREAM_FEED_SESSIONS, id="sessions"),
+    ],
+)
+def test_the_number_of_deliveries_changes_nothing(spark, awkward, job, statement, deliveries):
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "2")
+    assert_matches_sql(job(narrow).replay(awkward, deliveries), statement, awkward)
+
+
+def test_a_backlog_of_two_logs_is_worked_off_in_small_batches_off_the_heap(spark, tmp_path):
+    # The feed's few files would run hours ahead of the messenger's if each log had its own pace.
+    arrivals = [("feed_actions", [feed_row(1, at("20 10:00"))])]
+    arrivals += [("message_actions", [message_row(n, 9, at("20 10:01"))]) for n in range(4)]
+    arrivals += [("feed_actions", [feed_row(1, at("20 15:00"))])]
+    for number, (name, rows) in enumerate(arrivals):
+        (file := tmp_path / name / f"{number}.parquet").parent.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(TABLES[name], rows), file)
+        os.utime(file, (0, file.stat().st_mtime + number))
+    job = IntradayMetrics(spark, str(tmp_path / "output"))
+    query = job.watch(str(tmp_path), batch_bytes=1, availableNow=True)
+    query.awaitTermination()
+    assert rows_of(job.result().select("ts", "views", "messages")) == [(at("20 10:00"), 1, 4)]
+    assert query.lastProgress.batchId >= len(arrivals) - 1
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
