@@ -93,8 +93,8 @@ def remove_repeated_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataF
 
 
 def find_repeated_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFrame:
-    """A row per line to remove: ``doc_id`` and ``line`` (from 0), and as evidence one of the earlier
-    lines that it matches, ``match_doc_id`` and ``match_line``."""
+    """A row per line to remove: ``doc_id`` and ``line`` (from 0), and as evidence one of the
+    earlier lines that it matches, ``match_doc_id`` and ``match_line``."""
     matches = _later_matches(_keyed(docs).drop("document"), join)
     earliest = matches.groupBy(*LINE).agg(F.min(F.struct(*_MATCH)).alias("match"))
     return earliest.selectExpr(
@@ -103,12 +103,13 @@ def find_repeated_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFra
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr(
-        "struct(*) AS document",
-        "coalesce(bigint(doc_id), xxhash64(text)) AS doc",
-        "hash(text) AS variant",
-        "text",
+    """Identify each row by ``doc`` and by a ``variant``, which is 0 unless its id is repeated."""
+    rows = docs.selectExpr(
+        "struct(*) AS document", "coalesce(bigint(doc_id), xxhash64(text)) AS doc", "text"
     )
+    ids = docs.where("doc_id IS NOT NULL").groupBy(F.expr("bigint(doc_id) AS doc")).count()
+    marked = join_lookup(rows, stored(ids.where("count > 1")), ["doc"], "left")
+    return marked.selectExpr("* EXCEPT (count)", "IF(count IS NULL, 0, hash(text)) AS variant")
 
 
 def _line_numbers(lines: DataFrame) -> DataFrame:
@@ -221,15 +222,17 @@ def _unlisted_candidates(findings: DataFrame, matches: DataFrame, threshold: Fra
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The stored ``pairs`` whose lines' actual tokens are similar enough."""
-    wanted = _line_numbers(pairs.select(*LINE).union(pairs.select(*_MATCH)))
-    picked = let("lines", _LINES, "transform(numbers, at -> struct(at, lines[at]))")
+    ends = pairs.selectExpr(*LINE, "true AS is_later").union(pairs.selectExpr(*_MATCH, "false"))
+    wanted = ends.groupBy(*_DOCUMENT).agg(F.expr("collect_set(struct(line, is_later)) AS wanted"))
+    picked = let("lines", _LINES, "transform(wanted, at -> (at.line, at.is_later, lines[at.line]))")
     contents = stored(
-        join_lookup(texts, wanted, _DOCUMENT)
-        .selectExpr(*_DOCUMENT, f"inline({picked}) AS (line, content)")
+        join_lookup(texts, stored(wanted), _DOCUMENT)
+        .selectExpr(*_DOCUMENT, f"inline({picked}) AS (line, is_later, content)")
         .distinct()
     )
-    earlier = contents.selectExpr(*_as_match(), "content AS match_content")
-    both = join_lookup(join_lookup(pairs, earlier, _MATCH, skewed=True), contents, LINE)
+    earlier = contents.where("NOT is_later").selectExpr(*_as_match(), "content AS match_content")
+    half = join_lookup(pairs, earlier, _MATCH, skewed=True)
+    both = join_lookup(half, contents.where("is_later"), LINE)
     own, other = (
         f"array_distinct(regexp_extract_all({ascii_lower(name)}, {WORD}, 0))"
         for name in ("content", "match_content")

@@ -31,7 +31,7 @@ from feedpulse.llm.shingles import mix
 # What identifies a line, in the order that decides which of two is the earlier.
 LINE = ("doc", "variant", "line")
 
-PARCELS = "shard bigint, bits bigint, is_split boolean, entries binary"
+PARCELS = "shard bigint, bits bigint, is_split boolean, count bigint, entries binary"
 FINDINGS = (
     "doc bigint, variant int, line int, token int, size int, reach int, bits bigint,"
     " bitmap array<bigint>, is_open boolean, is_target boolean,"
@@ -59,6 +59,19 @@ def _bitmaps(sets: Ragged, rows: np.ndarray, bits: int) -> np.ndarray:
     return parity_bitmaps(owners, tokens, len(distinct), bits)[number]
 
 
+def _compressed(parcels: Ragged) -> pa.Array:
+    """Entries are mostly small numbers, which Spark's default shuffle codec barely shrinks."""
+    codec = pa.Codec("zstd")
+    packed = (codec.compress(parcel, asbytes=True) for parcel in parcels.to_binary().to_pylist())
+    return pa.array(packed, pa.binary())
+
+
+def _decompressed(parcels: pa.Table, kind: np.dtype) -> np.ndarray:
+    codec, sizes = pa.Codec("zstd"), parcels["count"].to_numpy() * kind.itemsize
+    unpacked = map(codec.decompress, parcels["entries"].to_pylist(), sizes)
+    return np.frombuffer(b"".join(unpacked), kind)
+
+
 def rarity_grades(counts: np.ndarray) -> np.ndarray:
     """Counts on a logarithmic scale of four grades per doubling, rounded up to fit a byte."""
     return np.ceil(4 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
@@ -116,7 +129,8 @@ class PrefixFilter:
                     "shard": parcel // 2,
                     "bits": np.full(len(parcel), bits),
                     "is_split": parcel % 2 == 1,
-                    "entries": Ragged.of(entries, counts).to_binary(),
+                    "count": counts,
+                    "entries": _compressed(Ragged.of(entries, counts)),
                 }
             )
             bits *= 2
@@ -130,7 +144,7 @@ class PrefixFilter:
         """
         top, bottom = self.threshold.as_integer_ratio()
         bits, is_split = parcels["bits"][0].as_py(), parcels["is_split"][0].as_py()
-        entries = Ragged.from_bytes(parcels["entries"].combine_chunks(), _entry_type(bits)).values
+        entries = _decompressed(parcels, _entry_type(bits))
         keys = entries["token"].astype(np.int64) << 32 | entries["size"]
         order = np.argsort(keys)
         entries, keys = entries[order], keys[order]
