@@ -1,8 +1,7 @@
 """What all streaming jobs share: how they start, and how stored history is played through them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
 from operator import or_
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.times import duration, to_instant
+from feedpulse.session import session_settings
 from feedpulse.sinks.partitioned import PartitionedTable
 from feedpulse.sources.schemas import TABLES, Columns, conform, ddl
 from feedpulse.sources.tables import Tables, arrived_from, read_table
@@ -69,7 +69,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self.store)
         )
-        with _session_settings(self.spark, {**STATE_SETTINGS, **self.settings}):
+        # A query takes its own copy of the settings when it starts.
+        with session_settings(self.spark, {**STATE_SETTINGS, **self.settings}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def watch(
@@ -111,7 +112,7 @@ class StreamJob(ABC):
             }
             # What one delivery closes comes out with the next; only the last needs an extra batch.
             flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(arrived == deliveries)}
-            with _session_settings(self.spark, flush):
+            with session_settings(self.spark, flush):
                 query = self.start(streams, availableNow=True)
             query.awaitTermination()
         return self.result()
@@ -160,19 +161,3 @@ def punctual(log: DataFrame) -> DataFrame:
 def with_watermark(log: DataFrame, delay: timedelta) -> DataFrame:
     """Add ``time`` as the ``instant`` that Spark tracks event time on."""
     return log.withColumn("instant", to_instant("time")).withWatermark("instant", duration(delay))
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings just while a query starts, which is when it takes its own copy of them."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
