@@ -3,17 +3,21 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.storage import checkpoint
+from feedpulse.storage import scratch_table
 
 # A ridge penalty worth a few examples keeps the fit finite on small or separable data.
 _RIDGE = 4.0
 
+# A feature that varies less is constant but for rounding, which standardising would blow up.
+_LEAST_SPREAD = 1e-9
+
 # Weights are rounded so that the order in which tasks were summed does not show in a prediction.
 _WEIGHT_PLACES = 3
 
@@ -28,11 +32,14 @@ class LogisticModel:
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str) -> "LogisticModel":
         """Learn the boolean ``outcome``. Without both outcomes the model is a smoothed constant."""
-        vector = array_to_vector(F.array(*features).cast("array<double>")).alias("features")
-        exact = checkpoint(examples.select(vector, F.col(outcome).cast("double").alias("label")))
-        count, positives = exact.selectExpr("count(*)", "count_if(label = 1)").first()
-        if positives in (0, count):
+        rows = scratch_table(examples.select(*features, F.col(outcome).cast("int").alias("label")))
+        spreads = (f"stddev_pop(`{name}`) > {_LEAST_SPREAD}" for name in features)
+        summary = rows.selectExpr("count(*)", "count_if(label = 1)", *spreads)
+        count, positives, *varies = summary.first()
+        features = list(compress(features, varies))
+        if positives in (0, count) or not features:
             return cls(math.log((positives + 1) / (count - positives + 1)), {})
+        exact = rows.select(array_to_vector(F.array(*features)).alias("features"), "label")
         # L-BFGS searches along each step. Plain Newton steps overshoot when an outcome is rare.
         fitted = LogisticRegression(regParam=_RIDGE / count, tol=1e-7).fit(exact)
         weights = (round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients)
