@@ -26,6 +26,7 @@ from feedpulse.llm.dataflow import join_lookup, stored
 from feedpulse.llm.ragged import Ragged
 from feedpulse.llm.shingles import exact_ratio, shingles, word_hashes
 from feedpulse.llm.tables import read_corpus
+from feedpulse.llm.text_measures import WORD
 from feedpulse.sources.tables import Tables
 
 _SPARE_SAMPLES = 3
@@ -100,6 +101,20 @@ def drop_contaminated(
     return clean.select("document.*")
 
 
+def with_remnants(items: DataFrame, least_words: int = 8) -> DataFrame:
+    """``items``, and under the same ids what is left of them in a corpus that has lost lines.
+
+    Line deduplication cuts the inner lines out of every leak but the first. Each line of an item,
+    and its first and last together, therefore count as well if they have ``least_words``.
+    """
+    lines = F.split("text", "\n")
+    ends = F.when(F.size(lines) > 2, F.concat_ws("\n", lines[0], F.element_at(lines, -1)))
+    parts = F.filter(
+        F.array_append(lines, ends), lambda part: F.regexp_count(part, F.expr(WORD)) >= least_words
+    )
+    return items.select("item_id", F.explode(F.array_union(F.array("text"), parts)).alias("text"))
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, containment: Containment = Containment()
 ) -> DataFrame:

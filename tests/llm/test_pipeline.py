@@ -31,11 +31,14 @@ def write_corpus(folder, **rows_by_table: list[tuple]) -> str:
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, monkeypatch):
     rng = random.Random(18)
-    banner, item, *clean = (prose(rng, 120) for _ in range(7))
+    banner, item, *clean = (prose(rng, 120) for _ in range(6))
     # Wrapped anew, a copy shares all shingles with its original but none of its lines.
     rewrapped = clean[0].replace(". ", ".\n")
     texts = [clean[0], f"{banner}\n{clean[1]}", f"{banner}\n{clean[2]}", clean[3]]
-    texts += [f"{clean[4]} {item}", rewrapped, clean[3], "too short", None]
+    # The second leak loses the item's inner lines as repeats of the first.
+    item = item.replace(". ", ".\n")
+    texts += [f"{prose(rng, 50)} {item} {prose(rng, 50)}" for _ in range(2)]
+    texts += [rewrapped, clean[3], "too short", None]
     rows = [(n, text, "en", f"source {n % 2}", len(text or "")) for n, text in enumerate(texts)]
     tables = write_corpus(tmp_path, documents=rows, benchmark=[(1, item)])
 
@@ -47,7 +50,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, monkeypatch
 
     monkeypatch.setattr(corpus_pipeline, "stored", store_and_note)
     pieces = rows_of(corpus_pipeline.run(spark, tables))
-    for output, left in zip(outputs[:-1], (7, 6, 5, 4), strict=True):
+    for output, left in zip(outputs[:-1], (8, 7, 6, 4), strict=True):
         assert dict(output.dtypes) == CORPUS_TABLES["documents"]
         assert [row[0] for row in rows_of(output)] == list(range(left))
     kept = dict(enumerate([*texts[:2], clean[2], clean[3]]))
