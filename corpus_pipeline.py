@@ -4,15 +4,19 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return documents with the columns that they came with.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.llm.dataflow import stored
-from feedpulse.llm.decontamination import drop_contaminated
+from feedpulse.llm.decontamination import drop_contaminated, with_remnants
 from feedpulse.llm.line_dedup import drop_repeated_lines
 from feedpulse.llm.near_duplicates import drop_near_duplicates
-from feedpulse.llm.packing import manifest, pack
+from feedpulse.llm.packing import manifest, pack, sequences
 from feedpulse.llm.quality_rules import keep_passing
 from feedpulse.llm.tables import read_corpus
+from feedpulse.session import build_session
+from feedpulse.storage import drop_scratch_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +35,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
-    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item, or what line removal has left of one."""
+    return drop_contaminated(docs, with_remnants(read_corpus(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +55,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take all documents through the stages, each stored as Parquet in the shared folder."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def main() -> None:
+    """Write the sequences themselves, and beside them the manifest that :func:`run` returns."""
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the new tables sequences and manifest")
+    arguments = parser.parse_args()
+    spark = build_session()
+    try:
+        pieces = pack(_through(STAGES[:-1], spark, arguments.tables))
+        sequences(pieces).write.parquet(f"{arguments.output}/sequences")
+        manifest(pieces).write.parquet(f"{arguments.output}/manifest")
+    finally:
+        drop_scratch_tables(spark)
+
+
+def _through(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main()
