@@ -20,14 +20,17 @@ def link_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     """
     shares = max(1, -(-links.count() // links_per_task))
     dealt = links.withColumn("share", F.pmod(F.xxhash64("src", "dst"), shares))
-    stars = dealt.groupBy("share").applyInArrow(_stars, "src bigint, dst bigint")
+    labels = dealt.groupBy("share").applyInArrow(stars, "src bigint, dst bigint")
     if shares > 1:
-        stars = connected_components(stars).select("id", "least_id")
-    return stored(stars.toDF("doc_id", "component_id"))
+        labels = connected_components(labels).select("id", "least_id")
+    return stored(labels.toDF("doc_id", "component_id"))
 
 
-def _stars(links: pa.Table) -> pa.Table:
-    """Hang each root under its least neighbouring root and shorten paths, until none are left."""
+def stars(links: pa.Table) -> pa.Table:
+    """A link from each end of ``links`` to the least id that it reaches through them.
+
+    Each root is hung under its least neighbouring root, until no two roots are neighbours.
+    """
     ends = np.stack([links["src"].to_numpy(), links["dst"].to_numpy()])
     ids, roots = np.unique(ends, return_inverse=True)
     parents = np.arange(len(ids))

@@ -1,44 +1,45 @@
 """Near-duplicate documents by banded MinHash, screened with odd sketches and confirmed exactly.
 
 Documents with equal shingle sets are first reduced to one. The others meet in the buckets of their
-band keys, which are cut into tiles of bounded size, where only sketches are compared. Groups need
-connecting links, not all links, so the search takes three passes:
+band keys, which are cut into tiles of bounded size. Pairs exist only inside a tile, where sketches
+decide whose texts are fetched. Groups need connecting links, not all links; two passes find them:
 
-1. each document tries its nearest neighbours within its own tiles;
-2. those left outside the largest group of a bucket try their nearest in the whole bucket;
-3. those still outside try every member of another group that the sketches do not rule out.
+1. each document is confirmed against its nearest neighbours within its own tiles;
+2. those left outside the largest group of a bucket meet all its members of other groups.
 
-A group of a million near copies thus costs about a million confirmations, while the last pass
-makes sure that no candidate is skipped which could join two groups.
+A group of a million close copies is thus settled in linear time, while the second pass makes sure
+that no candidate is skipped which could join two groups.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm.batches import Batches, text_slices, whole_groups
-from feedpulse.llm.components import link_components
+from feedpulse.llm.batches import Batches, text_slices
+from feedpulse.llm.components import link_components, stars
 from feedpulse.llm.dataflow import join_lookup, stored
 from feedpulse.llm.odd_sketch import Sketcher
-from feedpulse.llm.ragged import (
-    Ragged,
-    differing_bits,
-    matrix_rows,
-    range_pairs,
-    run_starts,
-    start_of_run,
-)
+from feedpulse.llm.ragged import Ragged, differing_bits, matrix_rows, overlaps, run_starts
 from feedpulse.llm.shingles import exact_ratio, mix, shingle_sets
 from feedpulse.llm.tables import read_corpus
+from feedpulse.llm.tiles import (
+    crossed_tiles,
+    each_on_its_own,
+    map_tiles,
+    mixed_buckets,
+    own_tiles,
+    pairs_across_groups,
+)
 from feedpulse.sources.tables import Tables
 
 _NEAREST_TRIED = 2
-_SHINGLES_PER_CELL = 1 << 20
+# A long document takes several places in a tile, so that a tile's sets fit into memory.
+_WEIGHT = "ceil(n_shingles / 2048)"
 _FINGERPRINT = ["set_sum", "set_check"]
 
 
@@ -54,11 +55,6 @@ class Likeness:
     sketcher: Sketcher = Sketcher()
     tile_size: int = 512
 
-    def links(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """Whether two sets have a Jaccard similarity of at least the threshold."""
-        shared = len(np.intersect1d(left, right, assume_unique=True))
-        return shared / (len(left) + len(right) - shared) >= self.threshold
-
 
 def near_duplicate_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every document's group of near duplicates, by word pairs and a similarity of 0.8."""
@@ -147,168 +143,89 @@ def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _near_links(distinct: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links (``src``, ``dst``) that connect the distinct sets just as all their links would."""
-    banded = distinct.selectExpr("doc_id", "explode(bands) AS band")
-    buckets = stored(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"))
-    members = stored(join_lookup(banded, buckets, ["band"], skewed=True))
+    banded = distinct.selectExpr("doc_id", f"{_WEIGHT} AS weight", "explode(bands) AS bucket")
+    buckets = banded.groupBy("bucket").agg(F.sum("weight").alias("size"), F.count("*").alias("n"))
+    shared = stored(buckets.where("n > 1").drop("n"))
+    members = stored(join_lookup(banded, shared, ["bucket"], skewed=True))
     candidates = stored(members.select("doc_id").distinct())
-    sketches = distinct.select("doc_id", "n_shingles", "sketch")
     sketches, texts = (
-        stored(join_lookup(rows, candidates, ["doc_id"], "left_semi")) for rows in (sketches, texts)
+        stored(join_lookup(rows, candidates, ["doc_id"], "left_semi").distinct())
+        for rows in (distinct.select("doc_id", "n_shingles", "sketch"), texts)
     )
 
-    def links_in(tiles: DataFrame, nearest_only: bool) -> DataFrame:
-        sketched = join_lookup(tiles, sketches, ["doc_id"])
-        return stored(_confirmed(_screened(sketched, likeness, nearest_only), texts, likeness))
-
-    links = links_in(_own_tiles(members, likeness.tile_size), nearest_only=True)
-    for nearest_only in (True, False):
-        groups = link_components(links)
-        members = stored(_in_mixed_buckets(members.select("band", "doc_id"), groups))
-        if members.isEmpty():
-            break
-        found = links_in(_crossed_tiles(members, likeness.tile_size), nearest_only)
-        links = groups.toDF("src", "dst").union(found)
-    return links
-
-
-def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that still hold several groups, with the bucket's ``size``, its
-    ``main`` group and the number of its ``outsiders``."""
-    labelled = join_lookup(members, groups, ["doc_id"], "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
-    )
-    mixed = (
-        labelled.groupBy("band", "component_id")
-        .agg(F.count("*").alias("members"))
-        .groupBy("band")
-        .agg(
-            F.expr("sum(members) AS size"),
-            F.expr("sum(members) - max(members) AS outsiders"),
-            F.expr("max(struct(members, component_id)).component_id AS main"),
-        )
-        .where("outsiders > 0")
-    )
-    return join_lookup(labelled, stored(mixed), ["band"], skewed=True)
+    def sketched(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, sketches, ["doc_id"])
 
+    def confirmed(needed: DataFrame) -> DataFrame:
+        return stored(_links(join_lookup(texts, stored(sketched(needed)), ["doc_id"]), likeness))
 
-def _blocks(count: str, tile_size: int) -> tuple[Column, Column]:
-    """A member's own block when ``count`` members are cut into blocks, and a row for each block."""
-    blocks = F.ceil(F.col(count) / tile_size)
-    return F.pmod(F.xxhash64("band", "doc_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    nearest = _nearest(sketched(own_tiles(members, likeness.tile_size)), likeness)
+    groups = link_components(confirmed(nearest))
+    undecided = crossed_tiles(mixed_buckets(members, groups), likeness.tile_size)
+    return groups.toDF("src", "dst").union(confirmed(_in_doubt(sketched(undecided), likeness)))
 
 
-def _own_tiles(members: DataFrame, tile_size: int) -> DataFrame:
-    """Each member once, both to probe and to be probed."""
-    own, _ = _blocks("size", tile_size)
-    return members.select(F.xxhash64("band", own).alias("tile"), "doc_id").selectExpr(
-        "*", "doc_id AS component_id", "true AS is_probe", "true AS is_target"
-    )
+def _close_pairs(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[np.ndarray]:
+    """Two row numbers and a sketch distance for each pair that sizes and sketches allow."""
+    sketcher, sizes = likeness.sketcher, batch["n_shingles"].to_numpy()
+    estimates = sketcher.similarity(np.arange(sketcher.bits + 1))
+    is_close = estimates >= sketcher.least_estimate(likeness.threshold)
+    sketches = Ragged.from_bytes(batch["sketch"], np.uint64).values.reshape(len(sizes), -1)
+    for left, right in pairs_across_groups(batch):
+        distance = differing_bits(sketches, left, right)
+        ratio = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right])
+        kept = is_close[distance] & (ratio >= likeness.threshold)
+        yield np.stack([left[kept], right[kept], distance[kept]])
 
 
-def _crossed_tiles(members: DataFrame, tile_size: int) -> DataFrame:
-    """A tile for each block of a bucket's outsiders against each block of all its members."""
-    own_row, every_row = _blocks("outsiders", tile_size)
-    own_column, every_column = _blocks("size", tile_size)
-    targets = members.withColumns({"row": every_row, "col": own_column, "is_probe": F.lit(False)})
-    probes = members.where("component_id != main").withColumns(
-        {"row": own_row, "col": every_column, "is_probe": F.lit(True)}
-    )
-    # A probe meets the groups that sort before its own, and null puts the main group first.
-    return targets.unionByName(probes).selectExpr(
-        "xxhash64(band, row, col) AS tile",
-        "doc_id",
-        "nullif(component_id, main) AS component_id",
-        "is_probe",
-        "NOT is_probe AS is_target",
-    )
+def _nearest(sketched: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each document and its closest earlier ones, in one of the tiles where they met."""
 
+    def choose(batch: pa.RecordBatch) -> Batches:
+        tile, ids = batch["tile"].to_numpy(), batch["doc_id"].to_numpy()
+        for left, right, distance in _close_pairs(batch, likeness):
+            firsts = np.flatnonzero(run_starts(left))
+            distance, right = np.divmod(np.minimum.reduceat(distance << 32 | right, firsts), 2**32)
+            yield pa.record_batch([ids[left[firsts]], ids[right], tile[right], distance], names)
 
-def _screened(tiles: DataFrame, likeness: Likeness, nearest_only: bool) -> DataFrame:
-    """The distinct pairs that sizes and sketches allow, each with one ``tile`` that it met in."""
-    least_estimate = likeness.sketcher.least_estimate(likeness.threshold)
-    is_close = likeness.sketcher.similarity(np.arange(likeness.sketcher.bits + 1)) >= least_estimate
-
-    def screen(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "tile"):
-            tile, ids, sizes = (batch[name].to_numpy() for name in ("tile", "doc_id", "n_shingles"))
-            sketches = Ragged.from_bytes(batch["sketch"], np.uint64).values.reshape(len(ids), -1)
-            for left, right in _pairs_across_groups(batch):
-                distance = differing_bits(sketches, left, right)
-                larger = np.maximum(sizes[left], sizes[right])
-                ratio = np.minimum(sizes[left], sizes[right]) / larger
-                kept = np.flatnonzero(is_close[distance] & (ratio >= likeness.threshold))
-                if nearest_only:
-                    firsts = np.flatnonzero(run_starts(left[kept]))
-                    kept = np.minimum.reduceat(distance[kept] << 32 | kept, firsts) & 0xFFFFFFFF
-                pairs = (ids[left], ids[right], tile[left], distance, larger)
-                yield pa.record_batch([column[kept] for column in pairs], names)
-
-    names = ["src", "dst", "tile", "distance", "size"]
-    pairs = (
-        tiles.repartition("tile")
-        .sortWithinPartitions("tile", "component_id", "doc_id")
-        .mapInArrow(screen, ", ".join(f"{name} bigint" for name in names))
+    names = ["src", "dst", "tile", "distance"]
+    return (
+        map_tiles(sketched, choose, ", ".join(f"{name} bigint" for name in names))
         .groupBy("src", "dst")
-        .agg(*(F.min(name).alias(name) for name in names[2:]))
+        .agg(F.min("tile").alias("tile"), F.min("distance").alias("distance"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY src ORDER BY distance, dst) AS place")
+        .where(F.col("place") <= _NEAREST_TRIED)
+        .selectExpr("tile", "explode(array(src, dst)) AS doc_id")
+        .distinct()
+        .transform(each_on_its_own)
     )
-    if not nearest_only:
-        return pairs
-    place = F.row_number().over(Window.partitionBy("src").orderBy("distance", "dst"))
-    return pairs.withColumn("place", place).where(F.col("place") <= _NEAREST_TRIED)
 
 
-def _pairs_across_groups(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of each probe with its tile's targets in earlier groups, chunk by chunk."""
-    is_probe, is_target, is_main = (
-        flags.to_numpy(zero_copy_only=False)
-        for flags in (tiles["is_probe"], tiles["is_target"], tiles["component_id"].is_null())
-    )
-    new_tile = run_starts(tiles["tile"].to_numpy())
-    new_group = run_starts(tiles["component_id"].fill_null(0).to_numpy()) | run_starts(is_main)
-    probes, targets = np.flatnonzero(is_probe), np.flatnonzero(is_target)
-    starts = np.searchsorted(targets, start_of_run(new_tile)[probes])
-    stops = np.searchsorted(targets, start_of_run(new_tile | new_group)[probes])
-    for probe, target in range_pairs(starts, stops):
-        yield probes[probe], targets[target]
+def _in_doubt(sketched: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of tiles that the sketches leave a possible partner there."""
 
+    def screen(batch: pa.RecordBatch) -> Batches:
+        is_needed = np.zeros(len(batch), bool)
+        for pairs in _close_pairs(batch, likeness):
+            is_needed[pairs[:2]] = True
+        yield batch.select(schema.names).filter(is_needed)
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs whose full sets are alike.
+    schema = sketched.drop("n_shingles", "sketch").schema
+    return map_tiles(sketched, screen, schema)
 
-    A text travels once to each cell that needs it, not once per pair. A cell is a tile, cut
-    further the longer its documents are.
-    """
-    cuts = F.ceil(F.col("size") * likeness.tile_size / _SHINGLES_PER_CELL)
-    cell = F.xxhash64("tile", cuts, *(F.pmod(F.xxhash64(end), cuts) for end in ("src", "dst")))
-    needed = stored(
-        pairs.withColumn("cell", cell)
-        .selectExpr(
-            "cell",
-            "stack(2, greatest(src, dst), least(src, dst), least(src, dst), NULL)"
-            " AS (doc_id, partner)",
-        )
-        .groupBy("cell", "doc_id")
-        .agg(F.collect_list("partner").alias("partners"))
-    )
 
-    def confirm(batches: Batches) -> Batches:
-        current, seen = None, defaultdict(dict)
-        for batch in text_slices(batches):
-            sets = shingle_sets(batch["text"], likeness.shingle_words)
-            columns = (batch[name].to_pylist() for name in ("cell", "doc_id", "partners"))
-            found = []
-            for row, (cell, doc_id, partners) in enumerate(zip(*columns, strict=True)):
-                if cell != current:
-                    current, seen = cell, defaultdict(dict)
-                own = seen[doc_id].setdefault(hash(sets[row].tobytes()), sets[row])
-                for partner in partners:
-                    if any(likeness.links(own, other) for other in seen[partner].values()):
-                        found.append((doc_id, partner))
-            yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["src", "dst"])
+def _links(with_texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Compare the full sets of each tile's close pairs, and give out only a star per group."""
 
-    return (
-        join_lookup(texts, needed, ["doc_id"])
-        .repartition("cell")
-        .sortWithinPartitions("cell", "doc_id")
-        .mapInArrow(confirm, "src bigint, dst bigint")
-    )
+    def confirm(batch: pa.RecordBatch) -> Batches:
+        sets = shingle_sets(batch["text"], likeness.shingle_words)
+        left, right, _ = np.hstack([np.empty((3, 0), np.int64), *_close_pairs(batch, likeness)])
+        shared = np.zeros(len(left), np.int64)
+        bounds = [*np.flatnonzero(run_starts(batch["tile"].to_numpy())), len(batch)]
+        for first, last in pairwise(np.unique(np.searchsorted(left, bounds))):
+            shared[first:last] = overlaps(sets, left[first:last], right[first:last])
+        is_link = shared / (sets.sizes[left] + sets.sizes[right] - shared) >= likeness.threshold
+        ends = [batch["doc_id"].take(rows[is_link]) for rows in (left, right)]
+        yield from stars(pa.table(ends, ["src", "dst"])).to_batches()
+
+    return map_tiles(with_texts, confirm, "src bigint, dst bigint")

@@ -10,6 +10,7 @@ import pyarrow as pa
 from feedpulse.llm.batches import spans
 
 _PAIRS_AT_ONCE = 1 << 15
+_BITS_AT_ONCE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -127,3 +128,20 @@ def differing_bits(bitmaps: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     """The population count of the XOR of each pair of bitmaps."""
     different = bitmaps.take(left, axis=0) ^ bitmaps.take(right, axis=0)
     return np.bitwise_count(different).sum(axis=1, dtype=np.int64)
+
+
+def overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact size of each pair's intersection, for many pairs among a stretch of ``sets``.
+
+    Each value that occurs twice or more in the stretch gets a bit of its own.
+    """
+    first, last = min(left.min(), right.min()), max(left.max(), right.max())
+    offsets = sets.offsets[first : last + 2]
+    stretch = Ragged(sets.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+    _, codes, counts = np.unique(stretch.values, return_inverse=True, return_counts=True)
+    is_shared, places = (counts > 1)[codes], np.cumsum(counts > 1, dtype=np.uint64)
+    rows, bits = stretch.owners[is_shared], 64 * (int(places.max(initial=0)) // 64 + 1)
+    bitmaps = parity_bitmaps(rows, places[codes[is_shared]], len(stretch), bits)
+    chunks = spans(np.full(len(left), bits), _BITS_AT_ONCE)
+    common = (bitmaps[left[a:b] - first] & bitmaps[right[a:b] - first] for a, b in chunks)
+    return np.concatenate([np.bitwise_count(chunk).sum(axis=1) for chunk in common])
