@@ -79,14 +79,18 @@ def ctr_confidence_intervals(
         .groupBy(*group, *FEED_MEASURES)
         .agg(F.count("*").alias("users"), F.xxhash64(*group, *FEED_MEASURES).alias("seed"))
     )
-    drawn = _drawn(stable_uniform("seed", "draw"))
-    return (
-        batches.join(_poisson_laws(batches.select("users").distinct()), "users")
+    laws = scratch_table(_poisson_laws(batches.select("users").distinct()))
+    longest = laws.agg(F.max(F.size("cumulative"))).first()[0] or 0
+    trials = (
+        batches.join(laws, "users")
         # The batches are few but the draws many, so do not let Spark merge them into one task.
         .repartition(spark.sparkContext.defaultParallelism, *group)
         .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
+    )
+    return (
+        _with_variate(trials, stable_uniform("seed", "draw"), longest)
         # Draw 0 is the sample itself.
-        .withColumn("weight", F.when(F.col("draw") > 0, drawn).otherwise(F.col("users")))
+        .withColumn("weight", F.expr("IF(draw > 0, variate, users)"))
         .groupBy(*group, "draw")
         .agg(
             F.sum("users").alias("users"),
@@ -121,14 +125,11 @@ def _poisson_laws(means: DataFrame) -> DataFrame:
     )
 
 
-def _drawn(uniform: Column) -> Column:
-    """The variate of a row's law at the quantile ``uniform``, by binary search."""
-    masses = F.col("cumulative")
-    steps = F.sequence(F.floor(F.log2(F.size(masses))).cast("int"), F.lit(0))
-    goal = uniform * F.element_at(masses, -1)
-
-    def advance(passed: Column, power: Column) -> Column:
-        ahead = passed + F.call_function("shiftleft", F.lit(1), power)
-        return F.when(F.get(masses, ahead - 1) <= goal, ahead).otherwise(passed)
-
-    return F.col("least") + F.aggregate(steps, F.lit(0), advance)
+def _with_variate(rows: DataFrame, uniform: Column, longest: int) -> DataFrame:
+    """Add the ``variate`` of each row's law at the quantile ``uniform``, by binary search."""
+    rows = rows.withColumns({"goal": uniform * F.element_at("cumulative", -1), "passed": F.lit(0)})
+    for power in reversed(range(longest.bit_length())):
+        ahead = f"passed + {2**power}"
+        advanced = f"IF(get(cumulative, {ahead} - 1) <= goal, {ahead}, passed)"
+        rows = rows.withColumn("passed", F.expr(advanced))
+    return rows.withColumn("variate", F.expr("least + passed"))

@@ -1,12 +1,15 @@
 """The Spark session and the sets of tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from feedpulse import catalog
 from feedpulse.operators.skew import ROWS_PER_TASK_SETTING
 from feedpulse.session import build_session
 from feedpulse.storage import drop_scratch_tables
@@ -70,6 +73,12 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def result_of(spark: SparkSession) -> Callable[[str, str], pa.Table]:
+    """A query's result by its name and tables, computed once for all the tests that look at it."""
+    return cache(lambda name, tables: catalog.queries()[name](spark, tables).toArrow())
+
+
 @pytest.fixture
 def tables(request: pytest.FixtureRequest) -> str:
     """Each set of tables that ``--tables`` names, in turn."""

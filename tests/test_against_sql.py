@@ -15,8 +15,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, tables, name):
-    assert_matches_sql(catalog.queries()[name](spark, tables), STATEMENTS[name], tables)
+def test_query_matches_its_sql(result_of, tables, name):
+    assert_matches_sql(result_of(name, tables), STATEMENTS[name], tables)
 
 
 @pytest.mark.parametrize(

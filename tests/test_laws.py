@@ -46,9 +46,9 @@ LAWS = {
 
 
 @pytest.mark.parametrize("name", LAWS)
-def test_no_row_breaks_the_law(spark, tables, name):
+def test_no_row_breaks_the_law(result_of, tables, name):
     with duckdb.connect() as connection:
-        connection.register("result", catalog.queries()[name](spark, tables).toArrow())
+        connection.register("result", result_of(name, tables))
         for table in TABLES:
             connection.read_parquet(f"{tables}/{table}.parquet").create_view(table)
         judged = connection.sql(f"SELECT *, {LAWS[name]} AS holds FROM result").to_arrow_table()

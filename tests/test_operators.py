@@ -154,7 +154,7 @@ def test_a_hot_key_is_spread_over_shards_and_joins_as_before(spark):
     facts = spark.range(900).selectExpr("IF(id < 300, -1L, id) AS key", "id")
     lookup = spark.range(-1, 800).selectExpr("id AS key", "id * 2 AS doubled")
     hot = HotKeys.measure(facts, ["key"])
-    assert len(hot.hashes) == 1
+    assert len(hot.hottest) == 1
     assert hot.scatter(facts).groupBy(hot.join_keys).count().agg(F.max("count")).first()[0] < 50
     assert rows_of(hot.join(facts, lookup, "left")) == rows_of(facts.join(lookup, "key", "left"))
 
