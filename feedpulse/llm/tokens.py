@@ -6,6 +6,7 @@ are those of its segments in a row, and a segment's ids do not depend on its nei
 """
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,8 @@ _BYTES_PER_CALL = 1 << 13
 _SEPARATOR = "| "
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_LETTER, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", ".,;:!?"
+_PLAIN_SEGMENT = f"^(?P<word> ?{_LETTER}+)(?P<marks>[{_MARKS}]*)$"
 _TRIAL_TEXT = "It's 42 words,  isn't it?\n\n Naïve\tcafé!\r\nEnd. "
 
 
@@ -57,14 +60,20 @@ def segment_offsets(texts: Ragged) -> np.ndarray:
 
 
 class Encoder:
-    """A tokenizer that takes and gives whole columns, and adds no special tokens."""
+    """A tokenizer that takes and gives whole columns, and adds no special tokens.
+
+    Most of a tokenizer's time goes into normalising and splitting. For a word of Latin letters
+    that only respells each letter, so such words are respelt in bulk and go straight to the model.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.id_type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._spellings, self._model = _spellings(self.tokenizer), Tokenizer(self.tokenizer.model)
+        for tokenizer in (self.tokenizer, self._model):
+            tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; null has none."""
@@ -72,18 +81,57 @@ class Encoder:
         offsets = segment_offsets(encoded)
         first_segments = np.searchsorted(offsets, encoded.offsets)
         segments = Ragged(encoded.values, offsets).to_binary().dictionary_encode()
-        known = self._encode_segments(segments.dictionary.cast(pa.string())).to_binary()
+        known = self._encode_segments(segments.dictionary.view(pa.string()))
         ids = Ragged.from_bytes(known.take(segments.indices), self.id_type)
         return Ragged(ids.values, ids.offsets[first_segments])
 
-    def _encode_segments(self, segments: pa.Array) -> Ragged:
-        """Encode hundreds in one call, with a token of our own after each to tell them apart."""
-        calls = [np.empty(0, np.uint32)]
-        for start, stop in spans(pc.binary_length(segments).to_numpy(), _BYTES_PER_CALL):
-            text = _SEPARATOR.join([*segments[start:stop].to_numpy(zero_copy_only=False), ""])
-            (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        if self._spellings is None:
+            return self._encode_each(self.tokenizer, segments)
+        parts = pc.extract_regex(segments, _PLAIN_SEGMENT)
+        words, marks = (pc.struct_field(parts, name) for name in ("word", "marks"))
+        letters = Ragged.from_bytes(words).values.tobytes().decode().encode("latin-1")
+        spelt = Ragged.from_bytes(self._spellings.take(np.frombuffer(letters, np.uint8)))
+        ends = np.cumsum(pc.utf8_length(words).fill_null(0).to_numpy())
+        respelt = Ragged(spelt.values, spelt.offsets[np.append(0, ends)]).to_binary()
+        return pc.binary_join_element_wise(
+            self._encode_each(self._model, respelt.view(pa.string())),
+            self._encode_each(self.tokenizer, pc.coalesce(marks, segments)),
+            b"",
+        )
+
+    def _encode_each(self, tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+        """Each piece's ids as bytes. One call takes hundreds, with a token of our own between."""
+        coded, calls = pieces.dictionary_encode(), [np.empty(0, np.uint32)]
+        ended = Ragged.from_bytes(pc.binary_join_element_wise(coded.dictionary, _SEPARATOR, ""))
+        for start, stop in spans(ended.sizes, _BYTES_PER_CALL):
+            text = ended.values[ended.offsets[start] : ended.offsets[stop]].tobytes().decode()
+            (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
             calls.append(np.array(encoding.ids, np.uint32))
         ids = np.concatenate(calls)
-        is_end = ids == self.tokenizer.token_to_id(_SEPARATOR)
-        offsets = np.concatenate([[0], np.flatnonzero(is_end) + 1])
-        return Ragged(ids.astype(self.id_type), offsets).where(~is_end)
+        is_end = ids == tokenizer.token_to_id(_SEPARATOR)
+        known = Ragged(ids.astype(self.id_type), np.append(0, np.flatnonzero(is_end) + 1))
+        return known.where(~is_end).to_binary().take(coded.indices)
+
+
+def _spellings(tokenizer: Tokenizer) -> pa.Array | None:
+    """What the model sees of each Latin letter and of a space before it, by Latin-1 code.
+
+    There is none if the tokenizer splits such words, respells letters by their neighbours, or has
+    added tokens that could lie inside one.
+    """
+
+    def pre_tokens(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    letters = re.findall(_LETTER, bytes(range(256)).decode("latin-1"))
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(set(text) <= {" ", *letters, *_MARKS} for text in added):
+        return None
+    spelt = {letter: "".join(pre_tokens(letter)) for letter in letters}
+    spelt[" "] = "".join(pre_tokens(" a")).removesuffix(spelt["a"])
+    trial = " " + "".join(letters * 2)
+    if pre_tokens(trial + _MARKS) != ["".join(map(spelt.get, trial)), *pre_tokens(_MARKS)]:
+        return None
+    return pa.array([spelt.get(chr(code), "") for code in range(256)])
