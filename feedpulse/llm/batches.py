@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 
 Batches = Iterable[pa.RecordBatch]
 
+# What a row costs besides its text, so that tiny texts do not pile up without bound.
+_BYTES_PER_ROW = 256
+
 
 def spans(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut rows into ranges that weigh no more than ``limit`` plus the weight of their last row."""
@@ -19,10 +22,20 @@ def spans(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_slices(batches: Batches, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows, in slices whose ``text`` takes about ``limit`` bytes. Texts stay whole."""
+    waiting, size = [], 0
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, stop in spans(sizes, limit):
-            yield batch[start:stop]
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _BYTES_PER_ROW
+        for start, stop in spans(sizes, limit // 8 + 1):
+            waiting.append(batch[start:stop])
+            if (size := size + sizes[start:stop].sum()) >= limit:
+                ready, waiting, size = pa.concat_batches(waiting), [], 0
+                yield ready
+    if waiting:
+        ready, waiting = pa.concat_batches(waiting), []
+        yield ready
+    # The worker outlives its task, and would otherwise keep the most memory that it ever used.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:

@@ -11,27 +11,25 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 from feedpulse.llm.batches import Batches
 from feedpulse.llm.ragged import Ragged
 from feedpulse.operators.skew import salted_join
+from feedpulse.session import session_settings
 from feedpulse.storage import scratch_table
 
 BROADCAST_SETTING = "spark.feedpulse.llm.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Nothing needs a step's shuffle files once its result is stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python exists in several copies, none of them on the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _SLOTS_PER_BLOCK = 1 << 14
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the cluster's shared folder and read them back.
-
-    A lost executor then costs one step at most, so Spark is told to free the step's shuffle files.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    """Write ``rows`` to the cluster's shared folder, so that a lost executor costs one step."""
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return scratch_table(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def join_lookup(
@@ -79,7 +77,8 @@ def sum_vectors(rows: DataFrame, tally: Callable[[Batches], np.ndarray], length:
 
     partial = rows.mapInArrow(lambda batches: _in_blocks(tally(batches)), schema)
     sums = partial.repartition("block").mapInArrow(add_up, schema)
-    return _added(sums.toArrow().to_batches(), length)
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+        return _added(sums.toArrow().to_batches(), length)
 
 
 def _bytes_of(field: StructField) -> Column:
