@@ -147,7 +147,7 @@ def _load(arguments: argparse.Namespace) -> None:
 def _erase(arguments: argparse.Namespace) -> None:
     spark = build_session()
     try:
-        _show(erase_users(spark.read.parquet(arguments.ids), arguments.output))
+        _show(erase_users(spark.read.parquet(arguments.ids), arguments.tables, arguments.output))
     finally:
         drop_scratch_tables(spark)
 
@@ -242,7 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "add raw exports to the logs", "--tables", "--output", "--clock")
     load.add_argument("name", help="of this delivery; a repeated name replaces the earlier one")
 
-    erase = command("erase", _erase, "erase users from the stored logs", "--output")
+    erase = command("erase", _erase, "erase users from logs and directory", "--tables", "--output")
     erase.add_argument("ids", help="Parquet table with a column user_id")
 
     stream = command("stream", _stream, "run a live job on arriving files", "--output", "--set")

@@ -12,6 +12,7 @@ from feedpulse.jobs.ingest import LogIntake
 from feedpulse.operators.skew import salted_join
 from feedpulse.sinks.partitioned import PartitionedTable, RewritableTable
 from feedpulse.sinks.progress import LoadRecord
+from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.arrivals import partition_columns
 from feedpulse.sources.exports import EXPORTS, ExportFormat
 from feedpulse.sources.schemas import LOGS, stacked
@@ -22,8 +23,9 @@ _ROLES = ("user_id", "receiver_id")
 _ACCOUNT = {"table_name": "string", "date": "date", "removed": "bigint", "blanked": "bigint"}
 
 
-def erase_users(ids: DataFrame, store_dir: str) -> DataFrame:
-    """Erase every ``user_id`` in ``ids`` from the logs and the directory in ``store_dir``.
+def erase_users(ids: DataFrame, store_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Erase every ``user_id`` in ``ids`` from the logs in ``store_dir``, and from the directory
+    that the jobs keep in their ``output_dir``, by default the same folder.
 
     The users' own rows go, and messages to them lose their ``receiver_id``. This covers the
     directory's earlier versions, and the intakes and quarantines of logs that were loaded from
@@ -34,6 +36,7 @@ def erase_users(ids: DataFrame, store_dir: str) -> DataFrame:
     ``blanked``, and how many rows are ``remaining`` of how many ``users``.
     """
     store = Folder(ids.sparkSession, str(store_dir))
+    directory = UserDirectory(Folder(store.spark, str(output_dir or store_dir))).table
     ids = scratch_table(ids.selectExpr("bigint(user_id) AS user_id").dropna().distinct())
     tables = list(_tables_with_ids(store))
     for table, _ in tables:
@@ -43,20 +46,19 @@ def erase_users(ids: DataFrame, store_dir: str) -> DataFrame:
     accounts = PartitionedTable(store / "erasures", {**_ACCOUNT, "request": "string"}, ["request"])
     record = LoadRecord(store / "progress" / "erasures", request)
     if not record.is_unfinished():
-        changes = _marked(_people(store), ids).groupBy("table_name", "date")
+        changes = _marked(_people(store, directory), ids).groupBy("table_name", "date")
         counts = (F.count_if(f"is_{name}").alias(name) for name in ("removed", "blanked"))
         accounts.replace_partition(changes.agg(*counts), request=request)
         record.begin()
     for table, export in tables:
         _erase(table, export, ids)
-    directory = UserDirectory(store).table
     directory.replace(directory.read().join(ids, "user_id", "left_anti"))
     directory.empty_earlier_versions()
     record.finish(request)
 
     before = accounts.read().where(F.col("request") == request)
     return (
-        before.unionByName(_people(store), allowMissingColumns=True)
+        before.unionByName(_people(store, directory), allowMissingColumns=True)
         .groupBy("table_name", "date")
         .agg(
             F.expr("sum(removed) AS removed"),
@@ -99,9 +101,9 @@ def _tables_with_ids(store: Folder) -> Iterator[tuple[RewritableTable, ExportFor
                 yield RewritableTable(table.folder, table.columns, table.partition_by), export
 
 
-def _people(store: Folder) -> DataFrame:
+def _people(store: Folder, directory: SnapshotTable) -> DataFrame:
     """Who is on each row of the two logs and of the directory."""
-    parts = (*read_logs(store.spark, store.path), UserDirectory(store).read())
+    parts = (*read_logs(store.spark, store.path), directory.read())
     named = (
         rows.withColumns({"table_name": F.lit(name), "date": date_of()})
         for name, rows in zip(("feed", "message", "directory"), parts, strict=True)

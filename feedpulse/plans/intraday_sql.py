@@ -27,10 +27,13 @@ SEGMENT_ANOMALY_ALERTS = f"""
          {judged("dimension, dimension_value, metric")}
     SELECT dimension, dimension_value, metric, ts, value FROM judged WHERE is_alert"""
 
+# No window reaches back a month, so more silent buckets than that would all look the same.
 _EVERY_BUCKET = f"""WITH {ACTIVITY}
     SELECT ts, coalesce(COLUMNS('active|views|likes|messages'), 0), ctr
-    FROM (SELECT unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts
-          FROM (SELECT {_TS} FROM activity))
+    FROM (SELECT DISTINCT unnest(generate_series(since, until, INTERVAL 15 MINUTE)) AS ts
+          FROM (SELECT min(ts) AS since,
+                       least(max(ts) + INTERVAL 30 DAY, max(max(ts)) OVER ()) AS until
+                FROM (SELECT {_TS}, date FROM activity) GROUP BY date))
     LEFT JOIN ({FEED_INTRADAY}) USING (ts) LEFT JOIN ({MESSAGES_INTRADAY}) USING (ts)"""
 
 GAP_FILLED_ALERTS = f"""WITH {long_form(_EVERY_BUCKET)}, {judged("metric")},
