@@ -41,7 +41,10 @@ class Profiles:
 
 
 def language_predictions(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Every document's predicted language, learned from all but a held-out fifth of them."""
+    """Every document's predicted language, learned from all but a held-out fifth of them.
+
+    A checksum of the id decides which are held out; documents without an id are too.
+    """
     docs = read_corpus(spark, tables).selectExpr(
         "doc_id", "text", "lang", "(crc32(string(doc_id)) % 5 = 0) IS NOT FALSE AS held_out"
     )

@@ -27,21 +27,25 @@ def _characters_in(pattern: str) -> str:
 def _repeated_words(width: int) -> str:
     """Words covered by windows of ``width`` words that occur twice or more.
 
-    Most texts are done once their windows' hashes prove distinct. In the rest the windows
-    themselves are sorted, which puts equal ones side by side.
+    Sorting puts equal windows side by side. A first sort is of numbers that hold a hash of a few of
+    a window's words above its position; only the windows that tie there are sorted as text.
     """
-    window = ", ".join(f"words[at + {step}]" for step in range(width))
-    starts = f"sequence(0, size(words) - {width})"
-    hashes = f"transform({starts}, at -> xxhash64({window}))"
-    ordered = f"sort_array(transform({starts}, at -> struct(concat_ws(' ', {window}) AS key, at)))"
-    twins = "filter(seen, (w, i) -> w.key = get(seen, i - 1).key OR w.key = get(seen, i + 1).key)"
+    window = [f"words[at + {step}]" for step in range(width)]
+
+    def twins(rows: str, key: str) -> str:
+        own, before, after = (key.format(row) for row in ("r", "get(s, i - 1)", "get(s, i + 1)"))
+        return let("s", f"sort_array({rows})", f"filter(s, (r, i) -> {own} IN ({before}, {after}))")
+
+    number = f"shiftleft(bigint(hash({', '.join(window[::2])})), 32) + at"
+    numbers = f"transform(sequence(0, size(words) - {width}), at -> {number})"
+    suspects = f"transform({twins(numbers, 'shiftright({}, 32)')}, n -> int(n & {2**32 - 1}))"
+    texts = f"transform({suspects}, at -> struct(concat_ws(' ', {', '.join(window)}) AS key, at))"
     covered = (
         f"aggregate(transform(places, (at, i) -> least({width}, at - get(places, i - 1))), 0,"
         " (total, added) -> total + added)"
     )
-    slow = let("places", f"sort_array({let('seen', ordered, twins)}.at)", covered)
-    return f"""CASE WHEN size(words) <= {width} THEN 0
-        WHEN size(array_distinct({hashes})) > size(words) - {width} THEN 0 ELSE {slow} END"""
+    count = let("places", f"sort_array({twins(texts, '{}.key')}.at)", covered)
+    return f"IF(size(words) > {width}, {count}, 0)"
 
 
 _WORDS = f"regexp_extract_all(text, {WORD}, 0)"
