@@ -30,7 +30,7 @@ class HotKeys:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count the rows per key, which reads only the key columns."""
-        limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+        limit = _rows_per_task(rows)
         hot = (
             rows.groupBy(F.xxhash64(*keys).alias("_hash"))
             .agg(F.expr(f"int(pow(2, ceil(log2(count(*) / {limit})))) AS _shards"))
@@ -98,6 +98,18 @@ def salted_join(
     return HotKeys.measure(facts, keys).join(facts, lookup, how)
 
 
+def summary_join(facts: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ``facts`` to a ``summary`` with a few numbers per key, which is computed once.
+
+    The summary is broadcast if it has no more rows than one task should get. Beyond that the join
+    is salted, since many facts share each key.
+    """
+    summary = scratch_table(summary)
+    if summary.count() <= _rows_per_task(summary):
+        return facts.join(F.broadcast(summary), list(keys))
+    return salted_join(facts, summary, keys)
+
+
 def per_key(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
@@ -111,3 +123,7 @@ def per_key(
     ordinary_rows, hot_rows = hot.separate(rows) if hot else (rows, None)
     ordinary = compute(ordinary_rows.repartition(*keys), False)
     return ordinary.unionByName(compute(hot_rows, True)) if hot else ordinary
+
+
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))

@@ -11,6 +11,7 @@ from feedpulse.functions.times import date_of
 from feedpulse.operators import activity
 from feedpulse.operators.activity import PROFILE, TWO_WAY, attributable, timed
 from feedpulse.operators.ranking import top_per_group
+from feedpulse.operators.skew import summary_join
 from feedpulse.operators.slices import (
     FEED_DIMENSIONS,
     MART_DIMENSIONS,
@@ -204,5 +205,4 @@ def _slices_with_day_before(feed: DataFrame) -> DataFrame:
         )
         .where("has_both_days")
     )
-    # The days are one row per calendar day.
-    return slice_totals(cells, ["date"], FEED_DIMENSIONS, measures).join(F.broadcast(days), "date")
+    return summary_join(slice_totals(cells, ["date"], FEED_DIMENSIONS, measures), days, ["date"])

@@ -17,7 +17,7 @@ from feedpulse.operators.ordered import (
     over_neighbours,
     with_running_totals,
 )
-from feedpulse.operators.skew import per_key
+from feedpulse.operators.skew import per_key, summary_join
 from feedpulse.sources.schemas import FEED_MEASURES, MEASURES
 from feedpulse.sources.tables import Tables, read_feed, read_logs, read_messages
 from feedpulse.storage import scratch_table
@@ -155,9 +155,8 @@ def heavy_user_outliers(
         (quartiles[1] + multiplier * (quartiles[1] - quartiles[0])).alias("up"),
         F.sum("value").alias("total"),
     )
-    # The limits are three rows per calendar day.
     return (
-        volumes.join(F.broadcast(limits), ["date", "metric"])
+        summary_join(volumes, limits, ["date", "metric"])
         .where("value > up")
         .selectExpr("date", "metric", "user_id", "value", "up", "value / total AS share")
     )

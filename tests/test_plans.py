@@ -6,7 +6,7 @@ import pytest
 
 from feedpulse import catalog
 from feedpulse.functions.times import date_of
-from feedpulse.operators.skew import ROWS_PER_TASK_SETTING, HotKeys
+from feedpulse.operators.skew import ROWS_PER_TASK_SETTING, HotKeys, summary_join
 from feedpulse.plans.reports import feed_trend
 from feedpulse.sources.tables import read_feed, read_table
 from tests.support import assert_same_rows, at, rows_of
@@ -118,3 +118,15 @@ def test_every_hot_key_gets_as_many_shards_as_it_needs(spark):
     assert copies == {-1: 1024, **dict.fromkeys(range(1500), 2), 1500: 1}
     assert hot.join(facts, lookup).count() == 80_001
     assert [part.count() for part in hot.separate(facts)] == [1, 80_000]
+
+
+@pytest.mark.parametrize(("rows_per_task", "is_broadcast"), [(10, True), (9, False)])
+def test_a_summary_is_broadcast_only_if_it_is_small(spark, plan_of, rows_per_task, is_broadcast):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, str(rows_per_task))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = session.range(400).selectExpr("id", "id % 10 AS day")
+    joined = summary_join(facts, facts.groupBy("day").count(), ["day"])
+    plan = plan_of(joined)
+    assert ("BroadcastHashJoin" in plan, "_salt" in plan) == (is_broadcast, not is_broadcast)
+    assert rows_of(joined) == sorted((n % 10, n, 40) for n in range(400))
