@@ -26,7 +26,7 @@ from feedpulse.storage import Folder, drop_scratch_tables
 from feedpulse.streaming.alerts import AnomalyAlerts, IntradayMetrics, SeriesAlerts
 from feedpulse.streaming.audience import DailyAudience, NewUsers
 from feedpulse.streaming.feed import FeedSessions, FeedSlices, TrendingPosts
-from feedpulse.streaming.ingest import MessageIngest
+from feedpulse.streaming.ingest import ExportLoads, MessageIngest
 
 STREAMS = {
     job.name: job
@@ -40,6 +40,7 @@ STREAMS = {
         FeedSessions,
         TrendingPosts,
         MessageIngest,
+        ExportLoads,
     )
 }
 
@@ -155,6 +156,8 @@ def _erase(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     job = STREAMS[arguments.name]
     options = read_options(job, arguments.settings)
+    if "now" in inspect.signature(job).parameters:
+        options["now"] = _now
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
     live = job(build_session(), arguments.output, **options)
     live.watch(arguments.landing, arguments.batch_bytes, **trigger).awaitTermination()

@@ -1,9 +1,16 @@
 """Loading raw exports as they arrive."""
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedpulse.clock import DEFAULT_CLOCK
 from feedpulse.jobs.ingest import LogIntake
-from feedpulse.sources.exports import MESSAGE_EXPORT
+from feedpulse.jobs.store import StoredLog, load_exports
+from feedpulse.sources.exports import EXPORTS, MESSAGE_EXPORT
+from feedpulse.sources.schemas import stacked
 from feedpulse.sources.tables import Tables
 from feedpulse.streaming.job import StreamJob
 
@@ -29,6 +36,38 @@ class MessageIngest(StreamJob):
         return self.intake.outcomes()
 
 
+class ExportLoads(StreamJob):
+    """Adds arriving exports to both stored logs, so that the recurring jobs can run on its output.
+
+    Each batch is one load, whose rows count as loaded at the time that ``now`` gives. An event that
+    an earlier load has brought is not added again, and bad lines go to the quarantines.
+    """
+
+    name = "export_loads"
+    inputs = ("export_lines",)
+    arrival = "line_id"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        *,
+        now: Callable[[], datetime] = lambda: DEFAULT_CLOCK,
+    ):
+        super().__init__(spark, output_dir)
+        self._now = now
+
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return lines
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        load_exports(self.output, batch, f"live-{batch_id:010}", self._now())
+
+    def result(self) -> DataFrame:
+        logs = {export.log_name: StoredLog(self.output, export).events.read() for export in EXPORTS}
+        return stacked(rows.withColumn("log_name", F.lit(name)) for name, rows in logs.items())
+
+
 def stream_ingest_message_log(
     spark: SparkSession, tables: Tables, *, output_dir: str | None = None
 ) -> DataFrame:

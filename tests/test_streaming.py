@@ -9,15 +9,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedpulse.clock import BUCKET
+from feedpulse.plans.audience import audience_overlap
 from feedpulse.sinks.outbox import Outbox
 from feedpulse.sources.schemas import TABLES
 from feedpulse.storage import checkpoint
 from feedpulse.streaming.alerts import AnomalyAlerts, IntradayMetrics, SeriesAlerts
+from feedpulse.streaming.alerts_sql import STREAM_INTRADAY_METRICS, STREAM_SERIES_ALERTS
 from feedpulse.streaming.audience import DailyAudience, NewUsers
 from feedpulse.streaming.audience_sql import STREAM_DAILY_AUDIENCE, STREAM_NEW_USERS
 from feedpulse.streaming.feed import FeedSessions, FeedSlices, TrendingPosts
-from feedpulse.streaming.feed_sql import STREAM_FEED_SESSIONS
-from feedpulse.streaming.ingest import MessageIngest
+from feedpulse.streaming.feed_sql import (
+    STREAM_FEED_SESSIONS,
+    STREAM_FEED_SLICES,
+    STREAM_TRENDING_POSTS,
+)
+from feedpulse.streaming.ingest import ExportLoads, MessageIngest
 from feedpulse.streaming.job import StreamJob
 from tests.support import arrow_table, assert_matches_sql, at, feed_row, message_row, rows_of
 
@@ -180,6 +186,19 @@ def test_the_number_of_deliveries_changes_nothing(spark, awkward, job, statement
     assert_matches_sql(job(narrow).replay(awkward, deliveries), statement, awkward)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(IntradayMetrics, STREAM_INTRADAY_METRICS, id="metrics"),
+        pytest.param(SeriesAlerts, STREAM_SERIES_ALERTS, id="series"),
+        pytest.param(FeedSlices, STREAM_FEED_SLICES, id="slices"),
+        pytest.param(TrendingPosts, STREAM_TRENDING_POSTS, id="posts"),
+    ],
+)
+def test_all_history_in_one_batch_gives_the_same_result(spark, awkward, job, statement):
+    assert_matches_sql(job(spark).replay(awkward, deliveries=1), statement, awkward)
+
+
 def test_a_backlog_of_two_logs_is_worked_off_in_small_batches_off_the_heap(spark, tmp_path):
     # The feed's few files would run hours ahead of the messenger's if each log had its own pace.
     arrivals = [("feed_actions", [feed_row(1, at("20 10:00"))])]
@@ -195,3 +214,17 @@ def test_a_backlog_of_two_logs_is_worked_off_in_small_batches_off_the_heap(spark
     assert rows_of(job.result().select("ts", "views", "messages")) == [(at("20 10:00"), 1, 4)]
     assert query.lastProgress.batchId >= len(arrivals) - 1
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_live_exports_reach_the_stored_logs_once(spark, tmp_path):
+    def view(user: int) -> str:
+        return f"{user}\t1\tview\t2024-01-20 10:00:00\t0\t20\tiOS\tads"
+
+    live = Live(spark, ExportLoads, tmp_path)
+    # The second line is cut short on purpose.
+    live.deliver(export_lines=[(1, "feed", view(1)), (2, "feed", "3\t1\tvi")])
+    message = (5, "message", "2\t1\t2024-01-20 11:00:00")
+    live.deliver(export_lines=[(3, "feed", view(1)), (4, "feed", view(2)), message], crash=True)
+    assert live.rows("log_name", "user_id") == [("feed", 1), ("feed", 2), ("message", 2)]
+    audience = audience_overlap(spark, live.new_job().output.path)
+    assert rows_of(audience.select("dau", "feed_only", "both_services")) == [(2, 1, 1)]
