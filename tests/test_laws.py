@@ -22,8 +22,11 @@ LAWS = {
     "alert_chart_series": """ts < max(ts) OVER (PARTITION BY metric) OR
         value NOT BETWEEN iqr_low AND iqr_up AND value NOT BETWEEN sigma_low AND sigma_up""",
     "app_sessions": "start_time > lag(end_time) OVER (PARTITION BY user_id ORDER BY start_time)",
+    "approx_audience_overlap": f"{SPLIT} = users",
     "approx_load_delays": "p50 <= p95 AND p95 <= p99",
     "audience_overlap": f"{SPLIT} = dau",
+    "conversation_pairs": """sum(a_to_b + b_to_a) OVER () =
+        (SELECT count(*) FROM message_actions WHERE user_id != receiver_id)""",
     "daily_dimension_mart": equal_totals("sum(views), sum(likes), sum(users_sent)", "dimension"),
     "engagement_cube": equal_totals("sum(views), sum(likes)", "sliced_by", "date"),
     "feed_log_compaction": "sum(copies) OVER () = (SELECT count(*) FROM feed_actions)",
@@ -31,6 +34,8 @@ LAWS = {
     "late_row_restatement": "final_value >= reported_value",
     "local_day_kpis": equal_totals("sum(views), sum(likes), sum(messages)", "time_zone"),
     "mart_deduplicate": "sum(copies) OVER () = (SELECT count(*) FROM mart_history)",
+    "messenger_cores": "core BETWEEN 1 AND contacts",
+    "messenger_influence": "score > 0 AND abs(sum(score) OVER () - 1) < 1e-9",
     "messenger_triangles": "sum(triangles) OVER () % 3 = 0",
     "profile_history": """valid_to IS NOT DISTINCT FROM
         lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from)""",
@@ -60,3 +65,10 @@ def test_later_readings_never_change_a_verdict(spark, tables, name):
     query, is_early = catalog.queries()[name], "ts < TIMESTAMP_NTZ '2024-01-17 07:00'"
     early = {"metric_points": read_table(spark, tables, "metric_points").where(is_early)}
     assert_same_rows(rows_of(query(spark, early)), rows_of(query(spark, tables).where(is_early)))
+
+
+def test_components_ignore_the_direction_and_repetition_of_messages(spark, result_of, tables):
+    name, log = "messenger_components", read_table(spark, tables, "message_actions")
+    turned = log.withColumns({"user_id": log.receiver_id, "receiver_id": log.user_id})
+    found = catalog.queries()[name](spark, {"message_actions": turned.union(turned)})
+    assert rows_of(found) == rows_of(result_of(name, tables))
