@@ -12,6 +12,7 @@ line: two bitmaps never differ in more bits than their lines do in tokens.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,16 +61,22 @@ def _bitmaps(sets: Ragged, rows: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _compressed(parcels: Ragged) -> pa.Array:
-    """Entries are mostly small numbers, which Spark's default shuffle codec barely shrinks."""
-    codec = pa.Codec("zstd")
-    packed = (codec.compress(parcel, asbytes=True) for parcel in parcels.to_binary().to_pylist())
-    return pa.array(packed, pa.binary())
+    """Entries are mostly small numbers, which Spark's default shuffle codec barely shrinks.
+
+    A parcel holds the first byte of every entry, then every second byte, and so on. The high bytes
+    thus form runs, which shrink even in the small parcels that many shards make.
+    """
+    codec, entries = pa.Codec("zstd"), parcels.values
+    octets = entries.view(np.uint8).reshape(-1, entries.itemsize)
+    planes = (octets[start:stop].T.tobytes() for start, stop in pairwise(parcels.offsets))
+    return pa.array((codec.compress(parcel, asbytes=True) for parcel in planes), pa.binary())
 
 
 def _decompressed(parcels: pa.Table, kind: np.dtype) -> np.ndarray:
     codec, sizes = pa.Codec("zstd"), parcels["count"].to_numpy() * kind.itemsize
     unpacked = map(codec.decompress, parcels["entries"].to_pylist(), sizes)
-    return np.frombuffer(b"".join(unpacked), kind)
+    planes = (np.frombuffer(parcel, np.uint8).reshape(kind.itemsize, -1) for parcel in unpacked)
+    return np.frombuffer(b"".join(parcel.T.tobytes() for parcel in planes), kind)
 
 
 def rarity_grades(counts: np.ndarray) -> np.ndarray:
@@ -116,7 +123,7 @@ class PrefixFilter:
         bits = _LEAST_BITS
         while bits <= widest.max(initial=0):
             chosen = np.flatnonzero((narrowest <= bits) & (bits <= widest))
-            chosen = chosen[np.argsort(parcels[chosen])]
+            chosen = chosen[np.argsort(parcels[chosen] * len(parcels) + chosen)]
             entries = np.empty(len(chosen), _entry_type(bits))
             for name in LINE:
                 entries[name] = lines[name][rows[chosen]]
