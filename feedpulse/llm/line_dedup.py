@@ -31,7 +31,8 @@ from feedpulse.sources.tables import Tables
 
 _DOCUMENT = ["doc", "variant"]
 _MATCH = tuple(f"match_{name}" for name in LINE)
-_LINES = r"split(text, r'\n')"
+# Given the line feed itself and not its escape, the JVM splits without a regular expression.
+_LINES = "split(text, chr(10))"
 _BYTES_POSTED_TOGETHER = 4 << 20
 
 
