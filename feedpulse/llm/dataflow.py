@@ -24,6 +24,8 @@ _STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 _SLOTS_PER_BLOCK = 1 << 14
+# Less text than this is worked through sooner than it is shuffled and stored.
+_LEAST_BYTES_DEALT = 8 << 20
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -32,6 +34,24 @@ def stored(rows: DataFrame) -> DataFrame:
         return scratch_table(rows)
 
 
+def dealt_to_cores(scan: DataFrame, least_bytes: int = _LEAST_BYTES_DEALT) -> DataFrame:
+    """The rows of a Parquet ``scan``, stored anew in even parts if it leaves most cores idle.
+
+    Spark cannot split a row group, and work on a text costs far more than moving it once. A table
+    with enough files or row groups, or with fewer than ``least_bytes``, is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(scan.inputFiles()) >= cores:
+        return scan
+    origins = scan.select(scan.metadataColumn("_metadata").alias("origin")).select("origin.*")
+    splits = origins.select("file_path", "file_size", "file_block_start").distinct()
+    files = splits.groupBy("file_path", "file_size").count()
+    filled, size = files.agg(F.sum("count"), F.sum("file_size")).first()
+    if not filled or 2 * filled >= cores or size < least_bytes:
+        return scan
+    return stored(scan.repartition(cores))
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedpulse.llm.dataflow import dealt_to_cores
 from feedpulse.sources.schemas import check_columns
 from feedpulse.sources.tables import Tables
 
@@ -25,6 +26,6 @@ def read_corpus(spark: SparkSession, tables: Tables, name: str = "documents") ->
     if isinstance(tables, Mapping):
         rows = tables[name]
     else:
-        rows = spark.read.parquet(f"{tables}/{name}.parquet")
+        rows = dealt_to_cores(spark.read.parquet(f"{tables}/{name}.parquet"))
     check_columns(rows, CORPUS_TABLES[name], name)
     return rows

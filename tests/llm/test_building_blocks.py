@@ -6,10 +6,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from feedpulse.llm.batches import text_slices, whole_groups
 from feedpulse.llm.components import link_components
-from feedpulse.llm.dataflow import BROADCAST_SETTING, join_lookup, sample_texts, stored
+from feedpulse.llm.dataflow import (
+    BROADCAST_SETTING,
+    dealt_to_cores,
+    join_lookup,
+    sample_texts,
+    stored,
+)
 from feedpulse.llm.shingles import shingle_sets
 from feedpulse.llm.tokens import Encoder
 from tests.llm.corpus import ODD_TEXTS, documents, ids_of, load_tokenizer, shingles_of, strings
@@ -72,3 +79,21 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     rows = [(n, f"text {n}") for n in range(1000)]
     first, second = (rows_of(sample_texts(documents(spark, rows, n), 50)) for n in (1, 7))
     assert first == second and 30 <= len(first) <= 50
+
+
+def test_only_a_table_that_would_idle_most_cores_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    docs = documents(spark, [*enumerate(ODD_TEXTS), *[(None, "same again")] * 20])
+    lump, parts, nothing = map(stored, (docs.coalesce(1), docs.repartition(4), docs.limit(0)))
+    dealt = dealt_to_cores(lump, least_bytes=0)
+    assert len(dealt.inputFiles()) == 8
+    assert dealt.dtypes == lump.dtypes and rows_of(dealt) == rows_of(lump)
+    assert dealt_to_cores(lump) is lump
+    assert all(dealt_to_cores(scan, least_bytes=0) is scan for scan in (parts, nothing))
+
+
+def test_a_table_with_a_metadata_column_of_its_own_is_dealt_out_too(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    lump = stored(documents(spark, enumerate(ODD_TEXTS), 1).selectExpr("*", "'own' AS _metadata"))
+    dealt = dealt_to_cores(lump, least_bytes=0)
+    assert dealt is not lump and rows_of(dealt) == rows_of(lump)
