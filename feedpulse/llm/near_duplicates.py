@@ -103,7 +103,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``docs`` with all their columns, keeping of each group one row with the least id.
 
-    Rows without an id stay, and so do documents without words.
+    Rows without an id stay, and so do documents without words. Which of several rows with one id
+    stays follows from their content alone, so a retried task repeats the choice.
     """
     groups = group_near_duplicates(docs, likeness)
     unusual = stored(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
@@ -112,7 +113,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     if repeated.isEmpty():
         return single
     rows = join_lookup(docs, repeated, ["doc_id"], "left_semi")
-    return single.unionByName(rows.dropDuplicates(["doc_id"]))
+    chosen = F.expr("min_by(document, xxhash64(to_json(document))) AS document")
+    firsts = rows.selectExpr("doc_id", "struct(*) AS document").groupBy("doc_id").agg(chosen)
+    return single.unionByName(firsts.select("document.*"))
 
 
 def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:

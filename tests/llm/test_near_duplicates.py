@@ -67,6 +67,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.dtypes == expected.dtypes and rows_of(kept) == rows_of(expected)
 
 
+def test_the_row_that_stays_of_a_repeated_id_does_not_depend_on_order(spark):
+    rows = [(1, "one text", "en", "a"), (1, "one text", "en", "b"), (1, "another", None, None)]
+    forward, backward = (
+        rows_of(drop_near_duplicates(documents(spark, order, 1))) for order in (rows, rows[::-1])
+    )
+    assert forward == backward and len(forward) == 1
+
+
 def test_odd_sketches_estimate_high_similarities_closely():
     sketcher, rng, pairs = Sketcher(), np.random.default_rng(4), np.arange(300)
     for shared, own in [(160, 20), (190, 5)]:
