@@ -14,7 +14,14 @@ def equal_totals(measures: str, of: str, within: str = "1") -> str:
     return f"NOT EXISTS (SELECT 1 FROM ({sums}) GROUP BY scope HAVING count(DISTINCT sums) > 1)"
 
 
+def has_reading(days_ago: int) -> str:
+    is_earlier = f"point.ts = result.ts - INTERVAL {days_ago} DAY"
+    return f"EXISTS (SELECT 1 FROM metric_points point WHERE {SAME_SERIES} AND {is_earlier})"
+
+
 SPLIT = "feed_only + messenger_only + both_services"
+SAME_SERIES = """point.app_id IS NOT DISTINCT FROM result.app_id
+    AND point.metric IS NOT DISTINCT FROM result.metric"""
 
 # Conditions that no row of a query's result may break.
 LAWS = {
@@ -30,6 +37,9 @@ LAWS = {
     "daily_dimension_mart": equal_totals("sum(views), sum(likes), sum(users_sent)", "dimension"),
     "engagement_cube": equal_totals("sum(views), sum(likes)", "sliced_by", "date"),
     "feed_log_compaction": "sum(copies) OVER () = (SELECT count(*) FROM feed_actions)",
+    "first_seen_merge": """start_date IS NOT DISTINCT FROM (
+        SELECT min(time)::DATE FROM feed_actions log
+        WHERE log.user_id = result.user_id AND log.source IS NOT DISTINCT FROM result.source)""",
     "iqr_bands": "NOT is_alert OR count(DISTINCT value) OVER (PARTITION BY app_id, metric) > 1",
     "late_row_restatement": "final_value >= reported_value",
     "local_day_kpis": equal_totals("sum(views), sum(likes), sum(messages)", "time_zone"),
@@ -37,14 +47,26 @@ LAWS = {
     "messenger_cores": "core BETWEEN 1 AND contacts",
     "messenger_influence": "score > 0 AND abs(sum(score) OVER () - 1) < 1e-9",
     "messenger_triangles": "sum(triangles) OVER () % 3 = 0",
+    "period_over_period": f"""(pct_1d IS NULL OR {has_reading(1)})
+        AND (pct_7d IS NULL OR {has_reading(7)})""",
     "profile_history": """valid_to IS NOT DISTINCT FROM
         lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from)""",
     "retention_cohorts": "day_number > 0 OR retention = 1",
+    "robust_baselines": f"""std IS NULL OR kept <= (
+        SELECT count(*) FROM (SELECT DISTINCT * FROM metric_points) point
+        WHERE {SAME_SERIES} AND hour(point.ts) = result.hour_of_day
+            AND abs(point.value - result.mean) <= 3 * result.std + 2e-9)""",
     "rolling_active_users": "dau <= wau AND wau <= mau",
     "sigma_bands": """std = 0 AND NOT is_alert
         OR count(DISTINCT value) OVER (PARTITION BY app_id, metric) > 1""",
     "stream_daily_audience": f"{SPLIT} = dau",
     "stream_feed_slices": equal_totals("sum(events), sum(likes)", "dimension", "event_date"),
+    "user_erasure": """removed + remaining = CASE table_name
+        WHEN 'feed' THEN
+            (SELECT count(*) FROM feed_actions WHERE time::DATE IS NOT DISTINCT FROM result.date)
+        WHEN 'message' THEN
+            (SELECT count(*) FROM message_actions WHERE time::DATE IS NOT DISTINCT FROM result.date)
+        END""",
     "weekly_user_flows": """retained_users + lost_users =
         lag(active_users, 1, 0) OVER (ORDER BY week_start)""",
 }
