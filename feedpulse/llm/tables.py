@@ -18,6 +18,8 @@ CORPUS_TABLES = {
     },
     "benchmark": {"item_id": "bigint", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<float>"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
 
