@@ -10,10 +10,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.clock import DEFAULT_CLOCK, REPORT_DELAY, midnight, open_bucket
+from feedpulse.clock import BUCKET, DAY, DEFAULT_CLOCK, REPORT_DELAY, midnight, open_bucket
 from feedpulse.jobs.directory import UserDirectory
 from feedpulse.jobs.mart import daily_dimension_mart, open_mart
 from feedpulse.jobs.reports import ReportArchive, anomaly_alerts, app_report, feed_report
+from feedpulse.lanes import ALERT_POOL, DAILY_POOL, Lane
 from feedpulse.sinks.outbox import Outbox
 from feedpulse.sinks.progress import RunRecord
 from feedpulse.sources.tables import Tables, read_logs
@@ -31,6 +32,10 @@ JOBS = (*DAILY_JOBS, "anomaly_alerts")
 RETRIES = 2
 RETRY_DELAY = timedelta(minutes=3)
 
+# All attempts at one turn together fit into the time until the job's next turn.
+ALERT_LANE = Lane(ALERT_POOL, BUCKET / (RETRIES + 1))
+DAILY_LANE = Lane(DAILY_POOL, DAY / (RETRIES + 1))
+
 
 def due_jobs(clock: datetime) -> list[str]:
     """The jobs that should have run by ``clock``. The daily reports wait for late rows until 11."""
@@ -54,7 +59,8 @@ def run_jobs(
 
     A job leaves a marker once all its output is stored, so a restart does only what is missing.
     The alerts go first, and every job has had its first attempt before any waits for its second.
-    Failures that outlast the retries are raised at the end. Returns the jobs that ran.
+    An attempt that exceeds its lane's time limit is cancelled and counts as failed. Failures that
+    outlast the retries are raised at the end. Returns the jobs that ran.
     """
     # A log with the wrong columns fails here, before anything is written or retried.
     read_logs(spark, tables)
@@ -65,12 +71,16 @@ def run_jobs(
     )
     names = sorted(due_jobs(clock) if jobs is None else jobs, key=lambda name: name in DAILY_JOBS)
     records = {name: record_of(output, name, clock) for name in names}
+    lanes = {name: DAILY_LANE if name in DAILY_JOBS else ALERT_LANE for name in names}
     waiting = ran = [name for name in names if not records[name].is_finished()]
     for retry in range(RETRIES + 1):
         if retry:
             time.sleep(retry_delay.total_seconds())
         due = clock + retry * retry_delay
-        outcomes = {job: attempt(records[job], partial(work[job], clock), due) for job in waiting}
+        outcomes = {
+            job: attempt(records[job], partial(work[job], clock), due, lanes[job])
+            for job in waiting
+        }
         if not (waiting := [name for name, failure in outcomes.items() if failure]):
             return ran
     raise ExceptionGroup(f"jobs failed at {clock}", [outcomes[name] for name in waiting])
@@ -109,11 +119,14 @@ def record_of(output: Folder, job: str, clock: datetime) -> RunRecord:
     return RunRecord(output, job, turn)
 
 
-def attempt(record: RunRecord, job: Callable[[], object], due: datetime) -> Exception | None:
-    """Run ``job`` once, note the outcome in its ``record``, and return its failure, if any."""
+def attempt(
+    record: RunRecord, job: Callable[[], object], due: datetime, lane: Lane
+) -> Exception | None:
+    """Run ``job`` once in its ``lane``, note the outcome, and return its failure, if any."""
     failure = None
     try:
-        job()
+        with lane.running(record.output.spark, f"{record.job} for {record.turn}"):
+            job()
     except Exception as error:
         logger.warning("%s for %s failed: %r", record.job, record.turn, failure := error)
     record.note(due, failure)

@@ -8,9 +8,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.clock import BUCKET, DAY, DEFAULT_CLOCK, REPORT_DELAY, alert_lookback, midnight
+from feedpulse.clock import (
+    BUCKET,
+    DAY,
+    DEFAULT_CLOCK,
+    REPORT_DELAY,
+    alert_lookback,
+    days_before,
+    midnight,
+)
 from feedpulse.functions.times import moment
-from feedpulse.jobs.runs import RETRIES, RETRY_DELAY, Job, attempt, daily_jobs, record_of
+from feedpulse.jobs.runs import (
+    ALERT_LANE,
+    DAILY_JOBS,
+    DAILY_LANE,
+    RETRIES,
+    RETRY_DELAY,
+    Job,
+    attempt,
+    daily_jobs,
+    record_of,
+)
+from feedpulse.lanes import Lane, warn_unless_fair
+from feedpulse.operators.activity import mart_activity
 from feedpulse.operators.bands import verdicts
 from feedpulse.operators.kpis import ALERT_METRICS, bucket_metrics
 from feedpulse.operators.series import along_buckets, to_long
@@ -80,38 +100,42 @@ def keep_schedule(
     dashboard: str | None = None,
     daily: Mapping[str, Job] | None = None,
     wait_until: Callable[[datetime], None] = lambda due: None,
+    alert_lane: Lane = ALERT_LANE,
+    daily_lane: Lane = DAILY_LANE,
 ) -> list[tuple[str, datetime]]:
     """From ``start`` through ``end``, run the alerts every quarter hour and ``daily`` jobs at 11.
 
     Each job has a thread of its own, in which it calls ``wait_until`` before every attempt; by
-    default that returns at once, which catches up on a stretch of the past. A failed run is tried
-    twice more, three minutes apart. Every attempt is recorded, and a restart skips the runs that
-    finished. Returns the job and time of each run that kept failing.
+    default that returns at once, which catches up on a stretch of the past. The alerts' lane gets
+    free cores before the daily one. A run that fails, or is cancelled at its lane's time limit, is
+    tried twice more, three minutes apart. Every attempt is recorded, and a restart skips the runs
+    that finished. Returns the job and time of each run that kept failing.
     """
     read_logs(spark, tables)
+    warn_unless_fair(spark)
     output = output_folder(spark, output_dir)
     # Settled before the threads start, so that they do not each choose a checkpoint folder.
     shared_folder(spark)
 
-    def keep(name: str, job: Job, turns: list[datetime]) -> list[tuple[str, datetime]]:
+    def keep(name: str, job: Job, turns: list[datetime], lane: Lane) -> list[tuple[str, datetime]]:
         given_up = []
         for turn in turns:
             record = record_of(output, name, turn)
             for retry in range(RETRIES + 1):
                 if not record.is_finished():
                     wait_until(due := turn + retry * RETRY_DELAY)
-                    attempt(record, partial(job, turn), due)
+                    attempt(record, partial(job, turn), due, lane)
             given_up += [] if record.is_finished() else [(name, turn)]
         return given_up
 
     alerts = partial(judge_quarter_hour, tables, output, channel=channel, dashboard=dashboard)
     if daily is None:
         daily = daily_jobs(spark, tables, output_dir, channel=channel, incremental=True)
-    with ThreadPoolExecutor(1 + len(daily)) as pool:
-        lanes = [pool.submit(keep, ALERT_JOB, alerts, _turns(start, end, BUCKET))]
+    with ThreadPoolExecutor(1 + len(daily)) as threads:
+        kept = [threads.submit(keep, ALERT_JOB, alerts, _turns(start, end, BUCKET), alert_lane)]
         at_eleven = _turns(start, end, DAY, REPORT_DELAY)
-        lanes += [pool.submit(keep, name, job, at_eleven) for name, job in daily.items()]
-    return [run for lane in lanes for run in lane.result()]
+        kept += [threads.submit(keep, *job, at_eleven, daily_lane) for job in daily.items()]
+    return [run for schedule in kept for run in schedule.result()]
 
 
 def alert_schedule(
@@ -121,13 +145,17 @@ def alert_schedule(
     clock: datetime = DEFAULT_CLOCK,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Rehearse a bad day: the alerts' verdicts from 11 until ``clock``, as all daily jobs fail."""
+    """Rehearse a bad day: the alerts' verdicts from 11 until ``clock``, as all daily jobs fail.
+
+    Every attempt at a daily job first works through yesterday's logs, beside the alerts.
+    """
 
     def fail(turn: datetime) -> None:
+        mart_activity(*read_logs(spark, tables, days_before(turn.date()))).count()
         raise RuntimeError("this failure is part of a rehearsal")
 
     output = output_folder(spark, output_dir)
-    failing = dict.fromkeys(daily_jobs(spark, tables, output.path), fail)
+    failing = dict.fromkeys(DAILY_JOBS, fail)
     start = midnight(clock.date()) + REPORT_DELAY
     given_up = keep_schedule(spark, tables, output.path, start, clock, daily=failing)
     if missed := [str(turn) for job, turn in given_up if job == ALERT_JOB]:

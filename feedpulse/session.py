@@ -5,7 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from feedpulse.lanes import fair_settings
+
 SETTINGS = {
+    **fair_settings(),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
