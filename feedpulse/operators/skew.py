@@ -28,12 +28,12 @@ class HotKeys:
     further: DataFrame | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the rows per key, which reads only the key columns."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str = "1") -> "HotKeys":
+        """Count the rows per key, each as its ``weight``, which reads no other columns."""
         limit = _rows_per_task(rows)
         hot = (
             rows.groupBy(F.xxhash64(*keys).alias("_hash"))
-            .agg(F.expr(f"int(pow(2, ceil(log2(count(*) / {limit})))) AS _shards"))
+            .agg(F.expr(f"int(pow(2, ceil(log2(sum({weight}) / {limit})))) AS _shards"))
             .where("_shards > 1")
         )
         hottest = dict(hot.orderBy(F.desc("_shards")).take(_KEYS_IN_PLAN))
@@ -61,7 +61,7 @@ class HotKeys:
         """
         if not self:
             return facts
-        salt = "int(pmod(xxhash64(*), _shards)) AS _salt"
+        salt = f"int(pmod({_content_hash(facts)}, _shards)) AS _salt"
         return self._with_shards(facts).selectExpr("* EXCEPT (_shards)", salt)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ class HotKeys:
         # The hottest keys are known already, and pass this join scattered by their rows' content.
         return (
             rows.selectExpr("*", f"{shards} AS _known")
-            .selectExpr("*", f"IF(_known > 1, xxhash64(*), {key}) AS _hash")
+            .selectExpr("*", f"IF(_known > 1, {_content_hash(rows)}, {key}) AS _hash")
             .join(self.further, "_hash", "left")
             .selectExpr("* EXCEPT (_hash, _known, _shards)", "greatest(_known, _shards) AS _shards")
         )
@@ -125,5 +125,14 @@ def per_key(
     return ordinary.unionByName(compute(hot_rows, True)) if hot else ordinary
 
 
+def _content_hash(rows: DataFrame) -> str:
+    """SQL for a hash of all columns. Spark can hash maps and variants only as text."""
+    parts = []
+    for name, kind in rows.dtypes:
+        column = f"`{name.replace('`', '``')}`"
+        parts.append(f"string({column})" if "map<" in kind or "variant" in kind else column)
+    return f"xxhash64({', '.join(parts)})"
+
+
 def _rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))

@@ -12,7 +12,7 @@ from feedpulse.clock import WEEK
 from feedpulse.operators.activity import active_days, app_events, attributable, first_seen
 from feedpulse.operators.skew import HotKeys
 from feedpulse.sources.tables import Tables, read_feed, read_logs
-from feedpulse.storage import checkpoint
+from feedpulse.storage import checkpoint, scratch_table
 
 COHORT = ("start_date", "source")
 
@@ -57,31 +57,47 @@ def activation_funnel(
     """How many of each cohort viewed a post, then liked one, then sent a message.
 
     Each stage is the user's first such event at or after the stage before, and all must happen
-    less than ``within`` after the user's start.
+    less than ``within`` after the user's start. One pass over the logs finds the starts and the
+    busy accounts, and a second keeps the first days of each user, on which the stages then run.
     """
-    feed, messages = (attributable(log) for log in read_logs(spark, tables))
-    stages = {
-        "viewed": feed.where("action = 'view'"),
-        "liked": feed.where("action = 'like'"),
-        "messaged": messages,
-    }
-    hot = HotKeys.measure(app_events(feed, messages), ["user_id"])
-    member = ["user_id", *COHORT, "deadline"]
-    reached = checkpoint(
-        first_seen(feed)
-        .withColumn("deadline", F.col("start_time") + F.lit(within))
-        .withColumnRenamed("start_time", "reached_at")
+    events = attributable(app_events(*read_logs(spark, tables)))
+    seen = checkpoint(
+        events.groupBy("user_id", "source").agg(
+            F.expr("min(IF(in_feed, time, NULL)) AS start_time"), F.expr("count(*) AS events")
+        )
     )
-    arrivals = reached.select(*COHORT, F.lit("new_users").alias("stage"))
-    for stage, events in stages.items():
-        times, hot_times = hot.separate(events.select("user_id", "time"))
-        reached = checkpoint(
-            hot.join(times.union(hot_times.distinct()), reached)
-            .where("time >= reached_at AND time < deadline")
-            .groupBy(*member)
-            .agg(F.min("time").alias("reached_at"))
+    hot = HotKeys.measure(seen, ["user_id"], "events")
+    starts = seen.where("start_time IS NOT NULL").drop("events")
+
+    steps = events.where("NOT in_feed OR action IN ('view', 'like')")
+    early = scratch_table(
+        hot.join(steps.select("user_id", "time", "action"), starts)
+        .where(F.expr("time >= start_time") & (F.col("time") < F.col("start_time") + F.lit(within)))
+        .drop("start_time")
+    )
+    members = checkpoint(
+        early.unionByName(starts, allowMissingColumns=True)
+        .groupBy("user_id", "source")
+        .agg(
+            F.expr("date(min(start_time)) AS start_date"),
+            F.expr("min(IF(action = 'view', time, NULL)) AS viewed_at"),
+            F.expr("max(IF(action IS NULL, time, NULL)) AS last_message"),
+        )
+    )
+    likes = early.where("action = 'like'").selectExpr("user_id", "source AS liked_under", "time")
+    liked = (
+        hot.join(likes, members)
+        .where("source <=> liked_under AND time >= viewed_at")
+        .groupBy("user_id", *COHORT, "last_message")
+        .agg(F.min("time").alias("liked_at"))
+    )
+    return (
+        members.unionByName(liked, allowMissingColumns=True)
+        .groupBy(*COHORT)
+        .agg(
+            F.expr("count_if(liked_at IS NULL) AS new_users"),
+            F.expr("count(viewed_at) AS viewed"),
+            F.expr("count(liked_at) AS liked"),
+            F.expr("count_if(last_message >= liked_at) AS messaged"),
         )
-        arrivals = arrivals.union(reached.select(*COHORT, F.lit(stage)))
-    return arrivals.groupBy(*COHORT).agg(
-        *(F.count_if(F.col("stage") == stage).alias(stage) for stage in ("new_users", *stages))
     )

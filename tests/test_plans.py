@@ -130,3 +130,11 @@ def test_a_summary_is_broadcast_only_if_it_is_small(spark, plan_of, rows_per_tas
     plan = plan_of(joined)
     assert ("BroadcastHashJoin" in plan, "_salt" in plan) == (is_broadcast, not is_broadcast)
     assert rows_of(joined) == sorted((n % 10, n, 40) for n in range(400))
+
+
+def test_hot_rows_are_salted_whatever_their_columns_hold(spark):
+    odd = ["map('a', id) AS tags", "array(struct(map(id, 1))) AS `a.b```", "parse_json('1') AS v"]
+    facts = spark.range(400).selectExpr("0 AS key", *odd)
+    hot = HotKeys.measure(facts, ["key"])
+    assert hot.scatter(facts).select("_salt").distinct().count() == 16
+    assert hot.join(facts, facts.select("key").distinct()).count() == 400
