@@ -15,7 +15,7 @@ from feedpulse.functions.measures import round_half_even
 from feedpulse.operators.bands import BOUNDS, DEFAULT_RULE, BandRule
 from feedpulse.plans import reports
 from feedpulse.sinks.outbox import Outbox
-from feedpulse.sinks.partitioned import PartitionedTable
+from feedpulse.sinks.releases import ReleasedTable
 from feedpulse.sources.schemas import Columns
 from feedpulse.sources.tables import Tables
 from feedpulse.storage import Folder, checkpoint, output_folder
@@ -54,15 +54,22 @@ class ReportArchive:
 
     def __init__(self, output: Folder, report: str):
         self.figures, self.charts = (
-            PartitionedTable(output / report / name, {**columns, "period": "string"}, ["period"])
+            ReleasedTable(output / report / name, {**columns, "period": "string"}, "period")
             for name, columns in zip(("figures", "charts"), _LAYOUTS[report], strict=True)
         )
 
     def store(self, period: str, figures: DataFrame, charts: DataFrame) -> DataFrame:
-        """Replace one period, and return its figures as read back."""
-        self.figures.replace_partition(figures, period=period)
-        self.charts.replace_partition(charts, period=period)
-        return self.figures.read().where(F.col("period") == period).drop("period")
+        """Replace one period, and return its figures as read back.
+
+        Readers get the period as it was until both its figures and its charts are written.
+        """
+        staged = [
+            (table, table.stage(rows.withColumn("period", F.lit(period)), clear=[period]))
+            for table, rows in [(self.figures, figures), (self.charts, charts)]
+        ]
+        for table, release in staged:
+            table.publish(release)
+        return self.figures.read(period).drop("period")
 
 
 def day_period(run_date: date) -> str:

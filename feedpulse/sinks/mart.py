@@ -1,4 +1,4 @@
-"""The dimension mart as a catalog table."""
+"""The dimension mart: stored in releases, and known to the catalog by name."""
 
 import hashlib
 import json
@@ -7,54 +7,83 @@ from datetime import date
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedpulse.sinks.partitioned import PartitionedTable
+from feedpulse.sinks.releases import ADOPTED, Check, ReleasedTable
+from feedpulse.sources.database import table_name
 from feedpulse.sources.schemas import MART, check_columns, conform, ddl
-from feedpulse.storage import Folder, checkpoint
+from feedpulse.storage import Folder
+
+_STORED = {**MART, "release": "int"}
 
 
 class Mart:
-    """An external Parquet table that is split by ``event_date``.
+    """Parquet files that are split by ``event_date`` and change only by whole releases.
 
-    Opening the mart creates the typed table if the catalog lacks it, and adopts the days that lie
-    in its folder already. Without a ``name`` the table is named after its folder, so that marts
-    in different folders never meet.
+    Opening the mart creates the typed table ``<name>_releases`` if the catalog lacks it, and adopts
+    the days that lie in its folder already. ``name`` itself is a view of that table's published
+    days, which one statement switches, so readers by name never see half a release either. Without
+    a ``name`` the mart is named after its folder, so that marts in different folders never meet.
     """
 
     def __init__(self, folder: Folder, name: str | None = None):
         digest = hashlib.sha256(folder.path.encode()).hexdigest()
-        self.name = name or f"dimension_mart_{digest[:16]}"
-        self._spark = folder.spark
-        self._files = PartitionedTable(folder, MART, ["event_date"])
-        location = folder.create()
+        self.name = table_name(name or f"mart_{digest[:16]}")
+        self.files = ReleasedTable(folder, MART, "event_date")
+        self._spark, self._table = folder.spark, f"{self.name}_releases"
+        self._location = folder.create()
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(MART)})"
-            " USING parquet PARTITIONED BY (event_date) LOCATION :location",
-            {"name": self.name, "location": location},
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({ddl(_STORED)})"
+            " USING parquet PARTITIONED BY (release, event_date) LOCATION :location",
+            {"location": self._location},
         )
-        details = self._spark.sql("DESC EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
+        details = self._spark.sql(f"DESC EXTENDED {self._table} AS JSON")
         found = json.loads(details.first()[0])["location"]
-        if urlsplit(unquote(found)) != urlsplit(unquote(location)):
-            raise ValueError(f"the table {self.name} lies in {found}, not in {location}")
-        check_columns(self._spark.table(self.name), MART, self.name, exact=True)
-        self._spark.catalog.recoverPartitions(self.name)
+        if urlsplit(unquote(found)) != urlsplit(unquote(self._location)):
+            raise ValueError(f"the mart {self.name} lies in {found}, not in {self._location}")
+        check_columns(self._spark.table(self._table), _STORED, self._table, exact=True)
+        self._spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._selection('false')}")
+        self._show_published()
 
     def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._spark.table(self.name).select(*MART)
+        """All rows that are published now. Later releases do not change what this returns."""
+        return self._spark.table(self.name)
 
     def load(self, rows: DataFrame, event_dates: Iterable[date] = ()) -> None:
-        """Replace the days that ``rows`` carry, and empty those ``event_dates`` that they lack.
-
-        The load is checked and computed in full before the table is touched.
-        """
-        rows = checkpoint(conform(rows, MART, "mart load", exact=True))
-        self._files.replace_partitions(rows)
-        carried = rows.agg(F.collect_set("event_date")).first()[0]
-        if carried:
-            days = " ".join(f"PARTITION (event_date = DATE '{day}')" for day in carried)
-            register = f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {days}"
-            self._spark.sql(register, {"name": self.name})
-        self._files.empty([day] for day in set(event_dates).difference(carried))
-        self._spark.catalog.refreshTable(self.name)
+        """Replace the days that ``rows`` carry, and empty those ``event_dates`` that they lack."""
+        self._publish(self.files.stage(_checked(rows), clear=event_dates))
+
+    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
+        """Make ``rows`` the whole mart, unless ``check`` raises on them as stored."""
+        self._publish(self.files.stage(_checked(rows), whole=True, check=check))
+
+    def withdraw(self) -> int:
+        """Undo the last load or replacement that still stands, and return its release's number."""
+        release = self.files.withdraw()
+        self._show_published()
+        return release
+
+    def _publish(self, release: int) -> None:
+        self.files.publish(release)
+        self._show_published()
+
+    def _show_published(self) -> None:
+        partitions, addresses, locations = [], ["''"], {}
+        for name, release in self.files.places().items():
+            day = unquote(name.partition("=")[2])
+            partitions.append(f"PARTITION (release = {release}, event_date = '{day}')")
+            addresses.append(f"'{release}/{day}'")
+            if release == ADOPTED:
+                partitions.append(f"LOCATION :day{len(locations)}")
+                locations[f"day{len(locations)}"] = f"{self._location}/{name}"
+        if partitions:
+            register = f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(partitions)}"
+            self._spark.sql(register, locations)
+        is_published = f"concat(release, '/', event_date) IN ({', '.join(addresses)})"
+        self._spark.sql(f"ALTER VIEW {self.name} AS {self._selection(is_published)}")
+
+    def _selection(self, condition: str) -> str:
+        return f"SELECT {', '.join(MART)} FROM {self._table} WHERE {condition}"
+
+
+def _checked(rows: DataFrame) -> DataFrame:
+    return conform(rows, MART, "mart load", exact=True)

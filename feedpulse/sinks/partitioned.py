@@ -1,9 +1,9 @@
 """A Parquet table that is written partition by partition."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedpulse.sources.schemas import Columns, conform, ddl, no_rows
@@ -14,20 +14,43 @@ _ESCAPED = "\"#%'*/:=?[\\]^{\x7f"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Give a small partition one file, and share a large one out among many tasks."""
+    return rows.hint("rebalance", *partition_by).write
+
+
+def partition_name(column: str, value: object) -> str:
+    """The name of the folder in which Spark keeps the rows with that ``value``."""
+    text = _NULL_PARTITION if value in (None, "") else str(value)
+    escaped = (f"%{ord(c):02X}" if c in _ESCAPED or c < " " else c for c in text)
+    return f"{column}={''.join(escaped)}"
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Every write replaces whole partitions, so repeating it never doubles a row."""
+    """Every write replaces whole partitions, so repeating it never doubles a row.
+
+    New files are written aside and moved in at the end, so a write that fails changes nothing. The
+    ``layout`` deals rows out to files.
+    """
 
     folder: Folder
     columns: Columns
     partition_by: Sequence[str]
+    layout: Callable[[DataFrame, Sequence[str]], DataFrameWriter] = rebalanced
 
-    def read(self) -> DataFrame:
-        """The stored rows; none if nothing was written yet."""
-        spark = self.folder.spark
-        if not self.folder.exists():
-            return no_rows(spark, self.columns)
-        return spark.read.schema(ddl(self.columns)).parquet(self.folder.path).select(*self.columns)
+    def read(self, only: Iterable[object] | None = None) -> DataFrame:
+        """The stored rows; none if nothing was written yet.
+
+        With ``only`` some values of the first partition column, no other folders are even listed.
+        """
+        folders = [self.folder]
+        if only is not None:
+            folders = [self.folder / partition_name(self.partition_by[0], value) for value in only]
+        if not (paths := [folder.path for folder in folders if folder.exists()]):
+            return no_rows(self.folder.spark, self.columns)
+        reader = self.folder.spark.read.schema(ddl(self.columns))
+        return reader.option("basePath", self.folder.path).parquet(*paths).select(*self.columns)
 
     def partitions_of(self, rows: DataFrame) -> set[tuple]:
         """The values of each partition that occurs in ``rows``."""
@@ -43,24 +66,18 @@ class PartitionedTable:
         return address(map(F.col, self.partition_by)).isin(listed)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave all others alone.
-
-        Rebalancing gives a small partition one file and shares a large one out among many tasks.
-        """
-        (
-            conform(rows, self.columns, self.folder.path)
-            .hint("rebalance", *self.partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
-            .parquet(self.folder.path)
-        )
+        """Replace the partitions that occur in ``rows`` and leave all others alone."""
+        self._swap_in(self.layout(conform(rows, self.columns, self.folder.path), self.partition_by))
 
     def replace_partition(self, rows: DataFrame, **values: object) -> None:
         """Make ``rows`` the whole content of one named partition, even if there are none."""
-        stored = {name: kind for name, kind in self.columns.items() if name not in values}
-        target = self._folder_of([values[name] for name in self.partition_by])
-        conform(rows, stored, self.folder.path).write.mode("overwrite").parquet(target.path)
+        address = [values[name] for name in self.partition_by]
+        earlier_files = self._folder_of(address).names()
+        named = {name: F.lit(value).cast(self.columns[name]) for name, value in values.items()}
+        self._swap_in(conform(rows.withColumns(named), self.columns, self.folder.path).write)
+        # Every write names its files anew, so the same names mean that there were no rows.
+        if earlier_files and self._folder_of(address).names() == earlier_files:
+            self.empty([address])
 
     def replace_where(self, scope: Column, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of all the partitions that ``scope`` selects."""
@@ -72,16 +89,18 @@ class PartitionedTable:
     def empty(self, partitions: Iterable[Sequence]) -> None:
         """Leave no rows in those of the given partitions that exist."""
         for values in partitions:
-            if self._folder_of(values).exists():
-                named = dict(zip(self.partition_by, values, strict=True))
-                self.replace_partition(no_rows(self.folder.spark, self.columns), **named)
+            if (target := self._folder_of(values)).exists():
+                nothing = no_rows(target.spark, self.columns).drop(*self.partition_by)
+                self.layout(nothing, ()).mode("overwrite").parquet(target.path)
+
+    def _swap_in(self, writer: DataFrameWriter) -> None:
+        replacing = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacing.partitionBy(*self.partition_by).parquet(self.folder.path)
 
     def _folder_of(self, values: Sequence) -> Folder:
         folder = self.folder
         for name, value in zip(self.partition_by, values, strict=True):
-            text = _NULL_PARTITION if value in (None, "") else str(value)
-            escaped = (f"%{ord(c):02X}" if c in _ESCAPED or c < " " else c for c in text)
-            folder /= f"{name}={''.join(escaped)}"
+            folder /= partition_name(name, value)
         return folder
 
 

@@ -41,10 +41,10 @@ class Folder:
         file_system.mkdirs(path)
         return file_system.makeQualified(path).toString()
 
-    def touch(self) -> None:
-        """Leave an empty marker file at this path, unless there is a file already."""
+    def touch(self) -> bool:
+        """Leave an empty marker file at this path, and return whether there was none before."""
         file_system, path = self._resolve()
-        file_system.createNewFile(path)
+        return file_system.createNewFile(path)
 
     def claim(self) -> "OwnFolder":
         """Take this path, where nothing may exist yet, for a folder of the running job's own."""
