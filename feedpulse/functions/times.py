@@ -43,6 +43,21 @@ def slot_number(time: Column | str, width: timedelta) -> Column:
     return F.floor(epoch_seconds(time) / (width // _SECOND))
 
 
+def slot_start(number: Column | str, width: timedelta) -> Column:
+    """The first moment of the slot with that ``number``."""
+    return from_epoch_micros(_column(number) * (width // timedelta.resolution))
+
+
+def epoch_micros(time: Column | str) -> Column:
+    """The microseconds from 1970 until ``time``."""
+    return F.unix_micros(to_instant(time))
+
+
+def from_epoch_micros(micros: Column | str) -> Column:
+    """The time so many microseconds after 1970."""
+    return moment(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * _column(micros)
+
+
 def duration(length: timedelta) -> str:
     """``length`` as Spark's time windows and watermarks take it."""
     return f"{length // timedelta(milliseconds=1)} milliseconds"
@@ -72,7 +87,7 @@ def to_instant(time: Column | str) -> Column:
 
 def from_instant(instant: Column | str) -> Column:
     """What a UTC clock shows at ``instant``, as ``timestamp_ntz``."""
-    return moment(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def _exact_seconds(start: Column | str, end: Column | str) -> Column:

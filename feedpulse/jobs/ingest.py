@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from feedpulse.clock import DEFAULT_CLOCK
 from feedpulse.functions.measures import totals
 from feedpulse.functions.times import date_of, moment
+from feedpulse.sinks.erased import ErasedUsers, with_named_users
+from feedpulse.sinks.logs import LOG_LAYOUT, LogLayout, dated_log
 from feedpulse.sinks.partitioned import PartitionedTable
 from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.exports import ACCEPTED, FEED_EXPORT, ExportFormat, parse_lines
-from feedpulse.sources.schemas import FEED_EVENT, TABLES
-from feedpulse.sources.tables import Tables, read_feed, read_table
+from feedpulse.sources.schemas import FEED_EVENT, LOGS, TABLES
+from feedpulse.sources.tables import Tables, read_feed, read_logs, read_table
 from feedpulse.storage import Folder, checkpoint, output_folder
 
 
@@ -20,15 +22,16 @@ class LogIntake:
     """A typed log and the quarantine for the export lines that did not make it in.
 
     Both keep each named load in partitions of its own. Repeating a load replaces it, and a load
-    under a new name adds to what is there.
+    under a new name adds to what is there. Neither takes in anything of an erased user.
     """
 
     def __init__(self, output: Folder, export: ExportFormat):
-        self._export = export
+        self._output, self._export = output, export
         self.log = PartitionedTable(
             output / f"{export.log_name}_log",
             {"line_id": "bigint", **TABLES[export.table], "date": "date", "load": "string"},
             ["date", "load"],
+            LOG_LAYOUT,
         )
         self.quarantine = PartitionedTable(
             output / f"{export.log_name}_quarantine",
@@ -38,7 +41,8 @@ class LogIntake:
 
     def load(self, lines: DataFrame, name: str, loaded_at: datetime | None = None) -> None:
         """Validate this log's ``lines`` and store each in exactly one of the two tables."""
-        parsed = checkpoint(parse_lines(lines, self._export))
+        named = with_named_users(parse_lines(lines, self._export), self._export)
+        parsed = checkpoint(ErasedUsers.of(self._output).cleared(named))
         is_accepted = F.col("status") == ACCEPTED
         stamp = moment(loaded_at) if loaded_at else F.lit(None).cast("timestamp_ntz")
         self._store(parsed.where(is_accepted).withColumn("loaded_at", stamp), name)
@@ -46,7 +50,8 @@ class LogIntake:
 
     def load_rows(self, rows: DataFrame, name: str) -> None:
         """Store log rows that come typed, from no line."""
-        self._store(rows.withColumn("line_id", F.lit(None).cast("bigint")), name)
+        cleared = ErasedUsers.of(self._output).cleared(rows.select(*TABLES[self._export.table]))
+        self._store(cleared.withColumn("line_id", F.lit(None).cast("bigint")), name)
 
     def outcomes(self) -> DataFrame:
         """Every stored line's ``status``, with the typed fields of those accepted."""
@@ -61,6 +66,16 @@ class LogIntake:
         self.log.replace_where(F.col("load") == name, placed)
 
 
+def copy_logs(tables: Tables, store: Folder, layout: LogLayout = LOG_LAYOUT) -> None:
+    """Store all rows of both logs by date, laid out for lookups, unless that is done already."""
+    logs = read_logs(store.spark, tables)
+    if not (copied := store / "progress" / "logs_copied").exists():
+        erased = ErasedUsers.of(store)
+        for name, log in zip(LOGS, map(erased.cleared, logs), strict=True):
+            dated_log(store, name, layout).replace_partitions(log.select("*", date_of()))
+        copied.touch()
+
+
 def ingest_feed_log(
     spark: SparkSession,
     tables: Tables,

@@ -15,6 +15,7 @@ from feedpulse.jobs.runs import JOBS, run_jobs
 from feedpulse.operators.series import to_long
 from feedpulse.operators.slices import SLICE
 from feedpulse.plans.reports import FEED_REPORT_METRICS
+from feedpulse.sinks.logs import LOG_LAYOUT
 from feedpulse.sinks.partitioned import PartitionedTable
 from feedpulse.sinks.progress import LoadRecord
 from feedpulse.sources.exports import EXPORTS, ExportFormat
@@ -26,16 +27,17 @@ from feedpulse.storage import Folder, content_digest, output_folder
 class StoredLog:
     """One log in a folder that the jobs take as their ``tables``, split by ``date`` and ``load``.
 
-    The intake keeps every row as it came. A load adds to the compacted ``events`` only those that
-    no other load has brought, so earlier files stay as they are and readers can tell what is new.
-    A load that is repeated changes nothing. If its content differs, or its last attempt was cut
-    short, it replaces the earlier one and its dates are compacted anew.
+    The intake keeps every row as it came, less what erasures take out. A load adds to the compacted
+    ``events`` only those that no other load has brought, so earlier files stay as they are and
+    readers can tell what is new. A load that is repeated changes nothing. If its content differs,
+    or its last attempt was cut short, it replaces the earlier one and its dates are compacted anew.
     """
 
     def __init__(self, store: Folder, export: ExportFormat):
         self.intake = LogIntake(store, export)
         columns = {**TABLES[export.table], "date": "date", "load": "string"}
-        self.events = PartitionedTable(store / f"{export.table}.parquet", columns, ["date", "load"])
+        folder = store / f"{export.table}.parquet"
+        self.events = PartitionedTable(folder, columns, ["date", "load"], LOG_LAYOUT)
         self._event = list(export.columns)
         self._records = store / "progress" / "loads" / export.table
 

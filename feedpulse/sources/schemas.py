@@ -59,6 +59,18 @@ TABLES: Mapping[str, Columns] = {
 }
 LOGS = ("feed_actions", "message_actions")
 
+# The live jobs read two more inputs. A tick says that all rows up to its time have been delivered.
+INPUTS: Mapping[str, Columns] = {
+    **TABLES,
+    "delivery_receipts": {"request_id": "bigint", "received_at": "timestamp_ntz"},
+    "clock_ticks": {"ticked_at": "timestamp_ntz"},
+}
+
+# The columns of the logs that name a user.
+ROLES = ("user_id", "receiver_id")
+# Stored logs also number each row's quarter hour since 1970, since Spark can skip by integers.
+QUARTER_HOUR = "quarter_hour"
+
 
 class SchemaError(ValueError):
     """A table lacks a required column, or has it in another type."""

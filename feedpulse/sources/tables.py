@@ -5,7 +5,8 @@ table names to DataFrames, which lets in catalog tables and every other Spark so
 
 Spark's Parquet reader cannot skip row groups by a ``timestamp_ntz`` range. Large logs should thus
 be partitioned by ``date`` (of ``time``), as all logs are that the library stores. Where that column
-exists, every range of time is put on it too, and the other days' folders are not even opened.
+exists, every range of time is put on it too, and the other days' folders are not even opened. The
+same goes for the integer ``quarter_hour`` of those logs, by which most of a day's rows are skipped.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -17,9 +18,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.clock import Period
-from feedpulse.functions.times import date_of, moment
-from feedpulse.sources.schemas import TABLES, check_columns, no_rows
+from feedpulse.clock import BUCKET, Period
+from feedpulse.functions.times import date_of, moment, slot_number
+from feedpulse.sources.schemas import INPUTS, QUARTER_HOUR, check_columns, no_rows
 
 Tables = str | PathLike | Mapping[str, DataFrame]
 
@@ -41,17 +42,22 @@ def read_table(
     also prunes any ``load_date`` folders. ``stored_where`` may use columns that are not declared.
     """
     rows = tables[name] if isinstance(tables, Mapping) else _stored(spark, tables, name)
-    check_columns(rows, TABLES[name], name)
+    check_columns(rows, INPUTS[name], name)
     day = F.col("date") if ("date", "date") in rows.dtypes else date_of()
     if period is not None:
-        rows = _between(rows, "time", "date", period.start, period.end - period.end.resolution)
+        ends = period.start, period.end - period.end.resolution
+        rows = _between(rows, "time", "date", *ends)
+        if (QUARTER_HOUR, "bigint") in rows.dtypes:
+            # The column is null in any files that were written without it.
+            numbers = (slot_number(moment(end), BUCKET) for end in ends)
+            rows = rows.where(F.col(QUARTER_HOUR).between(*numbers) | F.isnull(QUARTER_HOUR))
     if days is not None:
         rows = rows.where(is_among(day, days))
     if loaded_since is not None:
         rows = _between(rows, "loaded_at", "load_date", loaded_since, datetime.max)
     if stored_where is not None:
         rows = rows.where(stored_where)
-    return rows.select(*TABLES[name], day) if with_date else rows.selectExpr(*TABLES[name])
+    return rows.select(*INPUTS[name], day) if with_date else rows.selectExpr(*INPUTS[name])
 
 
 def read_feed(spark: SparkSession, tables: Tables, *, period: Period | None = None) -> DataFrame:
@@ -97,7 +103,7 @@ def _stored(spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame
     except AnalysisException as error:
         # A partitioned table without rows is a folder without files.
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return no_rows(spark, TABLES[name])
+            return no_rows(spark, INPUTS[name])
         raise
 
 
