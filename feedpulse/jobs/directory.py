@@ -2,7 +2,8 @@
 
 The mart needs every profile that a user has ever had, and the app report every user's first day.
 Everything else they read is at most eight days old. With the directory, a daily run costs what
-arrived since the last one, however long the log has grown.
+arrived since the last one, however long the log has grown. It is bucketed by user, so joining the
+day's activity to it shuffles only the day's side.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.operators import activity
+from feedpulse.plans.users import user_activity_enriched
+from feedpulse.sinks.merged import MergedTable
 from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.arrivals import FILE, list_files, may_lie_in
 from feedpulse.sources.schemas import TABLES, no_rows
@@ -26,7 +29,7 @@ class UserDirectory:
     """A row per user, profile and source, with its first ``time`` and its last ``loaded_at``."""
 
     def __init__(self, output: Folder):
-        self.table = SnapshotTable(output / "user_directory", _COLUMNS)
+        self.table = MergedTable(output / "user_directory", _COLUMNS, _entries)
         self._consumed = SnapshotTable(output / "user_directory_files", FILE)
 
     def read(self) -> DataFrame:
@@ -35,7 +38,7 @@ class UserDirectory:
 
     def merge(self, load: DataFrame) -> None:
         """Take in feed rows. Loads may come in any order, overlap and be repeated."""
-        self.table.replace(_entries(self.read().unionByName(load.select(*_COLUMNS))))
+        self.table.add(load)
 
     def refresh(self, tables: Tables) -> "UserDirectory":
         """Make the directory what a rebuild from the whole feed log would give.
@@ -49,7 +52,7 @@ class UserDirectory:
         if not isinstance(tables, Mapping):
             files = list_files(Folder(spark, f"{tables}/feed_actions.parquet"))
         if consumed.isEmpty() or not consumed.join(files, list(FILE), "left_anti").isEmpty():
-            self.table.replace(_entries(read_feed(spark, tables)))
+            self.table.replace(read_feed(spark, tables))
         elif not (new := files.join(consumed, list(FILE), "left_anti")).isEmpty():
             self.merge(read_table(spark, tables, "feed_actions", stored_where=may_lie_in(new)))
         else:
@@ -81,6 +84,14 @@ def user_directory(
     return directory.read().withColumnsRenamed(renamed)
 
 
+def enriched_from_directory(
+    spark: SparkSession, tables: Tables, *, output_dir: str | None = None
+) -> DataFrame:
+    """Each user's daily measures with their profiles, joined from the stored directory in place."""
+    directory = UserDirectory(output_folder(spark, output_dir)).refresh(tables)
+    return user_activity_enriched(spark, tables, profiles=directory.profiles())
+
+
 def _entries(rows: DataFrame) -> DataFrame:
     return (
         rows.where("user_id IS NOT NULL")

@@ -1,6 +1,10 @@
-"""The table of :mod:`feedpulse.jobs.directory` as a rebuild gives it, in DuckDB SQL."""
+"""The results of :mod:`feedpulse.jobs.directory` as a rebuild gives them, in DuckDB SQL."""
+
+from feedpulse.operators.activity_sql import USER_MEASURES
 
 USER_DIRECTORY = """
     SELECT user_id, age, gender, os, source,
            min(time) AS first_time, max(loaded_at) AS last_loaded_at
     FROM feed_actions WHERE user_id IS NOT NULL GROUP BY ALL"""
+
+ENRICHED_FROM_DIRECTORY = f"WITH {USER_MEASURES} SELECT * FROM enriched"

@@ -1,59 +1,74 @@
-"""Erasing users from the stored logs and the user directory, with an account of what changed."""
+"""Erasing users for good from the stored logs and the per-user tables, with an account of it."""
 
 from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.times import date_of
-from feedpulse.jobs.database import extracted_log
 from feedpulse.jobs.directory import UserDirectory
-from feedpulse.jobs.ingest import LogIntake
-from feedpulse.operators.skew import salted_join
+from feedpulse.jobs.ingest import LogIntake, copy_logs
+from feedpulse.jobs.store import StoredLog
+from feedpulse.jobs.upkeep import first_seen_table, profile_table
+from feedpulse.sinks.erased import ErasedUsers, with_named_users
+from feedpulse.sinks.logs import LOG_LAYOUT
+from feedpulse.sinks.merged import MergedTable
 from feedpulse.sinks.partitioned import PartitionedTable, RewritableTable
 from feedpulse.sinks.progress import LoadRecord
-from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.arrivals import partition_columns
 from feedpulse.sources.exports import EXPORTS, ExportFormat
-from feedpulse.sources.schemas import LOGS, stacked
-from feedpulse.sources.tables import Tables, read_feed, read_logs, read_table
+from feedpulse.sources.schemas import QUARTER_HOUR, stacked
+from feedpulse.sources.tables import (
+    Tables,
+    arrived_from,
+    is_among,
+    read_feed,
+    read_logs,
+    read_table,
+)
 from feedpulse.storage import Folder, content_digest, output_folder, scratch_table
 
-_ROLES = ("user_id", "receiver_id")
 _ACCOUNT = {"table_name": "string", "date": "date", "removed": "bigint", "blanked": "bigint"}
 
 
 def erase_users(ids: DataFrame, store_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Erase every ``user_id`` in ``ids`` from the logs in ``store_dir``, and from the directory
-    that the jobs keep in their ``output_dir``, by default the same folder.
+    """Erase every ``user_id`` in ``ids`` from the logs in ``store_dir``, and from the per-user
+    tables that the jobs keep in their ``output_dir``, by default the same folder.
 
-    The users' own rows go, and messages to them lose their ``receiver_id``. This covers the
-    directory's earlier versions, and the intakes and quarantines of logs that were loaded from
-    exports. Only partitions that hold an id are rewritten. After a stop, call it again with the
-    same ids: it finishes the work and still gives the whole account.
+    The users' own rows go, and messages to them lose their ``receiver_id``. In a compacted log,
+    messages that thereby become equal are one event from then on. This covers the tables' earlier
+    versions, and the intakes and quarantines of logs that were loaded from exports. Only dates that
+    hold an id are rewritten. The ids are kept in the store, and every later load is cleared of them
+    before it is stored. After a stop, call this again with the same ids: it finishes the work and
+    still gives the whole account.
 
     Returns, per ``table_name`` and ``date`` that had rows, how many were ``removed`` and
     ``blanked``, and how many rows are ``remaining`` of how many ``users``.
     """
     store = Folder(ids.sparkSession, str(store_dir))
-    directory = UserDirectory(Folder(store.spark, str(output_dir or store_dir))).table
+    output = Folder(store.spark, str(output_dir or store_dir))
+    directory = UserDirectory(output).table
     ids = scratch_table(ids.selectExpr("bigint(user_id) AS user_id").dropna().distinct())
     tables = list(_tables_with_ids(store))
     for table, _ in tables:
         table.recover()
 
-    request = content_digest(ids)
+    users, request = ErasedUsers(ids), content_digest(ids)
     accounts = PartitionedTable(store / "erasures", {**_ACCOUNT, "request": "string"}, ["request"])
     record = LoadRecord(store / "progress" / "erasures", request)
     if not record.is_unfinished():
-        changes = _marked(_people(store, directory), ids).groupBy("table_name", "date")
+        users.record(store, request)
+        changes = users.marked(_people(store, directory)).groupBy("table_name", "date")
         counts = (F.count_if(f"is_{name}").alias(name) for name in ("removed", "blanked"))
         accounts.replace_partition(changes.agg(*counts), request=request)
         record.begin()
     for table, export in tables:
-        _erase(table, export, ids)
-    directory.replace(directory.read().join(ids, "user_id", "left_anti"))
-    directory.empty_earlier_versions()
+        _erase(table, export, users)
+    for kept in (directory, first_seen_table(output), profile_table(output)):
+        if kept.folder.exists():
+            kept.replace(kept.read().join(ids, "user_id", "left_anti"))
+            kept.empty_earlier_versions()
     record.finish(request)
 
     before = accounts.read().where(F.col("request") == request)
@@ -76,32 +91,67 @@ def user_erasure(
 
     The copy and its directory are made in ``output_dir`` unless they are there already.
     """
-    logs, store = read_logs(spark, tables), output_folder(spark, output_dir)
-    if not (copied := store / "progress" / "logs_copied").exists():
-        for name, log in zip(LOGS, logs, strict=True):
-            extracted_log(store, name).replace_partitions(log.select("*", date_of()))
-        UserDirectory(store).refresh(store.path)
-        copied.touch()
+    store = output_folder(spark, output_dir)
+    copy_logs(tables, store)
+    if not (directory := UserDirectory(store)).table.part_sizes():
+        directory.refresh(store.path)
     return erase_users(read_feed(spark, tables).where(F.col("age") < least_age), store.path)
 
 
+def erasure_safe_load(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    least_age: int = 16,
+    resent_from: datetime = datetime(2024, 1, 8),
+    erased_at: datetime = datetime(2024, 1, 15),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store both logs in two overlapping loads with an erasure between them, and count the events.
+
+    The first load ends at ``erased_at``, when everyone who ever gives an age below ``least_age`` is
+    erased. The second goes back to ``resent_from``, and knows of the erasure only from the store.
+    Returns the ``events``, ``users`` and ``null_targets`` that are stored per log and date.
+    """
+    logs = list(zip(EXPORTS, read_logs(spark, tables), strict=True))
+    store = output_folder(spark, output_dir)
+    for export, rows in logs:
+        so_far = rows.where(~arrived_from("loaded_at", erased_at))
+        StoredLog(store, export).add_rows(so_far, "first")
+    erase_users(read_feed(spark, tables).where(F.col("age") < least_age), store.path)
+    events = []
+    for export, rows in logs:
+        log = StoredLog(store, export)
+        log.add_rows(rows.where(arrived_from("loaded_at", resent_from)), "second")
+        events.append(log.events.read().withColumn("log_name", F.lit(export.log_name)))
+    return (
+        stacked(events)
+        .groupBy("log_name", "date")
+        .agg(
+            F.expr("count(*) AS events"),
+            F.expr("count(DISTINCT user_id) AS users"),
+            F.expr("count_if(coalesce(post_id, receiver_id) IS NULL) AS null_targets"),
+        )
+    )
+
+
 def _tables_with_ids(store: Folder) -> Iterator[tuple[RewritableTable, ExportFormat]]:
     for export in EXPORTS:
         log = store / f"{export.table}.parquet"
         if split_by := partition_columns(log):
-            columns = dict(store.spark.read.parquet(log.path).dtypes)
+            columns = dict(store.spark.read.parquet(log.path).drop(QUARTER_HOUR).dtypes)
             # As text, partition values are written back under the names that they were read from.
             columns |= dict.fromkeys(split_by, "string")
-            yield RewritableTable(log, columns, split_by), export
+            yield RewritableTable(log, columns, split_by, LOG_LAYOUT), export
         elif not read_table(store.spark, store.path, export.table).isEmpty():
             raise ValueError(f"{log.path} must be split by date before users can be erased from it")
         intake = LogIntake(store, export)
         for table in (intake.log, intake.quarantine):
             if table.folder.exists():
-                yield RewritableTable(table.folder, table.columns, table.partition_by), export
+                yield RewritableTable(**vars(table)), export
 
 
-def _people(store: Folder, directory: SnapshotTable) -> DataFrame:
+def _people(store: Folder, directory: MergedTable) -> DataFrame:
     """Who is on each row of the two logs and of the directory."""
     parts = (*read_logs(store.spark, store.path), directory.read())
     named = (
@@ -111,30 +161,16 @@ def _people(store: Folder, directory: SnapshotTable) -> DataFrame:
     return stacked(named).select("table_name", "date", "user_id", "receiver_id", "time")
 
 
-def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add ``is_removed`` for the users' own rows, and ``is_blanked`` for other rows to them."""
-    for role in _ROLES:
-        if role in rows.columns:
-            listed = ids.selectExpr(f"user_id AS {role}", f"true AS has_{role}")
-            rows = salted_join(rows, listed, [role], "left")
-        else:
-            rows = rows.withColumn(f"has_{role}", F.lit(False))
-    return rows.selectExpr(
-        "*",
-        "has_user_id IS TRUE AS is_removed",
-        "has_receiver_id IS TRUE AND NOT is_removed AS is_blanked",
-    )
-
-
-def _erase(table: RewritableTable, export: ExportFormat, ids: DataFrame) -> None:
-    """A quarantined line cannot be edited with confidence, so it goes if it names an id at all."""
-    rows, is_raw = table.read(), "line" in table.columns
-    for at, name in enumerate(export.columns):
-        if is_raw and name in _ROLES:
-            rows = rows.withColumn(name, F.get(F.split("line", "\t"), at).try_cast("bigint"))
-    if affected := table.partitions_of(_marked(rows, ids).where("is_removed OR is_blanked")):
+def _erase(table: RewritableTable, export: ExportFormat, users: ErasedUsers) -> None:
+    rows = with_named_users(table.read(), export) if "line" in table.columns else table.read()
+    if not (affected := table.partitions_of(users.named_in(rows))):
+        return
+    is_compacted = list(table.partition_by) == ["date", "load"] and "line_id" not in table.columns
+    if is_compacted and "receiver_id" in table.columns:
+        # A blanked message may now equal one that any other load has brought for that date.
+        scope = rows.where(is_among(F.col("date"), {day for day, _ in affected}))
+        first = (F.min(name).alias(name) for name in ("loaded_at", "load"))
+        table.rewrite(users.cleared(scope).groupBy(*export.columns, "date").agg(*first), scope)
+    else:
         scope = rows.where(table.lies_in(affected))
-        kept = _marked(scope, ids).where(f"NOT (is_removed OR is_blanked AND {is_raw})")
-        if "receiver_id" in table.columns:
-            kept = kept.withColumn("receiver_id", F.expr("IF(is_blanked, NULL, receiver_id)"))
-        table.rewrite(kept, scope)
+        table.rewrite(users.cleared(scope), scope)

@@ -1,7 +1,8 @@
 """Tables that are kept current load by load, without rereading earlier events.
 
 Each ``merge_*`` function takes one load and can be repeated. The job beside it builds the table
-from a stored log, which it cuts into loads at the given moments of arrival.
+from a stored log, which it cuts into loads at the given moments of arrival. The tables with a row
+per user take a load as a delta, so that it costs what it holds and not what is stored.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.times import date_of, loaded_in_time_for_report
 from feedpulse.operators.activity import app_events, attributable, first_seen, timed
 from feedpulse.operators.kpis import daily_usage
+from feedpulse.sinks.merged import MergedTable
 from feedpulse.sinks.outbox import RequestOutbox
 from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.schemas import FEED_EVENT, LOGS
@@ -24,32 +26,28 @@ _ATTRIBUTES = ("gender", "age", "os", "source")
 _RESTATED_METRICS = ["dau", "views", "likes", "messages"]
 
 
-def first_seen_table(output: Folder) -> SnapshotTable:
-    """Each user's first feed date per source, and what the last merge did to it."""
-    columns = {
-        "user_id": "bigint",
-        "source": "string",
-        "start_date": "date",
-        "previous_start_date": "date",
-        "outcome": "string",
-    }
-    return SnapshotTable(output / "first_seen", columns)
-
-
-def merge_first_seen(table: SnapshotTable, load: DataFrame) -> None:
-    """Insert the load's new pairs of user and source, and move starts that late rows predate."""
-    stored = table.read().selectExpr("user_id", "source", "start_date", "start_date AS stored_date")
+def first_seen_table(output: Folder) -> MergedTable:
+    """Each user's first feed date per source, and what the last load did to it."""
     outcome = """CASE WHEN previous_start_date IS NULL THEN 'inserted'
                       WHEN start_date < previous_start_date THEN 'moved' ELSE 'kept' END"""
-    table.replace(
-        stored.unionByName(first_seen(load), allowMissingColumns=True)
-        .groupBy("user_id", "source")
-        .agg(
-            F.min("start_date").alias("start_date"),
-            F.min("stored_date").alias("previous_start_date"),
+
+    def earliest(starts: DataFrame) -> DataFrame:
+        return (
+            starts.groupBy("user_id", "source")
+            .agg(
+                F.expr("min(start_date) AS start_date"),
+                F.expr("min(IF(in_last_load, NULL, start_date)) AS previous_start_date"),
+            )
+            .withColumn("outcome", F.expr(outcome))
         )
-        .withColumn("outcome", F.expr(outcome))
-    )
+
+    columns = {"user_id": "bigint", "source": "string", "start_date": "date"}
+    return MergedTable(output / "first_seen", columns, earliest)
+
+
+def merge_first_seen(table: MergedTable, load: DataFrame) -> None:
+    """Insert the load's new pairs of user and source, and move starts that late rows predate."""
+    table.add(first_seen(load))
 
 
 def first_seen_merge(
@@ -66,30 +64,30 @@ def first_seen_merge(
     return table.read()
 
 
-def profile_table(output: Folder) -> SnapshotTable:
+def profile_table(output: Folder) -> MergedTable:
     """Each user's current attributes, with the ``loaded_at`` of the row that they come from."""
     columns = {
         **{name: FEED_EVENT[name] for name in ("user_id", *_ATTRIBUTES)},
         **dict.fromkeys(("first_seen", "last_seen", "loaded_at"), "timestamp_ntz"),
     }
-    return SnapshotTable(output / "latest_profiles", columns)
 
+    def latest(sightings: DataFrame) -> DataFrame:
+        return (
+            sightings.groupBy("user_id")
+            .agg(
+                F.min("first_seen").alias("first_seen"),
+                F.max(F.struct("last_seen", "loaded_at", *_ATTRIBUTES)).alias("latest"),
+            )
+            .select("user_id", "first_seen", "latest.*")
+            .select(*columns)
+        )
+
+    return MergedTable(output / "latest_profiles", columns, latest)
 
-def merge_profiles(table: SnapshotTable, load: DataFrame) -> None:
+
+def merge_profiles(table: MergedTable, load: DataFrame) -> None:
     """Give each user the attributes of their latest row by event time, stored or loaded."""
-    sightings = attributable(load).selectExpr(
-        "user_id", *_ATTRIBUTES, "time AS first_seen", "time AS last_seen", "loaded_at"
-    )
-    table.replace(
-        table.read()
-        .unionByName(sightings)
-        .groupBy("user_id")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max(F.struct("last_seen", "loaded_at", *_ATTRIBUTES)).alias("latest"),
-        )
-        .select("user_id", "first_seen", "latest.*")
-    )
+    table.add(attributable(load).selectExpr("*", "time AS first_seen", "time AS last_seen"))
 
 
 def latest_profile_upsert(

@@ -12,38 +12,75 @@ _COMMITTED = "_COMMITTED"
 _VERSIONS_KEPT = 2
 
 
+class Versions:
+    """Numbered folders, of which the last that was completed counts.
+
+    There must be one writer at a time. A writer drops the older versions that it wrote itself;
+    those of earlier runs are left to the storage's retention rules.
+    """
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._written: list[OwnFolder] = []
+
+    def current(self) -> Folder | None:
+        """The last complete version, if there is one."""
+        versions = map(self._version, reversed(self._numbers()))
+        return next((version for version in versions if (version / _COMMITTED).exists()), None)
+
+    def claim(self) -> OwnFolder:
+        """The place for the next version."""
+        return self._version(max(self._numbers(), default=0) + 1).claim()
+
+    def commit(self, version: OwnFolder) -> None:
+        """Make a version that is written in full the current one."""
+        (version / _COMMITTED).touch()
+        self._written.append(version)
+        if len(self._written) > _VERSIONS_KEPT:
+            self._written.pop(0).discard()
+
+    def empty_all_but_current(self, columns: Columns) -> None:
+        """Leave no rows in any other version, whether it was completed or not."""
+        current = self.current()
+        for version in map(self._version, self._numbers()):
+            if version != current:
+                no_rows(version.spark, columns).write.mode("overwrite").parquet(version.path)
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name) for name in self._folder.names() if name.isdecimal())
+
+    def _version(self, number: int) -> Folder:
+        return self._folder / f"{number:08d}"
+
+
 class SnapshotTable:
-    """Each write goes to a new numbered folder, and readers see the last one that was completed.
+    """Each write makes a new one of its :class:`Versions`, and readers see the current one.
 
     A write can therefore read the table it replaces, and a stop at any point leaves that table
-    intact. There must be one writer at a time. A writer drops the older versions that it wrote
-    itself; those of earlier runs are left to the storage's retention rules.
+    intact.
     """
 
     def __init__(self, folder: Folder, columns: Columns, partition_by: Sequence[str] = ()):
         self.folder = folder
         self.columns = columns
         self.partition_by = tuple(partition_by)
-        self._written: list[OwnFolder] = []
+        self._versions = Versions(folder)
 
     def read(self) -> DataFrame:
         """The current version; no rows if there is none yet."""
-        current = self._current()
+        current = self._versions.current()
         return self._read(current) if current else no_rows(self.folder.spark, self.columns)
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the table's content, unless ``check`` raises on them as stored."""
-        version = self._version(max(self._numbers(), default=0) + 1).claim()
+        version = self._versions.claim()
         rows = conform(rows, self.columns, self.folder.path)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.parquet(version.path, partitionBy=list(self.partition_by) or None)
         if check is not None:
             check(self._read(version))
-        (version / _COMMITTED).touch()
-        self._written.append(version)
-        if len(self._written) > _VERSIONS_KEPT:
-            self._written.pop(0).discard()
+        self._versions.commit(version)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in the place of the stored rows with their keys. Null keys match nulls."""
@@ -56,23 +93,6 @@ class SnapshotTable:
             .select(*keys, "_values.*")
         )
 
-    def empty_earlier_versions(self) -> None:
-        """Leave no rows in any version but the current one, whether it was completed or not."""
-        current = self._current()
-        for version in map(self._version, self._numbers()):
-            if version != current:
-                no_rows(version.spark, self.columns).write.mode("overwrite").parquet(version.path)
-
-    def _current(self) -> Folder | None:
-        versions = map(self._version, reversed(self._numbers()))
-        return next((version for version in versions if (version / _COMMITTED).exists()), None)
-
-    def _numbers(self) -> list[int]:
-        return sorted(int(name) for name in self.folder.names() if name.isdecimal())
-
-    def _version(self, number: int) -> Folder:
-        return self.folder / f"{number:08d}"
-
     def _read(self, version: Folder) -> DataFrame:
         reader = self.folder.spark.read.schema(ddl(self.columns))
         return reader.parquet(version.path).select(*self.columns)

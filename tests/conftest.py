@@ -50,6 +50,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def narrow(spark: SparkSession) -> SparkSession:
+    """A session with two shuffle partitions, in which a live job's state is quick to open."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample(pytestconfig: pytest.Config) -> str:
     """Realistic tables, large enough to learn from."""

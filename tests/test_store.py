@@ -1,6 +1,7 @@
 """The stored logs: loads, the directory that follows them, and the erasure of users."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,13 @@ from feedpulse.jobs import directory as directory_module
 from feedpulse.jobs.directory import UserDirectory
 from feedpulse.jobs.erasure import erase_users
 from feedpulse.jobs.store import StoredLog, load_exports, reports_from_exports
+from feedpulse.jobs.upkeep import first_seen_table, merge_first_seen
 from feedpulse.plans.logs import sql_source
+from feedpulse.sinks import erased as erased_module
 from feedpulse.sinks.partitioned import RewritableTable
 from feedpulse.sources.exports import FEED_EXPORT
 from feedpulse.sources.schemas import TABLES
-from feedpulse.sources.tables import read_feed, read_table
+from feedpulse.sources.tables import read_feed, read_messages, read_table
 from feedpulse.storage import Folder
 from tests.support import (
     arrow_table,
@@ -40,6 +43,12 @@ def numbered(*lines: tuple[str, str]) -> list[tuple]:
     return [(number, *line) for number, line in enumerate(lines)]
 
 
+def assert_no_trace(user: int, folder: Path) -> None:
+    for file in files_in(folder, "*.parquet"):
+        rows = pq.ParquetFile(file).read(columns=["user_id", "receiver_id", "line"])
+        assert str(user) not in str(rows.to_pylist())
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
@@ -126,10 +135,45 @@ def test_a_stopped_erasure_is_completed_and_leaves_no_trace(spark, store, tmp_pa
         ("message", date(2024, 1, 20), 0, 0, 1, 1),
     ]
     assert untouched and files_in(tmp_path, "date=2024-01-20/**/*") == untouched
-    for file in files_in(tmp_path, "*.parquet"):
-        rows = pq.ParquetFile(file).read(columns=["user_id", "receiver_id", "line"])
-        assert str(erased) not in str(rows.to_pylist())
+    assert_no_trace(erased, tmp_path)
 
     logs = files_in(tmp_path, "date=*/**/*")
     assert {row[2:4] for row in rows_of(erase_users(ids, store.path))} == {(0, 0)}
     assert files_in(tmp_path, "date=*/**/*") == logs
+
+
+@pytest.mark.parametrize("ids_in_plan", [1000, 0])
+def test_resent_lines_bring_nobody_back_and_double_no_message(
+    narrow, tmp_path, monkeypatch, ids_in_plan
+):
+    def load(name: str, *lines: tuple[str, str]) -> None:
+        exports = frame(narrow, TABLES["export_lines"], numbered(*lines))
+        load_exports(store, exports, name, at("21 00:00"))
+
+    monkeypatch.setattr(erased_module, "_IDS_IN_PLAN", ids_in_plan)
+    store, (first, second) = Folder(narrow, str(tmp_path)), (987_654, 987_655)
+    # Without their receivers, the first message and the one of the next load are one event.
+    lines = [message_line(1, first, 19), message_line(1, first, 20), message_line(first, 1, 20)]
+    # The last of these lines is cut short on purpose.
+    lines += [feed_line(first, 19), feed_line(1, 19), ("message", f"1\t{second}")]
+    load("a", *lines)
+    load("b", message_line(1, second, 19))
+    merge_first_seen(first_seen_table(store), read_feed(narrow, store.path))
+    erase_users(narrow.range(first, second + 1).toDF("user_id"), store.path)
+    load("c", *lines, feed_line(second, 20), message_line(2, second, 20))
+
+    messages = read_messages(narrow, store.path).selectExpr("user_id", "receiver_id", "day(time)")
+    assert rows_of(messages) == [(1, None, 19), (1, None, 20), (2, None, 20)]
+    for table in (read_feed(narrow, store.path), first_seen_table(store).read()):
+        assert rows_of(table.select("user_id")) == [(1,)]
+    for user in (first, second):
+        assert_no_trace(user, tmp_path)
+
+
+def test_a_load_is_cleared_of_all_earlier_erasures(spark, store):
+    for user in (1, 2):
+        ids = spark.range(user, user + 1).toDF("user_id")
+        erased_module.ErasedUsers(ids).record(store, f"request {user}")
+    feed = [feed_row(user, at("20 10:00")) for user in (None, 1, 2, 3)]
+    StoredLog(store, FEED_EXPORT).add_rows(frame(spark, TABLES["feed_actions"], feed), "a")
+    assert rows_of(read_feed(spark, store.path).select("user_id")) == [(None,), (3,)]
