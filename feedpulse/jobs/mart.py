@@ -65,7 +65,7 @@ def user_activity_tsv(
     run_date: date = DEFAULT_RUN_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Export yesterday's measures per user and profile as tab-separated files."""
+    """Export yesterday's measures per user and profile as tab-separated files, by ``user_id``."""
     users = user_activity_enriched(spark, tables, period=days_before(run_date))
     export = user_export(output_folder(spark, output_dir))
     export.write(users, run_date)

@@ -30,7 +30,8 @@ class TsvExport:
     r"""Files with a header line, one sub-folder per run date.
 
     Null is ``\N`` and empty text is ``""``. Tabs, line breaks and backslashes inside text are
-    escaped, so that a record is always one line and large files can be read in parallel.
+    escaped, so that a record is always one line and large files can be read in parallel. Taken in
+    the order of their names, the files hold the rows sorted by all columns in turn.
     """
 
     folder: Folder
@@ -38,7 +39,8 @@ class TsvExport:
 
     def write(self, rows: DataFrame, run_date: date) -> None:
         """Make ``rows`` the export of ``run_date``."""
-        escaped = self._on_text(conform(rows, self.columns, "export"), _escape)
+        ordered = conform(rows, self.columns, "export").orderBy(*self.columns)
+        escaped = self._on_text(ordered, _escape)
         escaped.write.mode("overwrite").options(**_OPTIONS).csv(self._path(run_date))
 
     def read(self, run_date: date) -> DataFrame:
