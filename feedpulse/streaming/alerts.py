@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from feedpulse.clock import BUCKET
 from feedpulse.functions.measures import ctr
 from feedpulse.functions.times import duration, from_instant
+from feedpulse.lanes import ALERT_POOL
 from feedpulse.operators import kpis
-from feedpulse.operators.activity import app_events, attributable
+from feedpulse.operators.activity import app_events
 from feedpulse.operators.bands import BOUNDS, DEFAULT_RULE, BandRule, verdicts
 from feedpulse.operators.ranking import top_per_group
 from feedpulse.operators.series import along_readings, readings, to_long
@@ -59,7 +60,8 @@ def closed_buckets(feed: DataFrame, messages: DataFrame) -> DataFrame:
     Streams have no distinct count. Aggregating per user first and per bucket second gives exact
     audiences all the same, and spreads a busy bucket's state over all executors.
     """
-    events = with_watermark(punctual(attributable(app_events(feed, messages))), ALLOWED_DELAY)
+    needed = app_events(feed, messages).select("in_feed", "user_id", "action", "time", "loaded_at")
+    events = with_watermark(punctual(needed), ALLOWED_DELAY)
     return kpis.alert_metrics(
         events.groupBy(F.window("instant", duration(BUCKET)), "user_id")
         .agg(*kpis.usage_of_user())
@@ -88,6 +90,7 @@ class AnomalyAlerts(AppendingJob):
 
     name = "live_alerts"
     inputs = LOGS
+    pool = ALERT_POOL
     columns = {
         "ts": "timestamp_ntz",
         "metric": "string",
@@ -128,7 +131,7 @@ class SeriesAlerts(AppendingJob):
 
     name = "series_alerts"
     inputs = ("metric_points",)
-    arrival = "ts"
+    pool = ALERT_POOL
     columns = {**TABLES["metric_points"], **dict.fromkeys(BOUNDS, "double")}
 
     def __init__(

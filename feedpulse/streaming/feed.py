@@ -2,24 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.clock import BUCKET
-from feedpulse.functions.measures import views_and_likes
-from feedpulse.functions.times import date_of, duration, from_instant, to_instant
+from feedpulse.functions.measures import totals, views_and_likes
+from feedpulse.functions.times import date_of, duration, from_instant, slot_number
 from feedpulse.operators.activity import attributable
 from feedpulse.operators.ranking import top_per_group
 from feedpulse.operators.slices import MART_DIMENSIONS, SLICE, into_slices
 from feedpulse.plans.users import SESSION_GAP
+from feedpulse.sinks.partitioned import PartitionedTable
 from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.tables import Tables
+from feedpulse.storage import checkpoint
 from feedpulse.streaming.job import ALLOWED_DELAY, AppendingJob, StreamJob, punctual, with_watermark
 
 TRENDING_SPAN = timedelta(hours=1)
 TRENDING_POSTS = 3
 
-_STRETCH = 1000
 _VOLUMES = dict.fromkeys(("events", "views", "likes"), "bigint")
 
 
@@ -65,7 +66,12 @@ class FeedSlices(StreamJob):
 
 
 class FeedSessions(AppendingJob):
-    """Appends each visit to the feed once no row can extend it any more."""
+    """Appends each visit to the feed once no row can extend it any more.
+
+    That is decided to the microsecond, which watermarks cannot do. The open visits are therefore
+    handed from batch to batch in a table. Its two slots take turns, so a repeated batch finds the
+    same visits as before.
+    """
 
     name = "feed_sessions"
     inputs = ("feed_actions",)
@@ -74,26 +80,45 @@ class FeedSessions(AppendingJob):
         **dict.fromkeys(("start_time", "end_time"), "timestamp_ntz"),
         **_VOLUMES,
     }
-    # Merging before the shuffle sends a busy account's task a few visits instead of all its rows.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        columns = {**self.columns, "slot": "int"}
+        self._open = PartitionedTable(self.folder / "open", columns, ["slot"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        # Watermarks count milliseconds, so this job's event time has one for each microsecond.
-        micros = F.try_multiply(F.unix_micros(to_instant("time")), F.lit(_STRETCH))
-        # A visit that ends right on the watermark could still be continued, so wait one more tick.
-        delay = ALLOWED_DELAY + timedelta.resolution
-        return (
-            punctual(attributable(feed))
-            .withColumn("instant", F.timestamp_micros(micros))
-            .withWatermark("instant", duration(_STRETCH * delay))
-            .groupBy("user_id", F.session_window("instant", duration(_STRETCH * SESSION_GAP)))
+        return punctual(feed.select("user_id", "action", "time", "loaded_at"))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # Rows within one gap's width share a visit, so even a busy account shuffles only a few.
+        parts = batch.groupBy("user_id", slot_number("time", SESSION_GAP)).agg(
+            F.min("time").alias("start_time"),
+            F.max("time").alias("end_time"),
+            F.count("*").alias("events"),
+            *views_and_likes(),
+        )
+        in_order = Window.partitionBy("user_id").orderBy("start_time")
+        reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        visits = checkpoint(
+            self.open_after(batch_id - 1)
+            .union(parts.select(*self.columns))
+            .withColumn("resumes", F.col("start_time") > reached + SESSION_GAP)
+            .withColumn("visit", F.count_if("resumes").over(in_order))
+            .groupBy("user_id", "visit")
             .agg(
-                F.min("time").alias("start_time"),
-                F.max("time").alias("end_time"),
-                F.count("*").alias("events"),
-                *views_and_likes(),
+                F.min("start_time").alias("start_time"),
+                F.max("end_time").alias("end_time"),
+                *totals(*_VOLUMES),
             )
         )
+        latest = visits.agg(F.max("end_time")).scalar()
+        is_closed = F.col("end_time") + (SESSION_GAP + ALLOWED_DELAY) < latest
+        super().store(visits.where(is_closed), batch_id)
+        self._open.replace_partition(visits.where(~is_closed), slot=batch_id % 2)
+
+    def open_after(self, batch_id: int) -> DataFrame:
+        """The visits that one of the last two batches has left open."""
+        return self._open.read(only=[batch_id % 2]).drop("slot")
 
 
 class TrendingPosts(AppendingJob):
@@ -109,7 +134,7 @@ class TrendingPosts(AppendingJob):
     }
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        views = punctual(feed.where("action = 'view' AND post_id IS NOT NULL"))
+        views = punctual(feed.where("action = 'view' AND post_id IS NOT NULL"), ["time"])
         return (
             with_watermark(views, ALLOWED_DELAY)
             .groupBy(F.window("instant", duration(TRENDING_SPAN), duration(BUCKET)), "post_id")

@@ -20,7 +20,6 @@ class MessageIngest(StreamJob):
 
     name = "message_ingest"
     inputs = ("export_lines",)
-    arrival = "line_id"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
@@ -45,7 +44,6 @@ class ExportLoads(StreamJob):
 
     name = "export_loads"
     inputs = ("export_lines",)
-    arrival = "line_id"
 
     def __init__(
         self,

@@ -1,25 +1,42 @@
 """What all streaming jobs share: how they start, and how stored history is played through them."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedpulse.functions.times import duration, to_instant
+from feedpulse.functions.times import duration, moment, to_instant
+from feedpulse.lanes import POOL_PROPERTY, thread_properties
 from feedpulse.session import session_settings
 from feedpulse.sinks.partitioned import PartitionedTable
-from feedpulse.sources.schemas import TABLES, Columns, conform, ddl
+from feedpulse.sources.schemas import INPUTS, Columns, conform, ddl
 from feedpulse.sources.tables import Tables, arrived_from, read_table
 from feedpulse.storage import Folder, output_folder
 
 # How long the live jobs wait for a row. The batch jobs pick up those that take longer.
 ALLOWED_DELAY = timedelta(minutes=30)
+ROUTES = ("accepted", "late", "early", "invalid")
+
+CLOCK = "clock_ticks"
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+# The column in whose order each input arrives.
+_ARRIVALS = {
+    "feed_actions": "loaded_at",
+    "message_actions": "loaded_at",
+    "export_lines": "line_id",
+    "metric_points": "ts",
+    "send_requests": "queued_at",
+    "delivery_receipts": "received_at",
+    CLOCK: "ticked_at",
+}
 
 # State lives off the heap, where it may outgrow memory, and a batch uploads only what it changed.
 STATE_SETTINGS = {
@@ -39,7 +56,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     inputs: ClassVar[tuple[str, ...]]
-    arrival: ClassVar[str] = "loaded_at"
+    pool: ClassVar[str] = "default"
     output_mode: ClassVar[str] = "append"
     settings: ClassVar[Mapping[str, str]] = {}
 
@@ -62,15 +79,18 @@ class StreamJob(ABC):
 
     def start(self, streams: Mapping[str, DataFrame], **trigger: str | bool) -> StreamingQuery:
         """Start on streams from any source, by input name, with a ``DataStreamWriter`` trigger."""
-        checked = (conform(streams[name], TABLES[name], name) for name in self.inputs)
+        checked = (conform(streams[name], INPUTS[name], name) for name in self.inputs)
         writer = (
             self.transform(*checked)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self.store)
         )
-        # A query takes its own copy of the settings when it starts.
-        with session_settings(self.spark, {**STATE_SETTINGS, **self.settings}):
+        # A query takes its own copy of the settings, and its thread's pool, when it starts.
+        with (
+            session_settings(self.spark, {**STATE_SETTINGS, **self.settings}),
+            thread_properties(self.spark, {POOL_PROPERTY: self.pool}),
+        ):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def watch(
@@ -84,7 +104,7 @@ class StreamJob(ABC):
         landing = Folder(self.spark, str(landing_dir))
         for name in self.inputs:
             (landing / name).create()
-        columns = reduce(or_, (TABLES[name] for name in self.inputs))
+        columns = reduce(or_, (INPUTS[name] for name in self.inputs))
         reader = self.spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
         if batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
@@ -111,22 +131,22 @@ class StreamJob(ABC):
                 name: self._files(name, (landing / name / visible).path) for name in self.inputs
             }
             # What one delivery closes comes out with the next; only the last needs an extra batch.
-            flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(arrived == deliveries)}
-            with session_settings(self.spark, flush):
+            with session_settings(self.spark, {EMPTY_BATCHES: str(arrived == deliveries)}):
                 query = self.start(streams, availableNow=True)
             query.awaitTermination()
         return self.result()
 
     def _files(self, name: str, path: str) -> DataFrame:
-        return self.spark.readStream.schema(ddl(TABLES[name])).parquet(path)
+        return self.spark.readStream.schema(ddl(INPUTS[name])).parquet(path)
 
     def _stage(self, tables: Tables, landing: Folder, deliveries: int) -> None:
         history = {name: read_table(self.spark, tables, name) for name in self.inputs}
-        arrivals = reduce(DataFrame.union, (rows.select(self.arrival) for rows in history.values()))
         shares = [(n + 1) / deliveries for n in range(deliveries)]
-        ends = arrivals.agg(F.percentile_approx(self.arrival, shares, 100)).first()[0] or []
-        delivery = sum((arrived_from(self.arrival, cut).cast("int") for cut in ends[:-1]), F.lit(0))
+        ends = _arrivals(history).agg(F.percentile_approx("arrival", shares, 100).alias("ends"))
+        cuts = ends.select(F.slice("ends", 1, deliveries - 1)).first()[0] or []
         for name, rows in history.items():
+            passed = (arrived_from(_ARRIVALS[name], cut).cast("int") for cut in cuts)
+            delivery = sum(passed, F.lit(0))
             writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
             writer.parquet((landing / name).path)
 
@@ -147,17 +167,75 @@ class AppendingJob(StreamJob):
         return PartitionedTable(self.folder / "rows", columns, ["batch"])
 
 
-def punctual(log: DataFrame) -> DataFrame:
-    """The rows that were loaded neither before their time nor over ``ALLOWED_DELAY`` after it.
+class TimedJob(AppendingJob):
+    """A job that must act when nothing arrives. Its last input is the ticks of a clock.
+
+    Give it those with :func:`tick`. In a replay, the clock ``runs_on`` after the last row.
+    """
+
+    runs_on: ClassVar[timedelta]
+
+    def start(self, streams: Mapping[str, DataFrame], **trigger: str | bool) -> StreamingQuery:
+        """As for any job. Ticks may be among the ``streams``, or land in the job's own folder."""
+        (self.folder / CLOCK).create()
+        ticks = self._files(CLOCK, (self.folder / CLOCK / "*").path)
+        if CLOCK in streams:
+            ticks = ticks.union(conform(streams[CLOCK], INPUTS[CLOCK], CLOCK))
+        return super().start({**streams, CLOCK: ticks.dropna()}, **trigger)
+
+    def replay(self, tables: Tables, deliveries: int = 3) -> DataFrame:
+        history = {name: read_table(self.spark, tables, name) for name in self.inputs[:-1]}
+        end = _arrivals(history).agg((F.max("arrival") + self.runs_on).alias("ticked_at"))
+        return super().replay({**history, CLOCK: end}, deliveries)
+
+
+def tick(landing: Folder, now: datetime | None) -> None:
+    """Tell the timed jobs that watch ``landing`` that all rows up to ``now`` have arrived there.
 
-    Logs arrive in ``loaded_at`` order, so none of these rows is ever behind a watermark of that
-    delay, and a device with a fast clock cannot push the watermark ahead. Which rows count thus
-    never depends on where the batches happen to be cut.
+    The tick is a file like the others, so a job that works off a backlog reads it in its turn.
+    One without a time merely makes the jobs run a batch.
     """
-    time = F.col("time")
-    return log.where(F.col("loaded_at").between(time, time + F.lit(ALLOWED_DELAY)))
+    time = moment(now) if now else F.lit(None).cast("timestamp_ntz")
+    row = landing.spark.range(1, numPartitions=1).select(time.alias("ticked_at"))
+    row.write.parquet((landing / CLOCK / uuid.uuid4().hex).path)
+
+
+def route_counts() -> list[Column]:
+    """Aggregates that count the rows of each of the ``ROUTES``."""
+    return [F.count_if(F.col("route") == route).alias(route) for route in ROUTES]
+
+
+def routed(log: DataFrame, required: Sequence[str] = ("user_id", "time")) -> DataFrame:
+    """Add each row's ``route``: ``invalid`` if a ``required`` column is null, ``early`` if it was
+    loaded before its time, ``late`` if over ``ALLOWED_DELAY`` after it, and else ``accepted``.
+
+    Every batch's progress report counts them as the observed metrics ``routes``.
+    """
+    time, loaded_at = F.col("time"), F.col("loaded_at")
+    route = (
+        F.when(reduce(or_, map(F.isnull, required)), "invalid")
+        .when(loaded_at < time, "early")
+        .when(loaded_at <= time + F.lit(ALLOWED_DELAY), "accepted")
+        .otherwise("late")
+    )
+    return log.withColumn("route", route).observe("routes", *route_counts())
+
+
+def punctual(log: DataFrame, required: Sequence[str] = ("user_id", "time")) -> DataFrame:
+    """The rows that :func:`routed` accepts.
+
+    Logs arrive in ``loaded_at`` order, so none of these rows is ever behind a watermark of the
+    allowed delay, and a device with a fast clock cannot push the watermark ahead. Which rows count
+    thus never depends on where the batches happen to be cut.
+    """
+    return routed(log, required).where("route = 'accepted'").drop("route")
 
 
 def with_watermark(log: DataFrame, delay: timedelta) -> DataFrame:
     """Add ``time`` as the ``instant`` that Spark tracks event time on."""
     return log.withColumn("instant", to_instant("time")).withWatermark("instant", duration(delay))
+
+
+def _arrivals(history: Mapping[str, DataFrame]) -> DataFrame:
+    times = (rows.select(F.col(_ARRIVALS[name]).alias("arrival")) for name, rows in history.items())
+    return reduce(DataFrame.union, times)

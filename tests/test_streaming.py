@@ -1,18 +1,15 @@
 """The live jobs survive a crash in mid-batch and let go of their state."""
 
 import os
-from datetime import timedelta
-from pathlib import Path
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from feedpulse.clock import BUCKET
 from feedpulse.plans.audience import audience_overlap
 from feedpulse.sinks.outbox import Outbox
 from feedpulse.sources.schemas import TABLES
-from feedpulse.storage import checkpoint
 from feedpulse.streaming.alerts import AnomalyAlerts, IntradayMetrics, SeriesAlerts
 from feedpulse.streaming.alerts_sql import STREAM_INTRADAY_METRICS, STREAM_SERIES_ALERTS
 from feedpulse.streaming.audience import DailyAudience, NewUsers
@@ -24,61 +21,12 @@ from feedpulse.streaming.feed_sql import (
     STREAM_TRENDING_POSTS,
 )
 from feedpulse.streaming.ingest import ExportLoads, MessageIngest
-from feedpulse.streaming.job import StreamJob
+from tests.live import Live, both_logs
 from tests.support import arrow_table, assert_matches_sql, at, feed_row, message_row, rows_of
 
 MINUTE = timedelta(minutes=1)
 
 
-class Live:
-    """Delivers files to a job, which is built anew for every run as after a restart."""
-
-    def __init__(self, spark, job_type: type[StreamJob], folder: Path):
-        self.new_job = lambda: job_type(spark, str(folder / "output"))
-        self.landing = folder / "landing"
-
-    def deliver(self, *, crash: bool = False, **rows_by_table: list[tuple]) -> list[int]:
-        """Process the rows and return the sizes of the state that is left.
-
-        With ``crash``, a first attempt stores a batch that has rows and dies before its commit.
-        """
-        for name, rows in rows_by_table.items():
-            (folder := self.landing / name).mkdir(parents=True, exist_ok=True)
-            file = folder / f"{len(list(folder.iterdir()))}.parquet"
-            pq.write_table(arrow_table(TABLES[name], rows), file)
-        if crash:
-            with pytest.raises(StreamingQueryException, match="ConnectionError"):
-                self._run(self._doomed_job())
-        return self._run(self.new_job())
-
-    def rows(self, *columns: str) -> list[tuple]:
-        return rows_of(self.new_job().result().select(*columns))
-
-    def _doomed_job(self) -> StreamJob:
-        job = self.new_job()
-        store = job.store
-
-        def store_and_die(batch, batch_id):
-            store(batch := checkpoint(batch), batch_id)
-            if not batch.isEmpty():
-                raise ConnectionError
-
-        job.store = store_and_die
-        return job
-
-    def _run(self, job: StreamJob) -> list[int]:
-        query = job.watch(str(self.landing), availableNow=True)
-        query.awaitTermination()
-        return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
-
-
-def both_logs(times: list, user: int = 1) -> dict[str, list[tuple]]:
-    return {
-        "feed_actions": [feed_row(user, time) for time in times],
-        "message_actions": [message_row(user, 9, time) for time in times],
-    }
-
-
 def test_a_bucket_is_stored_once_when_it_closes_and_leaves_the_state(spark, tmp_path):
     live = Live(spark, IntradayMetrics, tmp_path)
     live.deliver(**both_logs([at("20 10:00"), at("20 10:44:59.999999")]))
@@ -140,9 +88,11 @@ def test_a_repeated_batch_is_not_added_to_its_slices_twice(spark, tmp_path):
 def test_a_late_row_joins_two_open_sessions_across_a_restart(spark, tmp_path):
     live = Live(spark, FeedSessions, tmp_path)
     apart = [feed_row(1, at("20 10:00")), feed_row(1, at("20 11:00"))]
-    assert live.deliver(feed_actions=apart) == [2]
+    live.deliver(feed_actions=apart)
+    assert live.new_job().open_after(0).count() == 2
     bridge = feed_row(1, at("20 10:30"), delay=30 * MINUTE)
-    assert live.deliver(feed_actions=[bridge, feed_row(2, at("20 12:00:01"))], crash=True) == [1]
+    live.deliver(feed_actions=[bridge, feed_row(2, at("20 12:00:01"))], crash=True)
+    assert live.new_job().open_after(1).count() == 1
     assert live.rows("start_time", "end_time", "events") == [(at("20 10:00"), at("20 11:00"), 3)]
 
 
@@ -171,6 +121,21 @@ def test_a_session_closes_to_the_microsecond(spark, tmp_path):
     assert live.rows("user_id") == [(1,), (500,)]
 
 
+def test_sessions_close_in_any_century(spark, tmp_path):
+    live, years = Live(spark, FeedSessions, tmp_path), (1500, 2024, 2300, 9999)
+    live.deliver(feed_actions=[feed_row(year, datetime(year, 1, 1)) for year in years])
+    assert live.rows("user_id") == [(1500,), (2024,), (2300,)]
+
+
+def test_every_batch_reports_the_rows_that_it_leaves_out(spark, tmp_path):
+    live, time = Live(spark, IntradayMetrics, tmp_path), at("20 10:00")
+    delays = [0, 30, 31, 31, 31, -1]
+    feed = [feed_row(1, time, delay=delay * MINUTE) for delay in delays]
+    live.deliver(feed_actions=feed, message_actions=[message_row(None, 1, time)] * 4)
+    counts = live.progress[0].observedMetrics["routes"].asDict()
+    assert counts == {"accepted": 2, "late": 3, "early": 1, "invalid": 4}
+
+
 @pytest.mark.parametrize("deliveries", [1, 10])
 @pytest.mark.parametrize(
     ("job", "statement"),
@@ -180,9 +145,7 @@ def test_a_session_closes_to_the_microsecond(spark, tmp_path):
         pytest.param(FeedSessions, STREAM_FEED_SESSIONS, id="sessions"),
     ],
 )
-def test_the_number_of_deliveries_changes_nothing(spark, awkward, job, statement, deliveries):
-    narrow = spark.newSession()
-    narrow.conf.set("spark.sql.shuffle.partitions", "2")
+def test_the_number_of_deliveries_changes_nothing(narrow, awkward, job, statement, deliveries):
     assert_matches_sql(job(narrow).replay(awkward, deliveries), statement, awkward)
 
 
