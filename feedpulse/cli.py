@@ -6,7 +6,7 @@ import json
 import logging
 import time
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import get_args
 
@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 
 from feedpulse import catalog
 from feedpulse.jobs.database import extract_logs, publish_mart
+from feedpulse.jobs.drilldown import BUSIEST_ACCOUNTS, drill_down
 from feedpulse.jobs.erasure import erase_users
 from feedpulse.jobs.mart import open_mart
+from feedpulse.jobs.releases import release_mart
 from feedpulse.jobs.runs import JOBS, run_jobs
 from feedpulse.jobs.schedule import keep_schedule
 from feedpulse.jobs.store import load_exports
@@ -25,8 +27,12 @@ from feedpulse.sources.tables import read_table
 from feedpulse.storage import Folder, drop_scratch_tables
 from feedpulse.streaming.alerts import AnomalyAlerts, IntradayMetrics, SeriesAlerts
 from feedpulse.streaming.audience import DailyAudience, NewUsers
+from feedpulse.streaming.delivery import DeliveryTracking
 from feedpulse.streaming.feed import FeedSessions, FeedSlices, TrendingPosts
 from feedpulse.streaming.ingest import ExportLoads, MessageIngest
+from feedpulse.streaming.job import TimedJob, tick
+from feedpulse.streaming.late_rows import LateRowRecovery
+from feedpulse.streaming.silence import SilenceAlerts
 
 STREAMS = {
     job.name: job
@@ -41,8 +47,12 @@ STREAMS = {
         TrendingPosts,
         MessageIngest,
         ExportLoads,
+        LateRowRecovery,
+        SilenceAlerts,
+        DeliveryTracking,
     )
 }
+_SECONDS_BETWEEN_TICKS = 60
 
 
 class UsageError(ValueError):
@@ -101,11 +111,7 @@ def _query(arguments: argparse.Namespace) -> None:
     options |= read_options(query, arguments.settings)
     spark = build_session()
     try:
-        result = query(spark, arguments.tables, **options)
-        if arguments.save:
-            result.write.parquet(arguments.save)
-        else:
-            _show(result)
+        _show(query(spark, arguments.tables, **options), arguments.save)
     finally:
         drop_scratch_tables(spark)
 
@@ -159,8 +165,37 @@ def _stream(arguments: argparse.Namespace) -> None:
     if "now" in inspect.signature(job).parameters:
         options["now"] = _now
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
+    if arguments.lag is not None and not issubclass(job, TimedJob):
+        raise UsageError(f"{job.name} does not follow the clock, so it takes no --lag")
     live = job(build_session(), arguments.output, **options)
-    live.watch(arguments.landing, arguments.batch_bytes, **trigger).awaitTermination()
+
+    def keep_time() -> None:
+        if arguments.lag is not None:
+            tick(Folder(live.spark, arguments.landing), _now() - timedelta(seconds=arguments.lag))
+
+    keep_time()
+    query = live.watch(arguments.landing, arguments.batch_bytes, **trigger)
+    while not query.awaitTermination(_SECONDS_BETWEEN_TICKS):
+        keep_time()
+
+
+def _drill(arguments: argparse.Namespace) -> None:
+    found = drill_down(build_session(), arguments.tables, arguments.bucket, arguments.accounts)
+    _show(found, arguments.save)
+
+
+def _release(arguments: argparse.Namespace) -> None:
+    mart = open_mart(Folder(build_session(), arguments.output), arguments.name)
+    release_mart(mart, arguments.tables, loaded_before=arguments.loaded_before)
+    print(f"published release {max(mart.files.published())}")
+
+
+def _withdraw(arguments: argparse.Namespace) -> None:
+    mart = open_mart(Folder(build_session(), arguments.output), arguments.name)
+    try:
+        print(f"withdrew release {mart.withdraw()}")
+    except LookupError as error:
+        raise UsageError(error) from error
 
 
 def _extract(arguments: argparse.Namespace) -> None:
@@ -179,8 +214,11 @@ def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def _show(result: DataFrame) -> None:
-    result.show(50, truncate=40)
+def _show(result: DataFrame, save: str | None = None) -> None:
+    if save:
+        result.write.parquet(save)
+    else:
+        result.show(50, truncate=40)
 
 
 def _alternatives(annotation: object) -> tuple:
@@ -203,6 +241,8 @@ def _parser() -> argparse.ArgumentParser:
             "default": _now(),
             "help": "the time of the run (default: now)",
         },
+        "--save": {"help": "new folder for the whole result (default: show its head)"},
+        "--name": {"help": "of the mart in the catalog (default: after its folder)"},
         "--channel": {"help": "chat that the messages are for"},
         "--dashboard": {"help": "link that ends every alert"},
         "--set": {
@@ -230,9 +270,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list, "list the queries")
 
-    query = command("query", _query, "run one query", "--tables", "--clock", "--set")
+    query = command("query", _query, "run one query", "--tables", "--clock", "--set", "--save")
     query.add_argument("name", choices=sorted(catalog.queries()), metavar="NAME")
-    query.add_argument("--save", help="new folder for the whole result (default: show its head)")
 
     recurring = ("--tables", "--output", "--clock", "--channel", "--dashboard")
     run = command("run", _run, "run the recurring jobs that are due", *recurring)
@@ -253,6 +292,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with a sub-folder per input table")
     stream.add_argument("--every", help='such as "1 minute" (default: catch up and stop)')
     stream.add_argument("--batch-bytes", type=int, help="input per batch (default: all there is)")
+    stream.add_argument("--lag", type=float, help="tick the clock: rows land within these seconds")
+
+    drill = command("drill", _drill, "look up a quarter hour's raw rows", "--tables", "--save")
+    drill.add_argument("bucket", type=utc_moment, help="any time in the quarter hour")
+    drill.add_argument("--accounts", type=int, default=BUSIEST_ACCOUNTS, help="histories to add")
+
+    mart = ("--output", "--name")
+    release = command("release", _release, "rebuild the mart as one release", "--tables", *mart)
+    release.add_argument("--loaded-before", type=utc_moment, help="default: use all rows")
+    command("withdraw", _withdraw, "undo the mart's last load or release", *mart)
 
     extract = command(
         "extract", _extract, "pull the logs out of a database", "--database", "--output", "--set"
