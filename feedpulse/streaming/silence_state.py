@@ -65,7 +65,7 @@ class Watch:
         if state.hasTimedOut:
             clock = self._next_due(stretches, clock)
         for rows in batches:
-            clock = max(clock, int(rows["clock"].max()))
+            clock = max([clock, *map(int, rows["clock"])])
             for firsts, lasts in zip(rows["firsts"], rows["lasts"], strict=True):
                 stretches += zip(map(int, firsts), map(int, lasts), strict=True)
             stretches = self._joined(stretches)

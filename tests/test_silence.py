@@ -27,10 +27,10 @@ def test_the_timer_raises_a_pending_silence_once_after_a_restart(narrow, tmp_pat
     try:
         patience = time.monotonic() + 40
         while not items_sent(live) and time.monotonic() < patience:
-            time.sleep(0.3)
+            query.awaitTermination(0.3)
         raised_by = len(query.recentProgress)
         while len(query.recentProgress) < raised_by + 2 and time.monotonic() < patience:
-            time.sleep(0.3)
+            query.awaitTermination(0.3)
     finally:
         query.stop()
     assert live.rows("*") == [("feed", START, LAST, None)]
