@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from feedpulse.llm.batches import Batches
 from feedpulse.llm.ragged import Ragged
@@ -65,7 +73,8 @@ def join_lookup(
     If the ``facts`` may be ``skewed``, that shuffle is salted for their hot keys.
     """
     limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = lookup.agg(F.sum(sum(map(_bytes_of, lookup.schema)))).first()[0] or 0
+    per_row = sum(_bytes_of(lookup[at], field.dataType) for at, field in enumerate(lookup.schema))
+    size = lookup.agg(F.sum(per_row)).first()[0] or 0
     if size <= limit:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how) if skewed else facts.join(lookup, list(keys), how)
@@ -74,13 +83,13 @@ def join_lookup(
 def sample_texts(docs: DataFrame, size: int) -> DataFrame:
     """The ``text`` (empty for null) of about ``size`` documents, and never of more.
 
-    The choice follows from a hash of the id, so it does not depend on how rows are partitioned.
-    An id is drawn once, however many rows have it.
+    The choice follows from a hash of id and text, so it does not depend on how rows are
+    partitioned, nor on whether ids are null or shared. Rows equal in both are drawn once.
     """
     stride = max(1, -(-docs.count() // size))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), stride) == 0)
-    texts = chosen.selectExpr("xxhash64(doc_id) AS draw", "coalesce(text, '') AS text")
-    drawn = stored(texts.groupBy("draw").agg(F.min("text").alias("text")))
+    texts = docs.selectExpr("xxhash64(doc_id, text) AS draw", "coalesce(text, '') AS text")
+    chosen = texts.where(F.pmod("draw", stride) == 0)
+    drawn = stored(chosen.groupBy("draw").agg(F.min("text").alias("text")))
     last = drawn.select("draw").orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
     return drawn.where(F.col("draw") <= last).select("text")
 
@@ -101,12 +110,23 @@ def sum_vectors(rows: DataFrame, tally: Callable[[Batches], np.ndarray], length:
         return _added(sums.toArrow().to_batches(), length)
 
 
-def _bytes_of(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return F.coalesce(F.octet_length(field.name).cast("bigint"), F.lit(0)) + 16
-    if isinstance(field.dataType, ArrayType):
-        return F.coalesce(F.array_size(field.name).cast("bigint"), F.lit(0)) * 8 + 24
-    return F.lit(16)
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """What a value takes in a row, with all that is nested in it."""
+    nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = (F.array_size(value).cast("bigint") + 1) * 8
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda n, item: n + _bytes_of(item, kind.elementType))
+    else:
+        content = nothing
+    return F.coalesce(content, nothing) + 16
 
 
 def _in_blocks(vector: np.ndarray) -> Iterator[pa.RecordBatch]:

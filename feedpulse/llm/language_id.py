@@ -91,7 +91,8 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     The score is 1 less the out-of-place distance as a share of the greatest possible one, and the
     margin its lead over the next language; ties go to the first by name. Only the text is looked
     at. If it is null or has no letter, or no language is known, the result is ``und`` with 0 for
-    both. Rows are treated one by one, and no column name can clash.
+    both. Rows are treated one by one and texts of any length whole; no rows give none. No column
+    name can clash.
     """
 
     @F.arrow_udf(_VERDICT)

@@ -5,6 +5,7 @@ of all votes. Its posteriors on a bounded sample are the soft labels of a logist
 hashed word features, which then scores every whole text, also where the labellers abstain.
 """
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -28,7 +29,10 @@ from feedpulse.llm.tables import read_corpus
 from feedpulse.llm.text_measures import MEASURES, let
 from feedpulse.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 SAMPLE_SIZE = 20_000
+MOST_STEPS = 50
 # Votes of this many labellers have about half a million combinations, which are counted in memory.
 MOST_LABELLERS = 12
 
@@ -36,7 +40,6 @@ MOST_LABELLERS = 12
 _SPELLING_SLOTS, _SLOTS = 1 << 10, 1 << 14
 _TRAIT_VALUES = 1 << 9
 _PENALTY = 1e-4
-_MOST_STEPS = 50
 _EXAMPLES = StructType().add("features", VectorUDT()).add("good", "double")
 
 
@@ -85,12 +88,16 @@ def quality_scores(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def train_scorer(
-    docs: DataFrame, labellers: Mapping[str, Labeller] = LABELLERS, sample_size: int = SAMPLE_SIZE
+    docs: DataFrame,
+    labellers: Mapping[str, Labeller] = LABELLERS,
+    sample_size: int = SAMPLE_SIZE,
+    most_steps: int = MOST_STEPS,
 ) -> Scorer:
     """Fit the label model on all ``docs``, and the scorer on at most ``sample_size`` of them.
 
-    A null text counts as empty, and repeated rows count each time. Without any rows the scorer
-    gives every text an even chance.
+    A null text counts as empty, and a long one is read whole. Ids may be null or shared. Repeated
+    rows all vote, but teach the scorer once. Without any rows it gives every text an even chance.
+    If it has not converged after ``most_steps``, that is logged as a warning.
     """
     if not 0 < len(labellers) <= MOST_LABELLERS:
         raise ValueError(f"there must be 1 to {MOST_LABELLERS} labellers")
@@ -109,11 +116,14 @@ def train_scorer(
     if examples.isEmpty():
         return Scorer(np.zeros(_SLOTS), math.log(model.shares[1] / model.shares[0]), accuracies)
     regression = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY, standardization=False, maxIter=_MOST_STEPS, tol=1e-5
+        weightCol="weight", regParam=_PENALTY, standardization=False, maxIter=most_steps, tol=1e-5
     )
     # A soft label is two weighted examples. Neither weight is zero, so both classes always occur.
     both = "stack(2, 1D, greatest(good, 1e-6), 0D, greatest(1 - good, 1e-6)) AS (label, weight)"
     fitted = regression.fit(examples.selectExpr("features", both))
+    if fitted.summary.totalIterations >= most_steps:
+        losses = fitted.summary.objectiveHistory[-2:]
+        logger.warning("the scorer was cut off after %d steps, at losses of %s", most_steps, losses)
     return Scorer(fitted.coefficients.toArray(), fitted.intercept, accuracies)
 
 

@@ -79,14 +79,20 @@ def judge(
     *,
     measures: Sequence[str] = ("n_words",),
     sample_size: int = SAMPLE_SIZE,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Each row as the struct ``document``, its ``measures``, and ``rejected_by`` (null if kept).
 
     The named ``measures`` are taken once for every row, and are then free for all rules. Rows are
     judged one by one, so repeated rows get equal verdicts, and no column name can clash. A null
-    text counts as empty, and a rule whose condition is null does not fire.
+    text counts as empty, a long one is measured whole, and a rule whose condition is null does not
+    fire. No rows give none.
+
+    The rules are timed on a ``sample`` of texts, by default ``sample_size`` of the documents. Of
+    two that do equally well there the cheaper goes first, and then the one that is listed first.
     """
-    profile = profile_rules(sample_texts(docs, sample_size), rules, measures)
+    sample = sample_texts(docs, sample_size) if sample is None else sample
+    profile = profile_rules(sample, rules, measures)
     conditions = _conditions(rules, measures)
     cascade = F.when(F.lit(False), F.lit(None).cast("string"))
     for rule in profile.best_order():

@@ -70,13 +70,16 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, capsys):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(BROADCAST_SETTING, "5000")
     for width, is_broadcast in [(10, True), (1000, False)]:
-        lookup = session.range(10).selectExpr("id", f"repeat('x', {width}) AS text")
-        join_lookup(session.range(20), lookup, ["id"]).explain()
-        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+        for nesting in ("{}", "array(struct(id, {}))", "map(1, array({}))"):
+            content = nesting.format(f"repeat('x', {width})")
+            lookup = session.range(10).selectExpr("id", f"{content} AS content")
+            join_lookup(session.range(20), lookup, ["id"]).explain()
+            assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
-def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
-    rows = [(n, f"text {n}") for n in range(1000)]
+@pytest.mark.parametrize("ids", [range(1000), [None, 7] * 500], ids=["unique", "null or shared"])
+def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark, ids):
+    rows = [(doc_id, f"text {n}") for n, doc_id in enumerate(ids)]
     first, second = (rows_of(sample_texts(documents(spark, rows, n), 50)) for n in (1, 7))
     assert first == second and 30 <= len(first) <= 50
 

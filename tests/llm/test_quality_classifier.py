@@ -1,5 +1,6 @@
 """The label model recovers planted accuracies, and the scorer matches labels that it never saw."""
 
+import math
 import random
 
 import numpy as np
@@ -24,6 +25,37 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert np.mean(by_model == is_good) > np.mean(by_majority == is_good) + 0.1
 
 
+def test_the_fit_on_counts_equals_plain_expectation_maximisation():
+    rng = random.Random(21)
+    chances = ([1, 2, 7], [6, 3, 1])
+    votes = [rng.choices([-1, 0, 1], chances[n % 3 == 0], k=3) for n in range(90)]
+    good = [0.5 if sum(row) == 0 else float(sum(row) > 0) for row in votes]
+    for _ in range(200):
+        joint = []
+        for members, imagined in [([1 - g for g in good], [2, 1, 0.5]), (good, [0.5, 1, 2])]:
+            cast = [list(imagined) for _ in range(3)]
+            for row, member in zip(votes, members, strict=True):
+                for labeller, vote in enumerate(row):
+                    cast[labeller][vote + 1] += member
+            shares = [[count / sum(counts) for count in counts] for counts in cast]
+            own = [[shares[n][vote + 1] for n, vote in enumerate(row)] for row in votes]
+            joint.append([(sum(members) + 1) * math.prod(factors) for factors in own])
+        good = [if_good / (if_bad + if_good) for if_bad, if_good in zip(*joint, strict=True)]
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(np.array(votes)) == pytest.approx(good, abs=1e-5)
+
+
+def test_the_same_texts_are_kept_without_ids_and_a_cut_off_fit_is_logged(spark, caplog):
+    rng = random.Random(22)
+    good = [prose(rng, 60) for _ in range(150)]
+    # These are deliberately corrupted.
+    bad = [prose(rng, 60).upper().replace(" ", "$$ ") for _ in range(50)]
+    docs = documents(spark, [(None, text) for text in good + bad])
+    kept = score(docs, train_scorer(docs, most_steps=5)).where("score >= 0.5")
+    assert rows_of(kept.select("document.text")) == sorted(zip(good))
+    assert "cut off after 5 steps" in caplog.text
+
+
 def test_scores_agree_with_labels_that_were_never_read(spark, sample):
     good = dict(rows_of(spark.read.parquet(f"{sample}/labels.parquet").select("doc_id", "quality")))
     kept = {doc_id: kept for doc_id, _, kept in rows_of(quality_scores(spark, sample))}

@@ -1,6 +1,7 @@
 """The cascade gives the verdicts of all rules at once, and orders them by rejections per cost."""
 
 import random
+from collections import Counter
 
 import duckdb
 import pytest
@@ -14,7 +15,7 @@ from feedpulse.llm.quality_rules import (
 )
 from feedpulse.llm.quality_rules_sql import QUALITY_VERDICTS
 from feedpulse.llm.tables import read_corpus
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import rows_of
 
 
@@ -29,12 +30,25 @@ def assert_verdicts_match_sql(spark, docs) -> list[tuple]:
     return rows_of(found)
 
 
+def plain_counts(text: str | None) -> tuple:
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+    seen = Counter(windows)
+    repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
+    return (
+        *(len(words), sum(map(len, words)), sum(sign in "#*$%&|<>" for sign in text or "")),
+        *(len(lines) - len(set(lines)), len(repeated)),
+        len(words) < 10 or 100 * len(repeated) > 20 * len(words),
+    )
+
+
 def test_verdicts_on_awkward_texts_match_their_sql(spark):
     rng = random.Random(10)
     by_hand = "a b c d e f\nx <y>\na b c d e f\n \n \nx <y>\r"
     texts = [by_hand, "a a a a a", "a a a a a a", *ODD_TEXTS, prose(rng, 30_000, 9)]
     texts += ["".join(rng.choices("ab# \n\t", k=rng.randrange(200))) for _ in range(150)]
     verdicts = assert_verdicts_match_sql(spark, documents(spark, enumerate(texts)))
+    assert [row[1:7] for row in verdicts] == list(map(plain_counts, texts))
     assert verdicts[0] == (0, 16, 20, 4, 1, 16, True, False)
     assert [row[5] for row in verdicts[1:3]] == [0, 6]
 
