@@ -1,8 +1,9 @@
 """Packing documents into training sequences that each hold a set mixture of sources.
 
 Each source's documents are shuffled into a queue of tokens, and deficit round-robin draws from the
-queues. Texts are encoded once, and their ids cross the network once, in blocks of even size
-whatever a source's share. The result does not depend on how the input is partitioned.
+queues. The turns are planned from sizes alone, for any number of sources. Texts are encoded once,
+and their ids cross the network once, in blocks of even size whatever a source's share. The result
+does not depend on how the input is partitioned.
 """
 
 import math
@@ -12,21 +13,27 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.batches import Batches, text_slices
 from feedpulse.llm.dataflow import join_lookup, stored
-from feedpulse.llm.ragged import Ragged, run_starts
+from feedpulse.llm.ragged import Ragged, count_off, run_starts
 from feedpulse.llm.round_robin import RoundRobin
 from feedpulse.llm.tables import read_corpus
 from feedpulse.llm.tokens import BYTES_ENCODED_TOGETHER, Encoder, share_tokenizer
+from feedpulse.operators.ordered import with_running_totals
 from feedpulse.sources.tables import Tables
 
 _PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint,"
     " sequence_id bigint, offset bigint, ids binary"
 )
+_BLOCK = ["queue", "block"]
+_TURN = ["group", *_BLOCK, "begin", "length", "cycle"]
+_BLOCKS_PER_TASK = 16
+# The weight of a share of 0: too little for one token while any other source has some left.
+_LEAST_WEIGHT = 1e-30
 
 
 @dataclass(frozen=True)
@@ -34,18 +41,20 @@ class Packing:
     """How documents are encoded and mixed.
 
     ``targets`` gives sources their share of each window. What they leave of 1 goes to the other
-    sources by their number of tokens, so that by default every window mirrors the corpus. No share
-    is less than one token, and when a source runs dry the others fill in: nothing is left out.
+    sources by their number of tokens, so that by default every window mirrors the corpus. When a
+    source runs dry the others fill in, those with a share of 0 last: nothing is left out.
 
-    The targeted sources and the ``own_queues`` largest have a queue each; all others, and documents
-    without a source, share one more. ``tokens_per_block`` only sets the size of a unit of work.
+    Every source, the null one too, has its own queue and deficit. One whose share of a window is
+    below ``least_turn`` tokens saves up over several windows. That is a 512th of the window by
+    default; more keeps longer stretches of text together, and evens the mixture out more slowly.
+    ``tokens_per_block`` only sets the size of a unit of work.
     """
 
     window: int = 4096
     tokenizer: str = "word_bpe_49k.json"
     end_id: int = 2
     targets: Mapping[str, float] = field(default_factory=dict)
-    own_queues: int = 64
+    least_turn: int | None = None
     tokens_per_block: int = 1 << 20
 
     def __post_init__(self) -> None:
@@ -65,19 +74,30 @@ def pack(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     A document is its text's ids and then the end id; a null or empty text is that id alone. Every
     row is a document, also if its id is null or repeated. Sequences are numbered from 0 and all
-    but the last are full. No rows give no pieces, and other columns are ignored.
+    but the last are full. A text of any length is cut as often as it takes. A queue is in order of
+    a hash of id and text, and rows that tie there are equal. No rows give no pieces, and other
+    columns are ignored.
     """
     encoded = stored(_encoded(docs, packing))
-    sources, schedule = _plan_queues(encoded, packing)
-    queued = _queued(encoded, sources, schedule.totals, packing.tokens_per_block)
+    sizes = encoded.groupBy("queue").agg(F.sum("doc_tokens").alias("size"))
+    large = stored(sizes.where(F.col("size") > packing.tokens_per_block))
+    block = F.floor(F.col("draw") / 2**53 * F.ceil(F.zeroifnull("size") / packing.tokens_per_block))
+    queued = join_lookup(encoded, large, ["queue"], "left", skewed=True).withColumn("block", block)
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
-            is_new = run_starts(batch["queue"].to_numpy()) | run_starts(batch["block"].to_numpy())
-            for first, last in pairwise([*np.flatnonzero(is_new), len(batch)]):
-                yield _pieces(batch[first:last], schedule)
+            is_plan = batch["turns"].is_valid().to_numpy(zero_copy_only=False)
+            for first, last in pairwise([*np.flatnonzero(run_starts(is_plan)), len(batch)]):
+                if is_plan[first]:
+                    runs, done = _runs(batch["turns"][first].values, packing.window), 0
+                else:
+                    yield _pieces(batch[first:last], done, runs, packing.window)
+                    done += batch["doc_tokens"][first:last].to_numpy().sum()
 
-    return queued.mapInArrow(cut, _PIECES)
+    # Each block's plan has no draw, so it sorts just before the block's documents.
+    rows = queued.drop("size", "group").unionByName(_plans(queued, packing), True)
+    ordered = rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "draw", "doc_id", "ids")
+    return ordered.mapInArrow(cut, _PIECES)
 
 
 def manifest(pieces: DataFrame) -> DataFrame:
@@ -122,57 +142,74 @@ def _encoded(docs: DataFrame, packing: Packing) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "source", "doc_tokens", "ids"])
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "text")
-    return texts.mapInArrow(encode, "doc_id bigint, source string, doc_tokens bigint, ids binary")
-
-
-def _plan_queues(encoded: DataFrame, packing: Packing) -> tuple[list[str], RoundRobin]:
-    """The sources of the queues from 1 on, and the schedule; queue 0 is the shared one."""
-    by_source = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    is_targeted = F.col("source").isin(list(packing.targets))
-    largest = by_source.dropna().orderBy(~is_targeted, F.desc("tokens"), "source")
-    tokens = dict(sorted(largest.take(packing.own_queues + len(packing.targets))))
-    in_all = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
-
-    totals = np.array([in_all - sum(tokens.values()), *tokens.values()], np.int64)
-    targets = np.array([math.nan, *(packing.targets.get(source, math.nan) for source in tokens)])
-    is_free = np.isnan(targets)
-    by_size = totals * ((1 - np.nansum(targets)) / max(totals[is_free].sum(), 1))
-    weights = np.maximum(np.where(is_free, by_size, targets), 1 / packing.window)
-    return list(tokens), RoundRobin(totals, weights, packing.window)
-
-
-def _queued(
-    encoded: DataFrame, sources: list[str], totals: np.ndarray, tokens_per_block: int
-) -> DataFrame:
-    """The documents block by block and in order, each with its ``position`` in its ``queue``."""
-    names = F.lit(sources).cast("array<string>")
-    queue = F.coalesce(F.array_position(names, F.col("source")), F.lit(0))
-    blocks = F.get(F.lit((totals // tokens_per_block + 1).tolist()), F.col("queue").cast("int"))
-    drawn = encoded.withColumns(
-        {"queue": queue, "draw": F.shiftrightunsigned(F.xxhash64("doc_id", "doc_tokens"), 11)}
-    ).withColumn("block", F.floor(F.col("draw") / 2**53 * blocks))
-
-    def tokens_before(window: WindowSpec) -> Column:
-        running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("doc_tokens").over(running) - F.col("doc_tokens")
-
-    keys = ["queue", "block"]
-    sizes = drawn.groupBy(*keys).agg(F.sum("doc_tokens").alias("doc_tokens"))
-    base = tokens_before(Window.partitionBy("queue").orderBy("block")).alias("base")
-    in_block = tokens_before(Window.partitionBy(*keys).orderBy("draw", "doc_id", "source", "ids"))
-    placed = join_lookup(drawn, stored(sizes.select(*keys, base)), keys)
-    return placed.withColumn("position", F.col("base") + in_block).drop("draw", "base")
-
-
-def _pieces(docs: pa.RecordBatch, schedule: RoundRobin) -> pa.RecordBatch:
-    """The pieces of documents that follow each other in one queue."""
-    positions, sizes = docs["position"].to_numpy(), docs["doc_tokens"].to_numpy()
-    start, stop = positions[0], positions[-1] + sizes[-1]
-    run_begins, run_places = schedule.runs(docs["queue"][0].as_py(), start, stop)
-    begins = np.union1d(run_begins, positions)
+    schema = "doc_id bigint, source string, doc_tokens bigint, ids binary"
+    targeted = F.lit(list(packing.targets)).cast("array<string>")
+    return texts.mapInArrow(encode, schema).withColumns(
+        {
+            "queue": F.xxhash64("source"),
+            "group": F.zeroifnull(F.array_position(targeted, F.col("source"))),
+            "draw": F.shiftrightunsigned(F.xxhash64("doc_id", "ids"), 11),
+        }
+    )
+
+
+def _round_robin(blocks: DataFrame, packing: Packing) -> RoundRobin:
+    """Each targeted source is a group of its own, from 1 on. All other queues are in group 0."""
+    tokens = dict(blocks.groupBy("group").agg(F.sum("tokens")).collect())
+    shares = [1 - math.fsum(packing.targets.values()), *packing.targets.values()]
+    totals = np.array([tokens.get(group, 0) for group in range(len(shares))], np.int64)
+    weights = np.maximum(np.where(totals > 0, shares, 0), _LEAST_WEIGHT)
+    return RoundRobin(totals, weights, packing.window, packing.least_turn or packing.window // 512)
+
+
+def _plans(queued: DataFrame, packing: Packing) -> DataFrame:
+    """Each block's ``turns``: their ``begin`` in it, ``length``, and ``place`` among all tokens."""
+    sizes = queued.groupBy(*_BLOCK).agg(
+        F.sum("doc_tokens").alias("tokens"), F.min("group").alias("group")
+    )
+    amounts, block = {"stop": F.col("tokens")}, F.col("block")
+    blocks = with_running_totals(sizes, ["queue"], [block], amounts, split=False, block=block)
+    schedule = _round_robin(blocks := stored(blocks), packing)
+
+    def plan(batches: Batches) -> Batches:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            tokens = np.arange(row["stop"] - row["tokens"], row["stop"])
+            cycles = schedule.cycles(row["group"], row["stop_total"], tokens, row["queue"])
+            begins = np.flatnonzero(run_starts(cycles))
+            address = (np.full(len(begins), row[name]) for name in ("group", *_BLOCK))
+            lengths = np.diff(begins, append=len(tokens))
+            yield pa.record_batch([*address, begins, lengths, cycles[begins]], _TURN)
+
+    per_task = _BLOCKS_PER_TASK * packing.tokens_per_block
+    cores = queued.sparkSession.sparkContext.defaultParallelism
+    dealt = blocks.repartition(max(cores, int(schedule.totals.sum()) // per_task), *_BLOCK)
+    turns = stored(dealt.mapInArrow(plan, ", ".join(f"{name} bigint" for name in _TURN)))
+    # Deficits leave a cycle a little short of a window. The untargeted queues make up for that.
+    order, amounts = ["cycle", "group", *_BLOCK, "begin"], {"end": F.col("length")}
+    stretch = F.floor(F.col("cycle") * packing.window / per_task)
+    placed = with_running_totals(turns, [], order, amounts, split=True, block=stretch)
+    listed = "sort_array(collect_list(struct(begin, length, end - length AS place))) AS turns"
+    return placed.groupBy(*_BLOCK).agg(F.expr(listed))
+
+
+def _runs(turns: pa.StructArray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut turns wherever a window ends: where each run begins in its block and among all."""
+    begins, lengths, places = (column.to_numpy() for column in turns.flatten())
+    turn, step = count_off((places + lengths - 1) // window - places // window + 1)
+    run_places = np.maximum(places[turn], (places[turn] // window + step) * window)
+    return begins[turn] + run_places - places[turn], run_places
+
+
+def _pieces(
+    docs: pa.RecordBatch, start: int, runs: tuple[np.ndarray, np.ndarray], window: int
+) -> pa.RecordBatch:
+    """The pieces of documents that follow each other in a block, from its token ``start`` on."""
+    (run_begins, run_places), sizes = runs, docs["doc_tokens"].to_numpy()
+    positions, stop = start + np.cumsum(sizes) - sizes, start + sizes.sum()
+    begins = np.union1d(run_begins[slice(*np.searchsorted(run_begins, [start, stop]))], positions)
     doc = np.searchsorted(positions, begins, side="right") - 1
     run = np.searchsorted(run_begins, begins, side="right") - 1
-    sequence_id, offset = np.divmod(run_places[run] + begins - run_begins[run], schedule.window)
+    sequence_id, offset = np.divmod(run_places[run] + begins - run_begins[run], window)
 
     narrow = Ragged.from_bytes(docs["ids"]).values
     values = narrow.view(f"u{len(narrow) // (stop - start)}").astype("<u4")

@@ -1,59 +1,44 @@
 """Deficit round-robin over token queues, in closed form.
 
 In each cycle a queue earns its share of a window, sends the whole tokens that it has earned, and
-carries the rest as its deficit. Since documents may be cut anywhere, what it has sent after any
-number of cycles is just its earnings rounded down. Every task can therefore work out the deficits
-that reach its part of a queue, without waiting for the tasks before it.
+carries the rest as its deficit. Since documents may be cut anywhere, a token leaves in the cycle in
+which its queue's earnings reach it. Every task can therefore work out the turns of its part of a
+queue, without waiting for the tasks before it and without knowing any other queue.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 
-_CYCLES_AT_ONCE = 4096
+# Rounding must not put a token that is earned exactly at a cycle's end into the next one.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
 class RoundRobin:
-    """Queues that hold ``totals`` tokens and share each ``window`` by positive ``weights``.
+    """Groups of queues with ``totals`` tokens, which share each ``window`` by positive ``weights``.
 
-    The share of a queue that has run dry goes to the others, in proportion.
+    The queues of a group share its earnings by their size, so they run dry together, and the
+    group's share then goes to the others in proportion. A queue that earns fewer than
+    ``least_turn`` tokens a cycle sends that many at a time, once it has earned half of them.
     """
 
     totals: np.ndarray
     weights: np.ndarray
     window: int
+    least_turn: int = 1
 
-    def sent(self, cycles: np.ndarray) -> np.ndarray:
-        """For each number of ``cycles``, a row of the tokens that each queue has sent by then."""
-        order = np.argsort(self.totals / self.weights, kind="stable")
-        drained = np.cumsum(self.totals[order]) - self.totals[order]
-        active = np.cumsum(self.weights[order][::-1])[::-1]
-        due = cycles[:, None] * self.window
-        earned = ((due - drained) / active).max(axis=1, keepdims=True) * self.weights
-        sent = np.minimum(np.floor(earned), self.totals).astype(np.int64)
-        return np.where(due >= self.totals.sum(), self.totals, sent)
+    def cycles(self, group: int, size: int, tokens: np.ndarray, phase: int = 0) -> np.ndarray:
+        """The cycle, from 1, in which a queue of that ``size`` sends each of its ``tokens``.
 
-    def runs(self, queue: int, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Cut the tokens from ``start`` to ``stop`` of a queue wherever a turn or a window ends.
-
-        Returns where each run begins in the queue, and where in the stream of all windows.
+        Different values of ``phase`` keep queues of one size from saving up in step.
         """
-        first, last = max(self._cycle_of(queue, start) - 1, 0), self._cycle_of(queue, stop) + 2
-        begins, places = [], []
-        for cycle in range(first, last, _CYCLES_AT_ONCE):
-            sent = self.sent(np.arange(cycle, min(cycle + _CYCLES_AT_ONCE, last) + 1))
-            others = sent[1:, :queue].sum(axis=1) + sent[:-1, queue + 1 :].sum(axis=1)
-            bounds = np.clip(sent[:, queue], start, stop)
-            begin, end = bounds[:-1], bounds[1:]
-            while (is_open := begin < end).any():
-                begin, end, others = begin[is_open], end[is_open], others[is_open]
-                begins.append(begin)
-                places.append(begin + others)
-                begin = begin + self.window - places[-1] % self.window
-        return np.sort(np.concatenate(begins)), np.sort(np.concatenate(places))
-
-    def _cycle_of(self, queue: int, token: int) -> int:
-        sent = np.minimum(self.weights * (token / self.weights[queue]), self.totals)
-        return math.floor(sent.sum() / self.window)
+        weight = self.weights[group] * (size / self.totals[group])
+        earned = tokens + 1
+        if self.least_turn > 1 and weight / self.weights.sum() * self.window < self.least_turn:
+            begins = tokens - (tokens + phase % self.least_turn) % self.least_turn
+            earned = (np.maximum(begins, 0) + np.minimum(begins + self.least_turn, size) + 1) // 2
+        runs_dry = np.sort(np.append(self.totals / self.weights, 0))
+        in_all = np.minimum(runs_dry[:, None] * self.weights, self.totals).sum(axis=1)
+        windows = np.interp(earned / weight, runs_dry, in_all) / self.window
+        return np.ceil(windows * (1 - _ROUNDING)).astype(np.int64)

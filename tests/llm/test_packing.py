@@ -56,7 +56,7 @@ def test_the_sample_corpus_is_packed_whole_and_every_window_mirrors_it(spark, sa
 
 def test_targets_hold_across_blocks_and_do_not_depend_on_partitions(spark, rows):
     def packed(partitions: int, tokens_per_block: int) -> list[tuple]:
-        settings = {"own_queues": 1, "tokens_per_block": tokens_per_block}
+        settings = {"tokens_per_block": tokens_per_block}
         packing = Packing(window=100, targets={"books": 0.505, "code": 0.25}, **settings)
         return rows_of(manifest(pack(with_clashes(documents(spark, rows, partitions)), packing)))
 
@@ -81,24 +81,42 @@ def test_the_closed_form_equals_round_robin_played_step_by_step():
     totals, weights = [1000, 300, 0, 2000], [Fraction(n, 64) for n in (13, 21, 1, 30)]
     schedule = RoundRobin(np.array(totals), np.array(weights, float), 10)
     deficits, sent = [0] * 4, [0] * 4
+    cycles = {n: schedule.cycles(n, totals[n], np.arange(totals[n])) for n in (0, 1, 3)}
     for cycle in range(1, 90):
         for queue in (0, 1, 3):
             deficits[queue] += 10 * weights[queue]
             sent[queue] += math.floor(deficits[queue])
             deficits[queue] %= 1
-        assert schedule.sent(np.array([cycle])).tolist() == [sent]
+            assert np.count_nonzero(cycles[queue] <= cycle) == sent[queue]
 
 
-def test_runs_fill_the_stream_once_whatever_the_weights():
+def test_a_queue_keeps_its_order_and_cycles_fill_windows_whatever_the_weights():
     rng = np.random.default_rng(9)
     for _ in range(100):
         totals, window = rng.integers(1, 300, 4), int(rng.integers(1, 40))
-        schedule, stream = RoundRobin(totals, rng.random(4) ** 3 + 1e-3, window), []
-        for queue, total in enumerate(totals):
-            cut = int(rng.integers(total))
-            for start, stop in [(0, cut), (cut, total)][cut == 0 :]:
-                begins, places = schedule.runs(queue, start, stop)
-                for place, length in zip(places, np.diff(begins, append=stop), strict=True):
-                    assert place // window == (place + length - 1) // window
-                    stream += range(place, place + length)
-        assert sorted(stream) == list(range(totals.sum()))
+        schedule = RoundRobin(totals, rng.random(4) ** 3 + 1e-3, window)
+        cycles = [schedule.cycles(n, total, np.arange(total)) for n, total in enumerate(totals)]
+        assert all((np.diff(own) >= 0).all() for own in cycles)
+        sent = np.cumsum(np.bincount(np.concatenate(cycles)))
+        deficits = np.minimum(np.arange(len(sent)) * window, totals.sum()) - sent
+        assert deficits.min() >= 0 and deficits.max() < len(totals) and deficits[-1] == 0
+
+
+def test_each_of_500_sources_holds_its_share_and_a_share_of_nothing_comes_last(spark):
+    rng = random.Random(19)
+    rows = [(n, prose(rng, rng.choice([5, 60])), None, f"source {n % 500}") for n in range(1500)]
+    pieces = rows_of(manifest(pack(documents(spark, rows), Packing(targets={"source 0": 0}))))
+    assert_pieces_tile_documents_and_sequences(pieces, {row[0]: row[1] for row in rows}, 4096)
+    sent = np.zeros((500, max(row[5] for row in pieces) + 1))
+    for _, _, length, _, _, sequence, _, source in pieces:
+        sent[int(source.split()[1]), sequence] += length
+    assert sent[0, :-2].sum() == 0 and max(pieces, key=lambda row: row[5:7])[7] == "source 0"
+    shares = 4096 * sent[1:].sum(axis=1, keepdims=True) / sent[1:].sum()
+    deficits = shares * np.arange(1, sent.shape[1] - 1) - np.cumsum(sent[1:, :-2], axis=1)
+    assert (np.abs(deficits) <= shares + 8).all()
+
+
+def test_longer_turns_keep_more_of_a_text_together(spark, rows):
+    pieces = rows_of(manifest(pack(documents(spark, rows), Packing(window=100, least_turn=300))))
+    assert_pieces_tile_documents_and_sequences(pieces, {row[0]: row[1] for row in rows}, 100)
+    assert np.mean([row[2] for row in pieces if row[4] > 5000]) > 70
