@@ -17,9 +17,12 @@ class Feistel:
     key: bytes = field(repr=False)
     step: int = 1
 
-    def move(self, number: int, size: int, tweak: str) -> int:
-        """The neighbour of ``number`` among 0 to ``size`` - 1; each ``tweak`` has its own cycle."""
-        seed = hashlib.blake2b(f"{tweak}/{size:x}/".encode() + self.key).digest()
+    def move(self, number: int, size: int, tweak: str, block: int = 0) -> int:
+        """The neighbour of ``number`` among 0 to ``size`` - 1.
+
+        Each ``tweak`` has its own cycle, and so has each ``block`` of a long value.
+        """
+        seed = hashlib.blake2b(f"{tweak}{block or ''}/{size:x}/".encode() + self.key).digest()
         place = _permute(number, size, seed, range(_PASSES))
         return _permute((place + self.step) % size, size, seed, range(_PASSES)[::-1])
 

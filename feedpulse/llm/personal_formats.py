@@ -1,7 +1,8 @@
 """The kinds of personal data: how each is spotted, validated, and renumbered within its format.
 
 A kind's function takes the matched text and a ``move`` that permutes a range of numbers. It returns
-a valid value of the same kind, length and layout, or None if the text is not valid itself.
+a valid value of the same kind, length and layout, or None if the text is not valid itself. Where
+the match runs on beyond the value, the result stands only for its beginning.
 """
 
 import math
@@ -10,11 +11,36 @@ import string
 import unicodedata
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 
-Move = Callable[[int, int], int]
+Move = Callable[..., int]
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-_DATE_LAYOUTS = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}
+# The length of an international bank account number, and the countries that have it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_LENGTHS = {code: size for size, codes in _IBAN_COUNTRIES.items() for code in codes.split()}
+# The calling codes of one and of two digits. All others have three.
+_CALLING_CODE = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...")
+_CHARACTERS_PER_BLOCK = 256
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
@@ -32,6 +58,9 @@ def _card(text: str, move: Move) -> str | None:
 
 def _iban(text: str, move: Move) -> str | None:
     """Keeps the country, and gets new check digits modulo 97."""
+    length = _IBAN_LENGTHS.get(text[:2], len(text))
+    while " " in text and len(text.replace(" ", "")) > length:
+        text = text.rpartition(" ")[0]
     plain = text.replace(" ", "")
     if plain[2:4] != _mod_97(plain[:2], plain[4:]):
         return None
@@ -51,25 +80,39 @@ def _ip_address(text: str, move: Move) -> str | None:
 
 
 def _phone(text: str, move: Move) -> str | None:
-    """Keeps a country code that is set apart, so the national spelling gets the same digits."""
+    """Keeps the country's code, so every spelling of a number gets the same digits."""
     digits = _digits(text)
     if not 8 <= len(digits) <= 15:
         return None
-    country = re.match(r"\+(\d{1,3})\D|", text)[1] or ""
+    country = _CALLING_CODE.match(digits)[0] if text.startswith("+") else ""
     return _refill(text, country + _respell(digits[len(country) :], move))
 
 
 def _date(text: str, move: Move) -> str | None:
-    """A day of 1900 to 2099 becomes the same other one in every layout."""
+    """A day of 1900 to 2099 becomes the same other one in every layout.
+
+    Slashes put the month first unless they cannot. The other day has the same shape, so it needs as
+    many digits and is read the same way round.
+    """
     separator = text.strip(string.digits)[0]
-    layout = _DATE_LAYOUTS[separator]
-    parts = dict(zip(layout.split(separator), map(int, text.split(separator)), strict=True))
+    parts = text.split(separator)
+    order = ("year", "month", "day") if separator == "-" else ("day", "month", "year")
+    if separator == "/" and int(parts[0]) <= 12:
+        order = ("month", "day", "year")
     try:
-        day = date(parts["%Y"], parts["%m"], parts["%d"])
+        given = date(**dict(zip(order, map(int, parts), strict=True)))
     except ValueError:
         return None
-    moved = _renumber([day.toordinal()], [range(_FIRST_DAY, _LAST_DAY + 1)], move)
-    return moved and date.fromordinal(moved[0]).strftime(layout)
+    moved = [given.toordinal()]
+    while moved := _renumber(moved, [range(_FIRST_DAY, _LAST_DAY + 1)], move):
+        if _shape(day := date.fromordinal(moved[0])) == _shape(given):
+            numbers = (str(getattr(day, name)) for name in order)
+            return separator.join(map(str.zfill, numbers, map(len, parts)))
+    return None
+
+
+def _shape(day: date) -> tuple[bool, bool, bool]:
+    return day.month > 9, day.day > 9, day.day > 12
 
 
 def _email(text: str, move: Move) -> str:
@@ -86,14 +129,18 @@ def _secret(text: str, move: Move) -> str:
 
 # Where several kinds match at one place, the first decides.
 KINDS: dict[str, tuple[str, Callable[[str, Move], str | None]]] = {
-    "email": (r"(?<![.+-])\w[\w.+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": (r"(?<![\w.+-])[\w.+-]++@(?:[\w-]++\.)+[A-Za-z]{2,}+", _email),
     "secret": (
-        r"(?i:\w{0,32}(?:key|token|secret|password))[\"']? ?[:=] ?[\"']?"
-        r"(?=[A-Za-z_/+-]{0,255}[0-9])[A-Za-z0-9_/+-]{16,256}"
-        r"|AKIA[A-Z0-9]{16}|(?:gh[opsu]_|sk-)[A-Za-z0-9]{20,256}|[0-9a-f]{32,128}|[0-9A-F]{32,128}",
+        r"[A-Za-z0-9]++(?i:(?<=key)|(?<=token)|(?<=secret)|(?<=password))[\"']? ?[:=] ?[\"']?"
+        r"(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+"
+        r"|AKIA[A-Z0-9]{16}|(?:gh[opsu]_|sk-)[A-Za-z0-9]{20,}+"
+        r"|(?=[0-9]*+[A-Fa-f])(?=[A-Fa-f]*+[0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)",
         _secret,
     ),
-    "iban": (r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
+    "iban": (
+        r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+        _iban,
+    ),
     "card": (
         r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
         _card,
@@ -101,23 +148,23 @@ KINDS: dict[str, tuple[str, Callable[[str, Move], str | None]]] = {
     "social_security": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security),
     "ip_address": (r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])", _ip_address),
     "date": (
-        r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}",
+        r"[0-9]{4}-[0-9]{2}-[0-9]{2}|(?:[0-9]{1,2}\.){2}[0-9]{4}|(?:[0-9]{1,2}/){2}[0-9]{4}",
         _date,
     ),
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
+        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
         r"|\+[0-9](?:[ .-]?\(?[0-9]\)?){7,14}",
         _phone,
     ),
 }
-# A value stands apart from letters and digits, though a time of day may follow a date.
+# A value stands apart from ASCII letters and digits, though a time of day may follow a date.
 CANDIDATE = re.compile(
-    r"(?<!\w)(?:{})(?=T[0-9]{{2}}:|\W|\Z)".format(
+    r"(?<![A-Za-z0-9])(?:{})(?=T[0-9]{{2}}:|[^A-Za-z0-9]|\Z)".format(
         "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items())
     )
 )
 # Every candidate holds one of these, which are far quicker to look for.
-TELLTALE = re.compile("[0-9@_-]|AKIA|[A-Fa-f]{32}")
+TELLTALE = re.compile("[0-9@_-]|AKIA")
 
 
 def _digits(text: str) -> str:
@@ -155,7 +202,12 @@ def _renumber(parts: Sequence, choices: Sequence[Sequence], move: Move) -> list
 
 def _respell(text: str, move: Move, alphabets: Sequence[str] = _ALPHABETS) -> str:
     """Another text in which every character comes from the same alphabet as before."""
-    return "".join(_renumber(text, [_alphabet_of(old, alphabets) for old in text], move))
+    spelt, blocks = [], -(-len(text) // _CHARACTERS_PER_BLOCK)
+    for block in range(blocks):
+        part = text[block * len(text) // blocks : (block + 1) * len(text) // blocks]
+        choices = [_alphabet_of(old, alphabets) for old in part]
+        spelt += _renumber(part, choices, partial(move, block=block))
+    return "".join(spelt)
 
 
 def _alphabet_of(character: str, alphabets: Sequence[str]) -> str:

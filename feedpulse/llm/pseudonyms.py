@@ -6,7 +6,6 @@ pseudonym in every document and on every executor, with no lookup table and no s
 different values never get the same one. Whoever holds the key can undo it.
 """
 
-import warnings
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,15 +21,25 @@ from feedpulse.sources.tables import Tables
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.feedpulse.llm.pseudonymSecret"
+TRIAL_KEY = b"a public key, for trial runs only"
 
-_TRIAL_KEY = "a public key, for trial runs only"
 _RESULT = pa.struct({"text": pa.string(), "edits": pa.list_(EDIT), "kinds": pa.list_(pa.string())})
 
 
-def pseudonymised_documents(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Every document's text with pseudonyms, how many it has, and of which kinds."""
+def trial_pseudonyms(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What would be replaced in every document, under a public key that lets anyone undo it."""
+    return pseudonymised_documents(spark, tables, key=TRIAL_KEY)
+
+
+def pseudonymised_documents(
+    spark: SparkSession, tables: Tables, *, key: bytes | None = None
+) -> DataFrame:
+    """Every document's text with pseudonyms, how many it has, and of which kinds.
+
+    Without a ``key`` the session's setting must give one.
+    """
     docs = read_corpus(spark, tables).select("doc_id", "text")
-    return pseudonymise(docs, session_key(spark)).selectExpr(
+    return pseudonymise(docs, key or spark.conf.get(KEY_SETTING, "").encode()).selectExpr(
         "document.doc_id",
         "text",
         "bigint(size(edits)) AS n_replaced",
@@ -38,24 +47,17 @@ def pseudonymised_documents(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def session_key(spark: SparkSession) -> bytes:
-    """The key that the session's setting names; without one a public key, and a warning."""
-    key = spark.conf.get(KEY_SETTING, None)
-    if key is None:
-        warnings.warn(f"{KEY_SETTING} is not set: anyone can undo these pseudonyms", stacklevel=2)
-    return (_TRIAL_KEY if key is None else key).encode()
-
-
 def pseudonymise(docs: DataFrame, key: bytes, *, undo: bool = False) -> DataFrame:
     """Each row as the struct ``document``, its new ``text``, the ``edits`` and their ``kinds``.
 
     A number that fails its check, like a date that does not exist, stays as it is. Texts keep
-    their length; a null text stays null and has no edits. Rows are treated one by one, so repeated
-    rows get equal results, and no column name can clash. With ``undo``, pseudonyms that were made
-    with ``key`` turn back into their values.
+    their length, and neither they nor addresses and tokens have a limit on it. A null text stays
+    null and has no edits. Rows are treated one by one, whatever their ids, so repeated rows get
+    equal results and no rows give none. No column name can clash. With ``undo``, pseudonyms that
+    were made with ``key`` turn back into their values.
     """
     if not key:
-        raise ValueError("pseudonyms need a key that is not empty")
+        raise ValueError(f"pseudonyms need a key that is not empty; see {KEY_SETTING}")
     cipher = Feistel(key, -1 if undo else 1)
 
     def rewrite_one(text: str | None) -> tuple:
@@ -85,4 +87,4 @@ def _replacements(text: str, cipher: Feistel) -> Iterator[tuple[Edit, str]]:
             pseudonym = KINDS[kind][1](found[0], partial(cipher.move, tweak=kind))
             if pseudonym:
                 yield Edit(found.start(), len(pseudonym), pseudonym), kind
-            at = found.end() if pseudonym else found.start() + 1
+            at = found.start() + len(pseudonym or " ")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedpulse.llm.batches import Batches, text_slices
 from feedpulse.llm.dataflow import join_lookup, stored
 from feedpulse.llm.edits import EDITS, settled, splice
-from feedpulse.llm.pseudonyms import pseudonymise, session_key
+from feedpulse.llm.pseudonyms import TRIAL_KEY, pseudonymise
 from feedpulse.llm.ragged import Ragged, count_off
 from feedpulse.llm.segment_tree import CHARS, TOKENS, SegmentTree
 from feedpulse.llm.tables import read_corpus
@@ -46,11 +46,16 @@ class Counting:
     leaf_words: int = 32
 
 
-def tokens_after_pseudonyms(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Every document's tokens, and its tokens once its personal data is replaced by pseudonyms."""
+def tokens_after_pseudonyms(
+    spark: SparkSession, tables: Tables, *, key: bytes = TRIAL_KEY
+) -> DataFrame:
+    """Every row's tokens, and its tokens once its personal data is replaced by pseudonyms.
+
+    Only counts come out, so a public ``key`` gives nothing away.
+    """
     docs = read_corpus(spark, tables).select("doc_id", "text")
-    edits = pseudonymise(docs, session_key(spark)).selectExpr("document.doc_id", "inline(edits)")
-    return count_tokens(docs, edits).selectExpr(
+    edited = pseudonymise(docs, key).selectExpr("document.*", "binary(NULL) AS tree", "edits")
+    return apply_own_edits(edited).selectExpr(
         "doc_id",
         "tokens_before AS n_tokens",
         "n_tokens AS n_tokens_edited",
@@ -80,9 +85,9 @@ def apply_edits(
     call, and repeated edits count once; :func:`feedpulse.llm.edits.settled` has the rules for nulls
     and overlaps. It applies to every row with its id, and to none if that is null. A null text has
     no tokens, and stays null unless it is edited. A row without a tree gets one. Other columns are
-    ignored. Trees must come from the same tokenizer.
+    ignored, and no rows give none. Trees must come from the same tokenizer. A text may be of any
+    length, but must fit into a task's memory together with its edits.
     """
-    definition = share_tokenizer(trees.sparkSession, counting.tokenizer)
     rows = trees.selectExpr("bigint(doc_id) AS doc_id", "text", "tree")
     if edits is None:
         rows = rows.withColumn("edits", F.lit(None).cast(EDITS))
@@ -90,6 +95,17 @@ def apply_edits(
         listed = F.collect_set(F.struct("start", "length", "replacement")).cast(EDITS)
         per_document = stored(edits.groupBy("doc_id").agg(listed.alias("edits")))
         rows = join_lookup(rows, per_document, ["doc_id"], "left")
+    return apply_own_edits(rows, counting)
+
+
+def apply_own_edits(trees: DataFrame, counting: Counting = Counting()) -> DataFrame:
+    """Like :func:`apply_edits`, for rows that carry their ``edits`` as an array.
+
+    Nothing is joined or shuffled, so ids may be null or shared by different texts.
+    """
+    definition = share_tokenizer(trees.sparkSession, counting.tokenizer)
+    edits = "IF(size(edits) > 0, edits, NULL) AS edits"
+    rows = trees.selectExpr("bigint(doc_id) AS doc_id", "text", "tree", edits)
 
     def update(batches: Batches) -> Batches:
         encoder = None

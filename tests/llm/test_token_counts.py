@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.llm.dataflow import stored
-from feedpulse.llm.pseudonyms import pseudonymised_documents
+from feedpulse.llm.pseudonyms import trial_pseudonyms
 from feedpulse.llm.tables import read_corpus
 from feedpulse.llm.token_counts import Counting, apply_edits, count_tokens, tokens_after_pseudonyms
 from tests.llm.corpus import ODD_TEXTS, documents, ids_of, load_tokenizer, prose, with_clashes
@@ -58,12 +58,19 @@ def test_a_text_that_changed_behind_its_tree_is_refused(spark):
         apply_edits(trees, None).collect()
 
 
-@pytest.mark.filterwarnings("ignore:.*anyone can undo")
+def test_a_row_gets_its_own_edits_whatever_its_id(spark):
+    # The address is made up for the test.
+    personal, clean = "write to someone@example.org", "a clean text that shares the id"
+    docs = documents(spark, [(1, personal), (1, clean), (None, personal)])
+    nameless, *named = rows_of(tokens_after_pseudonyms(spark, {"documents": docs}))
+    assert nameless[3] == 1 and set(named) == {(1, *nameless[1:]), (1, 7, 7, 0, 0)}
+
+
 def test_the_sample_corpus_is_counted_before_and_after_its_pseudonyms(spark, sample):
     tokenizer = load_tokenizer("byte_bpe_50k.json")
     before, after = (
         [len(ids_of(tokenizer, text)) for _, text in rows_of(docs.select("doc_id", "text"))]
-        for docs in (read_corpus(spark, sample), pseudonymised_documents(spark, sample))
+        for docs in (read_corpus(spark, sample), trial_pseudonyms(spark, sample))
     )
     found = rows_of(tokens_after_pseudonyms(spark, sample))
     assert before != after and [row[1:3] for row in found] == list(zip(before, after, strict=True))
