@@ -6,15 +6,15 @@ level's prior is worth is estimated from how much siblings differ beyond binomia
 few labelled pages or none is thus judged by its relatives, and one with many by itself.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm.dataflow import join_lookup, stored
-from feedpulse.llm.quality_rules import RULES, judge
+from feedpulse.llm.dataflow import join_lookup, sample_texts, stored
+from feedpulse.llm.quality_rules import RULES, SAMPLE_SIZE, judge
 from feedpulse.llm.tables import read_corpus
 from feedpulse.llm.url_rules import (
     COMPOUND_SUFFIXES,
@@ -26,6 +26,8 @@ from feedpulse.llm.url_rules import (
 )
 from feedpulse.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 URL_RULES = (
     UrlRule("allow", "com"),
     UrlRule("block", "example.com", "/en/"),
@@ -36,6 +38,9 @@ URL_RULES = (
 
 _LEVELS = ("suffix", "domain", "host")
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
+# SQL has no beta distribution function, but can call the one of the mathematics library in Spark.
+_BETA_CDF = "reflect('org.apache.commons.math3.special.Beta', 'regularizedBeta', {}, {}, {})"
+_HALVINGS = 24
 _PAGE_RULES = {name: RULES[name] for name in ("too_short", "symbols", "shouting", "stutter")}
 
 
@@ -44,7 +49,7 @@ class Reputation:
     """A host is blocked if, with that ``credibility``, over ``tolerated`` of its pages are bad.
 
     A prior is worth a number of pages within ``strengths``; the least of them where a level has no
-    siblings to learn from.
+    siblings to learn from. An estimate beyond them is logged as a warning.
     """
 
     tolerated: float = 0.3
@@ -62,8 +67,10 @@ def url_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def label_pages(pages: DataFrame) -> DataFrame:
     """Each page's ``url``, and ``is_bad`` if its visible text is junk; null without ``html``."""
-    visible = pages.select("url", F.regexp_replace("html", _MARKUP, " ").alias("text"))
-    return judge(visible.withColumn("doc_id", F.xxhash64("url")), _PAGE_RULES).selectExpr(
+    visible = F.regexp_replace("text", _MARKUP, " ").alias("text")
+    marked_up = pages.selectExpr("url", "url AS doc_id", "html AS text")
+    sample = sample_texts(marked_up, SAMPLE_SIZE).select(visible)
+    return judge(marked_up.select("url", visible), _PAGE_RULES, sample=sample).selectExpr(
         "document.url", "IF(document.text IS NULL, NULL, rejected_by IS NOT NULL) AS is_bad"
     )
 
@@ -77,25 +84,29 @@ def filter_urls(
     """Each row of ``pages`` as the struct ``page``, with its ``url``'s ``host`` and ``path``, the
     ``rule`` that fits, the ``verdict``, and the host's posterior ``bad_share`` and ``lower_bound``.
 
-    A rule's verdict goes first. The bound is the normal approximation to the posterior's quantile.
-    ``outcomes`` has a ``url`` and ``is_bad`` per labelled page; every row counts, repeated or not,
-    unless its label is null. Without any, all that no rule blocks is allowed. URLs that are null or
-    have no host share the empty host. No column name can clash.
+    A rule's verdict goes first; of two equally long rules, blocking does. The bound is a quantile
+    of the posterior. ``outcomes`` has a ``url`` and ``is_bad`` per labelled page; every row counts,
+    repeated or not, unless its label is null. Without any, all that no rule blocks is allowed. URLs
+    may be of any length, and those that are null or have no host share the empty host. No pages
+    give no rows. Other columns may be of any type, and no name can clash.
     """
     levels = host_levels(reputation.suffixes)
     rated = pages.selectExpr("struct(*) AS page", f"{HOST} AS host", f"{PATH} AS path")
     rated = rated.withColumns(levels)
     overall, posteriors = fit_reputation(outcomes, reputation)
-    rated = rated.withColumn("bad_share", F.lit(overall))
-    for level, (strength, posterior) in posteriors.items():
-        rated = join_lookup(rated.drop("mean", "weight"), posterior, [level], "left", skewed=True)
+    # An unknown host has nothing but its prior, around the mean of its nearest known ancestor.
+    of_unknown = _lower_bound(f"{posteriors['host'][0]}D", reputation.credibility)
+    crawl = pages.sparkSession.range(1, numPartitions=1).select(F.lit(overall).alias("mean"))
+    bound = crawl.select(of_unknown).first().bound
+    rated = rated.withColumns({"bad_share": F.lit(overall), "lower_bound": F.lit(bound)})
+    for level, (_, posterior) in posteriors.items():
+        own = _lower_bound("weight", reputation.credibility) if level == "host" else of_unknown
+        known = stored(posterior.select(level, "mean", own))
+        rated = join_lookup(rated.drop("mean", "bound"), known, [level], "left", skewed=True)
         rated = rated.withColumn("bad_share", F.coalesce("mean", "bad_share"))
-        rated = rated.withColumn("weight", F.coalesce("weight", F.lit(strength)))
+        rated = rated.withColumn("lower_bound", F.coalesce("bound", "lower_bound"))
 
-    sigmas = NormalDist().inv_cdf(reputation.credibility)
-    deviation = "sqrt(bad_share * (1 - bad_share) / (weight + 1))"
-    bound = f"greatest(0D, bad_share - {sigmas}D * {deviation})"
-    rated = rated.withColumns({"lower_bound": F.expr(bound), "fit": longest_rule(rules)})
+    rated = rated.withColumn("fit", longest_rule(rules))
     by_bound = f"IF(lower_bound > {reputation.tolerated}D, 'block', 'allow')"
     return rated.selectExpr(
         *("page", "host", "path", "fit.rule", f"coalesce(fit.verdict, {by_bound}) AS verdict"),
@@ -103,6 +114,14 @@ def filter_urls(
     )
 
 
+def _lower_bound(weight: str, credibility: float) -> Column:
+    """What a beta posterior of ``weight`` around ``mean`` exceeds with that ``credibility``."""
+    middle = "below + pow(0.5, step)"
+    chance = _BETA_CDF.format(middle, f"mean * {weight}", f"(1 - mean) * {weight}")
+    halve = f"(below, step) -> IF(double({chance}) <= {1 - credibility}D, {middle}, below)"
+    return F.expr(f"aggregate(sequence(1, {_HALVINGS}), 0D, {halve}) AS bound")
+
+
 def fit_reputation(
     outcomes: DataFrame, reputation: Reputation = Reputation()
 ) -> tuple[float, dict[str, tuple[float, DataFrame]]]:
@@ -151,6 +170,8 @@ def _prior_strength(members: DataFrame, parent: list[str], least: float, most: f
     ).first()
     if between is None or within is None:
         return least
-    if between <= within:
-        return most
-    return round(min(max(size * within / (between - within), least), most), 6)
+    estimate = size * within / (between - within) if between > within else float("inf")
+    if not least <= estimate <= most:
+        level = members.columns[0]
+        logger.warning("a %s prior is worth %.3g pages, beyond %s", level, estimate, (least, most))
+    return round(min(max(estimate, least), most), 6)

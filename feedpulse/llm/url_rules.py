@@ -3,16 +3,19 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.text_measures import ascii_lower, let
 
-# Common public suffixes of two labels. Pass the full public suffix list where precision matters.
+# Common public suffixes of two labels; ?? stands for any country's two letters. Where precision
+# matters, pass the full public suffix list through read_suffixes.
 COMPOUND_SUFFIXES = (
-    "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br",
-    "com.cn", "com.mx", "com.tr", "gov.uk", "net.au", "org.au", "org.uk",
+    "ac.??", "co.??", "com.??", "edu.??", "gov.??", "net.??", "org.??",
+    "blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app", "pages.dev",
 )
+# The public list has about ten thousand rules. They are written into the plan.
+MOST_SUFFIXES = 100_000
 
 # Both are empty for a null URL, and for one without ``://``.
 HOST = ascii_lower("regexp_extract(coalesce(url, ''), '://([^/?#]*)')")
@@ -48,11 +51,22 @@ def longest_rule(rules: Sequence[UrlRule]) -> Column:
     return chosen
 
 
+def read_suffixes(lines: DataFrame) -> list[str]:
+    """The rules in a table of one text column, such as the lines of the public suffix list."""
+    rules = lines.toDF("line").selectExpr(r"regexp_extract(lower(line), r'\A[^\s/]*', 0) AS rule")
+    found = rules.where("rule != ''").distinct().take(MOST_SUFFIXES + 1)
+    if len(found) > MOST_SUFFIXES:
+        raise ValueError(f"there must not be more than {MOST_SUFFIXES} suffix rules")
+    return sorted(row.rule for row in found)
+
+
 def host_levels(suffixes: Collection[str] = COMPOUND_SUFFIXES) -> dict[str, Column]:
     """The registered ``domain`` and the public ``suffix`` of the column ``host``.
 
-    The suffix is the longest of ``suffixes`` that fits, or else the last label. Credentials, port
-    and a final dot do not count. An IP address is its own domain, and has an empty suffix.
+    The suffix is the longest of ``suffixes`` that fits, or else the last label. As in the public
+    list, ``*.`` stands for any one label, and ``!`` marks an exception that is a domain itself.
+    Credentials, port and a final dot do not count. An IP address is its own domain, and has an
+    empty suffix.
     """
     name = r"regexp_replace(substring_index(host, '@', -1), r'\.?(:[0-9]*)?\z', '')"
     is_address = F.expr(let("name", name, r"name RLIKE r'\A(\[.*\]|[0-9.]+)\z'"))
@@ -62,6 +76,12 @@ def host_levels(suffixes: Collection[str] = COMPOUND_SUFFIXES) -> dict[str, Colu
 
     domain, suffix = F.when(is_address, F.expr(name)), F.when(is_address, "")
     for labels in sorted({known.count(".") + 1 for known in suffixes}, reverse=True):
-        fits = last(labels).isin([known for known in suffixes if known.count(".") + 1 == labels])
+        rules = [F.lit(known) for known in suffixes if known.count(".") + 1 == labels]
+        is_excepted = F.concat(F.lit("!"), last(labels)).isin(rules)
+        domain = domain.when(is_excepted, last(labels))
+        suffix = suffix.when(is_excepted, last(labels - 1))
+        fits = last(labels).isin(rules)
+        for part, wildcard in [(r"\A[^.]+", "*"), (r"(?<=\.)[a-z]{2}\z", "??")]:
+            fits |= F.regexp_replace(last(labels), part, wildcard).isin(rules)
         domain, suffix = domain.when(fits, last(labels + 1)), suffix.when(fits, last(labels))
     return {"domain": domain.otherwise(last(2)), "suffix": suffix.otherwise(last(1))}

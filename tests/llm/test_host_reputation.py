@@ -1,11 +1,13 @@
 """URL rules by hand, and host reputation against planted hosts. All URLs are made up."""
 
+import math
+
 import numpy as np
 import pytest
 
 from feedpulse.llm.host_reputation import filter_urls, fit_reputation, label_pages, url_verdicts
 from feedpulse.llm.tables import CORPUS_TABLES
-from feedpulse.llm.url_rules import UrlRule, host_levels
+from feedpulse.llm.url_rules import UrlRule, host_levels, read_suffixes
 from tests.llm.corpus import with_clashes
 from tests.support import frame, rows_of
 
@@ -52,6 +54,8 @@ def test_domains_and_suffixes(spark):
         ("", "", ""),
         ("10.0.0.1:80", "10.0.0.1", ""),
         ("a.b.example.co.uk", "example.co.uk", "co.uk"),
+        ("a.shop.co.id", "shop.co.id", "co.id"),
+        ("b.someone.github.io", "someone.github.io", "github.io"),
         ("localhost", "localhost", "localhost"),
         ("me@www.example.org.:8080", "example.org", "org"),
     ]
@@ -59,6 +63,44 @@ def test_domains_and_suffixes(spark):
     assert rows_of(hosts.withColumns(host_levels())) == cases
 
 
+def test_suffix_rules_come_from_a_table_with_wildcards_and_exceptions(spark):
+    lines = ["// a comment", "", None, "test", "*.any.test", "!own.any.test", "Pages.test more"]
+    suffixes = read_suffixes(frame(spark, {"value": "string"}, zip(lines)))
+    cases = [
+        ("a.b.c.any.test", "b.c.any.test", "c.any.test"),
+        ("a.b.pages.test", "b.pages.test", "pages.test"),
+        ("a.own.any.test", "own.any.test", "any.test"),
+        ("a.plain.test", "plain.test", "test"),
+    ]
+    hosts = frame(spark, {"host": "string"}, [case[:1] for case in cases])
+    assert rows_of(hosts.withColumns(host_levels(suffixes))) == cases
+
+
+def test_three_levels_and_the_bound_equal_a_plain_calculation(spark, caplog):
+    def chance_above(bound: float, a: float, b: float) -> float:
+        """The beta density's integral, after a substitution that removes its pole at 1."""
+        top = (1 - bound) ** b
+        shares = 1 - ((np.arange(10**6) + 0.5) / 10**6 * top) ** (1 / b)
+        scale = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b))
+        return scale * top / b * np.mean(shares ** (a - 1))
+
+    counts = {"a.x.one": (3, 3), "b.x.one": (1, 6), "c.y.one": (4, 5), "d.z.two": (2, 7)}
+    outcomes = outcomes_of(spark, **counts)
+    strengths = [strength for strength, _ in fit_reputation(outcomes)[1].values()]
+    assert "prior is worth" in caplog.text
+    urls = zip(f"http://{host}/" for host in [*counts, "e.x.one", "f.w.two", "g.v.three"])
+    rated = filter_urls(frame(spark, {"url": "string"}, urls), outcomes)
+    for host, share, bound in rows_of(rated.select("host", "bad_share", "lower_bound")):
+        mean = (10 + 0.5) / (21 + 1)
+        for ending, strength in zip((host[4:], host[2:], host), strengths, strict=True):
+            family = [(0, 0), *(own for name, own in counts.items() if name.endswith(ending))]
+            bad, pages = map(sum, zip(*family, strict=True))
+            mean, weight = (bad + strength * mean) / (pages + strength), pages + strength
+        assert share == pytest.approx(mean)
+        above = chance_above(bound, mean * weight, (1 - mean) * weight)
+        assert above == pytest.approx(0.95, abs=1e-3)
+
+
 def test_thin_hosts_are_judged_by_their_relatives(spark, nothing_fits_a_broadcast):
     counts = {f"h{n}.good{n % 9}.test": (1, 20) for n in range(180)}
     counts |= {f"h{n}.spam.test": (19, 20) for n in range(3)}
@@ -71,10 +113,13 @@ def test_thin_hosts_are_judged_by_their_relatives(spark, nothing_fits_a_broadcas
         "unseen.spam.test/press/1": "allow",
         "unseen.unseen.test/": "allow",
         "unseen.invalid/": "allow",
+        "tie.invalid/tied": "block",
     }
     urls = [(f"http://{url}",) for url in verdicts] * 30
-    pages = with_clashes(frame(spark, {"url": "string"}, urls))
+    pages = with_clashes(frame(spark, {"url": "string"}, urls)).selectExpr("*", "map(1, url) AS m")
     rules = [UrlRule("allow", "spam.test", "/press/")]
+    # These two are equally long.
+    rules += [UrlRule("allow", "tie.invalid"), UrlRule("block", "invalid", "/tied")]
     found = filter_urls(pages, with_clashes(outcomes_of(spark, **counts)), rules)
     assert rows_of(found.selectExpr("host || path", "verdict")) == sorted([*verdicts.items()] * 30)
 
@@ -98,6 +143,7 @@ def test_pages_are_labelled_by_their_visible_text(spark):
         ("a", f"<style>{'# ' * 30}</style><p>{text}</p><!-- | | | | --><SCRIPT>$ $ $ $"),
         ("b", f"<p title='{text}'>Too short.</p>"),
         ("c", None),
+        ("d", f"<p>{text}</p>" * 20_000),
     ]
     labelled = label_pages(frame(spark, {"url": "string", "html": "string"}, pages))
-    assert rows_of(labelled) == [("a", False), ("b", True), ("c", None)]
+    assert rows_of(labelled) == [("a", False), ("b", True), ("c", None), ("d", False)]
