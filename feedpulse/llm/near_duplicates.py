@@ -8,7 +8,8 @@ decide whose texts are fetched. Groups need connecting links, not all links; two
 2. those left outside the largest group of a bucket meet all its members of other groups.
 
 A group of a million close copies is thus settled in linear time, while the second pass makes sure
-that no candidate is skipped which could join two groups.
+that no candidate is skipped which could join two groups. Pages of one template fill buckets without
+being copies. Before that pass, those with too many shingles of their own for any link are let go.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.functions.measures import totals
 from feedpulse.llm.batches import Batches, text_slices
 from feedpulse.llm.components import link_components, stars
 from feedpulse.llm.dataflow import join_lookup, stored
@@ -28,6 +30,7 @@ from feedpulse.llm.ragged import Ragged, differing_bits, matrix_rows, overlaps,
 from feedpulse.llm.shingles import exact_ratio, mix, shingle_sets
 from feedpulse.llm.tables import read_corpus
 from feedpulse.llm.tiles import (
+    MEMBER,
     crossed_tiles,
     each_on_its_own,
     map_tiles,
@@ -38,6 +41,8 @@ from feedpulse.llm.tiles import (
 from feedpulse.sources.tables import Tables
 
 _NEAREST_TRIED = 2
+# With this many outsiders in a bucket, counting shingles is cheaper than comparing pairs.
+_CROWD = 32
 # A long document takes several places in a tile, so that a tile's sets fit into memory.
 _WEIGHT = "ceil(n_shingles / 2048)"
 _FINGERPRINT = ["set_sum", "set_check"]
@@ -62,23 +67,31 @@ def near_duplicate_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     return groups.drop("n_rows")
 
 
-def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, likeness: Likeness = Likeness(), versions: DataFrame | None = None
+) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, ``component_id`` (the least id that links reach), ``kept``
     (whether that is its own id) and ``n_rows``.
 
     Words are separated by ASCII white space, A-Z are lower-cased, and shingles are told apart by
     64-bit hashes. A text with too few words is one shingle; a null or blank one has none and no
     links. Rows that share an id are one document, which is linked through any of its texts and
-    has the size of the largest. Rows without an id are left out; other columns are ignored.
+    has the size of the largest. ``versions`` gives documents further texts that are no rows of
+    theirs. Texts of any length are compared whole. Rows without an id are left out, no rows give
+    none, and other columns are ignored.
     """
     exact_ratio(likeness.threshold)
-    texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "true AS is_row")
+    if versions is not None:
+        texts = texts.union(versions.selectExpr("doc_id", "text", "false"))
+    texts = texts.where("doc_id IS NOT NULL").withColumn("variant", F.hash("text"))
     signatures = stored(_signatures(texts, likeness))
     distinct = stored(
         signatures.where("n_shingles > 0")
         .groupBy(*_FINGERPRINT)
         .agg(
             F.min("doc_id").alias("doc_id"),
+            F.min(F.struct(*MEMBER))["variant"].alias("variant"),
             F.count("*").alias("copies"),
             *(F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")),
         )
@@ -86,10 +99,10 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     originals = distinct.where("copies > 1").selectExpr(*_FINGERPRINT, "doc_id AS dst")
     copies = signatures.selectExpr(*_FINGERPRINT, "doc_id AS src")
     links = join_lookup(copies, originals, _FINGERPRINT, skewed=True).select("src", "dst")
-    groups = link_components(links.union(_near_links(distinct, texts, likeness)))
+    groups = link_components(links.union(_near_links(distinct, texts.drop("is_row"), likeness)))
 
     sizes = signatures.groupBy("doc_id").agg(
-        F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows")
+        F.max("n_shingles").alias("n_shingles"), F.count_if("is_row").alias("n_rows")
     )
     return join_lookup(sizes, groups, ["doc_id"], "left").selectExpr(
         "doc_id",
@@ -100,13 +113,15 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     )
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, likeness: Likeness = Likeness(), versions: DataFrame | None = None
+) -> DataFrame:
     """``docs`` with all their columns, keeping of each group one row with the least id.
 
     Rows without an id stay, and so do documents without words. Which of several rows with one id
     stays follows from their content alone, so a retried task repeats the choice.
     """
-    groups = group_near_duplicates(docs, likeness)
+    groups = group_near_duplicates(docs, likeness, versions)
     unusual = stored(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     single = join_lookup(docs, unusual.select("doc_id"), ["doc_id"], "left_anti").to(docs.schema)
     repeated = unusual.where("kept").select("doc_id")
@@ -129,7 +144,7 @@ def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
             np.add.at(sums[1], sets.owners, mix(sets.values))
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    **{name: batch[name] for name in (*MEMBER, "is_row")},
                     "n_shingles": sets.sizes,
                     **dict(zip(_FINGERPRINT, sums.view(np.int64), strict=True)),
                     "bands": matrix_rows(sketcher.band_keys(samples).view(np.int64)).to_lists(),
@@ -139,35 +154,67 @@ def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     return texts.mapInArrow(
         sign,
-        "doc_id bigint, n_shingles bigint, set_sum bigint, set_check bigint,"
-        " bands array<bigint>, sketch binary",
+        "doc_id bigint, variant int, is_row boolean, n_shingles bigint, set_sum bigint,"
+        " set_check bigint, bands array<bigint>, sketch binary",
     )
 
 
 def _near_links(distinct: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links (``src``, ``dst``) that connect the distinct sets just as all their links would."""
-    banded = distinct.selectExpr("doc_id", f"{_WEIGHT} AS weight", "explode(bands) AS bucket")
+    banded = distinct.selectExpr(*MEMBER, f"{_WEIGHT} AS weight", "explode(bands) AS bucket")
     buckets = banded.groupBy("bucket").agg(F.sum("weight").alias("size"), F.count("*").alias("n"))
     shared = stored(buckets.where("n > 1").drop("n"))
     members = stored(join_lookup(banded, shared, ["bucket"], skewed=True))
-    candidates = stored(members.select("doc_id").distinct())
+    candidates = stored(members.select(*MEMBER).distinct())
     sketches, texts = (
-        stored(join_lookup(rows, candidates, ["doc_id"], "left_semi").distinct())
-        for rows in (distinct.select("doc_id", "n_shingles", "sketch"), texts)
+        stored(join_lookup(rows, candidates, MEMBER, "left_semi").distinct())
+        for rows in (distinct.select(*MEMBER, "n_shingles", "sketch"), texts)
     )
 
     def sketched(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, sketches, ["doc_id"])
+        return join_lookup(rows, sketches, MEMBER)
 
     def confirmed(needed: DataFrame) -> DataFrame:
-        return stored(_links(join_lookup(texts, stored(sketched(needed)), ["doc_id"]), likeness))
+        return stored(_links(join_lookup(texts, stored(sketched(needed)), MEMBER), likeness))
 
     nearest = _nearest(sketched(own_tiles(members, likeness.tile_size)), likeness)
     groups = link_components(confirmed(nearest))
-    undecided = crossed_tiles(mixed_buckets(members, groups), likeness.tile_size)
+    mixed, is_crowd = mixed_buckets(members, groups), F.col("outsiders") >= _CROWD
+    if not mixed.where(is_crowd).isEmpty():
+        crowds, rest = (mixed.where(it).select(banded.columns) for it in (is_crowd, ~is_crowd))
+        mixed = mixed_buckets(rest.union(_linkable(crowds, texts, likeness)), groups)
+    undecided = crossed_tiles(mixed, likeness.tile_size)
     return groups.toDF("src", "dst").union(confirmed(_in_doubt(sketched(undecided), likeness)))
 
 
+def _linkable(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that could be linked even to their bucket's smallest, if it had every one of
+    their shingles that any other member has."""
+
+    def shingle(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch["text"], likeness.shingle_words)
+            hashes = Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+            yield batch.select(MEMBER).append_column("hashes", hashes)
+
+    own_texts = join_lookup(texts, stored(members.select(MEMBER).distinct()), MEMBER)
+    sets = stored(own_texts.mapInArrow(shingle, "doc_id bigint, variant int, hashes array<bigint>"))
+    rare = (
+        sets.select(*MEMBER, F.explode("hashes").alias("hash"))
+        .groupBy("hash")
+        .agg(F.count("*").alias("unshared"), *(F.min(name).alias(name) for name in MEMBER))
+        .where("unshared = 1")
+    )
+    sizes = sets.select(*MEMBER, F.size("hashes").cast("bigint").alias("n"))
+    counts = sizes.unionByName(rare, True).groupBy(MEMBER).agg(*totals("n", "unshared"))
+    sized = stored(join_lookup(members, stored(counts), MEMBER))
+    smallest = stored(sized.groupBy("bucket").agg(F.min("n").alias("least")))
+    top, bottom = exact_ratio(likeness.threshold).as_integer_ratio()
+    is_possible = f"(n - unshared) * {top + bottom} >= (n + least) * {top}"
+    kept = join_lookup(sized, smallest, ["bucket"], skewed=True).where(is_possible)
+    return stored(kept.select(members.columns))
+
+
 def _close_pairs(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[np.ndarray]:
     """Two row numbers and a sketch distance for each pair that sizes and sketches allow."""
     sketcher, sizes = likeness.sketcher, batch["n_shingles"].to_numpy()
@@ -185,20 +232,21 @@ def _nearest(sketched: DataFrame, likeness: Likeness) -> DataFrame:
     """Each document and its closest earlier ones, in one of the tiles where they met."""
 
     def choose(batch: pa.RecordBatch) -> Batches:
-        tile, ids = batch["tile"].to_numpy(), batch["doc_id"].to_numpy()
+        tile, members = batch["tile"].to_numpy(), batch.select(MEMBER).to_struct_array()
         for left, right, distance in _close_pairs(batch, likeness):
             firsts = np.flatnonzero(run_starts(left))
             distance, right = np.divmod(np.minimum.reduceat(distance << 32 | right, firsts), 2**32)
-            yield pa.record_batch([ids[left[firsts]], ids[right], tile[right], distance], names)
+            columns = [members.take(left[firsts]), members.take(right), tile[right], distance]
+            yield pa.record_batch(columns, ["src", "dst", "tile", "distance"])
 
-    names = ["src", "dst", "tile", "distance"]
+    member = "struct<doc_id: bigint, variant: int>"
     return (
-        map_tiles(sketched, choose, ", ".join(f"{name} bigint" for name in names))
+        map_tiles(sketched, choose, f"src {member}, dst {member}, tile bigint, distance bigint")
         .groupBy("src", "dst")
         .agg(F.min("tile").alias("tile"), F.min("distance").alias("distance"))
         .selectExpr("*", "row_number() OVER (PARTITION BY src ORDER BY distance, dst) AS place")
         .where(F.col("place") <= _NEAREST_TRIED)
-        .selectExpr("tile", "explode(array(src, dst)) AS doc_id")
+        .selectExpr("tile", "inline(array(src, dst))")
         .distinct()
         .transform(each_on_its_own)
     )

@@ -1,6 +1,6 @@
 """Cutting the buckets of a candidate search into tiles of bounded size.
 
-A row of a tile has its ``tile``, a ``doc_id``, the ``component_id`` that the document is known to
+A row of a tile has its ``tile``, a ``MEMBER``, the ``component_id`` that the document is known to
 be in, and whether it ``is_probe`` and ``is_target``. Within a tile, each probe meets the targets of
 the components that sort before its own. A member counts towards a size by its ``weight``.
 """
@@ -17,11 +17,14 @@ from feedpulse.llm.batches import Batches, text_slices, whole_groups
 from feedpulse.llm.dataflow import join_lookup, stored
 from feedpulse.llm.ragged import range_pairs, run_starts, start_of_run
 
+# One of a document's texts. An id may have any number of them.
+MEMBER = ["doc_id", "variant"]
+
 
 def own_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     """Each member of a ``bucket`` of known ``size`` once, in its own block of that bucket."""
     own, _ = _blocks("size", tile_size)
-    return each_on_its_own(members.select(F.xxhash64("bucket", own).alias("tile"), "doc_id"))
+    return each_on_its_own(members.select(F.xxhash64("bucket", own).alias("tile"), *MEMBER))
 
 
 def each_on_its_own(rows: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
         .where("outsiders > 0")
     )
     apart = stored(join_lookup(labelled, mixed, ["bucket"], skewed=True))
-    together = apart.select("main", "doc_id", "component_id", "weight").distinct()
+    together = apart.select("main", *MEMBER, "component_id", "weight").distinct()
     merged = stored(
         together.groupBy("main")
         .agg(
@@ -77,7 +80,7 @@ def crossed_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     # Null makes the main group sort first, so that it need not probe.
     return targets.unionByName(probes).selectExpr(
         "xxhash64(bucket, row, col) AS tile",
-        "doc_id",
+        *MEMBER,
         "nullif(component_id, main) AS component_id",
         "is_probe",
         "NOT is_probe AS is_target",
@@ -116,5 +119,5 @@ def pairs_across_groups(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.
 def _blocks(size: str, tile_size: int) -> tuple[Column, Column]:
     """A member's own block when that ``size`` is cut into blocks, and a row for each block."""
     blocks = F.ceil(F.col(size) / tile_size)
-    own = F.pmod(F.xxhash64("bucket", "doc_id"), blocks)
+    own = F.pmod(F.xxhash64("bucket", *MEMBER), blocks)
     return own, F.explode(F.sequence(F.lit(0), blocks - 1))

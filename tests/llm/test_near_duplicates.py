@@ -4,7 +4,9 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from feedpulse.llm import near_duplicates
 from feedpulse.llm.near_duplicates import (
     Likeness,
     drop_near_duplicates,
@@ -57,6 +59,37 @@ def test_crowds_chains_and_ties_are_grouped_as_by_all_pairs(spark, nothing_fits_
     assert rows_of(found.drop("n_rows")) == groups_by_all_pairs(rows, 2)
 
 
+@pytest.fixture
+def texts_moved(monkeypatch) -> list[int]:
+    """The number of texts that each pass sends to its tiles."""
+    links, counts = near_duplicates._links, []
+
+    def count_and_link(with_texts, likeness):
+        counts.append(with_texts.count())
+        return links(with_texts, likeness)
+
+    monkeypatch.setattr(near_duplicates, "_links", count_and_link)
+    return counts
+
+
+def test_pages_of_one_template_move_a_few_times_and_lose_no_link(spark, texts_moved):
+    rng = random.Random(5)
+    template = prose(rng, 120)
+    texts = [f"{template} {prose(rng, 20)}" for _ in range(2000)]
+    rows = list(enumerate([*texts, *(altered(rng, text, 1) for text in texts[:50])]))
+    found = group_near_duplicates(documents(spark, rows), Likeness(shingle_words=2))
+    assert [row[2] for row in rows_of(found)] == [*range(2000), *range(50)]
+    assert sum(texts_moved) < 5 * len(rows)
+
+
+def test_many_texts_of_one_id_are_not_multiplied(spark, texts_moved):
+    rng = random.Random(6)
+    text = prose(rng, 200)
+    rows = [(1, text), *((2, altered(rng, text, 2)) for _ in range(200))]
+    assert [row[2] for row in rows_of(group_near_duplicates(documents(spark, rows)))] == [1, 1]
+    assert sum(texts_moved) < 300
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rng = random.Random(3)
     text, other = prose(rng, 200), prose(rng, 200)
