@@ -72,15 +72,19 @@ class _BloomFilter:
 
 
 def contamination_report(spark: SparkSession, tables: Tables) -> DataFrame:
-    """For every document, whether it contains benchmark items, how many, and its best match."""
+    """For every row, whether its own text contains benchmark items, how many, and its best match.
+
+    Among equally contained items that is the one with the least id.
+    """
     docs = read_corpus(spark, tables)
-    leaks = find_leaks(docs, read_corpus(spark, tables, "benchmark"))
-    per_document = leaks.groupBy("doc_id").agg(
-        F.count("*").alias("n_items"),
+    leaks = _leaks(docs, read_corpus(spark, tables, "benchmark"), Containment())
+    per_text = leaks.groupBy("text_hash").agg(
+        F.expr("count(DISTINCT struct(item_id)) AS n_items"),
         F.expr("min(struct(-containment, item_id)).item_id AS item_id"),
         F.max("containment").alias("containment"),
     )
-    return join_lookup(docs.select("doc_id"), stored(per_document), ["doc_id"], "left").selectExpr(
+    rows = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash")
+    return join_lookup(rows, stored(per_text), ["text_hash"], "left", skewed=True).selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
@@ -90,9 +94,18 @@ def contamination_report(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, containment: Containment = Containment()
+    docs: DataFrame,
+    items: DataFrame,
+    containment: Containment = Containment(),
+    versions: DataFrame | None = None,
 ) -> DataFrame:
-    """``docs`` with all their columns, less every row that contains one of the ``items``."""
+    """``docs`` with all their columns, less every row that contains one of the ``items``.
+
+    ``versions`` gives ids further texts. If one of those contains an item, all the id's rows go.
+    """
+    if versions is not None:
+        tainted = stored(_leaks(versions, items, containment).select("doc_id").distinct())
+        docs = join_lookup(docs, tainted, ["doc_id"], "left_anti").to(docs.schema)
     leaks = _leaks(docs, items, containment).selectExpr("xxhash64(doc_id, text_hash) AS row_hash")
     rows = docs.selectExpr(
         "struct(*) AS document", "xxhash64(bigint(doc_id), xxhash64(text)) AS row_hash"
@@ -122,8 +135,8 @@ def find_leaks(
 
     Case and ASCII punctuation are ignored, and shingles are told apart by 64-bit hashes. An item
     with fewer words than a shingle must occur whole. Null and wordless texts match nothing. A null
-    id is an id like any other; where ids repeat, the best pair of texts counts. Other columns are
-    ignored.
+    id is an id like any other; where ids repeat, the best pair of texts counts. Texts of any length
+    are searched whole, an empty table on either side gives no rows, and other columns are ignored.
     """
     pairs = _leaks(docs, items, containment).groupBy("doc_id", "item_id")
     return pairs.agg(F.max("containment").alias("containment"))

@@ -25,7 +25,7 @@ from feedpulse.llm.prefix_filter import FINDINGS, LINE, PARCELS, PrefixFilter, r
 from feedpulse.llm.ragged import count_off
 from feedpulse.llm.shingles import exact_ratio, word_hashes
 from feedpulse.llm.tables import read_corpus
-from feedpulse.llm.text_measures import WORD, ascii_lower, let
+from feedpulse.llm.text_measures import SPACE, WORD, ascii_lower, let
 from feedpulse.operators.skew import salted_join
 from feedpulse.sources.tables import Tables
 
@@ -56,12 +56,16 @@ def deduplicated_lines(spark: SparkSession, tables: Tables) -> DataFrame:
     return cleaned.select("document.doc_id", "text", "n_lines", "n_removed")
 
 
-def drop_repeated_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, join: LineJoin = LineJoin(), least_words: int = 1
+) -> DataFrame:
     """``docs`` with all their columns, with ``text`` cleaned and any ``n_chars`` counted anew.
 
-    A document that loses all of its words is dropped; one that loses no line stays as it was.
+    A document that loses lines and is left with fewer than ``least_words`` is dropped; one that
+    loses no line stays as it was.
     """
-    cleaned = remove_repeated_lines(docs, join).where(f"n_removed = 0 OR text RLIKE {WORD}")
+    enough = rf"r'\A(?:[{SPACE}]*+[^{SPACE}]++){{{least_words}}}'"
+    cleaned = remove_repeated_lines(docs, join).where(f"n_removed = 0 OR text RLIKE {enough}")
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.expr("IF(n_removed = 0, document.n_chars, length(text))")
@@ -77,7 +81,8 @@ def remove_repeated_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataF
     one stays. Lines without tokens stay, and a null text stays null and has no lines.
 
     Rows equal in id and text are one document and get one result. Different texts under one id are
-    ordered by their hash, which also stands in for a null id. No column name can clash.
+    ordered by their hash, which also stands in for a null id. Texts and lines of any length are
+    compared whole, no rows give none, and no column name can clash.
     """
     rows = _keyed(docs)
     removed = _line_numbers(_later_matches(rows.drop("document"), join))
@@ -103,6 +108,23 @@ def find_repeated_lines(docs: DataFrame, join: LineJoin = LineJoin()) -> DataFra
     )
 
 
+def uncut_texts(cleaned: DataFrame, given: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``given`` ``text`` of those ``cleaned`` documents that have lost lines.
+
+    Ids need not be unique, so a line of what is left must be in the given text too. Rows without
+    an id have no such text.
+    """
+    marks = f"struct(octet_length(text) AS bytes, xxhash64(array_max({_LINES})) AS line) AS marks"
+    marked = stored(cleaned.selectExpr("doc_id", marks))
+    remains = stored(marked.groupBy("doc_id").agg(F.min("marks").alias("remnant")))
+    return (
+        join_lookup(given.select("doc_id", "text"), remains, ["doc_id"])
+        .where("octet_length(text) > remnant.bytes")
+        .where(f"exists({_LINES}, line -> xxhash64(line) = remnant.line)")
+        .select("doc_id", "text")
+    )
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """Identify each row by ``doc`` and by a ``variant``, which is 0 unless its id is repeated."""
     rows = docs.selectExpr(

@@ -59,6 +59,17 @@ def test_only_the_rows_with_a_leak_are_dropped(spark):
     assert rows_of(kept) == rows_of(with_clashes(documents(spark, clean)))
 
 
+def test_the_report_goes_by_each_rows_own_text_and_ties_to_the_least_item(spark):
+    item = prose(random.Random(7), 20)
+    tables = {
+        "documents": documents(spark, [(None, item), (1, item), (1, item), (1, "a clean text")]),
+        "benchmark": frame(spark, CORPUS_TABLES["benchmark"], [(9, item), (4, item), (4, item)]),
+    }
+    leak = (True, 2, 4, 1.0)
+    found = rows_of(contamination_report(spark, tables))
+    assert found == [(None, *leak), (1, False, 0, None, None), (1, *leak), (1, *leak)]
+
+
 def test_an_empty_benchmark_leaves_all_documents(spark):
     items = frame(spark, CORPUS_TABLES["benchmark"], [])
     docs = documents(spark, enumerate(ODD_TEXTS))

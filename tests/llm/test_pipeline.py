@@ -10,21 +10,22 @@ import corpus_pipeline
 from feedpulse.llm.decontamination import contamination_report
 from feedpulse.llm.host_reputation import url_verdicts
 from feedpulse.llm.language_id import language_predictions
-from feedpulse.llm.pseudonyms import pseudonymised_documents
+from feedpulse.llm.line_dedup import deduplicated_lines
+from feedpulse.llm.near_duplicates import near_duplicate_groups
+from feedpulse.llm.packing import packed_pieces
+from feedpulse.llm.pseudonyms import trial_pseudonyms
 from feedpulse.llm.quality_classifier import quality_scores
 from feedpulse.llm.quality_rules import quality_verdicts
 from feedpulse.llm.tables import CORPUS_TABLES
 from feedpulse.llm.token_counts import tokens_after_pseudonyms
-from tests.llm.corpus import prose
+from tests.llm.corpus import altered, documents, prose, with_clashes
 from tests.llm.test_packing import assert_pieces_tile_documents_and_sequences
-from tests.support import arrow_table, rows_of
-
-pytestmark = pytest.mark.filterwarnings("ignore:.*anyone can undo")
+from tests.support import arrow_table, frame, rows_of
 
 
 def write_corpus(folder, **rows_by_table: list[tuple]) -> str:
-    for name, columns in CORPUS_TABLES.items():
-        table = arrow_table(columns, rows_by_table.get(name, []))
+    for name in ("documents", "benchmark", "pages"):
+        table = arrow_table(CORPUS_TABLES[name], rows_by_table.get(name, []))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
@@ -57,13 +58,35 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, monkeypatch
     assert_pieces_tile_documents_and_sequences(pieces, kept, 4096)
 
 
+def test_no_scrap_of_a_copy_or_a_leak_is_packed_and_odd_rows_pass(spark):
+    def lines(count: int) -> list[str]:
+        return [prose(rng, 20) for _ in range(count)]
+
+    rng = random.Random(20)
+    original, item, long_text, twice, nameless = lines(30), prose(rng, 40), *map(lines, (900, 1, 1))
+    clean = dict(enumerate(map("\n".join, [original, long_text, twice])))
+    # One line of the copy is changed enough to outlast line removal. The second leak is all gone.
+    copy = [*original[:-1], altered(rng, original[-1], 5)]
+    scraps = [copy, [*original[:3], "Only four words left."], [item, *lines(1)], [item, *lines(2)]]
+    rows = [*clean.items(), (2, clean[2]), (None, nameless[0])]
+    rows += enumerate(map("\n".join, scraps), start=3)
+    benchmark = frame(spark, CORPUS_TABLES["benchmark"], [(1, item)])
+    tables = {"documents": with_clashes(documents(spark, rows)), "benchmark": benchmark}
+    pieces = rows_of(corpus_pipeline.run(spark, tables))
+    assert_pieces_tile_documents_and_sequences(pieces, {**clean, None: nameless[0]}, 4096)
+
+
 @pytest.mark.parametrize(
     "query",
     [
         corpus_pipeline.run,
         contamination_report,
+        deduplicated_lines,
         language_predictions,
-        pseudonymised_documents,
+        near_duplicate_groups,
+        packed_pieces,
+        quality_verdicts,
+        trial_pseudonyms,
         quality_scores,
         tokens_after_pseudonyms,
         url_verdicts,
@@ -78,7 +101,7 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     [
         (quality_verdicts, "Python|Arrow|Pandas|Exchange"),
         (url_verdicts, "Python|Arrow|Pandas|Cartesian|NestedLoop"),
-        (pseudonymised_documents, "Exchange"),
+        (trial_pseudonyms, "Exchange"),
     ],
 )
 def test_plans_are_free_of_needless_steps(spark, sample, capsys, query, absent):
