@@ -2,6 +2,13 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return documents with the columns that they came with.
+
+Line removal cuts a near copy or a leak down to a scrap that no longer looks like one. The two
+stages after it therefore judge each of their documents by its text now and by its text before.
+
+In every stage, texts of any length are read whole, no rows give none, and further columns pass
+through whatever their names. Null and empty texts fail the first stage. Of the rows with one id,
+the third stage keeps one; rows without an id are never dropped as copies. Ties go to the least id.
 """
 
 import argparse
@@ -10,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.llm.dataflow import stored
 from feedpulse.llm.decontamination import drop_contaminated, with_remnants
-from feedpulse.llm.line_dedup import drop_repeated_lines
+from feedpulse.llm.line_dedup import drop_repeated_lines, uncut_texts
 from feedpulse.llm.near_duplicates import drop_near_duplicates
 from feedpulse.llm.packing import manifest, pack, sequences
 from feedpulse.llm.quality_rules import keep_passing
@@ -18,6 +25,9 @@ from feedpulse.llm.tables import read_corpus
 from feedpulse.session import build_session
 from feedpulse.storage import drop_scratch_tables
 
+# As many words as the quality rules ask of a document.
+LEAST_WORDS = 10
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
@@ -25,18 +35,19 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that match an earlier line, and the documents that are left without words."""
-    return drop_repeated_lines(docs)
+    """Remove lines that match an earlier line, and the documents that this leaves too short."""
+    return drop_repeated_lines(docs, least_words=LEAST_WORDS)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that is 0.8 alike in its five-word shingles."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, versions=uncut_texts(docs, read_corpus(spark, sf_dir)))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item, or what line removal has left of one."""
-    return drop_contaminated(docs, with_remnants(read_corpus(spark, sf_dir, "benchmark")))
+    items = with_remnants(read_corpus(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, items, versions=uncut_texts(docs, read_corpus(spark, sf_dir)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
