@@ -117,7 +117,7 @@ class LateRowRecovery(StreamJob):
         return (
             feed.select("ts", F.col("users").alias("active_users_feed"), "views", "likes", ctr())
             .join(messages.selectExpr("ts", "users AS active_users_mess", volume), "ts")
-            .select("ts", *ALERT_METRICS)
+            .select("ts", date_of("ts"), *ALERT_METRICS)
         )
 
     def _newcomers(self, accepted: DataFrame, batch_id: int) -> DataFrame:
