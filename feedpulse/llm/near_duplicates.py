@@ -38,6 +38,7 @@ from feedpulse.llm.tiles import (
     own_tiles,
     pairs_across_groups,
 )
+from feedpulse.sources.schemas import stacked
 from feedpulse.sources.tables import Tables
 
 _NEAREST_TRIED = 2
@@ -182,31 +183,34 @@ def _near_links(distinct: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     mixed, is_crowd = mixed_buckets(members, groups), F.col("outsiders") >= _CROWD
     if not mixed.where(is_crowd).isEmpty():
         crowds, rest = (mixed.where(it).select(banded.columns) for it in (is_crowd, ~is_crowd))
-        mixed = mixed_buckets(rest.union(_linkable(crowds, texts, likeness)), groups)
+        mixed = mixed_buckets(rest.union(_linkable(crowds, sketches, texts, likeness)), groups)
     undecided = crossed_tiles(mixed, likeness.tile_size)
     return groups.toDF("src", "dst").union(confirmed(_in_doubt(sketched(undecided), likeness)))
 
 
-def _linkable(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _linkable(
+    members: DataFrame, sketches: DataFrame, texts: DataFrame, likeness: Likeness
+) -> DataFrame:
     """The members that could be linked even to their bucket's smallest, if it had every one of
     their shingles that any other member has."""
 
-    def shingle(batches: Batches) -> Batches:
+    def count(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             sets = shingle_sets(batch["text"], likeness.shingle_words)
-            hashes = Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
-            yield batch.select(MEMBER).append_column("hashes", hashes)
+            hashes, firsts, counts = np.unique(sets.values, return_index=True, return_counts=True)
+            owners = batch.select(MEMBER).take(sets.owners[firsts]).columns
+            yield pa.record_batch([*owners, hashes.view(np.int64), counts], [*MEMBER, "hash", "n"])
 
+    # A task counts its shingles first, so a template's leave it once and not once for every page.
     own_texts = join_lookup(texts, stored(members.select(MEMBER).distinct()), MEMBER)
-    sets = stored(own_texts.mapInArrow(shingle, "doc_id bigint, variant int, hashes array<bigint>"))
-    rare = (
-        sets.select(*MEMBER, F.explode("hashes").alias("hash"))
+    unshared = (
+        own_texts.mapInArrow(count, "doc_id bigint, variant int, hash bigint, n bigint")
         .groupBy("hash")
-        .agg(F.count("*").alias("unshared"), *(F.min(name).alias(name) for name in MEMBER))
+        .agg(F.sum("n").alias("unshared"), *(F.min(name).alias(name) for name in MEMBER))
         .where("unshared = 1")
     )
-    sizes = sets.select(*MEMBER, F.size("hashes").cast("bigint").alias("n"))
-    counts = sizes.unionByName(rare, True).groupBy(MEMBER).agg(*totals("n", "unshared"))
+    sizes = sketches.selectExpr(*MEMBER, "n_shingles AS n")
+    counts = stacked([sizes, unshared]).groupBy(MEMBER).agg(*totals("n", "unshared"))
     sized = stored(join_lookup(members, stored(counts), MEMBER))
     smallest = stored(sized.groupBy("bucket").agg(F.min("n").alias("least")))
     top, bottom = exact_ratio(likeness.threshold).as_integer_ratio()
