@@ -180,13 +180,15 @@ def _plans(queued: DataFrame, packing: Packing) -> DataFrame:
             lengths = np.diff(begins, append=len(tokens))
             yield pa.record_batch([*address, begins, lengths, cycles[begins]], _TURN)
 
-    per_task = _BLOCKS_PER_TASK * packing.tokens_per_block
+    per_task, in_all = _BLOCKS_PER_TASK * packing.tokens_per_block, int(schedule.totals.sum())
     cores = queued.sparkSession.sparkContext.defaultParallelism
-    dealt = blocks.repartition(max(cores, int(schedule.totals.sum()) // per_task), *_BLOCK)
+    dealt = blocks.repartition(max(cores, in_all // per_task), *_BLOCK)
     turns = stored(dealt.mapInArrow(plan, ", ".join(f"{name} bigint" for name in _TURN)))
     # Deficits leave a cycle a little short of a window. The untargeted queues make up for that.
     order, amounts = ["cycle", "group", *_BLOCK, "begin"], {"end": F.col("length")}
-    stretch = F.floor(F.col("cycle") * packing.window / per_task)
+    partitions = int(queued.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    span = min(per_task, in_all // (_BLOCKS_PER_TASK * partitions) + 1)
+    stretch = F.floor(F.col("cycle") * packing.window / span)
     placed = with_running_totals(turns, [], order, amounts, split=True, block=stretch)
     listed = "sort_array(collect_list(struct(begin, length, end - length AS place))) AS turns"
     return placed.groupBy(*_BLOCK).agg(F.expr(listed))
