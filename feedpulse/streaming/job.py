@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedpulse.functions.times import duration, moment, to_instant
 from feedpulse.lanes import POOL_PROPERTY, thread_properties
 from feedpulse.session import session_settings
-from feedpulse.sinks.partitioned import PartitionedTable
+from feedpulse.sinks.journal import BatchJournal
 from feedpulse.sources.schemas import INPUTS, Columns, conform, ddl
 from feedpulse.sources.tables import Tables, arrived_from, read_table
 from feedpulse.storage import Folder, output_folder
@@ -152,19 +152,19 @@ class StreamJob(ABC):
 
 
 class AppendingJob(StreamJob):
-    """A job whose rows are final. Each batch owns a partition, which a repeat of it replaces."""
+    """A job whose rows are final. They are kept in a journal that merges its older batches."""
 
     columns: ClassVar[Columns]
+    batches_per_run: ClassVar[int] = BatchJournal.fan_in
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table().replace_partition(batch, batch=batch_id)
+        self._table().write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._table().read().drop("batch")
 
-    def _table(self) -> PartitionedTable:
-        columns = {**self.columns, "batch": "bigint"}
-        return PartitionedTable(self.folder / "rows", columns, ["batch"])
+    def _table(self) -> BatchJournal:
+        return BatchJournal(self.folder / "rows", self.columns, self.batches_per_run)
 
 
 class TimedJob(AppendingJob):
