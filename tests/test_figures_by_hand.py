@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 
 from feedpulse.clock import BUCKET
+from feedpulse.plans.logs import filter_closed_buckets, filter_report_day, filter_trailing_days
 from tests.support import assert_same_rows, at, feed_row, message_row, rows_of, write_tables
 
-FRI, SAT = date(2024, 1, 19), date(2024, 1, 20)
+FRI, SAT, SUN = date(2024, 1, 19), date(2024, 1, 20), date(2024, 1, 21)
 EVE, TEN, LATER = at("19 23:59:59"), at("20 10:00"), at("20 10:15")
 
 
@@ -30,6 +31,39 @@ EXPECTED = {
     "feed_daily_kpis": [(FRI, 1, 0, 1, 0.0, 1), (SAT, 2, 1, 3, 1 / 3, 3)],
     "messenger_daily_kpis": [(SAT, 5, 2, 2, 2, 1)],
     "intraday_metrics": [(TEN, SAT, 2, 2, 2, 1, 0.5, 5)],
+    "activity_union": [
+        (1, FRI, True),
+        *[(1, SAT, False)] * 4,
+        *[(1, SAT, True)] * 2,
+        (2, SAT, False),
+        *[(2, SAT, True)] * 2,
+    ],
+    "feed_daily_content": [(FRI, 0, 1, 0.0, 1), (SAT, 1, 3, 1 / 3, 3)],
+    "messages_daily": [(SAT, 5)],
+    "app_daily_metrics": [(SAT, 1, 3, 1 / 3, 5, 3)],
+    "feed_only_users": [(FRI, 1), (SAT, 0)],
+    "messenger_only_users": [(FRI, 0), (SAT, 0)],
+    "feed_intraday": [
+        (at("19 23:45"), FRI, 1, 1, 0, 0.0),
+        (TEN, SAT, 2, 2, 1, 0.5),
+        (LATER, SAT, 1, 0, 0, None),
+    ],
+    "messages_intraday": [(TEN, SAT, 2, 5)],
+    "metrics_long": [
+        (TEN, "active_users_feed", 2.0),
+        (TEN, "active_users_mess", 2.0),
+        (TEN, "ctr", 0.5),
+        (TEN, "likes", 1.0),
+        (TEN, "messages", 5.0),
+        (TEN, "views", 2.0),
+    ],
+    "user_message_activity": [(SAT, 1, 1, 4, 1, 1), (SAT, 2, 3, 1, 1, 1)],
+    # The mart files a day under the next, and counts user 1 once for each phone.
+    "slice_by_age": [(SAT, "age", "20", 2, 0, 0, 0, 0, 0), (SUN, "age", "20", 4, 1, 5, 9, 3, 3)],
+    "slice_by_gender": [
+        (SAT, "gender", "0", 2, 0, 0, 0, 0, 0),
+        (SUN, "gender", "0", 4, 1, 5, 9, 3, 3),
+    ],
     "user_profiles": [
         (1, 20, 0, "Android", 2, TEN, TEN, 2),
         (1, 20, 0, "iOS", 1, EVE, EVE, 2),
@@ -77,6 +111,34 @@ def test_figures(result_of, two_days, name):
     assert_same_rows(rows_of(result_of(name, two_days)), EXPECTED[name])
 
 
+DOUBLING = [(1, "views", TEN + n * BUCKET, 2.0**n) for n in range(5)]
+ALONG_DOUBLING = {
+    "rolling_quartiles": [*[(None, None)] * 4, (2.0, 8.0)],
+    "rolling_mean_std": [*[(None, None)] * 4, (6.2, 37.2**0.5)],
+    "centered_smoothing": [(7 / 3,), (15 / 4,), (31 / 5,), (30 / 4,), (28 / 3,)],
+    "previous_bucket_deviation": [(None,) * 3, *((*row[2:], -100.0) for row in DOUBLING[:-1])],
+}
+
+
+@pytest.mark.parametrize("name", ALONG_DOUBLING)
+def test_windows_over_a_series_that_doubles(result_of, tmp_path, name):
+    found = result_of(name, write_tables(tmp_path, metric_points=DOUBLING))
+    expected = [(*row, *added) for row, added in zip(DOUBLING, ALONG_DOUBLING[name], strict=True)]
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_periods_include_their_first_moment_and_not_their_end(spark, tmp_path):
+    edges = ["13 23:59:59", "14 00:00", "19 23:59:59", "20 00:00", "20 23:59:59", "21 00:00"]
+    times = [at(text) for text in (*edges, "21 13:59:59", "21 14:00")]
+    tables = write_tables(tmp_path, feed_actions=[feed_row(1, time) for time in times])
+    for found, expected in [
+        (filter_trailing_days(spark, tables, run_date=SUN), times[1:5]),
+        (filter_report_day(spark, tables, run_date=SUN), times[3:5]),
+        (filter_closed_buckets(spark, tables, clock=at("21 14:07")), times[3:7]),
+    ]:
+        assert rows_of(found.select("time")) == list(zip(expected))
+
+
 def test_only_a_user_beyond_three_interquartile_ranges_is_an_outlier(result_of, tmp_path):
     # Both metrics have the quartiles 2 and 4, so their limit is 10.
     counts = {"view": [1, 2, 3, 4, 11], "like": [1, 2, 3, 4, 10]}
