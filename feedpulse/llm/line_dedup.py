@@ -34,6 +34,8 @@ _MATCH = tuple(f"match_{name}" for name in LINE)
 # Given the line feed itself and not its escape, the JVM splits without a regular expression.
 _LINES = "split(text, chr(10))"
 _BYTES_POSTED_TOGETHER = 4 << 20
+# Spark interprets lambdas, so the words that make up most bitmaps are compared one by one instead.
+_COMPILED_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -235,10 +237,15 @@ def _unlisted_candidates(findings: DataFrame, matches: DataFrame, threshold: Fra
     distance = (
         "aggregate(zip_with(bitmap, match_bitmap, (a, b) -> bit_count(a ^ b)), 0L, (a, b) -> a + b)"
     )
+    leading_distance = " + ".join(
+        f"ifnull(bit_count(get(bitmap, {at}) ^ get(match_bitmap, {at})), 0)"
+        for at in range(_COMPILED_WORDS)
+    )
+    most = f"(bigint(size) + match_size) * {bottom - top} DIV {bottom + top}"
     pairs = salted_join(targets, probes, keys).where(
-        f"""size <= match_reach AND match_size <= reach
+        f"""size <= match_reach AND match_size <= reach AND {leading_distance} <= {most}
         AND array({", ".join(_MATCH)}) < array({", ".join(LINE)})
-        AND {distance} * {bottom + top} <= (bigint(size) + match_size) * {bottom - top}"""
+        AND (size(bitmap) <= {_COMPILED_WORDS} OR {distance} <= {most})"""
     )
     return pairs.select(*LINE, *_MATCH).distinct()
 

@@ -7,6 +7,11 @@ If that token is the first that two lines share, only the tokens from there on c
 limits the partner's size. The entry carries this limit as its ``reach``, so that one comparison
 of sizes applies both the positional and the length filter. It also carries a parity bitmap of the
 line: two bitmaps never differ in more bits than their lines do in tokens.
+
+A frequent token would bring too many lines together, so such tokens are posted in couples. They are
+hashed into c classes. Of the first c + 1 tokens that two lines share, two are of one class, so only
+couples within a class are needed. As c grows with the width of the bitmap, a line's entries stay in
+proportion to its length.
 """
 
 from collections.abc import Iterator
@@ -40,7 +45,22 @@ FINDINGS = (
 )
 
 _LEAST_BITS, _MOST_BITS = 64, 4096
+_BITS_PER_CLASS = 32
 _ENOUGH_MATCHES = 4
+_GRADE_SHIFT = np.uint64(56)
+
+
+def _graded(grades: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Keys that sort by grade of rarity, and within a grade by hash."""
+    return grades.astype(np.uint64) << _GRADE_SHIFT | hashes >> np.uint64(8)
+
+
+def _couples(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every two places that have the same number in ``groups``, the earlier one first."""
+    order = np.argsort(groups, kind="stable")
+    begins = np.searchsorted(groups[order], groups[order])
+    later, steps = count_off(np.arange(len(order)) - begins)
+    return order[begins[later] + steps], order[later]
 
 
 def _entry_type(bits: int) -> np.dtype:
@@ -72,7 +92,9 @@ def _compressed(parcels: Ragged) -> pa.Array:
     return pa.array((codec.compress(parcel, asbytes=True) for parcel in planes), pa.binary())
 
 
-def _decompressed(parcels: pa.Table, kind: np.dtype) -> np.ndarray:
+def entries_in(parcels: pa.Table) -> np.ndarray:
+    """The entries of parcels that all have one width of bitmap."""
+    kind = _entry_type(parcels["bits"][0].as_py())
     codec, sizes = pa.Codec("zstd"), parcels["count"].to_numpy() * kind.itemsize
     unpacked = map(codec.decompress, parcels["entries"].to_pylist(), sizes)
     planes = (np.frombuffer(parcel, np.uint8).reshape(kind.itemsize, -1) for parcel in unpacked)
@@ -88,7 +110,8 @@ def rarity_grades(counts: np.ndarray) -> np.ndarray:
 class PrefixFilter:
     """The two halves of the join: posting entries to ``shards``, and matching within a shard.
 
-    A token that occurs more than ``block_size`` times is split over that many times more shards.
+    A token that occurs more than ``block_size`` times is frequent. Its couples may be just as
+    frequent, so they are split over that many times more shards.
     """
 
     threshold: Fraction
@@ -104,25 +127,22 @@ class PrefixFilter:
         """
         top, bottom = self.threshold.as_integer_ratio()
         grade = grades[(tokens.values & np.uint64(len(grades) - 1)).view(np.int64)]
-        graded = grade.astype(np.uint64) << np.uint64(56) | tokens.values >> np.uint64(8)
-        sets = Ragged(graded, tokens.offsets).as_sets()
-        rows, places = count_off(np.minimum(sets.sizes * (bottom - top) // bottom + 1, sets.sizes))
-        keys = sets.values[sets.offsets[rows] + places]
-        # Grade 0 means that a token occurs only once, so no other line can have it.
-        rows, places, keys = (column[keys >> np.uint64(56) > 0] for column in (rows, places, keys))
-        sizes = sets.sizes[rows]
-        reaches = np.minimum((sizes - places) * (top + bottom) // top - sizes, 2**31 - 1)
-
-        blocks = np.ceil(2 ** ((keys >> np.uint64(56)) / 4) / self.block_size).astype(np.uint64)
+        sets = Ragged(_graded(grade, tokens.values), tokens.offsets).as_sets()
         salts = mix(mix(lines["doc"].view(np.uint64)) + lines["line"].astype(np.uint64))
-        shards = mix(keys + mix(mix(keys + salts[rows]) % blocks)) % np.uint64(self.shards)
-        parcels = 2 * shards.astype(np.int64) + (blocks > 1)
 
         # Two lines are compared at the width that suits the longer one.
-        narrowest, widest = _bitmap_bits(sizes), _bitmap_bits(np.maximum(sizes, reaches))
+        narrowest, widest = _bitmap_bits(sets.sizes), _bitmap_bits(sets.sizes * bottom // top)
         bits = _LEAST_BITS
         while bits <= widest.max(initial=0):
-            chosen = np.flatnonzero((narrowest <= bits) & (bits <= widest))
+            suited = np.flatnonzero((narrowest <= bits) & (bits <= widest))
+            rows, unshared, keys = self._keys(sets, suited, bits)
+            sizes = sets.sizes[rows]
+            reaches = np.minimum((sizes - unshared) * (top + bottom) // top - sizes, 2**31 - 1)
+            blocks = self._blocks(keys)
+            shards = mix(keys + mix(mix(keys + salts[rows]) % blocks)) % np.uint64(self.shards)
+            parcels = 2 * shards.astype(np.int64) + (blocks > 1)
+
+            chosen = np.flatnonzero(bits <= _bitmap_bits(np.maximum(sizes, reaches)))
             chosen = chosen[np.argsort(parcels[chosen] * len(parcels) + chosen)]
             entries = np.empty(len(chosen), _entry_type(bits))
             for name in LINE:
@@ -151,7 +171,7 @@ class PrefixFilter:
         """
         top, bottom = self.threshold.as_integer_ratio()
         bits, is_split = parcels["bits"][0].as_py(), parcels["is_split"][0].as_py()
-        entries = _decompressed(parcels, _entry_type(bits))
+        entries = entries_in(parcels)
         keys = entries["token"].astype(np.int64) << 32 | entries["size"]
         order = np.argsort(keys)
         entries, keys = entries[order], keys[order]
@@ -181,6 +201,38 @@ class PrefixFilter:
             }
         )
 
+    def _blocks(self, keys: np.ndarray) -> np.ndarray:
+        by_grade = np.ceil(2 ** (np.arange(256) / 4) / self.block_size).astype(np.uint64)
+        return by_grade[(keys >> _GRADE_SHIFT).view(np.int64)]
+
+    def _keys(self, sets: Ragged, rows: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
+        """For each entry of ``rows``: its row, how many of the row's tokens cannot be shared with a
+        line that it first meets there, and its key, which stands for a token or for a couple."""
+        top, bottom = self.threshold.as_integer_ratio()
+        sizes, offsets, classes = sets.sizes[rows], sets.offsets[rows], bits // _BITS_PER_CLASS
+        prefixes = np.minimum(sizes * (bottom - top) // bottom + 1, sizes)
+        owners, places = count_off(prefixes)
+        singles = sets.values[offsets[owners] + places]
+        # The widest bitmap serves lines of any length, whose couples would outgrow them.
+        is_coupled = (self._blocks(singles) > 1) & (bits < _MOST_BITS)
+        # A line so short that it may share no couple with its match posts the tokens alone too.
+        is_alone = ~is_coupled | (sizes - prefixes < classes)[owners]
+        # Grade 0 means that a token occurs only once, so no other line can have it.
+        is_alone &= singles >> _GRADE_SHIFT > 0
+
+        rare = prefixes - np.bincount(owners[is_coupled], minlength=len(rows))
+        spans = np.where(rare < prefixes, np.minimum(prefixes + classes, sizes) - rare, 0)
+        holders, steps = count_off(spans)
+        tokens = sets.values[(offsets + rare)[holders] + steps]
+        first, second = _couples(holders * classes + (tokens % np.uint64(classes)).view(np.int64))
+        couples = _graded(tokens[first] >> _GRADE_SHIFT, mix(mix(tokens[first]) + tokens[second]))
+        unshared = rare[holders[second]] + np.maximum(steps[second] - classes, 0)
+        return (
+            rows[np.concatenate([owners[is_alone], holders[second]])],
+            np.concatenate([places[is_alone], unshared]),
+            np.concatenate([singles[is_alone], couples]),
+        )
+
     def _probe(self, entries: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Entry, partner and bitmap distance, from ever longer stretches of each entry's range."""
         top, bottom = self.threshold.as_integer_ratio()

@@ -83,3 +83,7 @@ def test_documents_keep_their_columns_and_go_when_emptied(spark):
     cleaned = drop_repeated_lines(with_clashes(documents(spark, given)))
     wanted = with_clashes(documents(spark, expected))
     assert cleaned.dtypes == wanted.dtypes and rows_of(cleaned) == rows_of(wanted)
+
+
+def test_no_documents_give_no_rows(spark):
+    assert rows_of(deduplicated_lines(spark, {"documents": documents(spark, [])})) == []
