@@ -26,7 +26,7 @@ from feedpulse.llm.label_model import LabelModel, logistic
 from feedpulse.llm.ragged import Ragged, pair_counts, run_starts
 from feedpulse.llm.shingles import hash_strings, mix, split_words
 from feedpulse.llm.tables import read_corpus
-from feedpulse.llm.text_measures import MEASURES, let
+from feedpulse.llm.text_measures import MEASURES, let, sharing_words
 from feedpulse.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -54,8 +54,8 @@ class Labeller:
 
     @property
     def vote(self) -> str:
-        """The vote as SQL, given ``text`` and ``n_words``."""
-        value = self.value.format_map(MEASURES | {"n_words": "n_words"})
+        """The vote as SQL, given a ``text`` that is not null."""
+        value = self.value.format_map(MEASURES)
         towards_good = f"(({value}) - {self.bad}D) / ({self.good}D - {self.bad}D)"
         return let("way", towards_good, "IF(way <= 0, -1, IF(way >= 1, 1, 0))")
 
@@ -101,7 +101,7 @@ def train_scorer(
     """
     if not 0 < len(labellers) <= MOST_LABELLERS:
         raise ValueError(f"there must be 1 to {MOST_LABELLERS} labellers")
-    tally = _with_votes(docs, labellers).groupBy("votes").count().toArrow()
+    tally = with_votes(docs, labellers).groupBy("votes").count().toArrow()
     model = LabelModel.fit(_votes(tally, len(labellers)), tally["count"].to_numpy())
     accuracies = dict(zip(labellers, model.accuracies.tolist(), strict=True))
 
@@ -111,7 +111,7 @@ def train_scorer(
             yield pa.record_batch([_vectors(batch["text"], schema), good], schema)
 
     schema = to_arrow_schema(_EXAMPLES)
-    sample = _with_votes(sample_texts(docs, sample_size), labellers)
+    sample = with_votes(sample_texts(docs, sample_size), labellers)
     examples = stored(sample.mapInArrow(label, _EXAMPLES))
     if examples.isEmpty():
         return Scorer(np.zeros(_SLOTS), math.log(model.shares[1] / model.shares[0]), accuracies)
@@ -146,10 +146,11 @@ def score(docs: DataFrame, scorer: Scorer) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), chance("text").alias("score"))
 
 
-def _with_votes(docs: DataFrame, labellers: Mapping[str, Labeller]) -> DataFrame:
+def with_votes(docs: DataFrame, labellers: Mapping[str, Labeller] = LABELLERS) -> DataFrame:
+    """Each ``text`` (empty for null) and its ``votes``: 1 for good, -1 for bad and 0 for none."""
     votes = f"array({', '.join(labeller.vote for labeller in labellers.values())})"
     texts = docs.selectExpr("coalesce(text, '') AS text")
-    return texts.withColumn("votes", F.expr(let("n_words", MEASURES["n_words"], votes)))
+    return texts.withColumn("votes", F.expr(sharing_words(votes)))
 
 
 def _votes(rows: pa.Table | pa.RecordBatch, labellers: int) -> np.ndarray:

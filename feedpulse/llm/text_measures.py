@@ -69,3 +69,11 @@ _COUNTS = {
     "n_repeat_words": let("words", _WORDS, _repeated_words(5)),
 }
 MEASURES = {name: f"bigint({sql})" for name, sql in _COUNTS.items()}
+
+
+def sharing_words(sql: str) -> str:
+    """An expression over several ``MEASURES``, changed to extract each kind of word only once."""
+    for name, words in [("all_words", _WORDS), ("prose_words", _PROSE_WORDS)]:
+        if sql.count(words) > 1:
+            sql = let(name, words, sql.replace(words, name))
+    return sql

@@ -2,13 +2,21 @@
 
 import math
 import random
+from itertools import pairwise
+from unicodedata import category
 
 import numpy as np
 import pytest
 
 from feedpulse.llm.label_model import LabelModel
-from feedpulse.llm.quality_classifier import quality_scores, score, train_scorer
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from feedpulse.llm.quality_classifier import (
+    LABELLERS,
+    quality_scores,
+    score,
+    train_scorer,
+    with_votes,
+)
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import rows_of
 
 
@@ -45,6 +53,54 @@ def test_the_fit_on_counts_equals_plain_expectation_maximisation():
     assert model.posterior(np.array(votes)) == pytest.approx(good, abs=1e-5)
 
 
+def labelled_values(text: str) -> dict[str, float | None]:
+    """What each labeller measures, word by word and without patterns."""
+
+    def share(part: int, whole: float) -> float | None:
+        return part / whole if whole else None
+
+    def stutters(words: list[str]) -> int:
+        return sum(a == b for a, b in pairwise(words))
+
+    def is_opening(word: str) -> bool:
+        return word[0].isupper() and all(map(str.islower, word.removesuffix(",")[1:]))
+
+    words = words_of(text)
+    bare = (word[:-1] if word[-1] in ".,;:?!" else word for word in words)
+    plain = [word for word in bare if word.isalpha() and not any(map(str.isupper, word[1:]))]
+    triples = zip(words, words[1:], words[2:], strict=False)
+    breaks = sum(a[-1] in ".?!" and is_opening(b) and c[0].islower() for a, b, c in triples)
+    return {
+        "length": len(words),
+        "symbols": share(sum(c in "#*$%&|<>" for c in text), len(words)),
+        "letters": share(sum(category(c)[0] in "LM" for c in text), len(text)),
+        "stutter": share(stutters(words), len(words)),
+        "prose": share(len(plain) - stutters(plain), len(words) + 2),
+        "sentences": share(breaks, len(words) + 1),
+        "variety": share(len(set(plain)), (len(words) + 4) ** 0.9),
+    }
+
+
+def vote_of(name: str, value: float | None) -> int:
+    good, bad = LABELLERS[name].good, LABELLERS[name].bad
+    if value is None:
+        return 0
+    return (value >= good) - (value <= bad) if good > bad else (value <= good) - (value >= bad)
+
+
+def test_votes_equal_those_worked_out_word_by_word(spark):
+    rng, texts = random.Random(23), list(ODD_TEXTS)
+    # Texts are deliberately corrupted, each in one way and to its own degree.
+    for spoil in [str.upper, str.lower, "{}#*".format, "{}1234".format, lambda _: "same"] * 40:
+        words, degree = prose(rng, rng.randint(1, 90)).split(), rng.random()
+        texts.append(" ".join(spoil(word) if rng.random() < degree else word for word in words))
+    expected = []
+    for text in (text or "" for text in texts):
+        expected.append((text, [vote_of(*named) for named in labelled_values(text).items()]))
+    assert rows_of(with_votes(documents(spark, enumerate(texts)))) == sorted(expected)
+    assert all(set(cast) == {-1, 0, 1} for cast in np.array([votes for _, votes in expected]).T)
+
+
 def test_the_same_texts_are_kept_without_ids_and_a_cut_off_fit_is_logged(spark, caplog):
     rng = random.Random(22)
     good = [prose(rng, 60) for _ in range(150)]
