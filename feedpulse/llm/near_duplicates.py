@@ -163,8 +163,10 @@ def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _near_links(distinct: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links (``src``, ``dst``) that connect the distinct sets just as all their links would."""
     banded = distinct.selectExpr(*MEMBER, f"{_WEIGHT} AS weight", "explode(bands) AS bucket")
-    buckets = banded.groupBy("bucket").agg(F.sum("weight").alias("size"), F.count("*").alias("n"))
-    shared = stored(buckets.where("n > 1").drop("n"))
+    # The versions of one document share most of their buckets, and need no link to each other.
+    is_shared = F.expr("min(doc_id) < max(doc_id) AS is_shared")
+    buckets = banded.groupBy("bucket").agg(F.sum("weight").alias("size"), is_shared)
+    shared = stored(buckets.where("is_shared").drop("is_shared"))
     members = stored(join_lookup(banded, shared, ["bucket"], skewed=True))
     candidates = stored(members.select(*MEMBER).distinct())
     sketches, texts = (
