@@ -1,8 +1,9 @@
 """A partitioned table whose changes readers see whole or not at all, and which can undo them."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
@@ -25,17 +26,20 @@ class ReleasedTable:
     A partition is read from the last published release that names it. Publishing and withdrawing
     each make one empty marker file, so all partitions of a release switch at once, and a stop at
     any point leaves nothing to repair. A reader keeps the release that it began with.
+
+    Markers lie in groups, which are listed from the newest back and only as far as needed. Writing,
+    withdrawing and reading a recent partition thus stay quick after years of quarter-hourly
+    releases. A folder must keep the ``releases_per_group`` that it began with.
     """
 
     folder: Folder
     columns: Columns
     partition_by: str
+    releases_per_group: int = 128
 
     def read(self, *values: object) -> DataFrame:
         """The published rows: all of them, or those of the partitions with the given ``values``."""
-        places = self.places()
-        if values:
-            places = {name: places[name] for name in map(self._name, values) if name in places}
+        places = self._places_of(set(map(self._name, values))) if values else self.places()
         adopted = [self.folder / name for name, at in places.items() if at == ADOPTED]
         released = [self._home(at) / name for name, at in places.items() if at != ADOPTED]
         scans = [self._scan(folders) for folders in (adopted, released) if folders]
@@ -50,15 +54,7 @@ class ReleasedTable:
 
     def published(self) -> dict[int, set[str]]:
         """The releases that stand, oldest first, with the partitions that each one names."""
-        notes = defaultdict(set)
-        for name in self._log.names():
-            release, _, note = name.partition("_")
-            notes[int(release)].add(note)
-        return {
-            release: own - {"", _PUBLISHED}
-            for release, own in notes.items()
-            if _PUBLISHED in own and _WITHDRAWN not in own
-        }
+        return dict(sorted(self._standing()))
 
     def stage(
         self,
@@ -97,23 +93,49 @@ class ReleasedTable:
 
     def withdraw(self) -> int:
         """Take the last release back, so that readers get what they got before it; name it."""
-        if not (standing := self.published()):
-            raise LookupError(f"{self.folder.path} has no release to withdraw")
-        self._note(max(standing), _WITHDRAWN)
-        return max(standing)
+        for release, _ in self._standing():
+            self._note(release, _WITHDRAWN)
+            return release
+        raise LookupError(f"{self.folder.path} has no release to withdraw")
 
     @property
     def _log(self) -> Folder:
         return self.folder / "_releases"
 
+    def _group(self, release: int) -> Folder:
+        """The folder of a release's markers, named by the first release of the next one."""
+        stop = release - release % self.releases_per_group + self.releases_per_group
+        return self._log / f"{stop:08}"
+
+    def _notes(self) -> Iterator[tuple[int, str]]:
+        """Every marker's release and what it says of it, newest first."""
+        for group in reversed(self._log.names()):
+            for name in reversed((self._log / group).names()):
+                release, _, note = name.partition("_")
+                yield int(release), note
+
+    def _standing(self) -> Iterator[tuple[int, set[str]]]:
+        for release, own in groupby(self._notes(), itemgetter(0)):
+            notes = {note for _, note in own}
+            if _PUBLISHED in notes and _WITHDRAWN not in notes:
+                yield release, notes - {"", _PUBLISHED}
+
+    def _places_of(self, wanted: set[str]) -> dict[str, int]:
+        places = {}
+        for release, names in self._standing():
+            places = dict.fromkeys(names & wanted, release) | places
+            if len(places) == len(wanted):
+                return places
+        return {name: ADOPTED for name in wanted if (self.folder / name).exists()} | places
+
     def _claim(self) -> int:
-        release = int(max(self._log.names(), default="0").partition("_")[0]) + 1
-        while not (self._log / f"{release:08}").touch():
+        release = next((release for release, _ in self._notes()), 0) + 1
+        while not (self._group(release) / f"{release:08}").touch():
             release += 1
         return release
 
     def _note(self, release: int, note: str) -> None:
-        (self._log / f"{release:08}_{note}").touch()
+        (self._group(release) / f"{release:08}_{note}").touch()
 
     def _home(self, release: int) -> Folder:
         return self.folder / f"release={release}"

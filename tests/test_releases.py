@@ -8,6 +8,7 @@ from feedpulse.jobs.releases import UnsoundRelease, check_slices_agree
 from feedpulse.jobs.reports import ReportArchive
 from feedpulse.sinks.mart import Mart
 from feedpulse.sinks.partitioned import PartitionedTable
+from feedpulse.sinks.releases import ReleasedTable
 from feedpulse.sources.schemas import MART
 from feedpulse.storage import Folder
 from tests.support import files_in, frame, rows_of
@@ -106,3 +107,27 @@ def test_a_failed_rewrite_leaves_a_plain_partition_in_full(spark, folder):
     assert rows_of(table.read()) == [(0, "a:1"), (1, "a:1")]
     table.replace_partition(spark.range(0), run="a:1")
     assert table.read().isEmpty()
+
+
+def test_recent_partitions_are_written_and_read_without_listing_history(spark, folder, monkeypatch):
+    def note_and_list(listed: Folder) -> list[str]:
+        groups.add(listed.path.partition("/_releases/")[2])
+        return names(listed)
+
+    def release(day: int, value: int) -> None:
+        table.publish(table.stage(frame(spark, columns, [(day, value)])))
+
+    columns, names, groups = {"day": "int", "value": "int"}, Folder.names, set()
+    table = ReleasedTable(folder, columns, "day", releases_per_group=2)
+    frame(spark, columns, [(0, 0)]).write.partitionBy("day").parquet(folder.path)
+    for day in range(1, 7):
+        release(day, day)
+    monkeypatch.setattr(Folder, "names", note_and_list)
+    release(6, 60)
+    release(6, 600)
+    assert rows_of(table.read(6)) == [(6, 600)]
+    assert table.withdraw() == 8 and rows_of(table.read(6)) == [(6, 60)]
+    assert groups == {"", "00000008", "00000010"}
+    assert rows_of(table.read(0, 1, 6, 99)) == [(0, 0), (1, 1), (6, 60)]
+    assert rows_of(table.read()) == [*zip(range(6), range(6), strict=True), (6, 60)]
+    assert list(table.published()) == list(range(1, 8))
