@@ -16,6 +16,7 @@ from feedpulse.clock import (
     alert_lookback,
     days_before,
     midnight,
+    open_bucket,
 )
 from feedpulse.functions.times import moment
 from feedpulse.jobs.runs import (
@@ -67,18 +68,24 @@ def judge_quarter_hour(
 ) -> None:
     """Store each metric's verdict on its latest closed bucket, from rows loaded before ``run_at``.
 
-    An alert is ``sent`` unless an earlier run alerted for the same bucket and metric.
+    An alert is ``sent`` unless an earlier run alerted for the same bucket and metric. Only the runs
+    since that bucket closed are looked up for this, which are none unless a log is silent. There is
+    one run per quarter hour, so a second call within it replaces the first.
     """
-    lookback, table = alert_lookback(run_at), verdict_table(output)
-    logs = read_logs(output.spark, tables, lookback)
+    table, run = verdict_table(output), _run_name(run_at)
+    logs = read_logs(output.spark, tables, alert_lookback(run_at))
     buckets = bucket_metrics(*(log.where(F.col("loaded_at") < moment(run_at)) for log in logs))
-    run, since = (f"{time:%Y-%m-%d %H:%M}" for time in (run_at, lookback.start))
-    known = table.read().where(f"sent AND run > '{since}' AND run < '{run}'")
-    judged = checkpoint(
+    latest = checkpoint(
         along_buckets(to_long(buckets, ["ts"], ALERT_METRICS), verdicts())
         .withColumn("next_ts", F.lead("ts").over(Window.partitionBy("metric").orderBy("ts")))
         .where("next_ts IS NULL")
-        .join(known.selectExpr("ts", "metric", "sent AS was_sent"), ["ts", "metric"], "left")
+    )
+    age = F.timestamp_diff("minute", F.min("ts"), moment(run_at))
+    minutes = latest.where("is_alert").agg(age).first()[0] or 0
+    steps = range(1, timedelta(minutes=minutes) // BUCKET)
+    known = table.read(only=[_run_name(run_at - step * BUCKET) for step in steps]).where("sent")
+    judged = (
+        latest.join(known.selectExpr("ts", "metric", "sent AS was_sent"), ["ts", "metric"], "left")
         .withColumns({"run_at": moment(run_at), "sent": F.expr("is_alert AND was_sent IS NULL")})
         .select(*_VERDICT, alert_message(dashboard))
     )
@@ -163,6 +170,10 @@ def alert_schedule(
     return verdict_table(output).read().drop("run")
 
 
+def _run_name(run_at: datetime) -> str:
+    return f"{open_bucket(run_at):%Y-%m-%d %H:%M}"
+
+
 def _turns(
     start: datetime, end: datetime, every: timedelta, offset: timedelta = timedelta(0)
 ) -> list[datetime]:

@@ -6,7 +6,7 @@ from functools import partial
 
 from feedpulse.clock import BUCKET
 from feedpulse.jobs.runs import record_of
-from feedpulse.jobs.schedule import keep_schedule, verdict_table
+from feedpulse.jobs.schedule import judge_quarter_hour, keep_schedule, verdict_table
 from feedpulse.plans.intraday import gap_filled_alerts
 from feedpulse.sinks.outbox import Outbox
 from feedpulse.storage import Folder
@@ -68,3 +68,21 @@ def test_alerts_go_on_while_a_daily_job_hangs_and_a_restart_repeats_nothing(spar
     assert rows_of(Outbox(output).read().select("item")) == [("2024-01-21 10:45:00/views",)]
     files = files_in(tmp_path)
     assert keep(daily={}) == [] and files_in(tmp_path) == files
+
+
+def test_an_alert_run_opens_no_run_from_before_its_bucket_closed(spark, tmp_path):
+    buckets = [at("21 10:45") - n * BUCKET for n in range(10)]
+    tables = write_tables(
+        tmp_path / "tables",
+        feed_actions=[feed_row(1, time) for time in (buckets[0], *buckets)],
+        message_actions=[message_row(1, 2, time) for time in buckets],
+    )
+    output = Folder(spark, str(tmp_path / "output"))
+    judge_quarter_hour(tables, output, at("21 10:45"))
+    # That run's files are ruined on purpose, so that reading them again would fail.
+    for file in files_in(tmp_path / "output", "*.parquet"):
+        file.write_bytes(b"ruined")
+    for time in ("21 11:00", "21 11:07", "21 11:52"):
+        judge_quarter_hour(tables, output, at(time))
+    sent = Outbox(output).read().select("period", "item")
+    assert rows_of(sent) == [("2024-01-21 11:00", "2024-01-21 10:45:00/views")]
