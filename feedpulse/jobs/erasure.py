@@ -28,7 +28,11 @@ from feedpulse.sources.tables import (
     read_table,
 )
 from feedpulse.storage import Folder, content_digest, output_folder, scratch_table
+from feedpulse.streaming.audience import NewUsers
+from feedpulse.streaming.feed import FeedSessions
+from feedpulse.streaming.late_rows import LateRowRecovery
 
+_LIVE_JOBS = (NewUsers, FeedSessions, LateRowRecovery)
 _ACCOUNT = {"table_name": "string", "date": "date", "removed": "bigint", "blanked": "bigint"}
 
 
@@ -43,6 +47,10 @@ def erase_users(ids: DataFrame, store_dir: str, output_dir: str | None = None) -
     before it is stored. After a stop, call this again with the same ids: it finishes the work and
     still gives the whole account.
 
+    The live jobs in ``output_dir`` must be stopped meanwhile. Their tables are cleared too, and
+    from their next start they take no row of these users. The counts that they have stored stay as
+    they are, and so does the state in their checkpoints.
+
     Returns, per ``table_name`` and ``date`` that had rows, how many were ``removed`` and
     ``blanked``, and how many rows are ``remaining`` of how many ``users``.
     """
@@ -50,7 +58,7 @@ def erase_users(ids: DataFrame, store_dir: str, output_dir: str | None = None) -
     output = Folder(store.spark, str(output_dir or store_dir))
     directory = UserDirectory(output).table
     ids = scratch_table(ids.selectExpr("bigint(user_id) AS user_id").dropna().distinct())
-    tables = list(_tables_with_ids(store))
+    tables = list(_tables_with_ids(store, output))
     for table, _ in tables:
         table.recover()
 
@@ -59,10 +67,12 @@ def erase_users(ids: DataFrame, store_dir: str, output_dir: str | None = None) -
     record = LoadRecord(store / "progress" / "erasures", request)
     if not record.is_unfinished():
         users.record(store, request)
-        changes = users.marked(_people(store, directory)).groupBy("table_name", "date")
+        changes = users.changes_to(_people(store, directory)).groupBy("table_name", "date")
         counts = (F.count_if(f"is_{name}").alias(name) for name in ("removed", "blanked"))
         accounts.replace_partition(changes.agg(*counts), request=request)
         record.begin()
+    if output != store:
+        users.record(output, request)
     for table, export in tables:
         _erase(table, export, users)
     for kept in (directory, first_seen_table(output), profile_table(output)):
@@ -76,8 +86,8 @@ def erase_users(ids: DataFrame, store_dir: str, output_dir: str | None = None) -
         before.unionByName(_people(store, directory), allowMissingColumns=True)
         .groupBy("table_name", "date")
         .agg(
-            F.expr("sum(removed) AS removed"),
-            F.expr("sum(blanked) AS blanked"),
+            F.expr("ifnull(sum(removed), 0) AS removed"),
+            F.expr("ifnull(sum(blanked), 0) AS blanked"),
             F.expr("count_if(request IS NULL) AS remaining"),
             F.expr("count(DISTINCT user_id) AS users"),
         )
@@ -135,7 +145,9 @@ def erasure_safe_load(
     )
 
 
-def _tables_with_ids(store: Folder) -> Iterator[tuple[RewritableTable, ExportFormat]]:
+def _tables_with_ids(
+    store: Folder, output: Folder
+) -> Iterator[tuple[RewritableTable, ExportFormat | None]]:
     for export in EXPORTS:
         log = store / f"{export.table}.parquet"
         if split_by := partition_columns(log):
@@ -149,6 +161,9 @@ def _tables_with_ids(store: Folder) -> Iterator[tuple[RewritableTable, ExportFor
         for table in (intake.log, intake.quarantine):
             if table.folder.exists():
                 yield RewritableTable(**vars(table)), export
+    for job in _LIVE_JOBS:
+        for table in job(output.spark, output.path).personal_tables():
+            yield table, None
 
 
 def _people(store: Folder, directory: MergedTable) -> DataFrame:
@@ -161,7 +176,7 @@ def _people(store: Folder, directory: MergedTable) -> DataFrame:
     return stacked(named).select("table_name", "date", "user_id", "receiver_id", "time")
 
 
-def _erase(table: RewritableTable, export: ExportFormat, users: ErasedUsers) -> None:
+def _erase(table: RewritableTable, export: ExportFormat | None, users: ErasedUsers) -> None:
     rows = with_named_users(table.read(), export) if "line" in table.columns else table.read()
     if not (affected := table.partitions_of(users.named_in(rows))):
         return

@@ -13,6 +13,8 @@ from feedpulse.sources.schemas import ROLES
 from feedpulse.storage import Folder
 
 _IDS_IN_PLAN = 1000
+# A stream's busy accounts cannot be measured beforehand, so every account is shared out this far.
+_STREAM_SHARDS = 16
 
 
 class ErasedUsers:
@@ -42,7 +44,7 @@ class ErasedUsers:
         for role in ROLES:
             if role in rows.columns and self._listed is None:
                 ids = self._ids.selectExpr(f"user_id AS {role}", f"true AS has_{role}")
-                rows = salted_join(rows, ids, [role], "left")
+                rows = _left_joined(rows, ids, role)
             else:
                 rows = rows.withColumn(f"has_{role}", self._is_listed(rows, role))
         return rows.selectExpr(
@@ -54,14 +56,20 @@ class ErasedUsers:
     def named_in(self, rows: DataFrame) -> DataFrame:
         """The rows of or to any of the users."""
         if self._listed is None:
-            return self.marked(rows).where("is_removed OR is_blanked").select(*rows.columns)
+            return self.changes_to(rows).select(*rows.columns)
         return rows.where(reduce(or_, (self._is_listed(rows, role) for role in ROLES)))
 
+    def changes_to(self, rows: DataFrame) -> DataFrame:
+        """Only those of the :meth:`marked` rows that are removed or blanked."""
+        candidates = rows if self._listed is None else self.named_in(rows)
+        return self.marked(candidates).where("is_removed OR is_blanked")
+
     def cleared(self, rows: DataFrame) -> DataFrame:
         """``rows`` without the users' own, and with no ``receiver_id`` on those to them.
 
         A raw line whose ``status`` is a rejection cannot be edited with confidence, so it goes if
-        it names one of the users at all. An accepted one is kept only as its typed fields.
+        it names one of the users at all. An accepted one is kept only as its typed fields. The rows
+        may be a stream.
         """
         if self._listed == "":
             return rows
@@ -85,6 +93,14 @@ def with_named_users(lines: DataFrame, export: ExportFormat) -> DataFrame:
     return lines.withColumns(ids)
 
 
+def _left_joined(rows: DataFrame, ids: DataFrame, role: str) -> DataFrame:
+    if not rows.isStreaming:
+        return salted_join(rows, ids, [role], "left")
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _STREAM_SHARDS))
+    copies = ids.selectExpr("*", f"explode(sequence(0, {_STREAM_SHARDS - 1})) AS _salt")
+    return scattered.join(copies, [role, "_salt"], "left").drop("_salt")
+
+
 def _register(store: Folder) -> PartitionedTable:
     columns = {"erased_id": "bigint", "request": "string"}
     return PartitionedTable(store / "erased_users", columns, ["request"])

@@ -42,6 +42,10 @@ class BatchJournal:
         done = self._merged_until()
         return self._rows(self._runs_before(done), done)
 
+    def parts(self) -> list[PartitionedTable]:
+        """The tables that hold every copy of every row, those of merged batches included."""
+        return [self._batches, self._runs]
+
     @property
     def _batches(self) -> PartitionedTable:
         return PartitionedTable(self.folder, {**self.columns, "batch": "bigint"}, ["batch"])

@@ -120,6 +120,9 @@ class FeedSessions(AppendingJob):
         """The visits that one of the last two batches has left open."""
         return self._open.read(only=[batch_id % 2]).drop("slot")
 
+    def _tables(self) -> list[PartitionedTable]:
+        return [*super()._tables(), self._open]
+
 
 class TrendingPosts(AppendingJob):
     """Appends, every quarter hour, the most viewed posts of the hour that has just closed."""

@@ -15,8 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from feedpulse.functions.times import duration, moment, to_instant
 from feedpulse.lanes import POOL_PROPERTY, thread_properties
 from feedpulse.session import session_settings
+from feedpulse.sinks.erased import ErasedUsers
 from feedpulse.sinks.journal import BatchJournal
-from feedpulse.sources.schemas import INPUTS, Columns, conform, ddl
+from feedpulse.sinks.partitioned import PartitionedTable, RewritableTable
+from feedpulse.sources.schemas import INPUTS, LOGS, Columns, conform, ddl
 from feedpulse.sources.tables import Tables, arrived_from, read_table
 from feedpulse.storage import Folder, output_folder
 
@@ -52,6 +54,8 @@ class StreamJob(ABC):
 
     Started on the same folder again, a job resumes where it stopped. Spark may then hand it the
     last batch a second time, so every ``store`` must be safe to repeat.
+
+    At each start, its logs are cleared of the users who were erased from that folder so far.
     """
 
     name: ClassVar[str]
@@ -77,11 +81,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What is stored so far."""
 
+    def personal_tables(self) -> list[RewritableTable]:
+        """The stored tables that name users, which an erasure rewrites while the job is stopped."""
+        stored = (table for table in self._tables() if table.folder.exists())
+        return [RewritableTable(**vars(table)) for table in stored if "user_id" in table.columns]
+
     def start(self, streams: Mapping[str, DataFrame], **trigger: str | bool) -> StreamingQuery:
         """Start on streams from any source, by input name, with a ``DataStreamWriter`` trigger."""
-        checked = (conform(streams[name], INPUTS[name], name) for name in self.inputs)
+        # Finished later, the rewrite of an erasure that was cut short would undo newer batches.
+        for table in self.personal_tables():
+            table.recover()
+        erased = ErasedUsers.of(self.output)
+        checked = ((name, conform(streams[name], INPUTS[name], name)) for name in self.inputs)
+        cleared = (erased.cleared(rows) if name in LOGS else rows for name, rows in checked)
         writer = (
-            self.transform(*checked)
+            self.transform(*cleared)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self.store)
@@ -136,6 +150,9 @@ class StreamJob(ABC):
             query.awaitTermination()
         return self.result()
 
+    def _tables(self) -> list[PartitionedTable]:
+        return []
+
     def _files(self, name: str, path: str) -> DataFrame:
         return self.spark.readStream.schema(ddl(INPUTS[name])).parquet(path)
 
@@ -158,12 +175,15 @@ class AppendingJob(StreamJob):
     batches_per_run: ClassVar[int] = BatchJournal.fan_in
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table().write(batch, batch_id)
+        self._journal().write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._table().read().drop("batch")
+        return self._journal().read().drop("batch")
+
+    def _tables(self) -> list[PartitionedTable]:
+        return self._journal().parts()
 
-    def _table(self) -> BatchJournal:
+    def _journal(self) -> BatchJournal:
         return BatchJournal(self.folder / "rows", self.columns, self.batches_per_run)
 
 

@@ -120,6 +120,9 @@ class LateRowRecovery(StreamJob):
             .select("ts", date_of("ts"), *ALERT_METRICS)
         )
 
+    def _tables(self) -> list[PartitionedTable]:
+        return [self.diverted, self._audience]
+
     def _newcomers(self, accepted: DataFrame, batch_id: int) -> DataFrame:
         """Add the users whom no earlier batch had in their bucket to the audience; return them."""
         touched = _listed(accepted)

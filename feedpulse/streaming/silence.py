@@ -95,7 +95,7 @@ class SilenceAlerts(TimedJob):
 
     def journal(self) -> DataFrame:
         """Every silence that was ``raised``, ``revised`` or ``withdrawn``, with its ``batch``."""
-        return self._table().read()
+        return self._journal().read()
 
     def result(self) -> DataFrame:
         latest = F.expr("max_by(struct(last_seen, resumed_at, change), batch) AS latest")

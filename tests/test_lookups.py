@@ -10,8 +10,8 @@ from feedpulse.jobs.store import StoredLog
 from feedpulse.sinks.erased import ErasedUsers
 from feedpulse.sinks.logs import LogLayout
 from feedpulse.sources.exports import MESSAGE_EXPORT
-from feedpulse.sources.schemas import TABLES, no_rows
-from feedpulse.sources.tables import read_messages
+from feedpulse.sources.schemas import TABLES, no_rows, stacked
+from feedpulse.sources.tables import read_logs, read_messages
 from feedpulse.storage import Folder
 from tests.support import arrow_table, at, feed_row, files_in, message_row, rows_of, write_tables
 
@@ -66,6 +66,8 @@ def test_an_erasure_skips_the_row_groups_without_its_users(plain, busy_day, tmp_
     found = users.named_in(read_messages(plain, tmp_path))
     assert 0 < rows_read(found) < 0.2 * ROWS
     assert rows_of(found) == rows_of(users.named_in(busy_day["message_actions"]))
+    changes = users.changes_to(stacked(read_logs(plain, tmp_path)))
+    assert 0 < rows_read(changes) < 0.2 * ROWS and changes.count() == found.count()
 
 
 def test_loads_are_laid_out_for_lookups_too(plain, busy_day, tmp_path):
