@@ -8,6 +8,7 @@ left. No pair is lost, and the work stays in proportion to the vocabulary howeve
 
 import math
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from feedpulse.llm.batches import Batches, whole_groups
 from feedpulse.llm.dataflow import join_lookup, stored
 from feedpulse.llm.letter_grams import near_pairs
-from feedpulse.llm.text_measures import ascii_lower
+from feedpulse.llm.text_measures import ascii_lower, let
 from feedpulse.sources.schemas import stacked
 
 _FINDINGS = "word string, n_near bigint, form string, form_n bigint"
+_WORD = f"IF(run RLIKE '[A-Z]', {ascii_lower('run')}, run) AS word"
+_TEXT_KEYS = {"digest": "xxhash64(text)", "checksum": "hash(text)"}
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,11 @@ class Spelling:
         if min(self.least_length, self.least_count, self.dominance - 1) < 1:
             raise ValueError("length and count must be positive, and the dominance at least 2")
 
+    @property
+    def pattern(self) -> str:
+        """A regular expression for a whole run of enough letters."""
+        return f"{self.letters}{{{self.least_length},}}+"
+
 
 def word_occurrences(docs: DataFrame, spelling: Spelling = Spelling()) -> DataFrame:
     """``doc_id`` and ``word`` for every long enough run of letters, with A-Z lower-cased.
@@ -50,11 +58,8 @@ def word_occurrences(docs: DataFrame, spelling: Spelling = Spelling()) -> DataFr
     Texts of any length are read whole; a null or empty one has no words. Every row counts, also if
     it is repeated or has no id, and other columns are ignored.
     """
-    pattern = f"{spelling.letters}{{{spelling.least_length},}}+"
-    runs = F.regexp_extract_all("text", F.lit(pattern), 0)
-    return docs.select("doc_id", F.explode(runs).alias("run")).selectExpr(
-        "doc_id", f"IF(run RLIKE '[A-Z]', {ascii_lower('run')}, run) AS word"
-    )
+    runs = F.regexp_extract_all("text", F.lit(spelling.pattern), 0)
+    return docs.select("doc_id", F.explode(runs).alias("run")).selectExpr("doc_id", _WORD)
 
 
 def group_variants(occurrences: DataFrame, spelling: Spelling = Spelling()) -> DataFrame:
@@ -96,6 +101,49 @@ def group_variants(occurrences: DataFrame, spelling: Spelling = Spelling()) -> D
     return rooted.select("word", "form", root, "n", "n_near", "form_n")
 
 
+def respell(docs: DataFrame, groups: DataFrame, spelling: Spelling = Spelling()) -> DataFrame:
+    """Each row as the struct ``document``, its ``text`` with every variant of the ``groups``
+    replaced by its root, and ``n_respelt``, the number of these replacements.
+
+    A root gets capitals from A-Z where the variant had them: at its start, or throughout. All else
+    stays byte for byte, in texts of any length, and a null text stays null. Equal texts get equal
+    results whatever their ids. No rows give none, and no column name can clash.
+    """
+    keys = {name: F.expr(value) for name, value in _TEXT_KEYS.items()}
+    rows = docs.selectExpr("struct(*) AS document", "text").withColumns(
+        {**keys, "pattern": F.lit(spelling.pattern)}
+    )
+    runs = "regexp_extract_all(text, pattern, 0)"
+    # The id only lets the words of a much copied text be shared out among tasks.
+    words = rows.selectExpr("document.doc_id", *keys, f"posexplode({runs}) AS (at, run)")
+    variants = stored(groups.where("word != root").select("word", "root"))
+    found = join_lookup(words.selectExpr("*", _WORD), variants, ["word"], skewed=True)
+    fix = f"struct(2 * at + 1 AS place, false AS is_given, {_root_in_case_of_run()} AS piece)"
+    fixes = stored(found.groupBy(*keys).agg(F.expr(f"collect_set({fix}) AS fixes")))
+
+    # Gaps and runs take turns. Sorted by place, a fix comes just before the run that it ousts.
+    pieces = (
+        f"transform({parts}, (piece, at) -> struct({place} AS place, true AS is_given, piece))"
+        for parts, place in [("split(text, pattern)", "2 * at"), (runs, "2 * at + 1")]
+    )
+    kept = "filter(pieces, (own, at) -> NOT own.place <=> get(pieces, at - 1).place)"
+    ordered = f"sort_array(concat(fixes, {', '.join(pieces)}))"
+    rebuilt = let("pieces", ordered, f"array_join({kept}.piece, '')")
+    return join_lookup(rows, fixes, list(keys), "left", skewed=True).selectExpr(
+        "document",
+        f"IF(fixes IS NULL, text, {rebuilt}) AS text",
+        "bigint(ifnull(array_size(fixes), 0)) AS n_respelt",
+    )
+
+
+def _root_in_case_of_run() -> str:
+    upper = f"translate(root, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return (
+        f"CASE WHEN run = word THEN root WHEN run NOT RLIKE '[a-z]' THEN {upper}"
+        f" WHEN run RLIKE '^[A-Z]' THEN left({upper}, 1) || substr(root, 2) ELSE root END"
+    )
+
+
 def _blocks(words: DataFrame, spelling: Spelling) -> DataFrame:
     """Each word in the blocks of its own ``size`` and of the next smaller one. The words of a
     ``block`` agree before ``start`` and, counted from their ends, after ``stop``."""

@@ -1,13 +1,14 @@
 """The grouping of spellings against comparing every two words. All words are made up."""
 
 import random
+import re
 from collections import Counter
 from collections.abc import Mapping
 
 import pytest
 
 from feedpulse.llm import spelling_variants
-from feedpulse.llm.spelling_variants import Spelling, group_variants, word_occurrences
+from feedpulse.llm.spelling_variants import Spelling, group_variants, respell, word_occurrences
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 from tests.support import frame, rows_of
 
@@ -85,5 +86,28 @@ def test_words_are_whole_runs_with_only_a_to_z_lowered(spark):
     assert Counter(word for (word,) in found) == Counter(expected)
 
 
+@pytest.mark.parametrize("fits_a_broadcast", [True, False])
+def test_variants_are_respelt_in_their_case_and_all_else_stays(spark, request, fits_a_broadcast):
+    if not fits_a_broadcast:
+        request.getfixturevalue("nothing_fits_a_broadcast")
+    # These words are deliberately misspelt.
+    right = {"seperate": "separate", "Seperate": "Separate", "SEPARTE": "SEPARATE"}
+    right |= {"separte": "separate", "général": "générale"}
+    texts = ["seperate,Seperate\n😀SEPARTE inseperate 9separte", " général ", "separate " * 900]
+    texts += ["générale. " * 30_000 + "général", *ODD_TEXTS]
+    rows = [*enumerate(texts), (0, texts[1]), *[(None, texts[0])] * 30]
+    docs = with_clashes(documents(spark, rows)).selectExpr("*", "0 AS pattern", "0 AS fixes")
+
+    def plain(text: str | None) -> tuple:
+        parts = re.split("([A-Za-zÀ-ÿ]+)", text or "")
+        respelt = "".join(right.get(part, part) for part in parts)
+        return text and respelt, sum(part in right for part in parts)
+
+    found = respell(docs, group_variants(word_occurrences(docs)))
+    found = rows_of(found.select("document.doc_id", "text", "n_respelt"))
+    assert Counter(found) == Counter((doc_id, *plain(text)) for doc_id, text in rows)
+
+
 def test_no_documents_give_no_words(spark):
-    assert group_variants(word_occurrences(documents(spark, []))).isEmpty()
+    groups = group_variants(word_occurrences(nothing := documents(spark, [])))
+    assert groups.isEmpty() and respell(nothing, groups).isEmpty()
