@@ -36,6 +36,10 @@ NODE = ("conv_id", "depth")
 _STRETCH_BITS = 14
 # A digest has two lanes of 48 bits, which leaves room in 64 for their sums.
 _LANES = ("xxhash64(depth, content) >> 16 AS a", "xxhash64(content, depth) >> 16 AS b")
+_CONTENT = (
+    "left(unhex(sha2(concat(length(ifnull(role, '')), ':', ifnull(role, ''), ifnull(text, '')),"
+    " 256)), 16) AS content"
+)
 _RUN = ("stem", "tip", "turns")
 _OVER_MEMBERS = {
     "conv_id": "min",
@@ -54,10 +58,15 @@ class Trie:
     A node is named by ``conv_id``, its smallest member, and ``depth``. It has ``parent_conv_id``
     (null for the root), ``n_convs`` members, ``n_children``, and over its subtree, itself included,
     ``n_leaves`` and ``saved_tokens``: the UTF-8 bytes of text that all members but one share.
+
+    The other tables are the stored steps, by which :func:`locate_turns` finds a turn's node.
     """
 
     nodes: DataFrame
     ends: DataFrame
+    blocks: DataFrame
+    forks: DataFrame
+    runs: DataFrame
 
 
 def build_trie(
@@ -91,7 +100,33 @@ def build_trie(
     last_blocks = blocks.where(f"longest = {_LAST_DEPTH}")
     endings = last_blocks.selectExpr("conv_id AS member_id", "longest AS depth", "tip")
     ends = join_lookup(endings, runs.select("tip", "conv_id"), ["tip"], skewed=True)
-    return Trie(_nodes(runs), ends.select("member_id", *NODE))
+    return Trie(_nodes(runs), ends.select("member_id", *NODE), blocks, forks, runs)
+
+
+def locate_turns(trie: Trie, turns: DataFrame) -> DataFrame:
+    """Each of the ``turns`` that the trie was built from as the struct ``given``, with the
+    ``conv_id`` and ``depth`` of its node, the node's ``n_convs``, and whether it ``is_repeat``.
+
+    Of a node's turns, all but that of its smallest member are repeats. Without them every shared
+    opening is stored, or trained on, exactly once. Rows without a ``conv_id`` are left out, no rows
+    give none, and no column name can clash.
+    """
+    marked = join_lookup(trie.blocks, trie.forks, ["stem"], "left", skewed=True)
+    steps = marked.selectExpr("conv_id", f"inline({_refined()})")
+    shared = trie.runs.where("n_convs > 1").selectExpr("tip", "conv_id AS owner", "n_convs")
+    sharing = join_lookup(steps, shared, ["tip"], skewed=True)
+    places = sharing.selectExpr("conv_id", "explode(turns.depth) AS depth", "owner", "n_convs")
+    rows = turns.where("conv_id IS NOT NULL").selectExpr(
+        "struct(*) AS given", "bigint(conv_id) AS conv_id", "turn", _CONTENT
+    )
+    numbered = per_key(rows, ["conv_id"], lambda own, split: with_depths(own, ["content"], split))
+    return join_lookup(numbered, stored(places), NODE, "left").selectExpr(
+        "given",
+        "ifnull(owner, conv_id) AS conv_id",
+        "depth",
+        "ifnull(n_convs, 1) AS n_convs",
+        "(owner != given.conv_id) IS TRUE AS is_repeat",
+    )
 
 
 def with_end_digests(trie: Trie) -> DataFrame:
@@ -126,11 +161,8 @@ def _running(
 
 def _hashed(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Each turn's ``content`` hash and ``size``, and before them a row for each root."""
-    texts = turns.selectExpr(
-        "bigint(conv_id) AS conv_id", "turn", "ifnull(role, '') AS role", "ifnull(text, '') AS text"
-    )
-    content = "left(unhex(sha2(concat(length(role), ':', role, text), 256)), 16) AS content"
-    hashed = stored(texts.selectExpr("conv_id", "turn", content, "octet_length(text) AS size"))
+    size = "ifnull(octet_length(text), 0) AS size"
+    hashed = stored(turns.selectExpr("bigint(conv_id) AS conv_id", "turn", _CONTENT, size))
     ids = hashed.select("conv_id")
     if conversations is not None:
         ids = ids.union(conversations.select("conv_id"))
@@ -169,6 +201,12 @@ def _runs(blocks: DataFrame, forks: DataFrame) -> DataFrame:
     """Stretches of nodes with the same members: whole blocks, but single turns after a fork."""
     measures = [name for name in _OVER_MEMBERS if name in blocks.columns]
     merges = [F.expr(f"{_OVER_MEMBERS[name]}({name}) AS {name}") for name in measures]
+    marked = join_lookup(blocks.groupBy(*_RUN).agg(*merges), forks, ["stem"], "left", skewed=True)
+    return marked.selectExpr(f"inline({_refined()})", *measures).groupBy(*_RUN).agg(*merges)
+
+
+def _refined() -> str:
+    """SQL for a block's runs: one for each of its turns if it ``is_fork``, and else itself."""
 
     def after(count: str) -> str:
         step = "(at, next) -> struct(at.a + next.a AS a, at.b + next.b AS b)"
@@ -176,9 +214,7 @@ def _runs(blocks: DataFrame, forks: DataFrame) -> DataFrame:
 
     single = f"struct({after('i')} AS stem, {after('i + 1')} AS tip, array(turn) AS turns)"
     whole = "array(struct(stem, tip, turns))"
-    refined = f"IF(is_fork, transform(turns, (turn, i) -> {single}), {whole})"
-    marked = join_lookup(blocks.groupBy(*_RUN).agg(*merges), forks, ["stem"], "left", skewed=True)
-    return marked.selectExpr(f"inline({refined})", *measures).groupBy(*_RUN).agg(*merges)
+    return f"IF(is_fork, transform(turns, (turn, i) -> {single}), {whole})"
 
 
 def _saved_by(turns: str) -> str:

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 import pytest
 
 from feedpulse.llm import conversation_trie
-from feedpulse.llm.conversation_trie import build_trie, with_end_digests
+from feedpulse.llm.conversation_trie import build_trie, locate_turns, with_end_digests
 from feedpulse.llm.tables import CORPUS_TABLES
 from feedpulse.operators.skew import ROWS_PER_TASK_SETTING
 from tests.support import frame, rows_of
@@ -43,15 +43,20 @@ def turns_of(spark, rows: list[tuple]):
     return frame(spark, CORPUS_TABLES["conversations"], rows)
 
 
-def nodes_of(spark, conversations: Mapping[int, list[tuple]], block_turns: int) -> list[tuple]:
+def shuffled_turns(spark, conversations: Mapping[int, list[tuple]]):
     rows = [
         (conv_id, 3 * at - 9 if at else None, *turn)
         for conv_id, turns in conversations.items()
         for at, turn in enumerate(turns)
     ]
     random.Random(1).shuffle(rows)
-    clashing = (f"'own' AS {name}" for name in ("depth", "content", "size", "stem", "turns"))
-    turns = turns_of(spark, [*rows, (None, 0, "user", "lost")]).selectExpr("*", *clashing)
+    names = ("depth", "content", "size", "stem", "turns", "given", "owner", "n_convs")
+    clashing = (f"'own' AS {name}" for name in names)
+    return turns_of(spark, [*rows, (None, 0, "user", "lost")]).selectExpr("*", *clashing)
+
+
+def nodes_of(spark, conversations: Mapping[int, list[tuple]], block_turns: int) -> list[tuple]:
+    turns = shuffled_turns(spark, conversations)
     ids = frame(spark, {"conv_id": "bigint"}, [(None,), *((n,) for n in conversations)])
     return rows_of(with_end_digests(build_trie(turns, ids, block_turns)))
 
@@ -89,6 +94,24 @@ def test_long_and_common_conversations_are_shared_out(
     assert nodes_of(spark, conversations, 2) == plain_trie(conversations)
 
 
+def test_every_turn_finds_its_node(spark, conversations, nothing_fits_a_broadcast):
+    members = defaultdict(list)
+    for conv_id, own in sorted(conversations.items()):
+        path = tuple((role or "", text or "") for role, text in own)
+        for depth, turn in enumerate(own, start=1):
+            members[path[:depth]].append((conv_id, depth, *turn))
+    expected = [
+        (*turn, node[0][0], len(node), turn is not node[0])
+        for node in members.values()
+        for turn in node
+    ]
+    turns = shuffled_turns(spark, conversations)
+    located = locate_turns(build_trie(turns, block_turns=3), turns).select(
+        "given.conv_id", "depth", "given.role", "given.text", "conv_id", "n_convs", "is_repeat"
+    )
+    assert rows_of(located) == sorted(expected)
+
+
 def test_repeated_rows_are_turns_and_ties_are_ordered_alike(unskewed):
     tied = [(0, "user", "a"), (0, "user", "b"), (1, "user", "c"), (1, "user", "c")]
     rows = [(1, *turn) for turn in tied] + [(2, *turn) for turn in reversed(tied)]
@@ -96,7 +119,10 @@ def test_repeated_rows_are_turns_and_ties_are_ordered_alike(unskewed):
     chain = [(1, depth, 1 if depth else None, 2) for depth in range(5)]
     assert [row[:4] for row in rows_of(trie.nodes)] == chain
     assert rows_of(trie.ends) == [(1, 1, 4), (2, 1, 4)]
+    once = locate_turns(trie, turns_of(unskewed, rows)).where("NOT is_repeat")
+    assert rows_of(once.select("given.*")) == rows[:4]
 
 
 def test_no_conversations_give_no_nodes(spark):
-    assert with_end_digests(build_trie(turns_of(spark, []))).isEmpty()
+    trie = build_trie(nothing := turns_of(spark, []))
+    assert with_end_digests(trie).isEmpty() and locate_turns(trie, nothing).isEmpty()
