@@ -2,20 +2,24 @@
 
 import math
 import random
+from collections import Counter
 from itertools import pairwise
 from unicodedata import category
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedpulse.llm.label_model import LabelModel
 from feedpulse.llm.quality_classifier import (
     LABELLERS,
+    Scorer,
     quality_scores,
     score,
     train_scorer,
     with_votes,
 )
+from feedpulse.llm.shingles import hash_strings, mix
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import rows_of
 
@@ -101,6 +105,30 @@ def test_votes_equal_those_worked_out_word_by_word(spark):
     assert all(set(cast) == {-1, 0, 1} for cast in np.array([votes for _, votes in expected]).T)
 
 
+def plain_score(text: str | None, scorer: Scorer) -> float:
+    """The linear model word by word. Only the two hash functions are the library's."""
+    words, counts = words_of(text), Counter()
+    for before, word in pairwise([None, *words]):
+        encoded = word.encode()
+        shape = len(encoded).bit_length()
+        for flag in (word == before, word.isupper(), word.islower()):
+            shape = 2 * shape + flag
+        traits = np.array([encoded[-1], 512 + shape, 1024 + len(words).bit_length()], np.uint64)
+        counts.update(1024 + number % (2**14 - 1024) for number in mix(traits).tolist())
+        counts[hash_strings(pa.array([word])).item() % 1024] += 1
+    total = sum(scorer.weights[slot] * math.sqrt(n / len(words)) for slot, n in counts.items())
+    return 1 / (1 + math.exp(-total - scorer.intercept)) if words else 0
+
+
+def test_scores_equal_those_worked_out_word_by_word(spark):
+    rng = random.Random(24)
+    texts = [*ODD_TEXTS, "same same SAME", "SAME", *(prose(rng, 3**n, 40) for n in range(8))]
+    scorer = Scorer(np.random.default_rng(24).normal(0, 0.5, 2**14), 0.3, {})
+    scored = score(documents(spark, enumerate(texts)).coalesce(1), scorer)
+    found = [value for _, value in rows_of(scored.select("document.doc_id", "score"))]
+    assert found == pytest.approx([plain_score(text, scorer) for text in texts], abs=1e-6)
+
+
 def test_the_same_texts_are_kept_without_ids_and_a_cut_off_fit_is_logged(spark, caplog):
     rng = random.Random(22)
     good = [prose(rng, 60) for _ in range(150)]
