@@ -10,6 +10,8 @@ from feedpulse.storage import scratch_table
 
 ROWS_PER_TASK_SETTING = "spark.feedpulse.skew.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
+ROWS_PER_PARTITION_SETTING = "spark.feedpulse.shuffle.rowsPerPartition"
+DEFAULT_ROWS_PER_PARTITION = 250_000
 
 # The hottest keys are written into the plan. Any further ones are joined from a table.
 _KEYS_IN_PLAN = 1000
@@ -30,7 +32,7 @@ class HotKeys:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str = "1") -> "HotKeys":
         """Count the rows per key, each as its ``weight``, which reads no other columns."""
-        limit = _rows_per_task(rows)
+        limit = rows_per_task(rows)
         hot = (
             rows.groupBy(F.xxhash64(*keys).alias("_hash"))
             .agg(F.expr(f"int(pow(2, ceil(log2(sum({weight}) / {limit})))) AS _shards"))
@@ -105,7 +107,7 @@ def summary_join(facts: DataFrame, summary: DataFrame, keys: Sequence[str]) -> D
     is salted, since many facts share each key.
     """
     summary = scratch_table(summary)
-    if summary.count() <= _rows_per_task(summary):
+    if summary.count() <= rows_per_task(summary):
         return facts.join(F.broadcast(summary), list(keys))
     return salted_join(facts, summary, keys)
 
@@ -115,16 +117,35 @@ def per_key(
 ) -> DataFrame:
     """Apply ``compute(rows, split)`` to the ordinary keys and the hot ones, and stack the results.
 
-    Ordinary keys are shuffled by key once, after which ``compute`` can group and sort each key's
-    rows without another shuffle. For the hot keys ``split`` is true, and ``compute`` must then
-    aggregate first and never bring all rows of a key together.
+    Ordinary keys are shuffled by key once, into as many partitions as the rows need, after which
+    ``compute`` can group and sort each key's rows without another shuffle. For the hot keys
+    ``split`` is true, and ``compute`` must then aggregate first and never bring all rows of a key
+    together.
     """
     hot = HotKeys.measure(rows, keys)
     ordinary_rows, hot_rows = hot.separate(rows) if hot else (rows, None)
-    ordinary = compute(ordinary_rows.repartition(*keys), False)
+    ordinary = compute(ordinary_rows.repartition(*partitions_for(rows), *keys), False)
     return ordinary.unionByName(compute(hot_rows, True)) if hot else ordinary
 
 
+def partitions_for(rows: DataFrame) -> tuple[int, ...]:
+    """The leading arguments of a repartitioning that gives each task a bounded share of ``rows``.
+
+    Spark sizes partitions by their compressed bytes, and makes no more than its settings name. Rows
+    that compress well then take a task many times that much memory to group and sort. Where the
+    rows would leave half the cores without a partition, there are no arguments and Spark decides.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(ROWS_PER_PARTITION_SETTING, str(DEFAULT_ROWS_PER_PARTITION)))
+    needed, cores = -(-rows.count() // limit), spark.sparkContext.defaultParallelism
+    return (max(needed, cores),) if needed > max(1, cores // 2) else ()
+
+
+def rows_per_task(rows: DataFrame) -> int:
+    """The most rows of one key that a task should get, in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def _content_hash(rows: DataFrame) -> str:
     """SQL for a hash of all columns. Spark can hash maps and variants only as text."""
     parts = []
@@ -132,7 +153,3 @@ def _content_hash(rows: DataFrame) -> str:
         column = f"`{name.replace('`', '``')}`"
         parts.append(f"string({column})" if "map<" in kind or "variant" in kind else column)
     return f"xxhash64({', '.join(parts)})"
-
-
-def _rows_per_task(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))

@@ -1,12 +1,20 @@
 """What one task or the driver holds, and what is shuffled, must not outgrow the tables."""
 
 import re
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from feedpulse import catalog
-from feedpulse.operators.skew import ROWS_PER_TASK_SETTING
+from feedpulse.operators.skew import ROWS_PER_PARTITION_SETTING, ROWS_PER_TASK_SETTING, per_key
+from tests.support import at, feed_row, rows_of, write_tables
+
+# Queries that group and sort each key's rows within one task.
+BY_KEY = (
+    "incident_scores",
+)
 
 
 @pytest.fixture
@@ -40,6 +48,27 @@ def writes(monkeypatch, plan_of) -> list[tuple[str, str, int]]:
     return noted
 
 
+def test_ten_times_the_rows_make_no_partition_larger(plain):
+    plain.conf.set(ROWS_PER_PARTITION_SETTING, "1000")
+    for count in (10_000, 100_000):
+        rows = plain.range(count).selectExpr("id DIV 2 AS key")
+        placed = per_key(rows, ["key"], lambda own, _: own.selectExpr("spark_partition_id()"))
+        sizes = Counter(rows_of(placed))
+        assert sizes.total() == count and max(sizes.values()) < 1500
+
+
+@pytest.mark.parametrize("name", BY_KEY)
+def test_keys_are_dealt_to_as_many_tasks_as_their_rows_need(plain, tmp_path, writes, plan_of, name):
+    times = [at("10 00:00") + n * timedelta(hours=8) for n in range(40)]
+    points = [(n % 2, "views", time, float(n)) for n, time in enumerate(times)]
+    feed = [feed_row(n, time, post_id=n) for n, time in enumerate(times)]
+    tables = write_tables(tmp_path, metric_points=points, feed_actions=feed)
+    plain.conf.set(ROWS_PER_PARTITION_SETTING, "1")
+    plans = [plan_of(catalog.queries()[name](plain, tables)), *(plan for _, plan, _ in writes)]
+    counts = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", "".join(plans))
+    assert counts and min(map(int, counts)) >= 40
+
+
 def test_recommendations_broadcast_no_row_per_user_and_rank(plain, awkward, plan_of):
     plan = plan_of(catalog.queries()["post_recommendations"](plain, awkward))
     joins = re.findall(r"\) (\w+Join)\b.*\nLeft keys \[\d+\]: \[taste#[^\n]*rank#", plan)
