@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -105,9 +108,17 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     The planner knows a table's true size. A checkpoint keeps the estimate of its plan, which every
     self-join squares, so that after some twenty passes merely multiplying estimates takes minutes.
     """
-    path = (_scratch_folder(rows.sparkSession) / uuid.uuid4().hex).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _table_in(_scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`scratch_table` for jobs that run on and on: its tables go when the block ends."""
+    folder = (_scratch_folder(spark) / uuid.uuid4().hex).claim()
+    try:
+        yield partial(_table_in, folder)
+    finally:
+        folder.discard()
 
 
 def content_digest(rows: DataFrame) -> str:
@@ -122,5 +133,11 @@ def drop_scratch_tables(spark: SparkSession) -> None:
     _scratch_folder(spark).discard()
 
 
+def _table_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = (folder / uuid.uuid4().hex).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _scratch_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, (shared_folder(spark) / _SCRATCH_NAME).path)

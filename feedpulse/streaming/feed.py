@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from feedpulse.clock import BUCKET
 from feedpulse.functions.measures import totals, views_and_likes
-from feedpulse.functions.times import date_of, duration, from_instant, slot_number
+from feedpulse.functions.times import date_of, slot_number, slot_start
 from feedpulse.operators.activity import attributable
 from feedpulse.operators.ranking import top_per_group
+from feedpulse.operators.skew import partitions_for
 from feedpulse.operators.slices import MART_DIMENSIONS, SLICE, into_slices
 from feedpulse.plans.users import SESSION_GAP
 from feedpulse.sinks.partitioned import PartitionedTable
 from feedpulse.sinks.snapshots import SnapshotTable
+from feedpulse.sources.schemas import QUARTER_HOUR
 from feedpulse.sources.tables import Tables
-from feedpulse.storage import checkpoint
-from feedpulse.streaming.job import ALLOWED_DELAY, AppendingJob, StreamJob, punctual, with_watermark
+from feedpulse.storage import checkpoint, scratch_space
+from feedpulse.streaming.job import ALLOWED_DELAY, AppendingJob, StreamJob, punctual
 
 TRENDING_SPAN = timedelta(hours=1)
 TRENDING_POSTS = 3
@@ -125,7 +127,12 @@ class FeedSessions(AppendingJob):
 
 
 class TrendingPosts(AppendingJob):
-    """Appends, every quarter hour, the most viewed posts of the hour that has just closed."""
+    """Appends, every quarter hour, the most viewed posts of the hour that has just closed.
+
+    Views are counted per post and quarter hour. Only the counts that an open window still needs are
+    handed from batch to batch, in a table whose two slots take turns, so a repeated batch finds the
+    same counts as before. A window that opens and closes within one batch is never stored.
+    """
 
     name = "trending_posts"
     inputs = ("feed_actions",)
@@ -136,19 +143,42 @@ class TrendingPosts(AppendingJob):
         "views": "bigint",
     }
 
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        columns = {**dict.fromkeys(("post_id", QUARTER_HOUR, "views"), "bigint"), "slot": "int"}
+        self._open = PartitionedTable(self.folder / "open", columns, ["slot"])
+
     def transform(self, feed: DataFrame) -> DataFrame:
         views = punctual(feed.where("action = 'view' AND post_id IS NOT NULL"), ["time"])
-        return (
-            with_watermark(views, ALLOWED_DELAY)
-            .groupBy(F.window("instant", duration(TRENDING_SPAN), duration(BUCKET)), "post_id")
-            .agg(F.count("*").alias("views"))
-            .select(from_instant("window.start").alias("window_start"), "post_id", "views")
-        )
+        return views.select("post_id", slot_number("time", BUCKET).alias(QUARTER_HOUR))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # All counts of a window leave the state in the same batch, so its ranking is complete.
-        order = [F.desc("views"), "post_id"]
-        super().store(top_per_group(batch, ["window_start"], order, TRENDING_POSTS), batch_id)
+        earlier = self.open_after(batch_id - 1)
+        added = batch.groupBy("post_id", QUARTER_HOUR).agg(F.count("*").alias("views"))
+        with scratch_space(self.spark) as stored:
+            counts = stored(added.unionByName(earlier))
+            closed_before, closed = _last_closed_window(earlier), _last_closed_window(counts)
+            start = F.col("start")
+            # A post has a few rows per quarter hour at most, however many views it gets.
+            windows = (
+                counts.repartition(*partitions_for(counts), "post_id")
+                .withColumn("back", F.explode(F.lit(list(range(TRENDING_SPAN // BUCKET)))))
+                .withColumn("start", F.col(QUARTER_HOUR) - F.col("back"))
+                .where((start > closed_before) & (start <= closed))
+                .groupBy("start", "post_id")
+                .agg(*totals("views"))
+            )
+            ranked = top_per_group(windows, ["start"], [F.desc("views"), "post_id"], TRENDING_POSTS)
+            super().store(ranked.withColumn("window_start", slot_start(start, BUCKET)), batch_id)
+            needed = counts.where(F.col(QUARTER_HOUR) > closed).groupBy("post_id", QUARTER_HOUR)
+            self._open.replace_partition(needed.agg(*totals("views")), slot=batch_id % 2)
+
+    def open_after(self, batch_id: int) -> DataFrame:
+        """The ``views`` per post and quarter hour that one of the last two batches left open."""
+        return self._open.read(only=[batch_id % 2]).drop("slot")
+
+    def _tables(self) -> list[PartitionedTable]:
+        return [*super()._tables(), self._open]
 
 
 def stream_feed_slices(
@@ -170,3 +200,9 @@ def stream_trending_posts(
 ) -> DataFrame:
     """The hourly top three posts that the live job publishes when the stored log is replayed."""
     return TrendingPosts(spark, output_dir).replay(tables)
+
+
+def _last_closed_window(counts: DataFrame) -> int:
+    """The quarter hour in which the latest window starts that no row can arrive for any more."""
+    latest = counts.agg(F.max(QUARTER_HOUR)).first()[0]
+    return -(2**63) if latest is None else latest - (TRENDING_SPAN + ALLOWED_DELAY) // BUCKET

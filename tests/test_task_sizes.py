@@ -9,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 
 from feedpulse import catalog
 from feedpulse.operators.skew import ROWS_PER_PARTITION_SETTING, ROWS_PER_TASK_SETTING, per_key
+from feedpulse.streaming.feed import TrendingPosts
+from tests.live import Live
 from tests.support import at, feed_row, rows_of, write_tables
 
 # Queries that group and sort each key's rows within one task.
@@ -73,3 +75,14 @@ def test_recommendations_broadcast_no_row_per_user_and_rank(plain, awkward, plan
     plan = plan_of(catalog.queries()["post_recommendations"](plain, awkward))
     joins = re.findall(r"\) (\w+Join)\b.*\nLeft keys \[\d+\]: \[taste#[^\n]*rank#", plan)
     assert joins == ["SortMergeJoin"]
+
+
+def test_trending_posts_keep_only_the_counts_of_open_windows(narrow, tmp_path):
+    live = Live(narrow, TrendingPosts, tmp_path)
+    times = ["20 08:00", "20 10:44", "20 10:45", "20 10:46", "20 12:00"]
+    assert live.deliver(feed_actions=[feed_row(1, at(time)) for time in times]) == []
+    assert rows_of(live.new_job().open_after(0).select("views")) == [(1,), (2,)]
+    published = live.rows("*")
+    # A file that was held up must not publish a closed window a second time.
+    live.deliver(feed_actions=[feed_row(1, at("20 10:30"), post_id=2)], crash=True)
+    assert len(published) == 8 and live.rows("*") == published
