@@ -16,6 +16,7 @@ from tests.support import at, feed_row, rows_of, write_tables
 # Queries that group and sort each key's rows within one task.
 BY_KEY = (
     "incident_scores",
+    "like_attribution",
 )
 
 
