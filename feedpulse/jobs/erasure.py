@@ -1,6 +1,7 @@
 """Erasing users for good from the stored logs and the per-user tables, with an account of it."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from feedpulse.jobs.upkeep import first_seen_table, profile_table
 from feedpulse.sinks.erased import ErasedUsers, with_named_users
 from feedpulse.sinks.logs import LOG_LAYOUT
 from feedpulse.sinks.merged import MergedTable
-from feedpulse.sinks.partitioned import PartitionedTable, RewritableTable
+from feedpulse.sinks.partitioned import PartitionedTable, RewritableTable, as_they_lie
 from feedpulse.sinks.progress import LoadRecord
 from feedpulse.sources.arrivals import partition_columns
 from feedpulse.sources.exports import EXPORTS, ExportFormat
@@ -158,7 +159,8 @@ def _tables_with_ids(
         elif not read_table(store.spark, store.path, export.table).isEmpty():
             raise ValueError(f"{log.path} must be split by date before users can be erased from it")
         intake = LogIntake(store, export)
-        for table in (intake.log, intake.quarantine):
+        # The intake's files each hold one partition already, and rewriting moves no row out of it.
+        for table in (replace(intake.log, layout=as_they_lie), intake.quarantine):
             if table.folder.exists():
                 yield RewritableTable(**vars(table)), export
     for job in _LIVE_JOBS:

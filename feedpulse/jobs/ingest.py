@@ -1,5 +1,6 @@
 """Getting rows into typed logs that are split by date."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from feedpulse.functions.measures import totals
 from feedpulse.functions.times import date_of, moment
 from feedpulse.sinks.erased import ErasedUsers, with_named_users
 from feedpulse.sinks.logs import LOG_LAYOUT, LogLayout, dated_log
-from feedpulse.sinks.partitioned import PartitionedTable
+from feedpulse.sinks.partitioned import PartitionedTable, as_they_lie
 from feedpulse.sinks.snapshots import SnapshotTable
 from feedpulse.sources.exports import ACCEPTED, FEED_EXPORT, ExportFormat, parse_lines
 from feedpulse.sources.schemas import FEED_EVENT, LOGS, TABLES
@@ -45,13 +46,18 @@ class LogIntake:
         parsed = checkpoint(ErasedUsers.of(self._output).cleared(named))
         is_accepted = F.col("status") == ACCEPTED
         stamp = moment(loaded_at) if loaded_at else F.lit(None).cast("timestamp_ntz")
-        self._store(parsed.where(is_accepted).withColumn("loaded_at", stamp), name)
+        _store(self.log, parsed.where(is_accepted).withColumn("loaded_at", stamp), name)
         self.quarantine.replace_partition(parsed.where(~is_accepted), load=name)
 
     def load_rows(self, rows: DataFrame, name: str) -> None:
-        """Store log rows that come typed, from no line."""
+        """Store log rows that come typed, from no line.
+
+        They may be a log's whole history. Compaction lays them out for lookups, so here they are
+        only split by date.
+        """
         cleared = ErasedUsers.of(self._output).cleared(rows.select(*TABLES[self._export.table]))
-        self._store(cleared.withColumn("line_id", F.lit(None).cast("bigint")), name)
+        log = replace(self.log, layout=as_they_lie)
+        _store(log, cleared.withColumn("line_id", F.lit(None).cast("bigint")), name)
 
     def outcomes(self) -> DataFrame:
         """Every stored line's ``status``, with the typed fields of those accepted."""
@@ -61,10 +67,6 @@ class LogIntake:
         rejected = self.quarantine.read().select("line_id", "status")
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
-    def _store(self, rows: DataFrame, name: str) -> None:
-        placed = rows.withColumns({"date": date_of(), "load": F.lit(name)})
-        self.log.replace_where(F.col("load") == name, placed)
-
 
 def copy_logs(tables: Tables, store: Folder, layout: LogLayout = LOG_LAYOUT) -> None:
     """Store all rows of both logs by date, laid out for lookups, unless that is done already."""
@@ -118,3 +120,8 @@ def feed_log_compaction(
     )
     compacted.replace(events, check_nothing_is_lost)
     return compacted.read()
+
+
+def _store(log: PartitionedTable, rows: DataFrame, name: str) -> None:
+    placed = rows.withColumns({"date": date_of(), "load": F.lit(name)})
+    log.replace_where(F.col("load") == name, placed)

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit the library."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_OPEN_FILES = 64
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,3 +48,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let each task of a partitioned write keep a file open per partition, for a while.
+
+    It would otherwise sort all its rows first. One that meets too many partitions sorts the rest.
+    """
+    return session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)})

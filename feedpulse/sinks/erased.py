@@ -6,13 +6,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.operators.skew import salted_join
+from feedpulse.operators.skew import rows_per_task, salted_join
 from feedpulse.sinks.partitioned import PartitionedTable
 from feedpulse.sources.exports import ACCEPTED, ExportFormat
 from feedpulse.sources.schemas import ROLES
 from feedpulse.storage import Folder
 
 _IDS_IN_PLAN = 1000
+# An id is so small that this many of them can be broadcast for each row that a task should get.
+_IDS_PER_ROW = 10
 # A stream's busy accounts cannot be measured beforehand, so every account is shared out this far.
 _STREAM_SHARDS = 16
 
@@ -21,13 +23,17 @@ class ErasedUsers:
     """Distinct, non-null values of ``user_id``, in any number.
 
     A few are written into the plan, where they need no shuffle and let Parquet skip the row groups
-    without them. More are joined, with busy accounts shared out. The results are the same.
+    without them. More are broadcast, and too many for that are joined with busy accounts shared
+    out. The results are the same.
     """
 
     def __init__(self, ids: DataFrame):
         self._ids = ids
         first = [f"{row.user_id}L" for row in ids.take(_IDS_IN_PLAN + 1)]
         self._listed = ", ".join(first) if len(first) <= _IDS_IN_PLAN else None
+        self._is_small = self._listed is not None or (
+            ids.count() <= _IDS_PER_ROW * rows_per_task(ids)
+        )
 
     @classmethod
     def of(cls, store: Folder) -> "ErasedUsers":
@@ -44,7 +50,7 @@ class ErasedUsers:
         for role in ROLES:
             if role in rows.columns and self._listed is None:
                 ids = self._ids.selectExpr(f"user_id AS {role}", f"true AS has_{role}")
-                rows = _left_joined(rows, ids, role)
+                rows = _left_joined(rows, ids, role, is_small=self._is_small)
             else:
                 rows = rows.withColumn(f"has_{role}", self._is_listed(rows, role))
         return rows.selectExpr(
@@ -93,7 +99,9 @@ def with_named_users(lines: DataFrame, export: ExportFormat) -> DataFrame:
     return lines.withColumns(ids)
 
 
-def _left_joined(rows: DataFrame, ids: DataFrame, role: str) -> DataFrame:
+def _left_joined(rows: DataFrame, ids: DataFrame, role: str, *, is_small: bool) -> DataFrame:
+    if is_small:
+        return rows.join(F.broadcast(ids), role, "left")
     if not rows.isStreaming:
         return salted_join(rows, ids, [role], "left")
     scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _STREAM_SHARDS))

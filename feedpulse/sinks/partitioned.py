@@ -1,11 +1,13 @@
 """A Parquet table that is written partition by partition."""
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from feedpulse.session import unsorted_writes
 from feedpulse.sources.schemas import Columns, conform, ddl, no_rows
 from feedpulse.storage import Folder
 
@@ -19,6 +21,11 @@ def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return rows.hint("rebalance", *partition_by).write
 
 
+def as_they_lie(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Neither shuffle nor sort: each task writes a file for every partition that it meets."""
+    return rows.write
+
+
 def partition_name(column: str, value: object) -> str:
     """The name of the folder in which Spark keeps the rows with that ``value``."""
     text = _NULL_PARTITION if value in (None, "") else str(value)
@@ -67,7 +74,9 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone."""
-        self._swap_in(self.layout(conform(rows, self.columns, self.folder.path), self.partition_by))
+        writer = self.layout(conform(rows, self.columns, self.folder.path), self.partition_by)
+        with unsorted_writes(rows.sparkSession) if self.layout is as_they_lie else nullcontext():
+            self._swap_in(writer)
 
     def replace_partition(self, rows: DataFrame, **values: object) -> None:
         """Make ``rows`` the whole content of one named partition, even if there are none."""

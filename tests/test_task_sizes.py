@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from feedpulse import catalog
 from feedpulse.operators.skew import ROWS_PER_PARTITION_SETTING, ROWS_PER_TASK_SETTING, per_key
+from feedpulse.sinks.erased import ErasedUsers
 from feedpulse.streaming.feed import TrendingPosts
 from tests.live import Live
 from tests.support import at, feed_row, rows_of, write_tables
@@ -87,3 +88,11 @@ def test_trending_posts_keep_only_the_counts_of_open_windows(narrow, tmp_path):
     # A file that was held up must not publish a closed window a second time.
     live.deliver(feed_actions=[feed_row(1, at("20 10:30"), post_id=2)], crash=True)
     assert len(published) == 8 and live.rows("*") == published
+
+
+def test_thousands_of_erased_ids_clear_a_log_without_shuffling_it(plain, plan_of):
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    erased = ErasedUsers(plain.range(5000).toDF("user_id"))
+    messages = plain.range(4998, 5002).selectExpr("id AS user_id", "9999 - id * 2 AS receiver_id")
+    assert "hashpartitioning" not in plan_of(cleared := erased.cleared(messages))
+    assert rows_of(cleared) == [(5000, -1), (5001, -3)]
