@@ -1,6 +1,7 @@
 """The logs as the recurring jobs read them: taken in load by load, with every event once."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -8,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.clock import DEFAULT_CLOCK
+from feedpulse.functions.times import date_of
 from feedpulse.jobs.ingest import LogIntake
 from feedpulse.jobs.mart import open_mart
 from feedpulse.jobs.reports import ReportArchive, bucket_period, day_period
 from feedpulse.jobs.runs import JOBS, run_jobs
 from feedpulse.operators.series import to_long
+from feedpulse.operators.sieve import possible_matches
+from feedpulse.operators.skew import partitions_for
 from feedpulse.operators.slices import SLICE
 from feedpulse.plans.reports import FEED_REPORT_METRICS
-from feedpulse.sinks.logs import LOG_LAYOUT
+from feedpulse.sinks.logs import LOG_LAYOUT, STRETCH
 from feedpulse.sinks.partitioned import PartitionedTable
 from feedpulse.sinks.progress import LoadRecord
 from feedpulse.sources.exports import EXPORTS, ExportFormat
@@ -62,14 +66,28 @@ class StoredLog:
         rows = self.intake.log.read()
         own = rows.unionByName(self.events.read(), allowMissingColumns=True).where(is_own)
         touched = is_among(F.col("date"), [day for day, _ in self.events.partitions_of(own)])
-        copies = rows.where(touched).groupBy(*self._event, "date")
-        first_loaded = F.min("loaded_at").alias("loaded_at")
         if is_repeat:
-            events = copies.agg(first_loaded, F.min("load").alias("load"))
+            first = (F.min(column).alias(column) for column in ("loaded_at", "load"))
+            events = rows.where(touched).groupBy(*self._event, "date").agg(*first)
             self.events.replace_where(touched, events)
         else:
-            events = copies.agg(first_loaded, F.bool_and(is_own).alias("is_new")).where("is_new")
-            self.events.replace_partitions(events.withColumn("load", F.lit(name)))
+            self._add_events(rows.where(is_own), rows.where(touched & ~is_own), name)
+
+    def _add_events(self, own: DataFrame, others: DataFrame, name: str) -> None:
+        """Store the events that only ``own`` has. One shuffle both finds them and lays them out."""
+        columns = [*self._event, "loaded_at"]
+        copies = own.selectExpr(*columns, "true AS is_own")
+        if not others.isEmpty():
+            rivals = possible_matches(others, own, self._event)
+            copies = copies.union(rivals.selectExpr(*columns, "false"))
+        events = (
+            LOG_LAYOUT.in_ranges(copies, (), *partitions_for(copies))
+            .groupBy(STRETCH, *self._event)
+            .agg(F.min("loaded_at").alias("loaded_at"), F.bool_and("is_own").alias("is_new"))
+            .where("is_new")
+            .withColumns({"date": date_of(), "load": F.lit(name)})
+        )
+        replace(self.events, layout=LOG_LAYOUT.in_place).replace_partitions(events)
 
 
 def load_exports(store: Folder, lines: DataFrame, name: str, clock: datetime) -> None:

@@ -8,11 +8,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from feedpulse import catalog
+from feedpulse.jobs.store import StoredLog
+from feedpulse.operators.sieve import possible_matches
 from feedpulse.operators.skew import ROWS_PER_PARTITION_SETTING, ROWS_PER_TASK_SETTING, per_key
 from feedpulse.sinks.erased import ErasedUsers
+from feedpulse.sources.exports import FEED_EXPORT
+from feedpulse.sources.schemas import TABLES
+from feedpulse.storage import Folder
 from feedpulse.streaming.feed import TrendingPosts
 from tests.live import Live
-from tests.support import at, feed_row, rows_of, write_tables
+from tests.support import at, feed_row, frame, rows_of, write_tables
 
 # Queries that group and sort each key's rows within one task.
 BY_KEY = (
@@ -96,3 +101,21 @@ def test_thousands_of_erased_ids_clear_a_log_without_shuffling_it(plain, plan_of
     messages = plain.range(4998, 5002).selectExpr("id AS user_id", "9999 - id * 2 AS receiver_id")
     assert "hashpartitioning" not in plan_of(cleared := erased.cleared(messages))
     assert rows_of(cleared) == [(5000, -1), (5001, -3)]
+
+
+def test_a_load_is_shuffled_once_on_its_way_into_the_store(plain, tmp_path, writes):
+    rows = [feed_row(n % 3 or None, at("20 10:00")) for n in range(6)] + [feed_row(1, None)]
+    log = StoredLog(Folder(plain, str(tmp_path)), FEED_EXPORT)
+    log.add_rows(frame(plain, TABLES["feed_actions"], rows), "first")
+    assert len(re.findall(r"\) Exchange", "".join(plan for _, plan, _ in writes))) == 1
+    resent = [*rows, feed_row(7, at("20 10:00"))]
+    log.add_rows(frame(plain, TABLES["feed_actions"], resent), "second")
+    stored = rows_of(log.events.read().select("user_id", "load"))
+    assert stored == [(None, "first"), (1, "first"), (1, "first"), (2, "first"), (7, "second")]
+
+
+def test_the_sieve_keeps_every_match_and_few_other_rows(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS id", "string(nullif(id % 7, 0)) AS tag")
+    wanted = rows.where("id IS NULL OR id % 10 = 0")
+    kept = set(rows_of(possible_matches(rows, wanted, ["id", "tag"])))
+    assert kept >= set(rows_of(wanted)) and len(kept) < 5100
