@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.times import duration, moment, to_instant
 from feedpulse.lanes import POOL_PROPERTY, thread_properties
-from feedpulse.session import session_settings
+from feedpulse.session import session_settings, unsorted_writes
 from feedpulse.sinks.erased import ErasedUsers
 from feedpulse.sinks.journal import BatchJournal
 from feedpulse.sinks.partitioned import PartitionedTable, RewritableTable
@@ -165,7 +165,8 @@ class StreamJob(ABC):
             passed = (arrived_from(_ARRIVALS[name], cut).cast("int") for cut in cuts)
             delivery = sum(passed, F.lit(0))
             writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer.parquet((landing / name).path)
+            with unsorted_writes(rows.sparkSession):
+                writer.parquet((landing / name).path)
 
 
 class AppendingJob(StreamJob):

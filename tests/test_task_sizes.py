@@ -16,6 +16,7 @@ from feedpulse.sources.exports import FEED_EXPORT
 from feedpulse.sources.schemas import TABLES
 from feedpulse.storage import Folder
 from feedpulse.streaming.feed import TrendingPosts
+from feedpulse.streaming.late_rows import LateRowRecovery
 from tests.live import Live
 from tests.support import at, feed_row, frame, rows_of, write_tables
 
@@ -95,6 +96,13 @@ def test_trending_posts_keep_only_the_counts_of_open_windows(narrow, tmp_path):
     assert len(published) == 8 and live.rows("*") == published
 
 
+@pytest.mark.parametrize("job", [LateRowRecovery])
+def test_a_replay_cuts_its_deliveries_without_sorting(narrow, tmp_path, writes, job):
+    job(narrow).replay(write_tables(tmp_path, feed_actions=[feed_row(1, at("20 10:00"))]), 1)
+    open_files = [count for path, _, count in writes if "/landing/" in path]
+    assert open_files and min(open_files) > 3
+
+
 def test_thousands_of_erased_ids_clear_a_log_without_shuffling_it(plain, plan_of):
     plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     erased = ErasedUsers(plain.range(5000).toDF("user_id"))
