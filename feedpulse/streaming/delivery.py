@@ -65,7 +65,9 @@ def track_deliveries(
 def _clocked(rows: DataFrame, event: str, ticks: DataFrame) -> DataFrame:
     """Add the time of the ``event`` under that name, with a watermark that ticks advance too."""
     time = f"{event}_at"
-    marks = ticks.selectExpr("0L AS request_id", f"ticked_at AS {time}", "true AS is_tick")
+    # Given a constant id, Spark would read only that id's receipts in a batch without requests.
+    some_id = "xxhash64(ticked_at) AS request_id"
+    marks = ticks.selectExpr(some_id, f"ticked_at AS {time}", "true AS is_tick")
     # Watermarks begin in 1970, so event time is counted from before the calendar's first day.
     since_ever = epoch_micros(time) - epoch_micros(moment(datetime.min) - DAY)
     return (

@@ -40,6 +40,14 @@ def test_receipts_may_run_ahead_of_their_requests(narrow, tmp_path):
     assert live.rows("request_id", "status") == [(0, "delivered"), (5, "overdue")]
 
 
+def test_receipts_count_in_a_batch_that_has_a_tick_but_no_request(narrow):
+    requests = frame(narrow, INPUTS["send_requests"], [request(n, NOON) for n in (1, 2, 3)])
+    late = [(n, NOON + n * MINUTE) for n in (1, 2, 3)]
+    receipts = frame(narrow, INPUTS["delivery_receipts"], late)
+    outcomes = track_deliveries(narrow, requests, receipts)
+    assert rows_of(outcomes.select("request_id", "delivered_at")) == late
+
+
 def test_a_replay_equals_the_batch_join_at_every_limit(narrow):
     rng = random.Random(8)
     starts = [datetime(1969, 12, 31, 23, 59), datetime(1970, 1, 1), NOON, datetime(2400, 1, 1)]
