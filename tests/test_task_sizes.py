@@ -17,6 +17,7 @@ from feedpulse.sources.schemas import TABLES
 from feedpulse.storage import Folder
 from feedpulse.streaming.feed import TrendingPosts
 from feedpulse.streaming.late_rows import LateRowRecovery
+from feedpulse.streaming.silence import SilenceAlerts
 from tests.live import Live
 from tests.support import at, feed_row, frame, rows_of, write_tables
 
@@ -96,7 +97,7 @@ def test_trending_posts_keep_only_the_counts_of_open_windows(narrow, tmp_path):
     assert len(published) == 8 and live.rows("*") == published
 
 
-@pytest.mark.parametrize("job", [LateRowRecovery])
+@pytest.mark.parametrize("job", [LateRowRecovery, SilenceAlerts])
 def test_a_replay_cuts_its_deliveries_without_sorting(narrow, tmp_path, writes, job):
     job(narrow).replay(write_tables(tmp_path, feed_actions=[feed_row(1, at("20 10:00"))]), 1)
     open_files = [count for path, _, count in writes if "/landing/" in path]
