@@ -26,6 +26,7 @@ BY_KEY = (
     "incident_scores",
     "like_attribution",
     "period_over_period",
+    "seasonal_anomalies",
 )
 
 
