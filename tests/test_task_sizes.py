@@ -27,6 +27,7 @@ BY_KEY = (
     "like_attribution",
     "period_over_period",
     "seasonal_anomalies",
+    "detector_backtest",
 )
 
 
