@@ -29,6 +29,7 @@ BY_KEY = (
     "seasonal_anomalies",
     "detector_backtest",
     "anomaly_consensus",
+    "centered_smoothing",
 )
 
 
