@@ -30,6 +30,7 @@ BY_KEY = (
     "detector_backtest",
     "anomaly_consensus",
     "centered_smoothing",
+    "iqr_bands",
 )
 
 
