@@ -31,6 +31,7 @@ BY_KEY = (
     "anomaly_consensus",
     "centered_smoothing",
     "iqr_bands",
+    "metric_level_shifts",
 )
 
 
