@@ -32,6 +32,7 @@ BY_KEY = (
     "centered_smoothing",
     "iqr_bands",
     "metric_level_shifts",
+    "previous_bucket_deviation",
 )
 
 
