@@ -33,6 +33,7 @@ BY_KEY = (
     "iqr_bands",
     "metric_level_shifts",
     "previous_bucket_deviation",
+    "rolling_mean_std",
 )
 
 
