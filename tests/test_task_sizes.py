@@ -34,6 +34,7 @@ BY_KEY = (
     "metric_level_shifts",
     "previous_bucket_deviation",
     "rolling_mean_std",
+    "rolling_quartiles",
 )
 
 
