@@ -35,6 +35,7 @@ BY_KEY = (
     "previous_bucket_deviation",
     "rolling_mean_std",
     "rolling_quartiles",
+    "sigma_bands",
 )
 
 
