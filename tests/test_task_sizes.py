@@ -36,6 +36,7 @@ BY_KEY = (
     "rolling_mean_std",
     "rolling_quartiles",
     "sigma_bands",
+    "post_performance",
 )
 
 
