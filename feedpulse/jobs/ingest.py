@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.clock import DEFAULT_CLOCK
@@ -40,24 +40,31 @@ class LogIntake:
             ["load"],
         )
 
-    def load(self, lines: DataFrame, name: str, loaded_at: datetime | None = None) -> None:
-        """Validate this log's ``lines`` and store each in exactly one of the two tables."""
+    def load(self, lines: DataFrame, name: str, loaded_at: datetime | None = None) -> int:
+        """Validate this log's ``lines`` and store each in exactly one of the two tables.
+
+        Returns how many went into the log.
+        """
         named = with_named_users(parse_lines(lines, self._export), self._export)
-        parsed = checkpoint(ErasedUsers.of(self._output).cleared(named))
+        cleared, seen = ErasedUsers.of(self._output).cleared(named), Observation()
         is_accepted = F.col("status") == ACCEPTED
+        parsed = checkpoint(cleared.observe(seen, F.count_if(is_accepted).alias("rows")))
         stamp = moment(loaded_at) if loaded_at else F.lit(None).cast("timestamp_ntz")
         _store(self.log, parsed.where(is_accepted).withColumn("loaded_at", stamp), name)
         self.quarantine.replace_partition(parsed.where(~is_accepted), load=name)
+        return seen.get["rows"]
 
-    def load_rows(self, rows: DataFrame, name: str) -> None:
-        """Store log rows that come typed, from no line.
+    def load_rows(self, rows: DataFrame, name: str) -> int:
+        """Store log rows that come typed, from no line, and return how many went into the log.
 
         They may be a log's whole history. Compaction lays them out for lookups, so here they are
         only split by date.
         """
         cleared = ErasedUsers.of(self._output).cleared(rows.select(*TABLES[self._export.table]))
-        log = replace(self.log, layout=as_they_lie)
-        _store(log, cleared.withColumn("line_id", F.lit(None).cast("bigint")), name)
+        log, seen = replace(self.log, layout=as_they_lie), Observation()
+        counted = cleared.observe(seen, F.count("*").alias("rows"))
+        _store(log, counted.withColumn("line_id", F.lit(None).cast("bigint")), name)
+        return seen.get["rows"]
 
     def outcomes(self) -> DataFrame:
         """Every stored line's ``status``, with the typed fields of those accepted."""

@@ -5,7 +5,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.clock import DEFAULT_CLOCK
@@ -25,7 +25,7 @@ from feedpulse.sinks.progress import LoadRecord
 from feedpulse.sources.exports import EXPORTS, ExportFormat
 from feedpulse.sources.schemas import MEASURES, TABLES, stacked
 from feedpulse.sources.tables import Tables, is_among, read_table
-from feedpulse.storage import Folder, content_digest, output_folder
+from feedpulse.storage import Folder, content_digest, digesting, output_folder
 
 
 class StoredLog:
@@ -53,35 +53,41 @@ class StoredLog:
         """Add this log's valid export ``lines``, and put the others into the quarantine."""
         self._add(lines, name, partial(self.intake.load, loaded_at=loaded_at))
 
-    def _add(self, content: DataFrame, name: str, take: Callable[[DataFrame, str], None]) -> None:
-        record, digest = LoadRecord(self._records, name), content_digest(content)
-        if record.finished_with() != digest:
-            is_repeat = record.begin()
-            take(content, name)
-            self._compact(name, is_repeat)
-            record.finish(digest)
-
-    def _compact(self, name: str, is_repeat: bool) -> None:
+    def _add(self, content: DataFrame, name: str, take: Callable[[DataFrame, str], int]) -> None:
+        """A new load is read once: the pass that stores it also gives its size and its digest."""
+        record, seen = LoadRecord(self._records, name), Observation()
+        if (stored := record.finished_with()) and stored == content_digest(content):
+            return
+        is_repeat = record.begin()
+        size = take(digesting(content, seen), name)
+        digest = content_digest(content, seen)
+        self._compact(name, size, is_repeat)
+        record.finish(digest)
+
+    def _compact(self, name: str, size: int, is_repeat: bool) -> None:
         is_own = F.col("load") == name
-        rows = self.intake.log.read()
-        own = rows.unionByName(self.events.read(), allowMissingColumns=True).where(is_own)
-        touched = is_among(F.col("date"), [day for day, _ in self.events.partitions_of(own)])
+        # The first load of a log touches all its dates, so they need not be looked up.
+        rows, touched = self.intake.log.read(), F.lit(True)
+        if is_repeat or not rows.where(~is_own).isEmpty():
+            own = rows.unionByName(self.events.read(), allowMissingColumns=True).where(is_own)
+            touched = is_among(F.col("date"), [day for day, _ in self.events.partitions_of(own)])
         if is_repeat:
             first = (F.min(column).alias(column) for column in ("loaded_at", "load"))
             events = rows.where(touched).groupBy(*self._event, "date").agg(*first)
             self.events.replace_where(touched, events)
         else:
-            self._add_events(rows.where(is_own), rows.where(touched & ~is_own), name)
+            self._add_events(rows.where(is_own), rows.where(touched & ~is_own), name, size)
 
-    def _add_events(self, own: DataFrame, others: DataFrame, name: str) -> None:
+    def _add_events(self, own: DataFrame, others: DataFrame, name: str, size: int) -> None:
         """Store the events that only ``own`` has. One shuffle both finds them and lays them out."""
         columns = [*self._event, "loaded_at"]
         copies = own.selectExpr(*columns, "true AS is_own")
         if not others.isEmpty():
-            rivals = possible_matches(others, own, self._event)
+            rivals = possible_matches(others, own, self._event, size)
             copies = copies.union(rivals.selectExpr(*columns, "false"))
+            size += rivals.count()
         events = (
-            LOG_LAYOUT.in_ranges(copies, (), *partitions_for(copies))
+            LOG_LAYOUT.in_ranges(copies, (), *partitions_for(copies, size))
             .groupBy(STRETCH, *self._event)
             .agg(F.min("loaded_at").alias("loaded_at"), F.bool_and("is_own").alias("is_new"))
             .where("is_new")

@@ -12,13 +12,16 @@ _WORDS = 2**20
 _MOST_KEYS = 64 * _WORDS
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possible_matches(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None = None
+) -> DataFrame:
     """All ``rows`` that equal a ``wanted`` row in the ``keys``, nulls included, and some others.
 
     This is a blocked Bloom filter: each key sets three bits of one word. It lets more of the other
-    rows through the more keys there are, but it never loses a match.
+    rows through the more keys there are, but it never loses a match. The wanted rows are counted
+    first, unless their ``count`` is given.
     """
-    if wanted.count() > _MOST_KEYS:
+    if (wanted.count() if count is None else count) > _MOST_KEYS:
         return rows
     hashed = F.xxhash64(*keys).alias("_hash")
     bits = " | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in (40, 46, 52))

@@ -128,16 +128,17 @@ def per_key(
     return ordinary.unionByName(compute(hot_rows, True)) if hot else ordinary
 
 
-def partitions_for(rows: DataFrame) -> tuple[int, ...]:
+def partitions_for(rows: DataFrame, count: int | None = None) -> tuple[int, ...]:
     """The leading arguments of a repartitioning that gives each task a bounded share of ``rows``.
 
     Spark sizes partitions by their compressed bytes, and makes no more than its settings name. Rows
     that compress well then take a task many times that much memory to group and sort. Where the
     rows would leave half the cores without a partition, there are no arguments and Spark decides.
+    The rows are counted, unless their ``count`` is given.
     """
-    spark = rows.sparkSession
+    spark, count = rows.sparkSession, rows.count() if count is None else count
     limit = int(spark.conf.get(ROWS_PER_PARTITION_SETTING, str(DEFAULT_ROWS_PER_PARTITION)))
-    needed, cores = -(-rows.count() // limit), spark.sparkContext.defaultParallelism
+    needed, cores = -(-count // limit), spark.sparkContext.defaultParallelism
     return (max(needed, cores),) if needed > max(1, cores // 2) else ()
 
 

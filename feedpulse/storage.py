@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -121,11 +123,18 @@ def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         folder.discard()
 
 
-def content_digest(rows: DataFrame) -> str:
-    """A short text that changes with the rows' content, and not with their order."""
-    fields = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
-    count, total = rows.selectExpr("count(*)", f"sum(xxhash64({fields})::DECIMAL(20))").first()
-    return f"{count:x}-{int(total or 0) % 2**64:x}"
+def content_digest(rows: DataFrame, seen: Observation | None = None) -> str:
+    """A short text that changes with the rows' content, and not with their order.
+
+    Rows that were ``seen`` through :func:`digesting` are not read again.
+    """
+    sums = (seen and _observed(seen)) or rows.select(*_digest_sums(rows)).first()
+    return f"{sums['rows']:x}-{int(sums['hashes'] or 0) % 2**64:x}"
+
+
+def digesting(rows: DataFrame, seen: Observation) -> DataFrame:
+    """The same rows. The first action on them must read them all, and sums up their digest too."""
+    return rows.observe(seen, *_digest_sums(rows))
 
 
 def drop_scratch_tables(spark: SparkSession) -> None:
@@ -133,6 +142,19 @@ def drop_scratch_tables(spark: SparkSession) -> None:
     _scratch_folder(spark).discard()
 
 
+def _digest_sums(rows: DataFrame) -> list[Column]:
+    fields = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
+    return [F.count("*").alias("rows"), F.expr(f"sum(xxhash64({fields})::DECIMAL(20)) AS hashes")]
+
+
+def _observed(seen: Observation) -> dict:
+    try:
+        return seen.get
+    except Py4JJavaError:
+        # Spark drops an observation along with any part of a plan that turns out to give no rows.
+        return {}
+
+
 def _table_in(folder: Folder, rows: DataFrame) -> DataFrame:
     path = (folder / uuid.uuid4().hex).path
     rows.write.parquet(path)
