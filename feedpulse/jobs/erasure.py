@@ -1,12 +1,13 @@
 """Erasing users for good from the stored logs and the per-user tables, with an account of it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.functions.measures import totals
 from feedpulse.functions.times import date_of
 from feedpulse.jobs.directory import UserDirectory
 from feedpulse.jobs.ingest import LogIntake, copy_logs
@@ -19,7 +20,7 @@ from feedpulse.sinks.partitioned import PartitionedTable, RewritableTable, as_th
 from feedpulse.sinks.progress import LoadRecord
 from feedpulse.sources.arrivals import partition_columns
 from feedpulse.sources.exports import EXPORTS, ExportFormat
-from feedpulse.sources.schemas import QUARTER_HOUR, stacked
+from feedpulse.sources.schemas import QUARTER_HOUR, ROLES, stacked
 from feedpulse.sources.tables import (
     Tables,
     arrived_from,
@@ -28,7 +29,7 @@ from feedpulse.sources.tables import (
     read_logs,
     read_table,
 )
-from feedpulse.storage import Folder, content_digest, output_folder, scratch_table
+from feedpulse.storage import Folder, checkpoint, content_digest, output_folder, scratch_table
 from feedpulse.streaming.audience import NewUsers
 from feedpulse.streaming.feed import FeedSessions
 from feedpulse.streaming.late_rows import LateRowRecovery
@@ -66,16 +67,16 @@ def erase_users(ids: DataFrame, store_dir: str, output_dir: str | None = None) -
     users, request = ErasedUsers(ids), content_digest(ids)
     accounts = PartitionedTable(store / "erasures", {**_ACCOUNT, "request": "string"}, ["request"])
     record = LoadRecord(store / "progress" / "erasures", request)
+    affected = {}
     if not record.is_unfinished():
         users.record(store, request)
-        changes = users.changes_to(_people(store, directory)).groupBy("table_name", "date")
-        counts = (F.count_if(f"is_{name}").alias(name) for name in ("removed", "blanked"))
-        accounts.replace_partition(changes.agg(*counts), request=request)
+        account, affected = _search(store, tables, directory, users)
+        accounts.replace_partition(account, request=request)
         record.begin()
     if output != store:
         users.record(output, request)
     for table, export in tables:
-        _erase(table, export, users)
+        _erase(table, export, users, affected.get(table.folder))
     for kept in (directory, first_seen_table(output), profile_table(output)):
         if kept.folder.exists():
             kept.replace(kept.read().join(ids, "user_id", "left_anti"))
@@ -84,7 +85,7 @@ def erase_users(ids: DataFrame, store_dir: str, output_dir: str | None = None) -
 
     before = accounts.read().where(F.col("request") == request)
     return (
-        before.unionByName(_people(store, directory), allowMissingColumns=True)
+        before.unionByName(_people(store, directory, {}), allowMissingColumns=True)
         .groupBy("table_name", "date")
         .agg(
             F.expr("ifnull(sum(removed), 0) AS removed"),
@@ -150,7 +151,7 @@ def _tables_with_ids(
     store: Folder, output: Folder
 ) -> Iterator[tuple[RewritableTable, ExportFormat | None]]:
     for export in EXPORTS:
-        log = store / f"{export.table}.parquet"
+        log = _log_folder(store, export)
         if split_by := partition_columns(log):
             columns = dict(store.spark.read.parquet(log.path).drop(QUARTER_HOUR).dtypes)
             # As text, partition values are written back under the names that they were read from.
@@ -168,26 +169,70 @@ def _tables_with_ids(
             yield table, None
 
 
-def _people(store: Folder, directory: MergedTable) -> DataFrame:
-    """Who is on each row of the two logs and of the directory."""
-    parts = (*read_logs(store.spark, store.path), directory.read())
+def _log_folder(store: Folder, export: ExportFormat) -> Folder:
+    return store / f"{export.table}.parquet"
+
+
+def _people(
+    store: Folder, directory: MergedTable, logs: Mapping[str, RewritableTable]
+) -> DataFrame:
+    """Who is on each row of the two logs and of the directory.
+
+    The rows of any ``logs`` that are given by name also tell the ``partition`` that they lie in.
+    """
+    parts = dict(zip(("feed", "message"), read_logs(store.spark, store.path), strict=True))
+    for name, log in logs.items():
+        roles = (role for role in ROLES if role in log.columns)
+        partition = F.array(*log.partition_by).alias("partition")
+        parts[name] = log.read().select(*roles, "time", partition)
+    parts["directory"] = directory.read().withColumn("partition", F.lit(None).cast("array<string>"))
     named = (
         rows.withColumns({"table_name": F.lit(name), "date": date_of()})
-        for name, rows in zip(("feed", "message", "directory"), parts, strict=True)
+        for name, rows in parts.items()
     )
-    return stacked(named).select("table_name", "date", "user_id", "receiver_id", "time")
-
-
-def _erase(table: RewritableTable, export: ExportFormat | None, users: ErasedUsers) -> None:
+    return stacked(named).select("table_name", "date", *ROLES, "time", "partition")
+
+
+def _search(
+    store: Folder,
+    tables: list[tuple[RewritableTable, ExportFormat | None]],
+    directory: MergedTable,
+    users: ErasedUsers,
+) -> tuple[DataFrame, dict[Folder, set[tuple]]]:
+    """The account of an erasure and, from the same pass, each log's partitions that it affects."""
+    logs = {
+        export.log_name: table
+        for table, export in tables
+        if export and table.folder == _log_folder(store, export)
+    }
+    changes = checkpoint(
+        users.changes_to(_people(store, directory, logs))
+        .groupBy("table_name", "date", "partition")
+        .agg(*(F.count_if(f"is_{name}").alias(name) for name in ("removed", "blanked")))
+    )
+    affected = {log.folder: set() for log in logs.values()}
+    for name, partition in changes.select("table_name", "partition").dropna().collect():
+        affected[logs[name].folder].add(tuple(partition))
+    return changes.groupBy("table_name", "date").agg(*totals("removed", "blanked")), affected
+
+
+def _erase(
+    table: RewritableTable,
+    export: ExportFormat | None,
+    users: ErasedUsers,
+    affected: set[tuple] | None,
+) -> None:
     rows = with_named_users(table.read(), export) if "line" in table.columns else table.read()
-    if not (affected := table.partitions_of(users.named_in(rows))):
+    if affected is None:
+        affected = table.partitions_of(users.named_in(rows))
+    if not affected:
         return
     is_compacted = list(table.partition_by) == ["date", "load"] and "line_id" not in table.columns
     if is_compacted and "receiver_id" in table.columns:
         # A blanked message may now equal one that any other load has brought for that date.
         scope = rows.where(is_among(F.col("date"), {day for day, _ in affected}))
         first = (F.min(name).alias(name) for name in ("loaded_at", "load"))
-        table.rewrite(users.cleared(scope).groupBy(*export.columns, "date").agg(*first), scope)
+        events = users.cleared(scope).groupBy(*export.columns, "date").agg(*first)
+        table.rewrite(events, table.partitions_of(scope))
     else:
-        scope = rows.where(table.lies_in(affected))
-        table.rewrite(users.cleared(scope), scope)
+        table.rewrite(users.cleared(rows.where(table.lies_in(affected))), affected)

@@ -1,6 +1,6 @@
 """A Parquet table that is written partition by partition."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 
@@ -121,11 +121,11 @@ class RewritableTable(PartitionedTable):
     call :meth:`recover` before it reads.
     """
 
-    def rewrite(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+    def rewrite(self, rows: DataFrame, scope: Collection[Sequence] = ()) -> None:
         """Replace the partitions that occur in ``rows``, and empty the others in ``scope``."""
         entries = conform(rows, self.columns, self.folder.path).withColumn("_is_row", F.lit(True))
-        if scope is not None:
-            marks = scope.select(*self.partition_by, F.lit(False).alias("_is_row")).distinct()
+        if scope:
+            marks = self._as_rows(scope).withColumn("_is_row", F.lit(False))
             entries = entries.unionByName(marks, allowMissingColumns=True)
         entries.write.mode("overwrite").parquet(self._journal("rows").path)
         (self._journal("staged") / str(len(self._journal("staged").names()))).touch()
@@ -138,11 +138,18 @@ class RewritableTable(PartitionedTable):
         journal = PartitionedTable(self._journal("rows"), columns, partition_by=())
         for number in pending:
             entries = journal.read()
+            scope = entries.where("NOT _is_row").select(*self.partition_by).collect()
+            earlier_files = {values: self._folder_of(values).names() for values in scope}
             self.replace_partitions(entries.where("_is_row"))
-            filled = entries.groupBy(*self.partition_by).agg(F.bool_or("_is_row")).collect()
-            self.empty(values for *values, has_rows in filled if not has_rows)
+            # Every write names its files anew, so the same names mean that there were no rows.
+            self.empty(at for at in scope if self._folder_of(at).names() == earlier_files[at])
             (self._journal("applied") / number).touch()
         journal.empty([()])
 
+    def _as_rows(self, partitions: Iterable[Sequence]) -> DataFrame:
+        fields = ddl({name: self.columns[name] for name in self.partition_by})
+        listed = (F.struct(*map(F.lit, values)).cast(f"struct<{fields}>") for values in partitions)
+        return self.folder.spark.range(1, numPartitions=1).select(F.inline(F.array(*listed)))
+
     def _journal(self, part: str) -> Folder:
         return Folder(self.folder.spark, f"{self.folder.path}.journal") / part

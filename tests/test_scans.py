@@ -1,12 +1,15 @@
 """Loads and erasures go over a table no more often than they must, whatever its rows are."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from feedpulse.jobs.ingest import LogIntake
+from feedpulse.jobs.erasure import erase_users
+from feedpulse.jobs.ingest import LogIntake, copy_logs
 from feedpulse.jobs.store import StoredLog
 from feedpulse.sinks import erased as erased_module
 from feedpulse.sinks.progress import LoadRecord
@@ -14,7 +17,16 @@ from feedpulse.sources.exports import MESSAGE_EXPORT
 from feedpulse.sources.schemas import TABLES
 from feedpulse.sources.tables import read_messages
 from feedpulse.storage import Folder, content_digest
-from tests.support import at, files_in, frame, message_row, rows_of, write_tables
+from tests.support import (
+    arrow_table,
+    at,
+    feed_row,
+    files_in,
+    frame,
+    message_row,
+    rows_of,
+    write_tables,
+)
 
 ODD_MESSAGES = [
     *[message_row(1, 2)] * 2,
@@ -100,3 +112,39 @@ def test_the_intake_tells_how_many_rows_it_stored(spark, store):
     assert intake.load(frame(spark, TABLES["export_lines"], lines), "lines") == 2
     assert intake.load_rows(frame(spark, TABLES["message_actions"], ODD_MESSAGES), "rows") == 5
     assert intake.log.read().count() == 7
+
+
+@pytest.mark.parametrize("ids_in_plan", [1000, 0])
+def test_an_erasure_scans_a_log_once_to_search_it_and_once_to_rewrite_it(
+    spark, store, tmp_path, monkeypatch, scans, ids_in_plan
+):
+    monkeypatch.setattr(erased_module, "_IDS_IN_PLAN", ids_in_plan)
+    feed = [feed_row(9, None), *(feed_row(user, at("20 10:00")) for user in (None, 1, 1))]
+    messages = [*ODD_MESSAGES, message_row(None, 9, None)]
+    copy_logs(write_tables(tmp_path / "given", feed_actions=feed, message_actions=messages), store)
+    # Another writer has left a row in the folder of a date that is not its own.
+    stray = Path(store.path, "feed_actions.parquet", "date=2024-01-20", "stray.parquet")
+    pq.write_table(arrow_table(TABLES["feed_actions"], [feed_row(9, at("17 10:00"))]), stray)
+    untouched = files_in(day := Path(store.path, "message_actions.parquet", "date=2024-01-20"))
+
+    account = erase_users(spark.range(9, 10).toDF("user_id"), store.path)
+    assert scans["store/feed_actions.parquet"] == scans["store/message_actions.parquet"] == 2
+    assert set(rows_of(account)) == {
+        ("feed", None, 1, 0, 0, 0),
+        ("feed", date(2024, 1, 17), 1, 0, 0, 0),
+        ("feed", date(2024, 1, 20), 0, 0, 3, 1),
+        ("message", None, 0, 1, 3, 0),
+        ("message", date(2024, 1, 18), 1, 0, 0, 0),
+        ("message", date(2024, 1, 19), 0, 1, 1, 1),
+        ("message", date(2024, 1, 20), 0, 0, 2, 1),
+    }
+    assert untouched and files_in(day) == untouched
+
+
+def test_a_load_whose_only_message_becomes_a_copy_is_emptied(spark, store):
+    log = StoredLog(store, MESSAGE_EXPORT)
+    for name, receiver in [("a", 9), ("b/007", None)]:
+        log.add_rows(frame(spark, TABLES["message_actions"], [message_row(1, receiver)]), name)
+    (store / "feed_actions.parquet").create()
+    erase_users(spark.range(9, 10).toDF("user_id"), store.path)
+    assert stored_messages(log) == {(1, None, 20, "a")}
