reports_from_exports: sift the earlier loads once per new load

Symptom: Adding a load ran its Bloom filter over the stored rows of the same dates three times: to count the matches, to sample ranges and to shuffle.
Evidence: On 0.10 GB the query read 64,998,034 rows in 48 scans and 161 stages and shuffled 300 MB. Compacting the exports took 25.5 million of those rows and 37 s of CPU.
Fix: The rows that pass the filter go to a scratch table once, which is removed when the load is compacted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1563 -> 1516 s, shuffle 2.92 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 5.43 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 1376 -> 1376 MB; at 6 GB of input CPU 6884 -> 6521 s, shuffle 19.08 -> 18.92 GB, spill 6.79 -> 6.78 GB, read 50.29 -> 33.17 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1614 -> 1492 s, shuffle 2.91 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 5.28 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 1409 -> 1409 MB.

@@ -25,7 +25,7 @@ from feedpulse.sinks.progress import LoadRecord
 from feedpulse.sources.exports import EXPORTS, ExportFormat
 from feedpulse.sources.schemas import MEASURES, TABLES, stacked
 from feedpulse.sources.tables import Tables, is_among, read_table
-from feedpulse.storage import Folder, content_digest, digesting, output_folder
+from feedpulse.storage import Folder, content_digest, digesting, output_folder, scratch_space
 
 
 class StoredLog:
@@ -82,18 +82,22 @@ class StoredLog:
         """Store the events that only ``own`` has. One shuffle both finds them and lays them out."""
         columns = [*self._event, "loaded_at"]
         copies = own.selectExpr(*columns, "true AS is_own")
-        if not others.isEmpty():
-            rivals = possible_matches(others, own, self._event, size)
-            copies = copies.union(rivals.selectExpr(*columns, "false"))
-            size += rivals.count()
-        events = (
-            LOG_LAYOUT.in_ranges(copies, (), *partitions_for(copies, size))
-            .groupBy(STRETCH, *self._event)
-            .agg(F.min("loaded_at").alias("loaded_at"), F.bool_and("is_own").alias("is_new"))
-            .where("is_new")
-            .withColumns({"date": date_of(), "load": F.lit(name)})
-        )
-        replace(self.events, layout=LOG_LAYOUT.in_place).replace_partitions(events)
+        with scratch_space(own.sparkSession) as set_aside:
+            if not others.isEmpty():
+                rivals = possible_matches(others, own, self._event, size)
+                if rivals is not others:
+                    # Counting, sampling and shuffling them would each sift the other loads again.
+                    rivals = set_aside(rivals.select(*columns))
+                copies = copies.union(rivals.selectExpr(*columns, "false"))
+                size += rivals.count()
+            events = (
+                LOG_LAYOUT.in_ranges(copies, (), *partitions_for(copies, size))
+                .groupBy(STRETCH, *self._event)
+                .agg(F.min("loaded_at").alias("loaded_at"), F.bool_and("is_own").alias("is_new"))
+                .where("is_new")
+                .withColumns({"date": date_of(), "load": F.lit(name)})
+            )
+            replace(self.events, layout=LOG_LAYOUT.in_place).replace_partitions(events)
 
 
 def load_exports(store: Folder, lines: DataFrame, name: str, clock: datetime) -> None:

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrameWriter
 from feedpulse.jobs.erasure import erase_users
 from feedpulse.jobs.ingest import LogIntake, copy_logs
 from feedpulse.jobs.store import StoredLog
+from feedpulse.operators import sieve
 from feedpulse.sinks import erased as erased_module
 from feedpulse.sinks.progress import LoadRecord
 from feedpulse.sources.exports import MESSAGE_EXPORT
 from feedpulse.sources.schemas import TABLES
 from feedpulse.sources.tables import read_messages
-from feedpulse.storage import Folder, content_digest
+from feedpulse.storage import Folder, content_digest, shared_folder
 from tests.support import (
     arrow_table,
     at,
@@ -148,3 +149,26 @@ def test_a_load_whose_only_message_becomes_a_copy_is_emptied(spark, store):
     (store / "feed_actions.parquet").create()
     erase_users(spark.range(9, 10).toDF("user_id"), store.path)
     assert stored_messages(log) == {(1, None, 20, "a")}
+
+
+@pytest.mark.parametrize("most_keys", [1000, 0])
+def test_earlier_loads_are_sifted_once_and_no_copy_stays(
+    spark, store, monkeypatch, scans, most_keys
+):
+    monkeypatch.setattr(sieve, "_MOST_KEYS", most_keys)
+    log = StoredLog(store, MESSAGE_EXPORT)
+    log.add_rows(frame(spark, TABLES["message_actions"], ODD_MESSAGES), "a")
+    earlier = stored_messages(log)
+    interim = files_in(shared := Path(shared_folder(spark).path.removeprefix("file:")), "*.parquet")
+    scans.clear()
+
+    resent = [*ODD_MESSAGES, *[message_row(None, 2, None)] * 2]
+    log.add_rows(frame(spark, TABLES["message_actions"], resent), "b")
+    # The new load for an earlier attempt, its dates, the sieve and the shuffle, and the other load
+    # to sift it. Without a sieve, the other load is counted and shuffled instead.
+    assert scans["store/message_log"] == 5
+    assert stored_messages(log) == earlier | {(None, 2, None, "b")}
+
+    log.add_rows(frame(spark, TABLES["message_actions"], [message_row(3, 4)]), "c")
+    assert stored_messages(log) == earlier | {(None, 2, None, "b"), (3, 4, 20, "c")}
+    assert files_in(shared, "*.parquet") == interim
